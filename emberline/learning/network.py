@@ -1,0 +1,74 @@
+"""The classifier's weights, and the forward pass that scoring tasks apply to a batch of rows."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+import numpy as np
+
+BATCH_NORM_EPSILON = 1e-3
+PROBABILITY_FLOOR = 1e-7
+TRAINABLE_TENSORS = ("kernel", "bias", "gamma", "beta")
+FROZEN_TENSORS = ("moving_mean", "moving_var")
+
+# Rows go through the network in blocks of one fixed size. A block stays in the CPU cache, and
+# every row takes the same arithmetic path, so its result never depends on its neighbours.
+_BLOCK_ROWS = 256
+
+
+@dataclass(frozen=True, eq=False)
+class Layer:
+    """A dense layer. Hidden layers also carry batch normalization and are rectified."""
+
+    name: str
+    kernel: np.ndarray
+    bias: np.ndarray
+    gamma: np.ndarray | None = None
+    beta: np.ndarray | None = None
+    moving_mean: np.ndarray | None = None
+    moving_var: np.ndarray | None = None
+
+    @property
+    def inputs(self) -> int:
+        return self.kernel.shape[0]
+
+    @property
+    def units(self) -> int:
+        return self.kernel.shape[1]
+
+    def tensors(self, names: Sequence[str] = TRAINABLE_TENSORS + FROZEN_TENSORS) -> dict[str, np.ndarray]:
+        """Those of the named tensors that this layer has."""
+        return {name: getattr(self, name) for name in names if getattr(self, name) is not None}
+
+    def affine(self) -> tuple[np.ndarray, np.ndarray]:
+        """Kernel and bias in doubles, with batch normalization folded in."""
+        kernel, bias = self.kernel.astype(np.float64), self.bias.astype(np.float64)
+        if self.gamma is None:
+            return kernel, bias
+        gain = self.gamma / np.sqrt(self.moving_var.astype(np.float64) + BATCH_NORM_EPSILON)
+        return kernel * gain, (bias - self.moving_mean) * gain + self.beta
+
+
+def softmax(logits: np.ndarray) -> np.ndarray:
+    """Row-wise softmax that stays finite for logits of any size."""
+    powers = np.exp(logits - logits.max(axis=1, keepdims=True))
+    return powers / powers.sum(axis=1, keepdims=True)
+
+
+def class_probabilities(layers: Sequence[Layer], inputs: np.ndarray) -> np.ndarray:
+    """One row of class probabilities per row of standardized `inputs`, in their precision."""
+    *hidden, (output_kernel, output_bias) = (
+        [tensor.astype(inputs.dtype) for tensor in layer.affine()] for layer in layers
+    )
+    rows = len(inputs)
+    padded = np.pad(inputs, ((0, -rows % _BLOCK_ROWS), (0, 0)))
+    logits = np.empty((len(padded), layers[-1].units), inputs.dtype)
+    for start in range(0, rows, _BLOCK_ROWS):
+        signal = padded[start : start + _BLOCK_ROWS]
+        for kernel, bias in hidden:
+            signal = signal @ kernel
+            signal += bias
+            np.maximum(signal, 0, out=signal)
+        logits[start : start + _BLOCK_ROWS] = signal @ output_kernel
+    return softmax(logits[:rows] + output_bias)

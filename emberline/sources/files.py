@@ -1,0 +1,84 @@
+"""Small files, such as commit records, on whatever file system Spark reads the data from."""
+
+from __future__ import annotations
+
+import json
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import SparkSession
+
+
+def _locate(spark: SparkSession, path: str):
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at `path`."""
+    system, location = _locate(spark, path)
+    return system.exists(location)
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """Sorted names of what a folder holds; none if the folder is absent."""
+    system, location = _locate(spark, folder)
+    if not system.exists(location):
+        return []
+    # Fetched as one string, "{path,path}", since a long folder would take several calls to the JVM per entry.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(location))
+    listing = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+    entries = listing.split(system.makeQualified(location).toString() + "/")[1:]
+    return sorted(entry[:-1] for entry in entries)
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    system, location = _locate(spark, path)
+    stream = system.open(location)
+    try:
+        return bytes(getattr(spark._jvm, "org.apache.commons.io.IOUtils").toByteArray(stream))
+    finally:
+        stream.close()
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file, replacing any earlier content."""
+    system, location = _locate(spark, path)
+    stream = system.create(location, True)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
+def read_json(spark: SparkSession, path: str) -> dict:
+    """A small JSON document."""
+    return json.loads(read_bytes(spark, path))
+
+
+def write_json(spark: SparkSession, path: str, document: dict) -> None:
+    """Write a small JSON document, replacing any earlier one."""
+    write_bytes(spark, path, json.dumps(document, indent=1).encode())
+
+
+def create_json(spark: SparkSession, path: str, document: dict) -> None:
+    """Make a JSON document appear whole or not at all; raise FileExistsError if `path` is taken."""
+    draft = f"{path}.{uuid.uuid4().hex}.draft"
+    write_json(spark, draft, document)
+    system, location = _locate(spark, path)
+    if system.exists(location) or not system.rename(_locate(spark, draft)[1], location):
+        raise FileExistsError(path)
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession, parent: str, purpose: str) -> Iterator[str]:
+    """Make a new folder inside `parent`, and remove that folder again on leaving."""
+    path = f"{parent}/{purpose}-{uuid.uuid4().hex}"
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+    try:
+        yield path
+    finally:
+        system.delete(location, True)

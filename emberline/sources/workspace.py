@@ -1,0 +1,53 @@
+"""Work folders under `spark.checkpoint.dir`, which every executor can reach and none takes along when lost."""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+from emberline.sources import files
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
+    if context.master != "local" and not context.master.startswith("local["):
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="emberline-"))
+    return context.getCheckpointDir()
+
+
+def work_folder(spark: SparkSession, purpose: str) -> str:
+    """The path of a new folder that no other run uses."""
+    return f"{_shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> AbstractContextManager[str]:
+    """A work folder that is removed again on leaving the `with` block."""
+    return files.scratch_folder(spark, _shared_folder(spark), purpose)
+
+
+def write_and_read(df: DataFrame, path: str, spark: SparkSession | None = None) -> DataFrame:
+    """Store `df` as Parquet, replacing an earlier result, and return the stored table."""
+    df.write.mode("overwrite").parquet(path)
+    return (spark or df.sparkSession).read.schema(df.schema).parquet(path)
+
+
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Compute `df` once into a work folder and return the stored copy, which has no lineage."""
+    return write_and_read(df, work_folder(df.sparkSession, purpose))
+
+
+@contextmanager
+def materialized(df: DataFrame, purpose: str, spark: SparkSession | None = None) -> Iterator[DataFrame]:
+    """Like `materialize`, for a copy that is needed only inside the `with` block."""
+    with scratch_folder(spark or df.sparkSession, purpose) as folder:
+        yield write_and_read(df, f"{folder}/rows", spark)
