@@ -45,8 +45,8 @@ def join_fields(values: str) -> str:
 
 
 def number(field: str) -> str:
-    """The field as a finite double; null if it is anything else."""
-    return sql.finite(f"IF({field} RLIKE {sql.text(_NUMBER)}, try_cast({field} AS double), NULL)")
+    """The field as a double, infinite if it overflows; null if it is not a number."""
+    return f"IF({field} RLIKE {sql.text(_NUMBER)}, try_cast({field} AS double), NULL)"
 
 
 def whole_number(field: str) -> str:

@@ -56,14 +56,14 @@ def fit_logistic(train: DataFrame, penalty: float = 0.0005) -> Classifier:
     return Classifier(scaler, (Layer("output", kernel, bias),))
 
 
-def fit_forest(train: DataFrame, trees: int = 20, depth: int = 12, seed: int = SEED) -> PipelineModel:
+def fit_forest(train: DataFrame, trees: int = 10, depth: int = 10, seed: int = SEED) -> PipelineModel:
     """A random forest on the raw features.
 
     The classes part along differences of features, which trees approach in many small steps. So
-    features are binned finely, and each split may choose among most of them.
+    features are binned finely, and each split may choose among all of them.
     """
     forest = RandomForestClassifier(
-        numTrees=trees, maxDepth=depth, maxBins=64, featureSubsetStrategy="0.7", minInstancesPerNode=2, seed=seed
+        numTrees=trees, maxDepth=depth, maxBins=64, featureSubsetStrategy="all", minInstancesPerNode=2, seed=seed
     )
     examples = train.select(*FEATURES, _class_label(F.col(LABEL), len(CLASS_NAMES)))
     return Pipeline(stages=[VectorAssembler(inputCols=list(FEATURES), outputCol="features"), forest]).fit(examples)

@@ -6,26 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberline.functions import csv_fields
+from emberline.operators.text_lines import data_lines, with_fields, with_numbers
 from emberline.schema import FEATURES, FIRE_ID
 
 _WIDTH = len(FEATURES) + 1
 
 
-def data_lines(lines: DataFrame) -> DataFrame:
-    """The lines that are neither a file's header nor blank."""
-    return lines.where(f"line_no > 1 AND NOT {csv_fields.is_blank('line')}")
-
-
-def with_fields(lines: DataFrame) -> DataFrame:
-    """Add `fields`, the array of each line's values."""
-    return lines.withColumn("fields", F.expr(csv_fields.split_line("line")))
-
-
 def parse_deliveries(lines: DataFrame) -> DataFrame:
     """The data lines with their `fields`, and the features and id bound by position; null where invalid."""
-    typed = [f"{csv_fields.number(f'get(fields, {place})')} AS {feature}" for place, feature in enumerate(FEATURES)]
-    fire_id = csv_fields.whole_number(f"get(fields, {len(FEATURES)})")
-    return with_fields(data_lines(lines)).selectExpr("*", *typed, f"{fire_id} AS {FIRE_ID}")
+    fields = {feature: f"get(fields, {place})" for place, feature in enumerate(FEATURES)}
+    fire_id = F.expr(csv_fields.whole_number(f"get(fields, {len(FEATURES)})"))
+    return with_numbers(with_fields(data_lines(lines)), fields).withColumn(FIRE_ID, fire_id)
 
 
 def diagnose_deliveries(lines: DataFrame) -> DataFrame:
@@ -33,10 +24,8 @@ def diagnose_deliveries(lines: DataFrame) -> DataFrame:
 
     The reason is null for a sound line. An empty feature is sound; "NA" or "NaN" is not.
     """
-    bad_number = " OR ".join(
-        f"({feature} IS NULL AND NOT {csv_fields.is_blank(f'get(fields, {place})')})"
-        for place, feature in enumerate(FEATURES)
-    )
+    empty_fields = f"size(filter(slice(fields, 1, {len(FEATURES)}), field -> {csv_fields.is_blank('field')}))"
+    bad_number = f"{' + '.join(f'int({feature} IS NULL)' for feature in FEATURES)} > {empty_fields}"
     reason = (
         f"CASE WHEN size(fields) < {_WIDTH} THEN 'short' WHEN size(fields) > {_WIDTH} THEN 'long' "
         f"WHEN {FIRE_ID} IS NULL THEN 'bad_id' WHEN {bad_number} THEN 'bad_number' END"

@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberline.functions.geo import z_order
-from emberline.operators.lookback import LONGEST_WINDOW, STATION_DAY, current_reports
+from emberline.operators.keys import salted_join
+from emberline.operators.layout import spread
+from emberline.operators.lookback import LONGEST_WINDOW, current_reports
 from emberline.operators.neighbours import with_nearest_stations
 from emberline.schema import (
     FAMILIES,
@@ -29,12 +31,16 @@ _ERA_DAYS = 730
 _FIRES_PER_RANGE = 2**21
 _FIRES_PER_STEP = 64
 
+# A station's reports travel in blocks of days, and one copy of a block serves only so many neighbourhoods.
+_BLOCK_DAYS = 64
+_NEIGHBOURHOODS_PER_COPY = 1024
+
 _MEAN_DISTANCE = "try_divide(aggregate(nearest.distance_km, 0D, (total, km) -> total + km), size(nearest))"
 
 
 def weather_on_the_day(fires: DataFrame, stations: DataFrame, reports: DataFrame) -> DataFrame:
     """Per fire: the mean of each measure over its nearest stations that day, and how many stations gave it."""
-    placed = with_nearest_stations(fires.select(FIRE_ID, "fire_day", "lat", "lon"), FIRE_ID, stations)
+    placed = with_nearest_stations(spread(fires.select(FIRE_ID, "fire_day", "lat", "lon")), FIRE_ID, stations)
     pairs = placed.select(FIRE_ID, F.unix_date("fire_day").alias("day"), F.inline_outer("nearest"))
     # Joining on the day's number gives both sides a shuffle of their own. Only then can adaptive
     # execution split the task of a station and day, or of the null key, that many fires share.
@@ -62,16 +68,21 @@ def look_back_features(
     """
     placed = _place_in_neighbourhoods(fires, stations, fires_per_neighbourhood)
     has_weather = F.expr("day IS NOT NULL AND size(station_ids) > 0")
+    first_block, last_block = f"floor((min(day) - {LONGEST_WINDOW}) / {_BLOCK_DAYS})", f"floor(max(day) / {_BLOCK_DAYS})"
     needed = (
         placed.where(has_weather)
-        .select(F.col("neighbourhood").alias("needed_by"), F.col("era").alias("needed_in"), "day", F.explode("station_ids").alias("station_id"))
+        .selectExpr("neighbourhood AS needed_by", "era AS needed_in", "day", "explode(station_ids) AS station_id")
         .groupBy("needed_by", "needed_in", "station_id")
-        .agg(F.expr(f"min(day) - {LONGEST_WINDOW} AS first_day"), F.max("day").alias("last_day"))
-        .selectExpr("needed_by", "needed_in", "station_id", "explode(sequence(first_day, last_day)) AS day")
-        .withColumn("report_day", F.date_from_unix_date("day"))
+        .agg(F.expr(f"sequence({first_block}, {last_block}) AS blocks"))
+        .selectExpr("needed_by", "needed_in", "station_id", "explode(blocks) AS block")
+    )
+    blocks = (
+        current_reports(reports)
+        .withColumn("day", F.unix_date("report_day"))
+        .groupBy("station_id", F.floor(F.col("day") / _BLOCK_DAYS).alias("block"))
+        .agg(F.collect_list(F.struct("day", *MEASURES)).alias("reports"))
     )
-    # Catalyst does not see how the explosion multiplies rows, and might broadcast them without the hint.
-    sent = needed.join(current_reports(reports).hint("merge"), list(STATION_DAY)).drop("report_day", "report_id")
+    sent = salted_join(needed, blocks, ["station_id", "block"], F.expr(f"needed_by DIV {_NEIGHBOURHOODS_PER_COPY}"))
     with_weather = (
         placed.where(has_weather)
         .groupBy("neighbourhood", "era")
@@ -102,7 +113,7 @@ def _place_in_neighbourhoods(fires: DataFrame, stations: DataFrame, size: int) -
     )
 
 
-def _neighbourhood_features(fires: pa.Table, reports: pa.Table) -> pa.Table:
+def _neighbourhood_features(fires: pa.Table, blocks: pa.Table) -> pa.Table:
     days = fires["day"].to_numpy()
     station_ids, chosen = np.unique(pc.list_flatten(fires["station_ids"]).to_numpy(), return_inverse=True)
     chosen = chosen.reshape(len(days), -1)
@@ -110,9 +121,12 @@ def _neighbourhood_features(fires: pa.Table, reports: pa.Table) -> pa.Table:
     # One calendar per station and measure, and a view of every look-back span within it.
     first_day = days.min() - LONGEST_WINDOW
     calendar = np.full((len(station_ids), len(MEASURES), days.max() - first_day + 1), np.nan)
-    rows, columns = np.searchsorted(station_ids, reports["station_id"].to_numpy()), reports["day"].to_numpy() - first_day
+    reports = pc.list_flatten(blocks["reports"])
+    rows = np.searchsorted(station_ids, blocks["station_id"].to_numpy()).repeat(pc.list_value_length(blocks["reports"]).to_numpy())
+    columns = pc.struct_field(reports, "day").to_numpy() - first_day
+    inside = (columns >= 0) & (columns < calendar.shape[2])
     for place, measure in enumerate(MEASURES):
-        calendar[rows, place, columns] = reports[measure].to_numpy()
+        calendar[rows[inside], place, columns[inside]] = pc.struct_field(reports, measure).to_numpy()[inside]
     present = ~np.isnan(calendar)
     calendar[~present] = 0
     value_spans, present_spans = (

@@ -32,7 +32,9 @@ def with_missing_count(df: DataFrame, columns: Sequence[str], name: str) -> Data
 
 def require_complete(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The same rows, but whichever job reads them fails on a missing value. The check adds no scan."""
-    return df.where(f"assert_true({sql.missing_count(columns)} = 0, 'a feature is missing') IS NULL")
+    # Zero times a value is zero only if the value is finite.
+    zeros = " + ".join(f"0D * {sql.identifier(column)}" for column in columns)
+    return df.where(f"assert_true({zeros} = 0, 'a feature is missing') IS NULL")
 
 
 @dataclass(frozen=True)

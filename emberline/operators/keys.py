@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberline.functions import sql
@@ -44,3 +44,14 @@ def number_copies(df: DataFrame, copies_per_task: int = _COPIES_PER_TASK) -> Dat
     )
     numbers = f"explode(sequence(_first, least(_first + {copies_per_task}, _copies) - 1)) AS {COPY_NO}"
     return few.unionByName(many).selectExpr(*columns, numbers)
+
+
+def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], salt: Column) -> DataFrame:
+    """An inner join to a `lookup` with unique keys that shares the rows of a hot key among tasks.
+
+    Each lookup row is copied once for every value of `salt` that occurs with its key, so rare keys
+    cost nothing extra.
+    """
+    salted = rows.withColumn("_salt", salt)
+    copies = salted.select(*keys, "_salt").distinct().join(lookup, list(keys))
+    return salted.join(copies.hint("merge"), [*keys, "_salt"]).drop("_salt")

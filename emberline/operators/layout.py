@@ -26,9 +26,11 @@ def long_values(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ())
 
 def on_grid(groups: DataFrame, axes: dict[str, Sequence], zero: Sequence[str] = ()) -> DataFrame:
     """One row for every combination of the axes' values; absent groups get 0 in `zero` and null elsewhere."""
-    keys = list(axes)
-    grid = small_table(groups.sparkSession, product(*axes.values()), groups.select(keys).schema)
-    return grid.join(groups, keys, "left").withColumns({column: F.coalesce(column, F.lit(0)) for column in zero})
+    grid = small_table(groups.sparkSession, product(*axes.values()), groups.select(*axes).schema)
+    # With plain equality Catalyst would test the keys for null at the scan, and so compute them twice.
+    joined = grid.join(groups, [grid[key].eqNullSafe(groups[key]) for key in axes], "left")
+    figures = [F.coalesce(name, F.lit(0)).alias(name) if name in zero else name for name in groups.columns if name not in axes]
+    return joined.select(*(grid[key] for key in axes), *figures)
 
 
 def spread(scan: DataFrame) -> DataFrame:

@@ -75,7 +75,8 @@ def _search_broadcast(places: DataFrame, index: StationIndex) -> DataFrame:
         distances, ids = index.search(_numbers(lat)[usable], _numbers(lon)[usable])
         return _nearest_lists(distances, ids, usable * index.count)
 
-    return places.withColumn("nearest", nearest(F.when(is_located(), F.col("lat")), "lon"))
+    # The flag only stops Catalyst from copying the call into filters, which would search twice.
+    return places.withColumn("nearest", nearest.asNondeterministic()(F.when(is_located(), F.col("lat")), "lon"))
 
 
 class _Tiles:
@@ -175,6 +176,5 @@ def _in_tiles(
 
 def station_ranks(places: DataFrame, key: str) -> DataFrame:
     """One row per place and entry of `nearest`: `station_rank` from 1, `station_id` and `distance_km`."""
-    # The outer form keeps Catalyst from adding a size filter that would run the search a second time.
-    entries = places.select(key, F.posexplode_outer("nearest").alias("place", "entry")).where("place IS NOT NULL")
+    entries = places.select(key, F.posexplode("nearest").alias("place", "entry"))
     return entries.selectExpr(key, "place + 1 AS station_rank", "entry.station_id", "entry.distance_km")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from emberline.functions import sql
 from emberline.functions.classes import decode
+from emberline.operators.imputation import fill_missing
 from emberline.operators.layout import long_values, on_grid
 from emberline.operators.quantiles import Rank, RankedValues, order_statistics
 from emberline.schema import CLASS_NAMES, LABEL, SPLIT, SPLITS
@@ -21,22 +22,22 @@ SUMMARY_COLUMNS = ("value_count", "mean", "std", "min_value", "p25", "p50", "p75
 _QUARTERS = (1, 2, 3)
 
 
-def _moment_columns() -> list[Column]:
+def _moments_of(value: str) -> dict[str, str]:
     # A constant is recognized by its extremes, because sums of many equal doubles are not exact.
-    constant = "min(value) = max(value)"
-    return [
-        F.expr("count(value) AS value_count"),
-        F.expr(f"IF({constant}, min(value), avg(value)) AS mean"),
-        F.expr(f"IF(count(value) < 2, NULL, IF({constant}, 0D, stddev_samp(value))) AS std"),
-        F.expr(f"IF({constant}, 0D, stddev_pop(value)) AS population_std"),
-        F.expr("min(value) AS min_value"),
-        F.expr("max(value) AS max_value"),
-    ]
+    constant = f"min({value}) = max({value})"
+    return {
+        "value_count": f"count({value})",
+        "mean": f"IF({constant}, min({value}), avg({value}))",
+        "std": f"IF(count({value}) < 2, NULL, IF({constant}, 0D, stddev_samp({value})))",
+        "min_value": f"min({value})",
+        "max_value": f"max({value})",
+    }
 
 
 def moments(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Count, mean, deviations and extremes per `column_no`, in one scan."""
-    return long_values(df, columns).groupBy("column_no").agg(*_moment_columns())
+    """Count, mean, sample deviation and extremes per `column_no`, in one scan."""
+    figures = (F.expr(formula).alias(name) for name, formula in _moments_of("value").items())
+    return long_values(df, columns).groupBy("column_no").agg(*figures)
 
 
 def observed_values(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
@@ -71,17 +72,18 @@ def summary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def approximate_summary(df: DataFrame, columns: Sequence[str], by: str, relative_error: float = 0.001) -> DataFrame:
     """Like `summary`, per value of `by` and for "all", in one scan with sketched quartiles."""
-    quartiles = F.percentile_approx("value", [quarter / 4 for quarter in _QUARTERS], int(2 / relative_error))
+    shares = sql.array(sql.double(quarter / 4) for quarter in _QUARTERS)
+    summaries = []
+    for column in columns:
+        value = sql.identifier(column)
+        quartiles = f"percentile_approx({value}, {shares}, {int(2 / relative_error)})"
+        figures = _moments_of(value) | {f"p{25 * quarter}": f"{quartiles}[{quarter - 1}]" for quarter in _QUARTERS}
+        summaries.append(f"struct({sql.text(column)} AS feature, {', '.join(f'{figures[name]} AS {name}' for name in SUMMARY_COLUMNS)})")
     return (
-        long_values(df, columns, [by])
-        .groupingSets([[by, "column_no"], ["column_no"]], by, "column_no")
-        .agg(F.grouping(by).alias("is_total"), quartiles.alias("quartiles"), *_moment_columns())
-        .withColumns({f"p{25 * quarter}": F.get("quartiles", quarter - 1) for quarter in _QUARTERS})
-        .select(
-            F.when(F.col("is_total") == 1, TOTAL).otherwise(F.col(by)).alias(by),
-            decode("column_no", columns).alias("feature"),
-            *SUMMARY_COLUMNS,
-        )
+        fill_missing(df.select(by, *columns), dict.fromkeys(columns))
+        .rollup(by)
+        .agg(F.grouping(by).alias("is_total"), F.expr(sql.array(summaries)).alias("summaries"))
+        .select(F.when(F.col("is_total") == 1, TOTAL).otherwise(F.col(by)).alias(by), F.inline("summaries"))
     )
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -25,13 +26,13 @@ class Scaler:
     @classmethod
     def fit(cls, train: DataFrame, features: Sequence[str] = FEATURES) -> Scaler:
         """One scan for the means and population deviations; a constant feature gets scale 1."""
-        found = moments(train, features).orderBy("column_no").limit(len(features)).collect()
+        found = sorted(moments(train, features).collect(), key=lambda row: row.column_no)
         if not found or not all(row.value_count for row in found):
             raise ValueError("cannot fit a scaler to a feature without values")
         return cls(
             tuple(features),
             tuple(row.mean for row in found),
-            tuple(row.population_std or 1.0 for row in found),
+            tuple(row.std * math.sqrt(1 - 1 / row.value_count) if row.std else 1.0 for row in found),
             max(row.value_count for row in found),
         )
 

@@ -67,7 +67,8 @@ class Classifier:
             return pa.ListArray.from_arrays(offsets.astype(np.int32), found.ravel(), mask=pa.array(~complete))
 
         expressions = inputs or map(sql.identifier, self.scaler.features)
-        return classify(F.expr(sql.array(f"double({expression})" for expression in expressions)))
+        # The flag only stops Catalyst from copying the call into filters, which would run the network twice.
+        return classify.asNondeterministic()(F.expr(sql.array(f"double({expression})" for expression in expressions)))
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Add `probabilities`, `predicted_index` and `confidence`; features are found by name.

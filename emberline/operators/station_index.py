@@ -125,6 +125,15 @@ class StationIndex:
         offsets = self._points.take(leaves, axis=0) - points[:, None]
         return np.sqrt(np.einsum("ijk,ijk->ij", offsets, offsets))
 
+    def _finalists(self, owners: np.ndarray, chords: np.ndarray) -> np.ndarray:
+        """Where each owner's `count` shortest chords are, and any that tie with them, in order of owner."""
+        # Chords are at most 2 long, so a single sort of one key orders by owner and then by chord.
+        keys = 4 * owners + chords
+        order = np.argsort(keys)
+        keys, owners = keys[order], owners[order]
+        last = np.flatnonzero(np.diff(owners, prepend=-1)) + self.count - 1
+        return order[keys <= keys[last][owners] + _CHORD_MARGIN]
+
     def search(self, lat: np.ndarray, lon: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Distances and station ids, one row per place, by rising distance and then id."""
         distances, ids = np.empty((len(lat), self.count)), np.empty((len(lat), self.count), np.int64)
@@ -139,10 +148,12 @@ class StationIndex:
             reaches = chord_of(2 * EARTH_RADIUS_KM * np.arcsin(np.minimum(bounds / 2, 1)) / (1 + self._slack))
         for numbers, owners, leaves in self._tree.other_leaves_within(points, home, reaches):
             owners, leaves = np.concatenate([numbers, owners]), np.concatenate([home[numbers], leaves])
-            pairs, slots = np.nonzero(self._chords(leaves, points[owners]) <= bounds[owners, None])
-            owners, stations = owners[pairs], self._members[leaves[pairs], slots]
+            chords = self._chords(leaves, points[owners])
+            pairs, slots = np.nonzero(chords <= bounds[owners, None])
+            finalists = self._finalists(owners[pairs] - numbers[0], chords[pairs, slots])
+            owners, stations = owners[pairs[finalists]], self._members[leaves[pairs[finalists]], slots[finalists]]
             found = great_circle_km(lat[owners], lon[owners], self._lat[stations], self._lon[stations])
             ranking = np.lexsort((stations, found, owners))
-            best = ranking[np.searchsorted(owners[ranking], numbers)[:, None] + np.arange(self.count)]
+            best = ranking[np.searchsorted(owners, numbers)[:, None] + np.arange(self.count)]
             distances[numbers], ids[numbers] = found[best], self._ids[stations[best]]
         return distances, ids

@@ -13,12 +13,16 @@ from pyspark.sql import functions as F
 
 from emberline.functions import csv_fields, sql
 from emberline.functions.classes import decode
-from emberline.operators.deliveries import data_lines, with_fields
+from emberline.operators.keys import salted_join
+from emberline.operators.layout import spread
 from emberline.operators.scoring import Classifier
+from emberline.operators.text_lines import data_lines, with_fields, with_numbers
 from emberline.schema import CLASS_NAMES, FEATURES
 from emberline.sources.csv_files import piece_number
 
 PREVIEW_ROWS = 50
+# Headers are joined without their text, at about 150 bytes each.
+BROADCAST_HEADERS = 200_000
 PREDICTION_NAMES = ("predicted_class", "class_description", *(f"prob_{name}" for name in CLASS_NAMES))
 
 
@@ -59,10 +63,10 @@ def infer_columns(lines: DataFrame) -> DataFrame:
     """Per upload and header field: its name, its narrowest type, and how many values it has and lacks."""
     kind = (
         f"CASE WHEN {csv_fields.is_blank('field')} THEN NULL WHEN {csv_fields.whole_number('field')} IS NOT NULL THEN 0 "
-        f"WHEN {csv_fields.number('field')} IS NOT NULL THEN 1 ELSE 2 END"
+        f"WHEN abs({csv_fields.number('field')}) < double('inf') THEN 1 ELSE 2 END"
     )
     seen = (
-        data_lines(lines)
+        spread(data_lines(lines))
         .selectExpr("upload_id", f"posexplode({csv_fields.split_line('line')}) AS (place, field)")
         .selectExpr("upload_id", "place", f"{kind} AS kind")
         .groupBy("upload_id", "place")
@@ -87,24 +91,21 @@ def infer_columns(lines: DataFrame) -> DataFrame:
     )
 
 
-def join_headers(rows: DataFrame, headers: DataFrame, how: str = "inner") -> DataFrame:
-    """Give each line the columns of its upload's header row.
+def join_headers(rows: DataFrame, headers: DataFrame, broadcast_headers: int = BROADCAST_HEADERS) -> DataFrame:
+    """Give each line the columns of its upload's header row, and drop lines that have none.
 
-    The join runs on pieces of uploads, each with its own copy of the header, so one huge upload is
-    shared by many tasks.
+    Up to a checked number of headers, lines stay where they are. Beyond it they are shuffled in
+    pieces, so that one huge upload is shared by many tasks.
     """
-    pieced = rows.withColumn("piece", piece_number())
-    copies = pieced.select("upload_id", "piece").distinct().join(headers, "upload_id")
-    return pieced.join(copies, ["upload_id", "piece"], how).drop("piece")
+    if headers.count() <= broadcast_headers:
+        return rows.join(F.broadcast(headers), "upload_id")
+    return salted_join(rows, headers, ["upload_id"], piece_number())
 
 
 def classify_lines(rows: DataFrame, model: Classifier) -> DataFrame:
     """Classify data lines that carry their header's `places`; predictions are null if a feature is unusable."""
-    typed = [
-        f"{csv_fields.number(f'get(fields, places[{place}])')} AS {sql.identifier(feature)}"
-        for place, feature in enumerate(model.scaler.features)
-    ]
-    return model.transform(with_fields(rows).selectExpr("*", *typed)).drop("fields", *model.scaler.features)
+    fields = {feature: f"get(fields, places[{place}])" for place, feature in enumerate(model.scaler.features)}
+    return model.transform(with_numbers(with_fields(rows), fields)).drop("fields", *fields)
 
 
 def result_lines(scored: DataFrame, headers: DataFrame) -> DataFrame:

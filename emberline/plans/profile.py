@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from emberline.operators.correlation import correlations, mirrored, strong_pairs
 from emberline.operators.imputation import require_complete
 from emberline.operators.layout import run_together
-from emberline.operators.profiling import TOTAL, class_means, histograms, split_class_counts, summary
+from emberline.operators.profiling import SUMMARY_COLUMNS, TOTAL, class_means, histograms, split_class_counts, summary
 from emberline.schema import FEATURES, SPLIT
 from emberline.sources import files
 from emberline.sources.csv_files import read_splits
@@ -38,6 +38,11 @@ class Profile:
         occurring = self.counts.where(f"{SPLIT} = '{TOTAL}' AND class_name != '{TOTAL}' AND row_count > 0")
         return sorted(row.class_name for row in occurring.collect())
 
+    def summary_for_display(self, decimals: int = 2) -> DataFrame:
+        """The summary with few decimals, halves going to the even digit."""
+        figures = (F.bround(name, decimals).alias(name) for name in SUMMARY_COLUMNS)
+        return self.summary.select("feature", *figures).orderBy("feature")
+
     def as_one_table(self) -> DataFrame:
         """All figures as (section, item, detail, value) rows."""
         figures = {"count": "value_count", "mean": "mean", "std": "std", "min": "min_value"}

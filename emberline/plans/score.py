@@ -1,24 +1,38 @@
-"""The batch scoring jobs: one CSV file, many users' files at once, and the raw archive."""
+"""The batch scoring jobs: one record, one CSV file, many users' files at once, and the raw archive."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.functions import csv_fields, sql
-from emberline.operators.deliveries import data_lines
 from emberline.operators.imputation import MedianImputer, with_missing_count
 from emberline.operators.layout import run_together, spread
+from emberline.operators.requests import classify_requests
 from emberline.operators.scoring import Classifier, prediction_columns, score_table
+from emberline.operators.text_lines import data_lines
 from emberline.operators.uploads import PREDICTION_NAMES, classify_lines, join_headers, read_headers, result_lines
 from emberline.sources.csv_files import read_csv, read_csv_as_text, write_csv, write_line_files
 from emberline.sources.models import load_model
+from emberline.sources.tables import small_table
 from emberline.sources.workspace import write_and_read
 
 
+def score_record(
+    spark: SparkSession, record: Mapping[str, float | None], model: Classifier, descriptions: Sequence[str]
+) -> Row:
+    """The answer to one request: class, confidence, description and probabilities. Absent features count as 0."""
+    features = model.scaler.features
+    if unknown := sorted(set(record) - set(features)):
+        raise ValueError(f"not features of the model: {', '.join(unknown)}")
+    columns = ", ".join(f"{sql.identifier(feature)} double" for feature in features)
+    request = small_table(spark, [[record.get(feature) for feature in features]], columns)
+    return classify_requests(request, model).select("confidence", *prediction_columns(descriptions)).first()
+
+
 def score_csv(spark: SparkSession, csv_path: str, model_dir: str, descriptions: Sequence[str], output_dir: str) -> None:
     """Write a CSV file, or a folder of files with one header, back with predictions after its own columns.
 
@@ -48,7 +62,7 @@ def score_uploads(lines: DataFrame, model_dir: str, descriptions: Sequence[str],
     model = load_model(spark, model_dir)
     headers = read_headers(lines, model.scaler.features)
     accepted = headers.where("accepted")
-    classified = classify_lines(join_headers(data_lines(lines), accepted.select("upload_id", "width", "places")), model)
+    classified = classify_lines(join_headers(spread(data_lines(lines)), accepted.select("upload_id", "width", "places")), model)
     scored = write_and_read(
         classified.select("upload_id", "line_no", "line", "width", *prediction_columns(descriptions)), f"{output_dir}/lines"
     )

@@ -9,6 +9,7 @@ from emberline.functions import sql
 from emberline.functions.classes import decode
 from emberline.operators import profiling
 from emberline.operators.correlation import correlations, strong_pairs
+from emberline.operators.layout import spread
 from emberline.schema import CLASS_NAMES, FAMILY_OF, FEATURES, FIRE_ID, SPLIT, WINDOW_OF, family_features
 from emberline.sources.tables import read_table
 
@@ -58,7 +59,7 @@ def class_profile_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_summaries_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """A cheap summary of each feature per split, to see whether the splits look alike."""
-    return profiling.approximate_summary(read_table(spark, data_dir, "fire_splits"), FEATURES, SPLIT)
+    return profiling.approximate_summary(spread(read_table(spark, data_dir, "fire_splits")), FEATURES, SPLIT)
 
 
 def split_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from emberline.operators import uploads
 from emberline.operators.requests import classify_requests
@@ -64,7 +63,7 @@ def model_save_and_reload(spark: SparkSession, data_dir: str, output_dir: str |
     original = load_model(spark, data_dir)
     copy = save_and_reload(spark, original, output_dir or work_folder(spark, "model"))
     test_rows = rows_of(read_table(spark, data_dir, "fire_splits"), "test")
-    disagrees = ~original.probabilities().eqNullSafe(copy.probabilities())
-    if differing := test_rows.agg(F.count_if(disagrees)).first()[0]:
+    both = test_rows.select(original.probabilities().alias("original"), copy.probabilities().alias("copy"))
+    if differing := both.where("NOT original <=> copy").count():
         raise RuntimeError(f"the saved model classifies {differing} test rows differently")
     return model_summary(spark, copy)

@@ -24,6 +24,17 @@ FAMILY_OF = {feature: FAMILIES[place % len(FAMILIES)] for place, feature in enum
 CLASS_NAMES = ("A", "B", "C", "D", "E", "F", "G")
 FIRST_SEVERE_CLASS = CLASS_NAMES.index("F")
 
+# What users are told about each class, unless a severity_classes table says otherwise.
+CLASS_DESCRIPTIONS = (
+    "Least dangerous weather: a fire should stay small and yield to the first crew.",
+    "Mild weather for a fire: slow spread, held by a small team.",
+    "Middling danger: expect brisk spread, and have more crews on call.",
+    "Clear danger: plan a joint attack early.",
+    "Great danger: a fire may outrun its crews, so prepare to evacuate.",
+    "Grave danger to people and homes: call for help from other districts.",
+    "Most dangerous weather: mobilize everything.",
+)
+
 # Percent of the rows in each split, and the seed of every random draw.
 SPLIT_PERCENT = {"train": 70, "val": 10, "test": 20}
 SPLITS = tuple(SPLIT_PERCENT)

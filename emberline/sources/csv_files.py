@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from emberline.functions import csv_fields, sql
 from emberline.operators.layout import run_together
 from emberline.operators.splitting import rows_of, union_splits
+from emberline.operators.text_lines import with_numbers
 from emberline.schema import FEATURES, FIRE_ID, LABEL, PREPARED_COLUMNS, SPLITS
 
 # UTF-8 with a header, and "" for a quote inside quotes. Spaces are data.
@@ -35,10 +36,8 @@ def read_raw_weather(spark: SparkSession, path: str) -> DataFrame:
     """
     as_text = ", ".join(f"{column} string" for column in (*FEATURES, FIRE_ID))
     fields = spark.read.options(**_LENIENT, recursiveFileLookup=True).csv(path, schema=as_text)
-    return fields.selectExpr(
-        *(f"{csv_fields.number(feature)} AS {feature}" for feature in FEATURES),
-        f"{csv_fields.whole_number(FIRE_ID)} AS {FIRE_ID}",
-    )
+    numbers = with_numbers(fields, dict(zip(FEATURES, FEATURES)))
+    return numbers.withColumn(FIRE_ID, F.expr(csv_fields.whole_number(FIRE_ID)))
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None, **options: object) -> DataFrame:

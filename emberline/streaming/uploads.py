@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from emberline.functions.classes import decode
-from emberline.operators.deliveries import data_lines
-from emberline.operators.layout import run_together
+from emberline.operators.layout import run_together, spread
 from emberline.operators.scoring import Classifier
+from emberline.operators.text_lines import data_lines
 from emberline.operators.uploads import classify_lines, join_headers, read_headers
 from emberline.sources import files
 from emberline.sources.snapshots import Snapshots
@@ -59,7 +59,7 @@ class UploadResults:
         released = self._read_before("parked", batch_id).join(new_headers, "upload_id", "left_semi")
         # A refused upload lacks a feature, so its lines come out of the model unscored.
         outcome = F.when(F.col("accepted"), F.coalesce(decode("predicted_index"), F.lit("unscored"))).otherwise("refused")
-        classified = classify_lines(join_headers(arrived.unionByName(released), headers), model).withColumn("outcome", outcome)
+        classified = classify_lines(join_headers(spread(arrived).unionByName(released), headers), model).withColumn("outcome", outcome)
 
         def write_results() -> None:
             lines = self._write("lines", classified, batch_id)
