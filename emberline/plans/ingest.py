@@ -6,12 +6,13 @@ import logging
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.operators.deliveries import diagnose_deliveries, parse_deliveries
 from emberline.operators.imputation import fill_missing
 from emberline.operators.keys import latest_per_key
+from emberline.operators.layout import run_together
 from emberline.schema import FEATURES, FIRE_ID
 from emberline.sources.csv_files import read_raw_weather
 from emberline.sources.keyed_table import KeyedTable, hash_buckets
@@ -70,19 +71,17 @@ def merge_deliveries(table: KeyedTable, lines: DataFrame) -> MergeReport:
 
     The `origin` of a delivered row is "updated" if the table started with that fire, else "inserted".
     """
-    seen = Observation()
-    parsed = parse_deliveries(lines).observe(
-        seen, F.count("*").alias("lines"), F.count_if(F.col(FIRE_ID).isNull()).alias("lines_without_id")
-    )
-    usable = parsed.where(F.col(FIRE_ID).isNotNull()).select(FIRE_ID, *FEATURES, "file_id", "line_no")
-    last = latest_per_key(usable, [FIRE_ID], ["file_id", "line_no"]).select(FIRE_ID, *FEATURES)
+    parsed = parse_deliveries(lines)
+    counts = parsed.agg(F.count("*"), F.count("*") - F.count(FIRE_ID))
+    last = latest_per_key(parsed.select(FIRE_ID, *FEATURES, "file_id", "line_no"), [FIRE_ID], ["file_id", "line_no"])
+    changes = last.where(F.col(FIRE_ID).isNotNull()).select(FIRE_ID, *FEATURES, F.lit("inserted").alias("origin"))
 
     def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
         original = stored.where("origin != 'inserted'").select(FIRE_ID, F.lit("updated").alias("origin")).distinct()
         delivered = new.drop("origin").join(original, FIRE_ID, "left").fillna({"origin": "inserted"})
         return stored.join(new, FIRE_ID, "left_anti").unionByName(delivered)
 
-    table.merge(last.withColumn("origin", F.lit("inserted")), combine)
-    report = MergeReport(**seen.get)
+    counted, _ = run_together(lines.sparkSession, [counts.first, lambda: table.merge(changes, combine)])
+    report = MergeReport(*counted)
     log.info("lines skipped for lack of an id: %d of %d", report.lines_without_id, report.lines)
     return report

@@ -88,8 +88,10 @@ def test_the_number_of_jobs_does_not_grow_with_the_columns(spark, small_dir):
 
 def test_a_crowded_station_and_day_is_split_among_tasks(spark, medium_dir):
     fires, *sources = (read_table(spark, medium_dir, name) for name in ("fires", "stations", "station_reports"))
-    crowded = fires.withColumns({"lat": F.lit(None).cast("double"), "fire_day": F.lit(None).cast("date")})
+    crowd = {"lat": F.lit(40.0), "lon": F.lit(-100.0), "fire_day": F.lit("2024-07-04").cast("date")}
+    crowded = fires.withColumns({name: F.when(F.col("objectid") % 3 == 0, value).otherwise(F.col(name)) for name, value in crowd.items()})
     small_limits = {
+        "spark.sql.shuffle.partitions": 200,
         "spark.sql.autoBroadcastJoinThreshold": -1,
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": 4096,
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": 4096,
