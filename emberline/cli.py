@@ -13,7 +13,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from emberline import queries
-from emberline.learning.settings import TrainingSettings
+from emberline.learning.settings import DEFAULT_SETTINGS, TrainingSettings
 from emberline.operators.scoring import MissingColumnsError
 from emberline.plans import prepare, profile, score, station_features, train
 from emberline.schema import CLASS_DESCRIPTIONS, CLASS_NAMES, FEATURES, SEED
@@ -119,7 +119,7 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument("--" + flag.replace("_", "-"), **details)
         return command
 
-    usual = TrainingSettings()
+    usual = DEFAULT_SETTINGS
     seed = {"type": int, "default": SEED}
     classes = {"metavar": "DATA", "help": "take the class descriptions from this folder's table severity_classes"}
     job(_build_features, "data", "output")

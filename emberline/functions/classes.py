@@ -8,8 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from emberline.functions import sql
-from emberline.learning.network import PROBABILITY_FLOOR
-from emberline.schema import CLASS_NAMES
+from emberline.schema import CLASS_NAMES, PROBABILITY_FLOOR
 
 
 def decode(index: str | Column, texts: Sequence[str] = CLASS_NAMES) -> Column:

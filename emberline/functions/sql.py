@@ -6,6 +6,7 @@ where the same `Column` would take a call to the JVM for every operator in it.
 
 from __future__ import annotations
 
+import math
 import sys
 from collections.abc import Iterable
 
@@ -16,8 +17,8 @@ def identifier(name: str) -> str:
 
 
 def double(value: float) -> str:
-    """A finite double literal that keeps every bit; a bare 0.4 would be a decimal in SQL."""
-    return f"({float(value)!r}D)"
+    """A double literal that keeps every bit; a bare 0.4 would be a decimal in SQL."""
+    return f"({float(value)!r}D)" if math.isfinite(value) else f"double('{float(value)}')"
 
 
 def text(value: str) -> str:

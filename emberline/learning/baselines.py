@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 
 from emberline.functions import sql
 from emberline.functions.classes import confidence, likeliest_class
-from emberline.learning.network import Layer
-from emberline.operators.layout import run_together
+from emberline.operators.network import Layer
 from emberline.operators.scaling import Scaler
 from emberline.operators.scoring import Classifier
 from emberline.schema import CLASS_NAMES, FEATURES, LABEL, SEED
-from emberline.sources.tables import collect_small
+from emberline.support.small_tables import collect_small
+from emberline.support.threads import run_together
 
 # A logit so low that its class has probability 0.
 _NEVER = -1e30

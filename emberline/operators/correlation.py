@@ -35,10 +35,8 @@ def _merge_moments(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     rows = left[0] + right[0]
     part = right[0] / np.maximum(rows, 1)
     dx, dy = right[1:3] - left[1:3]
-    cross = left[0] * part
-    return np.stack(
-        [rows, left[1] + dx * part, left[2] + dy * part, *(left[3:] + right[3:] + [cross * dx * dx, cross * dy * dy, cross * dx * dy])]
-    )
+    centred_sums = left[3:] + right[3:] + left[0] * part * np.stack([dx * dx, dy * dy, dx * dy])
+    return np.stack([rows, left[1] + dx * part, left[2] + dy * part, *centred_sums])
 
 
 def _task_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -53,7 +51,7 @@ def _task_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             found.append(_pair_moments(values[a][rows], values[b][rows]))
         total = np.transpose(found) if total is None else _merge_moments(total, np.transpose(found))
     if total is not None:
-        yield pa.record_batch([np.arange(total.shape[1]), *total], names=["pair", *_MOMENTS])
+        yield pa.record_batch([np.arange(total.shape[1], dtype=np.int32), *total], names=["pair", *_MOMENTS])
 
 
 def correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -64,41 +62,32 @@ def correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     partial = (
         df.selectExpr(*(f"double({sql.identifier(column)})" for column in columns))
-        .mapInArrow(_task_moments, "pair bigint, " + ", ".join(f"{name} double" for name in _MOMENTS))
+        .mapInArrow(_task_moments, "pair int, " + ", ".join(f"{name} double" for name in _MOMENTS))
         .where("n > 0")
     )
+    # The tasks' means are measured from one of them, again so that equal ones differ by exactly zero.
     pair = Window.partitionBy("pair")
-    offsets = {}
-    for axis in ("x", "y"):
-        mean = F.col(f"mean_{axis}")
-        offsets[f"d{axis}"] = mean - F.max(mean).over(pair)
-    merged = partial.withColumns(offsets).groupBy("pair").agg(
-        F.expr("bigint(sum(n)) AS pair_count"),
-        *(
-            F.expr(f"sum({a}{b}) + sum(n * d{a} * d{b}) - sum(n * d{a}) * sum(n * d{b}) / sum(n) AS {a}{b}")
-            for a, b in ("xx", "yy", "xy")
-        ),
-    )
+    offsets = {f"d{axis}": F.col(f"mean_{axis}") - F.max(f"mean_{axis}").over(pair) for axis in "xy"}
+    centred_sums = [
+        F.expr(f"sum({a}{b}) + sum(n * d{a} * d{b}) - sum(n * d{a}) * sum(n * d{b}) / sum(n) AS {a}{b}")
+        for a, b in ("xx", "yy", "xy")
+    ]
+    merged = partial.withColumns(offsets).groupBy("pair").agg(F.expr("bigint(sum(n)) AS pair_count"), *centred_sums)
+    r = "IF(xx = xy AND yy = xy, 1D, greatest(-1D, least(1D, xy / (sqrt(xx) * sqrt(yy)))))"
     first, second = np.tril_indices(len(columns))
-    return (
-        on_grid(merged, {"pair": range(len(first))}, zero=["pair_count"])
-        .withColumn("pair", F.col("pair").cast("int"))
-        .select(
-            decode("pair", [columns[a] for a in first]).alias("feature_a"),
-            decode("pair", [columns[b] for b in second]).alias("feature_b"),
-            "pair_count",
-            F.expr(
-                "CASE WHEN xx > 0 AND yy > 0 THEN IF(xx = xy AND yy = xy, 1D, "
-                "greatest(-1D, least(1D, xy / (sqrt(xx) * sqrt(yy))))) END AS r"
-            ),
-        )
+    return on_grid(merged, {"pair": range(len(first))}, zero=["pair_count"]).select(
+        decode("pair", [columns[a] for a in first]).alias("feature_a"),
+        decode("pair", [columns[b] for b in second]).alias("feature_b"),
+        "pair_count",
+        F.expr(f"IF({sql.finite('xx')} > 0 AND {sql.finite('yy')} > 0, {r}, NULL) AS r"),
     )
 
 
 def mirrored(triangle: DataFrame) -> DataFrame:
     """The full matrix of `correlations`: each pair of different columns in both orders, with one r."""
-    both_orders = "array_distinct(array(struct(feature_a, feature_b), named_struct('feature_a', feature_b, 'feature_b', feature_a)))"
-    return triangle.selectExpr(f"inline({both_orders})", "r")
+    a, b = F.col("feature_a"), F.col("feature_b")
+    both_orders = F.array(F.struct(a, b), F.struct(b.alias("feature_a"), a.alias("feature_b")))
+    return triangle.select(F.inline(F.array_distinct(both_orders)), "r")
 
 
 def strong_pairs(triangle: DataFrame, threshold: float = HIGH_CORRELATION) -> DataFrame:

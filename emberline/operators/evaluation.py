@@ -10,10 +10,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from emberline.functions import sql
 from emberline.functions.classes import cross_entropy, decode
 from emberline.operators.labelling import with_class_balance
 from emberline.operators.layout import on_grid
 from emberline.operators.profiling import TOTAL
+from emberline.operators.scoring import Classifier
 from emberline.schema import CLASS_NAMES, LABEL
 
 _SCORES = ("precision_score", "recall_score", "f1_score")
@@ -81,7 +83,8 @@ def classification_report(scored: DataFrame, label: str = LABEL, names: Sequence
         line(F.lit("weighted"), [ratio(F.sum(score * support), rows) for score in scores], rows),
     )
     per_class = F.sort_array(F.collect_list(line(decode("class_index", names), scores, support)))
-    return class_hits(scored, label, len(names)).agg(F.concat(per_class, averages).alias("lines")).select(F.inline("lines"))
+    report = class_hits(scored, label, len(names)).agg(F.concat(per_class, averages).alias("lines"))
+    return report.select(F.inline("lines"))
 
 
 def loss_and_accuracy(scored: DataFrame, by: Sequence[str] = (), label: str = LABEL) -> DataFrame:
@@ -123,3 +126,17 @@ def calibration(scored: DataFrame, label: str = LABEL, bands: int = 10) -> DataF
         F.avg(_is_correct(label).cast("int")).alias("accuracy"),
     )
     return on_grid(groups, {"band_no": range(bands)}, zero=["row_count"])
+
+
+def feature_reliance(labelled: DataFrame, model: Classifier, label: str = LABEL) -> DataFrame:
+    """Loss and accuracy with each `feature` in turn held at the scaler's mean, and with "none" held.
+
+    Unlike the other operators, this one takes rows that are not classified yet.
+    """
+    features, means = model.scaler.features, model.scaler.means
+    variants = labelled.select(label, *features, F.explode(F.lit(["none", *features])).alias("feature"))
+    held = {
+        feature: F.expr(f"IF(feature = {sql.text(feature)}, {sql.double(mean)}, {sql.identifier(feature)})")
+        for feature, mean in zip(features, means)
+    }
+    return loss_and_accuracy(model.transform(variants.withColumns(held)), ["feature"], label)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +13,7 @@ from emberline.functions.geo import z_order
 from emberline.operators.keys import salted_join
 from emberline.operators.layout import spread
 from emberline.operators.lookback import LONGEST_WINDOW, current_reports
-from emberline.operators.neighbours import with_nearest_stations
+from emberline.operators.neighbours import mean_distance, with_nearest_stations
 from emberline.schema import (
     FAMILIES,
     FEATURE_COLUMNS,
@@ -22,8 +23,9 @@ from emberline.schema import (
     MEASURES,
     SUMMED_MEASURES,
     WINDOW_OF,
+    WINDOWS,
 )
-from emberline.sources.workspace import materialize
+from emberline.support.workspace import materialize
 
 # A neighbourhood has at most this many fires, within one era, which bounds its stations and days.
 FIRES_PER_NEIGHBOURHOOD = 4096
@@ -35,8 +37,6 @@ _FIRES_PER_STEP = 64
 _BLOCK_DAYS = 64
 _NEIGHBOURHOODS_PER_COPY = 1024
 
-_MEAN_DISTANCE = "try_divide(aggregate(nearest.distance_km, 0D, (total, km) -> total + km), size(nearest))"
-
 
 def weather_on_the_day(fires: DataFrame, stations: DataFrame, reports: DataFrame) -> DataFrame:
     """Per fire: the mean of each measure over its nearest stations that day, and how many stations gave it."""
@@ -68,27 +68,9 @@ def look_back_features(
     """
     placed = _place_in_neighbourhoods(fires, stations, fires_per_neighbourhood)
     has_weather = F.expr("day IS NOT NULL AND size(station_ids) > 0")
-    first_block, last_block = f"floor((min(day) - {LONGEST_WINDOW}) / {_BLOCK_DAYS})", f"floor(max(day) / {_BLOCK_DAYS})"
-    needed = (
-        placed.where(has_weather)
-        .selectExpr("neighbourhood AS needed_by", "era AS needed_in", "day", "explode(station_ids) AS station_id")
-        .groupBy("needed_by", "needed_in", "station_id")
-        .agg(F.expr(f"sequence({first_block}, {last_block}) AS blocks"))
-        .selectExpr("needed_by", "needed_in", "station_id", "explode(blocks) AS block")
-    )
-    blocks = (
-        current_reports(reports)
-        .withColumn("day", F.unix_date("report_day"))
-        .groupBy("station_id", F.floor(F.col("day") / _BLOCK_DAYS).alias("block"))
-        .agg(F.collect_list(F.struct("day", *MEASURES)).alias("reports"))
-    )
-    sent = salted_join(needed, blocks, ["station_id", "block"], F.expr(f"needed_by DIV {_NEIGHBOURHOODS_PER_COPY}"))
-    with_weather = (
-        placed.where(has_weather)
-        .groupBy("neighbourhood", "era")
-        .cogroup(sent.groupBy("needed_by", "needed_in"))
-        .applyInArrow(_neighbourhood_features, f"{FIRE_ID} bigint, {FEATURE_COLUMNS}, mean_distance_km double")
-    )
+    sent = _reports_for_neighbourhoods(placed.where(has_weather), reports)
+    groups = placed.where(has_weather).groupBy("neighbourhood", "era").cogroup(sent.groupBy("needed_by", "needed_in"))
+    with_weather = groups.applyInArrow(_features, f"{FIRE_ID} bigint, {FEATURE_COLUMNS}, mean_distance_km double")
     without = placed.where(~has_weather).select(FIRE_ID, "mean_distance_km")
     return with_weather.unionByName(without, allowMissingColumns=True)
 
@@ -96,58 +78,75 @@ def look_back_features(
 def _place_in_neighbourhoods(fires: DataFrame, stations: DataFrame, size: int) -> DataFrame:
     """Cut the fires, sorted along a space-filling curve, into equal runs; dense areas get many."""
     ranges = max(fires.sparkSession.sparkContext.defaultParallelism, fires.count() // _FIRES_PER_RANGE)
-    keyed = fires.selectExpr(FIRE_ID, "lat", "lon", "unix_date(fire_day) AS day").withColumns(
-        {"era": F.floor(F.col("day") / _ERA_DAYS), "curve": z_order()}
-    )
     ordered = (
-        keyed.repartitionByRange(ranges, "era", "curve", FIRE_ID)
+        fires.select(FIRE_ID, "lat", "lon", F.unix_date("fire_day").alias("day"))
+        .withColumns({"era": F.floor(F.col("day") / _ERA_DAYS), "curve": z_order()})
+        .repartitionByRange(ranges, "era", "curve", FIRE_ID)
         .sortWithinPartitions("era", "curve", FIRE_ID)
         .withColumn("neighbourhood", F.expr(f"monotonically_increasing_id() DIV {size}"))
     )
+    placed = with_nearest_stations(ordered, FIRE_ID, stations).withColumns(
+        {"station_ids": F.col("nearest.station_id"), "mean_distance_km": mean_distance("nearest")}
+    )
     # Stored, because both sides of the grouping must see the same neighbourhoods even after a retry.
-    return materialize(
-        with_nearest_stations(ordered, FIRE_ID, stations).selectExpr(
-            FIRE_ID, "day", "era", "neighbourhood", "nearest.station_id AS station_ids", f"{_MEAN_DISTANCE} AS mean_distance_km"
-        ),
-        "fire-stations",
+    return materialize(placed.drop("lat", "lon", "curve", "nearest"), "fire-stations")
+
+
+def _reports_for_neighbourhoods(placed: DataFrame, reports: DataFrame) -> DataFrame:
+    """One row per neighbourhood and block of a station's `reports` that its fires look back on."""
+    first_block = F.floor((F.min("day") - LONGEST_WINDOW) / _BLOCK_DAYS)
+    needed = (
+        placed.selectExpr("neighbourhood AS needed_by", "era AS needed_in", "day", "explode(station_ids) AS station_id")
+        .groupBy("needed_by", "needed_in", "station_id")
+        .agg(F.sequence(first_block, F.floor(F.max("day") / _BLOCK_DAYS)).alias("blocks"))
+        .select("needed_by", "needed_in", "station_id", F.explode("blocks").alias("block"))
+    )
+    blocks = (
+        current_reports(reports)
+        .withColumn("day", F.unix_date("report_day"))
+        .groupBy("station_id", F.floor(F.col("day") / _BLOCK_DAYS).alias("block"))
+        .agg(F.collect_list(F.struct("day", *MEASURES)).alias("reports"))
     )
+    return salted_join(needed, blocks, ["station_id", "block"], F.expr(f"needed_by DIV {_NEIGHBOURHOODS_PER_COPY}"))
+
+
+def _calendars(blocks: pa.Table, station_ids: np.ndarray, first_day: int, last_day: int) -> np.ndarray:
+    """The readings by station, measure and day; NaN where there is none."""
+    reports, lengths = pc.list_flatten(blocks["reports"]), pc.list_value_length(blocks["reports"]).to_numpy()
+    stations = np.searchsorted(station_ids, blocks["station_id"].to_numpy()).repeat(lengths)
+    days = pc.struct_field(reports, "day").to_numpy()
+    wanted = (days >= first_day) & (days <= last_day)
+    calendars = np.full((len(station_ids), len(MEASURES), last_day - first_day + 1), np.nan)
+    for place, measure in enumerate(MEASURES):
+        readings = pc.struct_field(reports, measure).to_numpy()
+        calendars[stations[wanted], place, days[wanted] - first_day] = readings[wanted]
+    return calendars
 
 
-def _neighbourhood_features(fires: pa.Table, blocks: pa.Table) -> pa.Table:
+def _features(fires: pa.Table, blocks: pa.Table) -> pa.Table:
+    """The features of one neighbourhood's fires."""
     days = fires["day"].to_numpy()
     station_ids, chosen = np.unique(pc.list_flatten(fires["station_ids"]).to_numpy(), return_inverse=True)
     chosen = chosen.reshape(len(days), -1)
+    calendars = _calendars(blocks, station_ids, days.min() - LONGEST_WINDOW, days.max())
+    is_present = ~np.isnan(calendars)
+    # Views with the look-back span of every station, measure and day; nothing is copied.
+    value_spans = sliding_window_view(np.where(is_present, calendars, 0), LONGEST_WINDOW + 1, axis=2)
+    present_spans = sliding_window_view(is_present.view(np.uint8), LONGEST_WINDOW + 1, axis=2)
 
-    # One calendar per station and measure, and a view of every look-back span within it.
-    first_day = days.min() - LONGEST_WINDOW
-    calendar = np.full((len(station_ids), len(MEASURES), days.max() - first_day + 1), np.nan)
-    reports = pc.list_flatten(blocks["reports"])
-    rows = np.searchsorted(station_ids, blocks["station_id"].to_numpy()).repeat(pc.list_value_length(blocks["reports"]).to_numpy())
-    columns = pc.struct_field(reports, "day").to_numpy() - first_day
-    inside = (columns >= 0) & (columns < calendar.shape[2])
-    for place, measure in enumerate(MEASURES):
-        calendar[rows[inside], place, columns[inside]] = pc.struct_field(reports, measure).to_numpy()[inside]
-    present = ~np.isnan(calendar)
-    calendar[~present] = 0
-    value_spans, present_spans = (
-        np.lib.stride_tricks.sliding_window_view(table, LONGEST_WINDOW + 1, axis=2)
-        for table in (calendar, present.view(np.uint8))
-    )
-
-    windows = sorted(set(WINDOW_OF.values()))
-    totals, counts = np.empty((2, len(windows), len(days), len(MEASURES)))
+    totals, counts = np.empty((2, len(WINDOWS), len(days), len(MEASURES)))
     for start in range(0, len(days), _FIRES_PER_STEP):
         step = slice(start, start + _FIRES_PER_STEP)
-        picks = chosen[step].T, slice(None), days[step] - days.min()
-        reporting = present_spans[picks].sum(axis=0, dtype=np.uint8)
-        daily_means = value_spans[picks].sum(axis=0) / np.maximum(reporting, 1)
-        for place, window in enumerate(windows):
+        spans = chosen[step].T, slice(None), days[step] - days.min()
+        reporting = present_spans[spans].sum(axis=0, dtype=np.uint8)
+        daily_means = value_spans[spans].sum(axis=0) / np.maximum(reporting, 1)
+        for place, window in enumerate(WINDOWS):
             totals[place, step] = daily_means[..., -window - 1 :].sum(axis=2)
             counts[place, step] = np.count_nonzero(reporting[..., -window - 1 :], axis=2)
 
     features = {}
     for feature in FEATURES:
-        cell = windows.index(WINDOW_OF[feature]), slice(None), MEASURES.index(MEASURE_OF[feature])
+        cell = WINDOWS.index(WINDOW_OF[feature]), slice(None), MEASURES.index(MEASURE_OF[feature])
         divisor = 1 if MEASURE_OF[feature] in SUMMED_MEASURES else np.maximum(counts[cell], 1)
         features[feature] = pa.array(totals[cell] / divisor, mask=counts[cell] == 0)
     return pa.table({FIRE_ID: fires[FIRE_ID], **features, "mean_distance_km": fires["mean_distance_km"]})

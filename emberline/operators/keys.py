@@ -25,7 +25,8 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     # One aggregate per column keeps fixed-width rows in Spark's hash aggregation, with no sort.
     last = sql.identifier(order[0])
     values = [sql.identifier(column) for column in df.columns if column not in keys]
-    return df.groupBy(*keys).agg(*(F.expr(f"max_by({value}, {last}) AS {value}") for value in values)).select(df.columns)
+    latest = df.groupBy(*keys).agg(*(F.expr(f"max_by({value}, {last}) AS {value}") for value in values))
+    return latest.select(df.columns)
 
 
 def number_copies(df: DataFrame, copies_per_task: int = _COPIES_PER_TASK) -> DataFrame:

@@ -2,35 +2,32 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Mapping, Sequence
 from itertools import product
-from typing import Any
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberline.functions import sql
-from emberline.sources.tables import small_table
+from emberline.support.small_tables import small_table
 
 
 def long_values(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row per row and column: the `keep` columns, `column_no` and `value`, null where missing."""
     values = sql.array(f"double({sql.identifier(column)})" for column in columns)
     kept = list(map(sql.identifier, keep))
-    return df.selectExpr(*kept, f"posexplode({values}) AS (column_no, value)").selectExpr(
-        *kept, "column_no", f"{sql.finite('value')} AS value"
-    )
+    exploded = df.selectExpr(*kept, f"posexplode({values}) AS (column_no, value)")
+    return exploded.selectExpr(*kept, "column_no", f"{sql.finite('value')} AS value")
 
 
-def on_grid(groups: DataFrame, axes: dict[str, Sequence], zero: Sequence[str] = ()) -> DataFrame:
+def on_grid(groups: DataFrame, axes: Mapping[str, Sequence], zero: Sequence[str] = ()) -> DataFrame:
     """One row for every combination of the axes' values; absent groups get 0 in `zero` and null elsewhere."""
     grid = small_table(groups.sparkSession, product(*axes.values()), groups.select(*axes).schema)
     # With plain equality Catalyst would test the keys for null at the scan, and so compute them twice.
     joined = grid.join(groups, [grid[key].eqNullSafe(groups[key]) for key in axes], "left")
-    figures = [F.coalesce(name, F.lit(0)).alias(name) if name in zero else name for name in groups.columns if name not in axes]
-    return joined.select(*(grid[key] for key in axes), *figures)
+    figures = [column for column in groups.columns if column not in axes]
+    cells = joined.select(*(grid[key] for key in axes), *figures)
+    return cells.withColumns({column: F.coalesce(column, F.lit(0)) for column in zero})
 
 
 def spread(scan: DataFrame) -> DataFrame:
@@ -40,15 +37,3 @@ def spread(scan: DataFrame) -> DataFrame:
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
-
-
-def in_background(spark: SparkSession, action: Callable[..., Any]) -> Callable[..., Any]:
-    """`action`, prepared to run on another thread under the calling thread's job group and tags."""
-    return inheritable_thread_target(spark)(action)
-
-
-def run_together(spark: SparkSession, actions: Sequence[Callable[[], Any]]) -> list:
-    """Run independent Spark actions at once, so each fills the cores that the others leave idle."""
-    with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
-        running = [pool.submit(in_background(spark, action)) for action in actions]
-        return [action.result() for action in running]

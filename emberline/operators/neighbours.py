@@ -1,33 +1,23 @@
 """The nearest stations of every place, with no limit on distance and no pairing of all with all.
 
 A station list of checked, modest size is broadcast, and places are searched where they lie. A longer
-one is cut into tiles. Each place is then searched in its own tile first, which bounds how far its
-answer can lie, and after that in the few other tiles within that bound.
+one is cut into tiles, and places are shuffled to the tiles that can hold their answer.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from emberline.functions.draws import draw
 from emberline.functions.geo import is_located
-from emberline.operators.station_index import BoxTree, StationIndex, balanced_leaves, chord_of, unit_vectors
-from emberline.schema import SEED
-from emberline.sources.workspace import materialize
+from emberline.operators.station_index import NEAREST_TYPE, StationIndex
+from emberline.operators.station_tiles import PLACES_PER_TASK, StationTiles
 
 NEAREST_COUNT = 6
-NEAREST_TYPE = "array<struct<distance_km: double, station_id: bigint>>"
 
 # About 20 MB of index.
 BROADCAST_STATIONS = 250_000
-PLACES_PER_TASK = 500_000
-_MAX_TILE_DEPTH = 15
-_SAMPLES_PER_TILE = 32
 
 
 def with_nearest_stations(
@@ -50,128 +40,27 @@ def with_nearest_stations(
     eligible = located.withColumn("_place", on_spot).where(F.col("_place") <= count).drop("_place")
     few = eligible.limit(broadcast_stations + 1).toArrow()
     if few.num_rows <= broadcast_stations:
-        return _search_broadcast(places, StationIndex(few, count, slack))
-    tiles = _Tiles(materialize(eligible, "stations"), max(broadcast_stations // 2, 1))
-    return _search_tiles(places, key, tiles, count, slack, places_per_task)
-
-
-def _numbers(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return column.to_numpy(zero_copy_only=False)
-
-
-def _lists(lengths: np.ndarray, values: pa.Array | np.ndarray) -> pa.ListArray:
-    return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32), values)
+        return _search_in_place(places, StationIndex(few, count, slack))
 
+    tiles = StationTiles.build(eligible, stations_per_tile=max(broadcast_stations // 2, 1))
+    found = tiles.search(places.where(is_located()), key, count, slack, places_per_task)
+    return found.unionByName(places.where(~is_located()).withColumn("nearest", F.array().cast(NEAREST_TYPE)))
 
-def _nearest_lists(distances: np.ndarray, ids: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
-    return _lists(lengths, pa.StructArray.from_arrays([distances.ravel(), ids.ravel()], ["distance_km", "station_id"]))
 
-
-def _search_broadcast(places: DataFrame, index: StationIndex) -> DataFrame:
+def _search_in_place(places: DataFrame, index: StationIndex) -> DataFrame:
     # Spark broadcasts what a function carries along, once that is more than a megabyte.
     @F.arrow_udf(NEAREST_TYPE)
     def nearest(lat: pa.Array, lon: pa.Array) -> pa.Array:
-        usable = _numbers(lat.is_valid())
-        distances, ids = index.search(_numbers(lat)[usable], _numbers(lon)[usable])
-        return _nearest_lists(distances, ids, usable * index.count)
+        return index.nearest_lists(lat, lon)
 
     # The flag only stops Catalyst from copying the call into filters, which would search twice.
     return places.withColumn("nearest", nearest.asNondeterministic()(F.when(is_located(), F.col("lat")), "lon"))
 
 
-class _Tiles:
-    """The stations in tiles of about equal size, and a tree of the tiles' boxes that is small enough for every task."""
-
-    def __init__(self, stations: DataFrame, stations_per_tile: int):
-        total = stations.count()
-        depth = min(((total - 1) // stations_per_tile).bit_length(), total.bit_length() - 1, _MAX_TILE_DEPTH)
-        # A random sample only decides where tiles part; every station is then placed in one of them.
-        sample = stations.orderBy(draw(["station_id"], SEED, "tiles")).limit(_SAMPLES_PER_TILE << depth).toArrow()
-        points = unit_vectors(_numbers(sample["lat"]), _numbers(sample["lon"]))
-        order, starts = balanced_leaves(points, depth)
-        self.tree = BoxTree.around(points[order], starts)
-        self.stations = materialize(stations.withColumn("_tile", self.home_tile()), "station-tiles")
-
-        lat, lon = "radians(lat)", "radians(lon)"
-        axes = (f"cos({lat}) * cos({lon})", f"cos({lat}) * sin({lon})", f"sin({lat})")
-        corners = [F.expr(f"{extreme}({axis})") for extreme in ("min", "max") for axis in axes]
-        low, high = np.full((2**depth, 3), np.inf), np.full((2**depth, 3), -np.inf)
-        for tile, *box in self.stations.groupBy("_tile").agg(*corners).collect():
-            low[tile], high[tile] = box[:3], box[3:]
-        self.tree = BoxTree(low, high)
-
-    def home_tile(self) -> Column:
-        """The tile to search first. With the final tree, it is never an empty one."""
-        tree = self.tree
-
-        @F.arrow_udf("bigint")
-        def home_tile(lat: pa.Array, lon: pa.Array) -> pa.Array:
-            return pa.array(tree.home_leaves(unit_vectors(_numbers(lat), _numbers(lon))))
-
-        return home_tile("lat", "lon")
-
-    def other_tiles(self, reach_km: Column) -> Column:
-        """The tiles other than `_tile` that come within the given distance."""
-        tree = self.tree
-
-        @F.arrow_udf("array<bigint>")
-        def other_tiles(lat: pa.Array, lon: pa.Array, home: pa.Array, reach: pa.Array) -> pa.Array:
-            points = unit_vectors(_numbers(lat), _numbers(lon))
-            _, owners, tiles = zip(*tree.other_leaves_within(points, _numbers(home), chord_of(_numbers(reach))))
-            return _lists(np.bincount(np.concatenate(owners), minlength=len(points)), np.concatenate(tiles))
-
-        return other_tiles("lat", "lon", "_tile", reach_km)
-
-
-def _search_tiles(
-    places: DataFrame, key: str, tiles: _Tiles, count: int, slack: float, places_per_task: int
-) -> DataFrame:
-    def search(visitors: pa.Table, stations: pa.Table) -> pa.Table:
-        index = StationIndex(stations, count, slack)
-        distances, ids = index.search(_numbers(visitors["lat"]), _numbers(visitors["lon"]))
-        return visitors.append_column("nearest", _nearest_lists(distances, ids, np.full(len(ids), index.count)))
-
-    at_home = materialize(places.where(is_located()).withColumn("_tile", tiles.home_tile()), "places")
-    reach_km = F.expr(f"coalesce(get(nearest, {count - 1}).distance_km / {1 + slack}D, double('inf'))")
-    first = _in_tiles(at_home, key, tiles.stations, search, places_per_task)
-    first = materialize(first.withColumn("_others", tiles.other_tiles(reach_km)), "nearest-at-home")
-
-    at_border = first.where("size(_others) > 0")
-    visits = at_border.select(key, "lat", "lon", F.explode("_others").alias("_tile"))
-    elsewhere = (
-        _in_tiles(visits, key, tiles.stations, search, places_per_task)
-        .groupBy(key)
-        .agg(F.flatten(F.collect_list("nearest")).alias("_elsewhere"))
-    )
-    merged = at_border.join(elsewhere, key).withColumn(
-        "nearest", F.slice(F.sort_array(F.concat("nearest", "_elsewhere")), 1, count)
-    )
-    unlocated = places.where(~is_located()).withColumn("nearest", F.array().cast(NEAREST_TYPE))
-    columns = unlocated.columns
-    return first.where("size(_others) = 0").select(columns).union(merged.select(columns)).union(unlocated)
-
-
-def _in_tiles(
-    visits: DataFrame,
-    key: str,
-    stations: DataFrame,
-    search: Callable[[pa.Table, pa.Table], pa.Table],
-    places_per_task: int,
-) -> DataFrame:
-    """Run `search` on each tile's visitors and stations. A busy tile is copied to as many tasks as it needs."""
-    # At most one row per tile, and tiles are limited by _MAX_TILE_DEPTH.
-    shares = F.broadcast(visits.groupBy("_tile").agg(F.ceil(F.count("*") / places_per_task).alias("_shares")))
-    visitors = visits.join(shares, "_tile").withColumn("_share", F.pmod(F.xxhash64(key), "_shares")).drop("_shares")
-    copies = stations.join(shares, "_tile").selectExpr(
-        "_tile AS _station_tile", "explode(sequence(0, _shares - 1)) AS _station_share", "station_id", "lat", "lon"
-    )
-    schema = visitors.withColumn("nearest", F.lit(None).cast(NEAREST_TYPE)).schema.toNullable()
-    return (
-        visitors.groupBy("_tile", "_share")
-        .cogroup(copies.groupBy("_station_tile", "_station_share"))
-        .applyInArrow(search, schema)
-        .drop("_share")
-    )
+def mean_distance(nearest: str) -> Column:
+    """The mean distance of the stations in a `nearest` column; null if there are none."""
+    total = F.aggregate(f"{nearest}.distance_km", F.lit(0.0), lambda so_far, distance: so_far + distance)
+    return F.try_divide(total, F.size(nearest))
 
 
 def station_ranks(places: DataFrame, key: str) -> DataFrame:

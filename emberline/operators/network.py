@@ -8,7 +8,6 @@ from dataclasses import dataclass
 import numpy as np
 
 BATCH_NORM_EPSILON = 1e-3
-PROBABILITY_FLOOR = 1e-7
 TRAINABLE_TENSORS = ("kernel", "bias", "gamma", "beta")
 FROZEN_TENSORS = ("moving_mean", "moving_var")
 

@@ -13,7 +13,7 @@ from emberline.operators.imputation import fill_missing
 from emberline.operators.layout import long_values, on_grid
 from emberline.operators.quantiles import Rank, RankedValues, order_statistics
 from emberline.schema import CLASS_NAMES, LABEL, SPLIT, SPLITS
-from emberline.sources.tables import small_table
+from emberline.support.small_tables import small_table
 
 HISTOGRAM_BINS = 80
 TOTAL = "all"
@@ -22,6 +22,11 @@ SUMMARY_COLUMNS = ("value_count", "mean", "std", "min_value", "p25", "p50", "p75
 _QUARTERS = (1, 2, 3)
 
 
+def _or_total(key: str, name: str) -> Column:
+    """A key of a rollup or cube, reading "all" in the rows that total over it."""
+    return F.when(F.grouping(key) == 1, TOTAL).otherwise(F.col(key)).alias(name)
+
+
 def _moments_of(value: str) -> dict[str, str]:
     # A constant is recognized by its extremes, because sums of many equal doubles are not exact.
     constant = f"min({value}) = max({value})"
@@ -78,12 +83,13 @@ def approximate_summary(df: DataFrame, columns: Sequence[str], by: str, relative
         value = sql.identifier(column)
         quartiles = f"percentile_approx({value}, {shares}, {int(2 / relative_error)})"
         figures = _moments_of(value) | {f"p{25 * quarter}": f"{quartiles}[{quarter - 1}]" for quarter in _QUARTERS}
-        summaries.append(f"struct({sql.text(column)} AS feature, {', '.join(f'{figures[name]} AS {name}' for name in SUMMARY_COLUMNS)})")
+        fields = ", ".join(f"{figures[name]} AS {name}" for name in SUMMARY_COLUMNS)
+        summaries.append(f"struct({sql.text(column)} AS feature, {fields})")
     return (
         fill_missing(df.select(by, *columns), dict.fromkeys(columns))
         .rollup(by)
-        .agg(F.grouping(by).alias("is_total"), F.expr(sql.array(summaries)).alias("summaries"))
-        .select(F.when(F.col("is_total") == 1, TOTAL).otherwise(F.col(by)).alias(by), F.inline("summaries"))
+        .agg(_or_total(by, "group_name"), F.expr(sql.array(summaries)).alias("summaries"))
+        .select(F.col("group_name").alias(by), F.inline("summaries"))
     )
 
 
@@ -125,34 +131,34 @@ def histograms(df: DataFrame, columns: Sequence[str], bins: int = HISTOGRAM_BINS
     )
 
 
-def class_means(df: DataFrame, columns: Sequence[str], label: str = LABEL, names: Sequence[str] = CLASS_NAMES) -> DataFrame:
+def class_means(
+    df: DataFrame, columns: Sequence[str], label: str = LABEL, names: Sequence[str] = CLASS_NAMES
+) -> DataFrame:
     """The `mean` of each `feature` in each class, by `class_name`; null for a class without rows."""
-    means = df.groupBy(label).agg(
-        *(F.expr(f"avg({sql.finite(name)}) AS {name}") for name in map(sql.identifier, columns))
-    )
-    return long_values(on_grid(means, {label: range(len(names))}), columns, [label]).select(
-        decode("column_no", columns).alias("feature"), decode(label, names).alias("class_name"), F.col("value").alias("mean")
+    averages = (F.expr(f"avg({sql.finite(name)}) AS {name}") for name in map(sql.identifier, columns))
+    per_class = on_grid(df.groupBy(label).agg(*averages), {label: range(len(names))})
+    return long_values(per_class, columns, [label]).select(
+        decode("column_no", columns).alias("feature"),
+        decode(label, names).alias("class_name"),
+        F.col("value").alias("mean"),
     )
 
 
-def class_profile(df: DataFrame, columns: Sequence[str], label: str = LABEL, names: Sequence[str] = CLASS_NAMES) -> DataFrame:
+def pivot_by_class(means: DataFrame, names: Sequence[str] = CLASS_NAMES) -> DataFrame:
     """`class_means` with one row per feature and one column per class."""
-    return class_means(df, columns, label, names).groupBy("feature").pivot("class_name", list(names)).max("mean")
+    return means.groupBy("feature").pivot("class_name", list(names)).max("mean")
 
 
 def split_class_counts(df: DataFrame, label: str = LABEL, names: Sequence[str] = CLASS_NAMES) -> DataFrame:
     """Rows per split and class with "all" totals both ways, and each cell's share of its two totals."""
+    # The totals come from the counted cells, so the table's rows are not multiplied by the cube.
     cells = (
         df.groupBy(SPLIT, label)
         .count()
-        .withColumn("class_name", decode(label, names))
-        .cube(SPLIT, "class_name")
-        .agg(F.sum("count").alias("row_count"), F.grouping(SPLIT).alias("any_split"), F.grouping("class_name").alias("any_class"))
-        .selectExpr(
-            f"IF(any_split = 1, '{TOTAL}', {SPLIT}) AS {SPLIT}",
-            f"IF(any_class = 1, '{TOTAL}', class_name) AS class_name",
-            "row_count",
-        )
+        .select(F.col(SPLIT).alias("in_split"), decode(label, names).alias("in_class"), "count")
+        .cube("in_split", "in_class")
+        .agg(_or_total("in_split", SPLIT), _or_total("in_class", "class_name"), F.sum("count").alias("row_count"))
+        .drop("in_split", "in_class")
     )
     grid = on_grid(cells, {SPLIT: (*SPLITS, TOTAL), "class_name": (*names, TOTAL)}, zero=["row_count"])
 

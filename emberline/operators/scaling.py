@@ -29,6 +29,8 @@ class Scaler:
         found = sorted(moments(train, features).collect(), key=lambda row: row.column_no)
         if not found or not all(row.value_count for row in found):
             raise ValueError("cannot fit a scaler to a feature without values")
+        if not all(math.isfinite(row.mean + (row.std or 0)) for row in found):
+            raise OverflowError("a feature's values are too large to standardize")
         return cls(
             tuple(features),
             tuple(row.mean for row in found),

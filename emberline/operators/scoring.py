@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from emberline.functions import sql
 from emberline.functions.classes import confidence, decode, likeliest_class, probability_columns
-from emberline.learning.network import Layer, class_probabilities
 from emberline.operators.labelling import Labeller
+from emberline.operators.network import Layer, class_probabilities
 from emberline.operators.scaling import Scaler
 from emberline.schema import CLASS_NAMES, FEATURES
 

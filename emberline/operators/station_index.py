@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 
 EARTH_RADIUS_KM = 6371.0
+NEAREST_TYPE = "array<struct<distance_km: double, station_id: bigint>>"
 
 # Distances are compared at this many decimals of a kilometre, so float noise cannot break a true tie.
 _DISTANCE_DECIMALS = 10
@@ -37,6 +38,11 @@ def chord_of(distance_km: np.ndarray) -> np.ndarray:
     return 2 * np.sin(np.minimum(distance_km / EARTH_RADIUS_KM, np.pi) / 2) + _CHORD_MARGIN
 
 
+def as_lists(values: pa.Array | np.ndarray, lengths: np.ndarray) -> pa.ListArray:
+    """The values cut into lists of the given lengths."""
+    return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32), values)
+
+
 def balanced_leaves(points: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     """Halve the points `depth` times along their widest axis: their new order, and where each leaf starts."""
     order = places = np.arange(len(points))
@@ -157,3 +163,10 @@ class StationIndex:
             best = ranking[np.searchsorted(owners, numbers)[:, None] + np.arange(self.count)]
             distances[numbers], ids[numbers] = found[best], self._ids[stations[best]]
         return distances, ids
+
+    def nearest_lists(self, lat: pa.Array | pa.ChunkedArray, lon: pa.Array | pa.ChunkedArray) -> pa.ListArray:
+        """`search` for Spark: one value of NEAREST_TYPE per place, empty where `lat` is null."""
+        lat, lon = lat.to_numpy(zero_copy_only=False), lon.to_numpy(zero_copy_only=False)
+        usable = ~np.isnan(lat)
+        columns = [found.ravel() for found in self.search(lat[usable], lon[usable])]
+        return as_lists(pa.StructArray.from_arrays(columns, ["distance_km", "station_id"]), usable * self.count)

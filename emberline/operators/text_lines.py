@@ -4,12 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberline.functions import csv_fields
 from emberline.operators.imputation import fill_missing
 
+# A long file is joined and written in pieces of this many lines, so that no task gets all of it.
+LINES_PER_PIECE = 2**18
+
+
+def piece_number(lines_per_piece: int = LINES_PER_PIECE) -> Column:
+    """Which piece of its file a line belongs to."""
+    return F.expr(f"line_no DIV {lines_per_piece}")
+
 
 def data_lines(lines: DataFrame) -> DataFrame:
     """The lines that are neither a file's header nor blank."""

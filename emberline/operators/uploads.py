@@ -6,6 +6,7 @@ files with different layouts then go through one Spark job.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -16,15 +17,17 @@ from emberline.functions.classes import decode
 from emberline.operators.keys import salted_join
 from emberline.operators.layout import spread
 from emberline.operators.scoring import Classifier
-from emberline.operators.text_lines import data_lines, with_fields, with_numbers
+from emberline.operators.text_lines import data_lines, piece_number, with_fields, with_numbers
 from emberline.schema import CLASS_NAMES, FEATURES
-from emberline.sources.csv_files import piece_number
 
 PREVIEW_ROWS = 50
 # Headers are joined without their text, at about 150 bytes each.
 BROADCAST_HEADERS = 200_000
 PREDICTION_NAMES = ("predicted_class", "class_description", *(f"prob_{name}" for name in CLASS_NAMES))
 
+# From narrowest to widest; a column takes the widest type among its values.
+_TYPES = ("bigint", "double", "string")
+
 
 def read_headers(lines: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """One row per upload: its `header`, `width`, the features' `places`, `missing_columns` and `accepted`.
@@ -62,13 +65,15 @@ def validate(lines: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
 def infer_columns(lines: DataFrame) -> DataFrame:
     """Per upload and header field: its name, its narrowest type, and how many values it has and lacks."""
     kind = (
-        f"CASE WHEN {csv_fields.is_blank('field')} THEN NULL WHEN {csv_fields.whole_number('field')} IS NOT NULL THEN 0 "
-        f"WHEN abs({csv_fields.number('field')}) < double('inf') THEN 1 ELSE 2 END"
+        F.when(F.expr(csv_fields.is_blank("field")), None)
+        .when(F.expr(csv_fields.whole_number("field")).isNotNull(), _TYPES.index("bigint"))
+        .when(F.abs(F.expr(csv_fields.number("field"))) < math.inf, _TYPES.index("double"))
+        .otherwise(_TYPES.index("string"))
     )
     seen = (
         spread(data_lines(lines))
         .selectExpr("upload_id", f"posexplode({csv_fields.split_line('line')}) AS (place, field)")
-        .selectExpr("upload_id", "place", f"{kind} AS kind")
+        .select("upload_id", "place", kind.alias("kind"))
         .groupBy("upload_id", "place")
         .agg(F.count("*").alias("lines"), F.count("kind").alias("values"), F.max("kind").alias("kind"))
     )
@@ -84,7 +89,7 @@ def infer_columns(lines: DataFrame) -> DataFrame:
             "upload_id",
             (F.col("place") + 1).alias("column_no"),
             "column_name",
-            decode("kind", ("bigint", "double", "string")).alias("inferred_type"),
+            decode("kind", _TYPES).alias("inferred_type"),
             F.col("values").alias("value_count"),
             (data_rows - F.col("values")).alias("empty_count"),
         )
@@ -121,7 +126,8 @@ def result_lines(scored: DataFrame, headers: DataFrame) -> DataFrame:
         "upload_id", "line_no", f"concat_ws(',', {own_columns}, {', '.join(predictions)}) AS line"
     )
     titles = f"{csv_fields.split_line('header')} || {sql.array(map(sql.text, PREDICTION_NAMES))}"
-    return body.unionByName(headers.selectExpr("upload_id", "1L AS line_no", f"{csv_fields.join_fields(titles)} AS line"))
+    first_lines = headers.selectExpr("upload_id", "1L AS line_no", f"{csv_fields.join_fields(titles)} AS line")
+    return body.unionByName(first_lines)
 
 
 def preview(lines: DataFrame, model: Classifier, rows: int = PREVIEW_ROWS) -> DataFrame:

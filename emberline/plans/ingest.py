@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from emberline.operators.deliveries import diagnose_deliveries, parse_deliveries
 from emberline.operators.imputation import fill_missing
 from emberline.operators.keys import latest_per_key
-from emberline.operators.layout import run_together
 from emberline.schema import FEATURES, FIRE_ID
 from emberline.sources.csv_files import read_raw_weather
 from emberline.sources.keyed_table import KeyedTable, hash_buckets
-from emberline.sources.workspace import write_and_read
+from emberline.support.threads import run_together
+from emberline.support.workspace import write_and_read
 
 log = logging.getLogger(__name__)
 

@@ -11,13 +11,12 @@ from pyspark.sql import functions as F
 from emberline.functions import sql
 from emberline.operators.imputation import MEDIAN_ERROR
 from emberline.operators.labelling import BOUNDARY_ERROR, SEVERITY_WITH_ALL_FEATURES, Labeller
-from emberline.operators.layout import run_together
 from emberline.operators.splitting import rows_of, split_by_key, split_by_row
 from emberline.schema import CLASS_NAMES, FEATURES, FIRE_ID, LABEL, SEED, SPLIT, SPLITS
-from emberline.sources import files
 from emberline.sources.csv_files import read_raw_weather, write_splits
 from emberline.sources.models import save_labeller
-from emberline.sources.workspace import materialized
+from emberline.support import files
+from emberline.support.workspace import materialized
 
 log = logging.getLogger(__name__)
 
@@ -34,7 +33,12 @@ class PreparationReport:
 
 
 def prepare_splits(
-    spark: SparkSession, csv_path: str, output_dir: str, seed: int = SEED, exact: bool = False, max_files: int | None = None
+    spark: SparkSession,
+    csv_path: str,
+    output_dir: str,
+    seed: int = SEED,
+    exact: bool = False,
+    max_files: int | None = None,
 ) -> PreparationReport:
     """Fill gaps, derive the severity classes, split 70/10/20 and replace the three CSV folders.
 
@@ -45,16 +49,11 @@ def prepare_splits(
         errors = (0.0, 0.0) if exact else (MEDIAN_ERROR, BOUNDARY_ERROR)
         labeller = Labeller.fit(raw, SEVERITY_WITH_ALL_FEATURES, *errors)
         labelled = labeller.transform(raw)
-        report, *_ = run_together(
-            spark,
-            [
-                lambda: _report(labelled, labeller),
-                lambda: write_splits(labelled, output_dir, max_files),
-                lambda: save_labeller(spark, labeller, f"{output_dir}/labeller"),
-            ],
-        )
-    if report.missing_after_filling:
-        raise RuntimeError(f"{report.missing_after_filling} values are still missing after filling")
+        report = _report(labelled, labeller)
+        if report.missing_after_filling:
+            raise RuntimeError(f"{report.missing_after_filling} values are still missing after filling")
+        write_splits(labelled, output_dir, max_files)
+    save_labeller(spark, labeller, f"{output_dir}/labeller")
     files.write_json(spark, f"{output_dir}/report.json", asdict(report))
     log.info("%s", report)
     return report

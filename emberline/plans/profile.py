@@ -3,21 +3,20 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.operators.correlation import correlations, mirrored, strong_pairs
 from emberline.operators.imputation import require_complete
-from emberline.operators.layout import run_together
 from emberline.operators.profiling import SUMMARY_COLUMNS, TOTAL, class_means, histograms, split_class_counts, summary
 from emberline.schema import FEATURES, SPLIT
-from emberline.sources import files
 from emberline.sources.csv_files import read_splits
-from emberline.sources.workspace import materialized, write_and_read
+from emberline.support import files
+from emberline.support.threads import run_together
+from emberline.support.workspace import materialized, write_and_read
 
 log = logging.getLogger(__name__)
 
@@ -52,7 +51,8 @@ class Profile:
         classes = self.counts.where((F.col(SPLIT) == TOTAL) & (F.col("class_name") != TOTAL))
         sections = [
             splits.selectExpr("'rows'", SPLIT, "'count'", "double(row_count)"),
-            classes.selectExpr("'class'", "class_name", "stack(2, 'count', double(row_count), 'share', share_of_split)"),
+            classes.selectExpr("'class'", "class_name", "'count'", "double(row_count)"),
+            classes.selectExpr("'class'", "class_name", "'share'", "share_of_split"),
             self.summary.selectExpr("'summary'", "feature", f"stack({len(figures)}, {statistics})"),
             mirrored(self.correlations).selectExpr("'correlation'", "feature_a", "feature_b", "r"),
             self.class_means.selectExpr("'class_mean'", "feature", "class_name", "mean"),
@@ -66,20 +66,21 @@ def profile_splits(spark: SparkSession, splits_dir: str, output_dir: str) -> Pro
 
     The text is parsed once into a work table, and the sections are computed side by side from it.
     """
-
-    def section(name: str, compute: Callable[[], DataFrame]) -> Callable[[], DataFrame]:
-        return lambda: write_and_read(compute(), f"{output_dir}/{name}")
-
     with materialized(require_complete(read_splits(spark, splits_dir), FEATURES), "splits") as rows:
         sections = {
-            "counts": lambda: split_class_counts(rows),
-            "summary": lambda: summary(rows, FEATURES),
-            "correlations": lambda: correlations(rows, FEATURES),
-            "class_means": lambda: class_means(rows, FEATURES),
-            "histograms": lambda: histograms(rows, FEATURES),
+            "counts": partial(split_class_counts, rows),
+            "summary": partial(summary, rows, FEATURES),
+            "correlations": partial(correlations, rows, FEATURES),
+            "class_means": partial(class_means, rows, FEATURES),
+            "histograms": partial(histograms, rows, FEATURES),
         }
-        tables = dict(zip(sections, run_together(spark, [section(*entry) for entry in sections.items()])))
-    profile = Profile(**tables, strong_pairs=section("strong_pairs", lambda: strong_pairs(tables["correlations"]))())
+
+        def store(name: str) -> DataFrame:
+            return write_and_read(sections[name](), f"{output_dir}/{name}")
+
+        tables = dict(zip(sections, run_together(spark, (partial(store, name) for name in sections))))
+    pairs = write_and_read(strong_pairs(tables["correlations"]), f"{output_dir}/strong_pairs")
+    profile = Profile(**tables, strong_pairs=pairs)
     classes = profile.classes_present()
     files.write_json(spark, f"{output_dir}/report.json", {"classes_present": classes})
     log.info("no feature is missing; classes present: %s", ", ".join(classes))

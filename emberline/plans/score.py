@@ -10,15 +10,16 @@ from pyspark.sql import functions as F
 
 from emberline.functions import csv_fields, sql
 from emberline.operators.imputation import MedianImputer, with_missing_count
-from emberline.operators.layout import run_together, spread
+from emberline.operators.layout import spread
 from emberline.operators.requests import classify_requests
 from emberline.operators.scoring import Classifier, prediction_columns, score_table
 from emberline.operators.text_lines import data_lines
 from emberline.operators.uploads import PREDICTION_NAMES, classify_lines, join_headers, read_headers, result_lines
 from emberline.sources.csv_files import read_csv, read_csv_as_text, write_csv, write_line_files
 from emberline.sources.models import load_model
-from emberline.sources.tables import small_table
-from emberline.sources.workspace import write_and_read
+from emberline.support.small_tables import small_table
+from emberline.support.threads import run_together
+from emberline.support.workspace import write_and_read
 
 
 def score_record(
@@ -62,11 +63,13 @@ def score_uploads(lines: DataFrame, model_dir: str, descriptions: Sequence[str],
     model = load_model(spark, model_dir)
     headers = read_headers(lines, model.scaler.features)
     accepted = headers.where("accepted")
-    classified = classify_lines(join_headers(spread(data_lines(lines)), accepted.select("upload_id", "width", "places")), model)
-    scored = write_and_read(
-        classified.select("upload_id", "line_no", "line", "width", *prediction_columns(descriptions)), f"{output_dir}/lines"
+    rows = join_headers(spread(data_lines(lines)), accepted.select("upload_id", "width", "places"))
+    predictions = prediction_columns(descriptions)
+    results = classify_lines(rows, model).select("upload_id", "line_no", "line", "width", *predictions)
+    scored = write_and_read(results, f"{output_dir}/lines")
+    counts = scored.groupBy("upload_id").agg(
+        F.count("*").alias("rows"), F.count("predicted_class").alias("rows_scored")
     )
-    counts = scored.groupBy("upload_id").agg(F.count("*").alias("rows"), F.count("predicted_class").alias("rows_scored"))
     report = headers.select("upload_id", "accepted", "missing_columns").join(counts, "upload_id", "left").fillna(0)
     stored_report, _ = run_together(
         spark,

@@ -4,23 +4,24 @@ from __future__ import annotations
 
 import logging
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberline.learning.settings import TrainingSettings
+from emberline.learning.settings import DEFAULT_SETTINGS, TrainingSettings
 from emberline.learning.trainer import TrainedNetwork, fit_classifier
 from emberline.operators.evaluation import classification_report, confusion_matrix
 from emberline.operators.labelling import SEVERITY_WITH_ALL_FEATURES, Labeller
-from emberline.operators.layout import run_together
 from emberline.operators.scaling import Scaler
 from emberline.operators.splitting import rows_of, split_by_key
-from emberline.schema import CLASS_NAMES, FEATURES, FIRE_ID, LABEL, SPLIT
+from emberline.schema import CLASS_NAMES, FEATURES, FIRE_ID, LABEL, PREPARED_COLUMNS, SPLIT
 from emberline.sources.csv_files import read_splits
 from emberline.sources.models import load_labeller, load_model, load_scaler, save_and_reload, save_labeller, save_scaler
 from emberline.sources.snapshots import Snapshots
-from emberline.sources.tables import small_table
-from emberline.sources.workspace import materialized, write_and_read
+from emberline.support.small_tables import small_table
+from emberline.support.threads import run_together
+from emberline.support.workspace import materialized, write_and_read
 
 log = logging.getLogger(__name__)
 
@@ -32,7 +33,7 @@ def fit_scaler(spark: SparkSession, splits_dir: str, scaler_dir: str) -> Scaler:
 
 
 def train_and_export(
-    spark: SparkSession, splits_dir: str, output_dir: str, settings: TrainingSettings = TrainingSettings()
+    spark: SparkSession, splits_dir: str, output_dir: str, settings: TrainingSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Train on the split CSV folders, save the model, and return its predictions for the test rows.
 
@@ -51,37 +52,37 @@ def train_and_export(
     return predictions
 
 
-def raw_weather_to_model(weather: DataFrame, output_dir: str, settings: TrainingSettings = TrainingSettings()) -> DataFrame:
+def raw_weather_to_model(
+    weather: DataFrame, output_dir: str, settings: TrainingSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Label and split raw weather, train, save one model with its medians and cuts, and classify every row.
 
     `output_dir` stands for one run over one input. Each finished stage is recorded there, so a call after
     a stop skips those stages, and training goes on from its last finished epoch.
     """
-    spark = weather.sparkSession
+    spark, split_weather = weather.sparkSession, split_by_key(weather, FIRE_ID, settings.seed)
 
     def prepare() -> None:
         labeller = Labeller.fit(weather, SEVERITY_WITH_ALL_FEATURES)
         save_labeller(spark, labeller, f"{output_dir}/labeller")
-        prepared = labeller.transform(split_by_key(weather, FIRE_ID, settings.seed))
-        prepared.select(*FEATURES, LABEL, FIRE_ID, SPLIT).write.mode("overwrite").partitionBy(SPLIT).parquet(f"{output_dir}/splits")
+        prepared = labeller.transform(split_weather).select(*FEATURES, LABEL, FIRE_ID, SPLIT)
+        prepared.write.mode("overwrite").partitionBy(SPLIT).parquet(f"{output_dir}/splits")
 
     def train() -> None:
-        trained = fit_classifier(spark.read.parquet(f"{output_dir}/splits"), settings, f"{output_dir}/training_state")
+        splits = spark.read.schema(f"{PREPARED_COLUMNS}, {SPLIT} string").parquet(f"{output_dir}/splits")
+        trained = fit_classifier(splits, settings, f"{output_dir}/training_state")
         _write_training_tables(spark, trained, output_dir)
         model = replace(trained.model, labeller=load_labeller(spark, f"{output_dir}/labeller"))
         save_and_reload(spark, model, f"{output_dir}/model")
 
     def score() -> None:
         model = load_model(spark, f"{output_dir}/model")
-        scored = model.labeller.transform(model.transform(split_by_key(weather, FIRE_ID, settings.seed)))
-        scored.select(FIRE_ID, LABEL, SPLIT, "predicted_index").write.mode("overwrite").parquet(f"{output_dir}/predictions")
-
-    def predictions() -> DataFrame:
-        columns = f"{FIRE_ID} bigint, {LABEL} int, {SPLIT} string, predicted_index int"
-        return spark.read.schema(columns).parquet(f"{output_dir}/predictions")
+        scored = model.labeller.transform(model.transform(split_weather))
+        write_and_read(scored.select(FIRE_ID, LABEL, SPLIT, "predicted_index"), f"{output_dir}/predictions")
 
     def evaluate() -> None:
-        _write_test_reports(rows_of(predictions(), "test").where(F.col(LABEL).isNotNull()), output_dir)
+        test_rows = rows_of(spark.read.parquet(f"{output_dir}/predictions"), "test")
+        _write_test_reports(test_rows.where(F.col(LABEL).isNotNull()), output_dir)
 
     stages = Snapshots(spark, f"{output_dir}/stages")
     finished = (stages.latest() or {}).get("finished", [])
@@ -91,24 +92,25 @@ def raw_weather_to_model(weather: DataFrame, output_dir: str, settings: Training
             finished.append(stage.__name__)
             stages.publish({"finished": finished})
             log.info("finished stage %s", stage.__name__)
-    return predictions()
+    return spark.read.parquet(f"{output_dir}/predictions")
 
 
-def _write_tables(spark: SparkSession, tables: dict[str, DataFrame], output_dir: str) -> None:
-    run_together(
-        spark,
-        [lambda name=name, table=table: write_and_read(table, f"{output_dir}/{name}") for name, table in tables.items()],
-    )
+def _write_tables(spark: SparkSession, output_dir: str, **tables: DataFrame) -> None:
+    run_together(spark, (partial(write_and_read, table, f"{output_dir}/{name}") for name, table in tables.items()))
 
 
 def _write_training_tables(spark: SparkSession, trained: TrainedNetwork, output_dir: str) -> None:
     classes = list(zip(CLASS_NAMES, trained.class_counts, trained.class_weights))
     log.info("train rows and weight per class: %s", classes)
     weights = small_table(spark, classes, "class_name string, row_count bigint, weight double")
-    tables = {"class_weights": weights.coalesce(1), "history": trained.history_table(spark).coalesce(1)}
-    _write_tables(spark, tables, output_dir)
+    history = trained.history_table(spark)
+    _write_tables(spark, output_dir, class_weights=weights.coalesce(1), history=history.coalesce(1))
 
 
 def _write_test_reports(predictions: DataFrame, output_dir: str) -> None:
-    tables = {"classification_report": classification_report(predictions), "confusion_matrix": confusion_matrix(predictions)}
-    _write_tables(predictions.sparkSession, tables, output_dir)
+    _write_tables(
+        predictions.sparkSession,
+        output_dir,
+        classification_report=classification_report(predictions),
+        confusion_matrix=confusion_matrix(predictions),
+    )

@@ -32,7 +32,8 @@ def letter(index: str) -> str:
 def long_form(table: str, keep: str = "") -> str:
     """One row per feature value of `table`, missing ones as null."""
     cleaned = f"(SELECT * REPLACE ({each(finite('{name}') + ' AS {name}')}) FROM {table})"
-    return f"(SELECT {keep} feature, value FROM {cleaned} UNPIVOT INCLUDE NULLS (value FOR feature IN ({ALL_FEATURES})))"
+    unpivoted = f"{cleaned} UNPIVOT INCLUDE NULLS (value FOR feature IN ({ALL_FEATURES}))"
+    return f"(SELECT {keep} feature, value FROM {unpivoted})"
 
 
 def fields(line: str) -> str:
@@ -75,7 +76,10 @@ UPLOADED = f"""(
     FROM {data_lines("upload_lines")} JOIN {UPLOAD_HEADERS} USING (upload_id)
 )"""
 
-REQUESTS = f"(SELECT DISTINCT ON (request_id) * REPLACE ({each('coalesce(' + finite('{name}') + ', 0) AS {name}')}) FROM score_requests)"
+REQUESTS = f"""(
+    SELECT DISTINCT ON (request_id) * REPLACE ({each("coalesce(" + finite("{name}") + ", 0) AS {name}")})
+    FROM score_requests
+)"""
 
 
 def filled(table: str, columns: Iterable[str] = FEATURES, medians_of: str = "fire_weather") -> str:
@@ -128,7 +132,8 @@ def predicted(table: str) -> str:
     layers = each(
         """layer_{place} AS (
             SELECT row_key, list(CASE WHEN gamma IS NULL THEN a
-                ELSE greatest(0, gamma * (a - moving_mean) / sqrt(moving_var + 1e-3) + beta) END ORDER BY unit) AS signal
+                ELSE greatest(0, gamma * (a - moving_mean) / sqrt(moving_var + 1e-3) + beta) END
+                ORDER BY unit) AS signal
             FROM (
                 SELECT * EXCLUDE (signal, weights), bias + list_dot_product(signal, weights) AS a
                 FROM layer_{name}, units WHERE layer_no = {place}
@@ -143,7 +148,9 @@ def predicted(table: str) -> str:
                    {each("{name}[unit]::DOUBLE AS {name}", ("bias", "gamma", "beta", "moving_mean", "moving_var"))}
             FROM (SELECT *, unnest(range(1, units + 1)) AS unit FROM model_layers)
         ),
-        layer_0 AS (SELECT row_key, [{standardized}] AS signal FROM keyed WHERE {each("isfinite({name})", FEATURES, " AND ")}),
+        layer_0 AS (
+            SELECT row_key, [{standardized}] AS signal FROM keyed WHERE {each("isfinite({name})", FEATURES, " AND ")}
+        ),
         {layers},
         powers AS (SELECT row_key, list_transform(signal, lambda a: exp(a - list_max(signal))) AS powers FROM layer_4),
         softmax AS (SELECT row_key, list_transform(powers, lambda p: p / list_sum(powers)) AS probabilities FROM powers)

@@ -12,9 +12,13 @@ from emberline.sources.models import load_model
 from emberline.sources.tables import read_table
 
 
-def _scored(spark: SparkSession, data_dir: str, split: str | None = None) -> DataFrame:
+def _rows(spark: SparkSession, data_dir: str, split: str | None) -> DataFrame:
     rows = read_table(spark, data_dir, "fire_splits").select(SPLIT, LABEL, *FEATURES)
-    return load_model(spark, data_dir).transform(spread(rows_of(rows, split) if split else rows))
+    return spread(rows_of(rows, split) if split else rows)
+
+
+def _scored(spark: SparkSession, data_dir: str, split: str | None = None) -> DataFrame:
+    return load_model(spark, data_dir).transform(_rows(spark, data_dir, split))
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,3 +44,8 @@ def class_weighted_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 def confidence_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's confidence against its actual accuracy on the test split, in ten bands."""
     return evaluation.calibration(_scored(spark, data_dir, "test"))
+
+
+def feature_reliance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which features the model depends on: its val loss and accuracy when each is held at its mean."""
+    return evaluation.feature_reliance(_rows(spark, data_dir, "val"), load_model(spark, data_dir))

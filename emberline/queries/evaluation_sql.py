@@ -1,6 +1,6 @@
 """The evaluation queries in DuckDB's SQL."""
 
-from emberline.queries.common_sql import CLASSES, letter, predicted
+from emberline.queries.common_sql import CLASSES, each, letter, predicted
 
 _TEST_ROWS = predicted("(FROM fire_splits WHERE split = 'test')")
 _IS_CORRECT = "predicted_index = fire_severity_index"
@@ -30,10 +30,18 @@ UNION ALL SELECT 'weighted', sum(p * support) / sum(support), sum(r * support) /
                  sum(f * support) / sum(support), sum(support)::BIGINT FROM scores
 UNION ALL SELECT 'accuracy', NULL, NULL, sum(hits) / sum(support), sum(support)::BIGINT FROM scores"""
 
-LOSS_AND_ACCURACY = f"""
-SELECT split, count(*) AS row_count, count(*) FILTER ({_IS_CORRECT}) AS correct_count,
-       avg(({_IS_CORRECT})::INT) AS accuracy, avg({_LOSS}) AS log_loss
-FROM {predicted("fire_splits")} GROUP BY split"""
+_FIGURES = f"""count(*) AS row_count, count(*) FILTER ({_IS_CORRECT}) AS correct_count,
+       avg(({_IS_CORRECT})::INT) AS accuracy, avg({_LOSS}) AS log_loss"""
+
+LOSS_AND_ACCURACY = f"SELECT split, {_FIGURES} FROM {predicted('fire_splits')} GROUP BY split"
+
+_ONE_FEATURE_HELD = f"""(
+    SELECT held, fire_severity_index, {each("CASE WHEN held = '{name}' THEN held_at ELSE {name} END AS {name}")}
+    FROM fire_splits, (SELECT feature AS held, mean AS held_at FROM model_scaler UNION ALL SELECT 'none', NULL)
+    WHERE split = 'val'
+)"""
+
+FEATURE_RELIANCE = f"SELECT held AS feature, {_FIGURES} FROM {predicted(_ONE_FEATURE_HELD)} GROUP BY held"
 
 CLASS_WEIGHTED_LOSS = f"""
 WITH losses AS (

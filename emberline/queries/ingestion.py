@@ -12,7 +12,7 @@ from emberline.plans.ingest import create_weather_table, merge_deliveries, quara
 from emberline.schema import FAMILIES, FEATURES, FIRE_ID, family_features
 from emberline.sources.csv_files import read_splits, write_splits
 from emberline.sources.tables import read_table
-from emberline.sources.workspace import work_folder
+from emberline.support.workspace import work_folder
 
 
 def quarantine_malformed_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -24,7 +24,8 @@ def quarantine_malformed_lines(spark: SparkSession, data_dir: str, output_dir: s
 
 def upsert_weather_deliveries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The stored weather after the deliveries are merged in: restated fires replaced, new ones added."""
-    table = create_weather_table(read_table(spark, data_dir, "fire_weather"), output_dir or work_folder(spark, "weather"))
+    folder = output_dir or work_folder(spark, "weather")
+    table = create_weather_table(read_table(spark, data_dir, "fire_weather"), folder)
     merge_deliveries(table, read_table(spark, data_dir, "weather_lines"))
     return table.read()
 
@@ -86,19 +87,16 @@ def missing_weather_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
             f"{family}_all": f"int({gaps} = {len(features)})",
             f"{family}_cells": gaps,
         }
-        families.append(f"'{family}', {family}_any, {family}_all, {family}_cells / ({len(features)} * row_count)")
+        missing_share = f"{family}_cells / ({len(features)} * row_count)"
+        families.append(f"'{family}', row_count, {family}_any, {family}_all, {missing_share}")
     # Adding up per fire first leaves one row per id for the join, however often an id repeats.
     per_fire = read_table(spark, data_dir, "fire_weather").groupBy(FIRE_ID).agg(
         *(F.expr(f"sum({value}) AS {name}") for name, value in figures.items())
     )
-    return (
+    per_region = (
         per_fire.join(read_table(spark, data_dir, "fires"), FIRE_ID, "left")
         .groupBy("region")
         .agg(*(F.sum(name).alias(name) for name in figures))
-        .selectExpr(
-            "region",
-            "row_count",
-            f"stack({len(families)}, {', '.join(families)}) AS (family, rows_with_gap, rows_all_missing, missing_share)",
-        )
-        .select("region", "family", "row_count", "rows_with_gap", "rows_all_missing", "missing_share")
     )
+    columns = "family", "row_count", "rows_with_gap", "rows_all_missing", "missing_share"
+    return per_region.selectExpr("region", f"stack({len(families)}, {', '.join(families)})").toDF("region", *columns)

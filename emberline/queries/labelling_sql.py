@@ -1,6 +1,15 @@
 """The labelling queries in DuckDB's SQL."""
 
-from emberline.queries.common_sql import ALL_FEATURES, CLASSES, WITH_LABELS, boundaries, class_of, filled, finite, letter
+from emberline.queries.common_sql import (
+    ALL_FEATURES,
+    CLASSES,
+    WITH_LABELS,
+    boundaries,
+    class_of,
+    filled,
+    finite,
+    letter,
+)
 
 FILLED_WEATHER = f"SELECT objectid, {ALL_FEATURES}, filled_count FROM {filled('fire_weather')}"
 

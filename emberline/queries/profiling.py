@@ -45,9 +45,14 @@ def high_correlation_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return strong_pairs(correlations(read_table(spark, data_dir, "fire_splits"), FEATURES))
 
 
+def class_feature_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each prepared feature's mean in each class, one per row, ready for a bar chart per family."""
+    return profiling.class_means(read_table(spark, data_dir, "fire_splits"), FEATURES)
+
+
 def class_profile_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean temperature, rain and wind by class: one row per feature, one column per class."""
-    profile = profiling.class_profile(read_table(spark, data_dir, "fire_splits"), FEATURES)
+    profile = profiling.pivot_by_class(class_feature_means(spark, data_dir))
     column_no = f"int(array_position({sql.array(map(sql.text, FEATURES))}, feature)) - 1"
     return profile.select(
         "feature",

@@ -16,7 +16,8 @@ def _histograms(table: str) -> str:
         FROM ranges, range(80)
     )
     SELECT bins.*, count(value) AS value_count
-    FROM bins LEFT JOIN cells ON cells.feature = bins.feature AND value >= lower_edge AND (value < upper_edge OR bin_no = 79)
+    FROM bins LEFT JOIN cells
+      ON cells.feature = bins.feature AND value >= lower_edge AND (value < upper_edge OR bin_no = 79)
     GROUP BY ALL"""
 
 
@@ -55,11 +56,18 @@ FROM (SELECT feature_a, feature_b, r FROM strong UNION ALL SELECT feature_b, fea
 CLASS_PROFILE = f"""
 SELECT feature, feature[:4] AS family, window_days,
        {each("avg(value) FILTER (fire_severity_index = {place} - 1) AS class_{name}", "abcdefg")}
-FROM {long_form("fire_splits", "fire_severity_index,")} JOIN {FEATURE_LIST} USING (feature) GROUP BY feature, window_days"""
+FROM {long_form("fire_splits", "fire_severity_index,")} JOIN {FEATURE_LIST} USING (feature)
+GROUP BY feature, window_days"""
+
+CLASS_MEANS = f"""
+SELECT feature, unnest([{each("'{name}'", "ABCDEFG")}]) AS class_name,
+       unnest([{each("class_{name}", "abcdefg")}]) AS mean
+FROM ({CLASS_PROFILE})"""
 
 SPLIT_CLASS_BALANCE = f"""
 WITH cells AS (
-    SELECT coalesce(splits.split, 'all') AS split, coalesce(class_name, 'all') AS class_name, count(objectid) AS row_count
+    SELECT coalesce(splits.split, 'all') AS split, coalesce(class_name, 'all') AS class_name,
+           count(objectid) AS row_count
     FROM (VALUES ('train'), ('val'), ('test')) AS splits (split) CROSS JOIN {CLASSES}
     LEFT JOIN fire_splits ON fire_splits.split = splits.split AND fire_severity_index = class_index
     GROUP BY CUBE (splits.split, class_name)
@@ -72,12 +80,12 @@ JOIN cells of_class ON of_class.class_name = cells.class_name AND of_class.split
 
 SPLITS_PROFILE = f"""
 WITH balance AS ({SPLIT_CLASS_BALANCE})
-SELECT 'rows' AS section, split AS item, 'count' AS detail, row_count::DOUBLE AS value FROM balance WHERE class_name = 'all'
+SELECT 'rows' AS section, split AS item, 'count' AS detail, row_count::DOUBLE AS value
+FROM balance WHERE class_name = 'all'
 UNION ALL SELECT 'class', class_name, 'count', row_count FROM balance WHERE split = 'all' AND class_name <> 'all'
 UNION ALL SELECT 'class', class_name, 'share', share_of_split FROM balance WHERE split = 'all' AND class_name <> 'all'
 UNION ALL SELECT 'summary', feature, unnest(['count', 'mean', 'std', 'min', 'p25', 'p50', 'p75', 'max']),
                  unnest([value_count, mean, std, min_value, p25, p50, p75, max_value]) FROM ({_summary("fire_splits")})
 UNION ALL SELECT 'correlation', feature_a, feature_b, r FROM ({_correlations("fire_splits")})
-UNION ALL SELECT 'class_mean', feature, unnest([{each("'{name}'", "ABCDEFG")}]), unnest([{each("class_{name}", "abcdefg")}])
-          FROM ({CLASS_PROFILE})
+UNION ALL SELECT 'class_mean', * FROM ({CLASS_MEANS})
 UNION ALL SELECT 'histogram', feature, bin_no::VARCHAR, value_count FROM ({_histograms("fire_splits")})"""

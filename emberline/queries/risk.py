@@ -39,7 +39,9 @@ def severity_trend_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     weather = read_table(spark, data_dir, "fire_weather")
     # Adding up per fire first leaves one row per id for the join, however often an id repeats.
     per_fire = Labeller.fit(weather).transform(weather).groupBy(FIRE_ID).agg(
-        F.count(LABEL).alias("rows"), F.sum(LABEL).alias("classes"), F.count_if(F.col(LABEL) >= FIRST_SEVERE_CLASS).alias("severe")
+        F.count(LABEL).alias("rows"), F.sum(LABEL).alias("classes"), F.count_if(
+            F.col(LABEL) >= FIRST_SEVERE_CLASS
+        ).alias("severe")
     )
     fires = read_table(spark, data_dir, "fires").where(F.col("fire_day").isNotNull())
     months = (

@@ -13,7 +13,8 @@ MONTHLY_TREND = f"""{WITH_LABELS},
 months AS (
     SELECT region, date_trunc('month', fire_day)::DATE AS fire_month, count(*) AS row_count,
            avg(fire_severity_index) AS mean_class, avg((fire_severity_index >= 5)::INT) AS severe_share
-    FROM labelled JOIN fires USING (objectid) WHERE fire_day IS NOT NULL AND fire_severity_index IS NOT NULL GROUP BY ALL
+    FROM labelled JOIN fires USING (objectid)
+    WHERE fire_day IS NOT NULL AND fire_severity_index IS NOT NULL GROUP BY ALL
 )
 SELECT months.*, earlier.mean_class AS previous_mean_class
 FROM months LEFT JOIN months earlier

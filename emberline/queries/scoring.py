@@ -12,7 +12,7 @@ from emberline.plans.score import score_archive, score_uploads
 from emberline.schema import FEATURES, FIRE_ID, LABEL
 from emberline.sources.models import load_class_descriptions, load_model, model_summary, save_and_reload
 from emberline.sources.tables import read_table
-from emberline.sources.workspace import work_folder
+from emberline.support.workspace import work_folder
 
 
 def with_lower_case_names(df: DataFrame) -> DataFrame:
@@ -28,8 +28,8 @@ def predict_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_probabilities_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's whole class distribution, one row per class, decoded for display."""
-    requests = read_table(spark, data_dir, "score_requests").select("request_id", *FEATURES).dropDuplicates(["request_id"])
-    scored = classify_requests(requests, load_model(spark, data_dir))
+    requests = read_table(spark, data_dir, "score_requests").select("request_id", *FEATURES)
+    scored = classify_requests(requests.dropDuplicates(["request_id"]), load_model(spark, data_dir))
     return probabilities_by_class(scored, ["request_id"], load_class_descriptions(spark, data_dir))
 
 
@@ -41,7 +41,8 @@ def prediction_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_uploaded_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every line of the accepted uploads with its prediction, after writing each upload's result file."""
     lines, descriptions = read_table(spark, data_dir, "upload_lines"), load_class_descriptions(spark, data_dir)
-    return with_lower_case_names(score_uploads(lines, data_dir, descriptions, output_dir or work_folder(spark, "uploads")).lines)
+    results = score_uploads(lines, data_dir, descriptions, output_dir or work_folder(spark, "uploads"))
+    return with_lower_case_names(results.lines)
 
 
 def score_raw_archive(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

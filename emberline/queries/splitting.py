@@ -13,7 +13,7 @@ from emberline.operators.splitting import rows_of, shuffled_batches, split_by_ke
 from emberline.plans.prepare import prepare_without_leakage
 from emberline.schema import FIRE_ID, LABEL, SCORE, SEED, SPLIT
 from emberline.sources.tables import read_table
-from emberline.sources.workspace import work_folder
+from emberline.support.workspace import work_folder
 
 # Evaluation keeps no gradients, so its batches can be twice as large.
 BATCH_SIZES = {
@@ -56,4 +56,5 @@ def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 def shuffled_train_batches(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """Every row's batch and slot within its split, in a reproducible random order."""
     rows = read_table(spark, data_dir, "fire_splits").select(SPLIT, FIRE_ID, LABEL)
-    return shuffled_batches(rows, SPLIT, BATCH_SIZES, seed).select(SPLIT, "batch_no", "slot", "batch_rows", FIRE_ID, LABEL)
+    batched = shuffled_batches(rows, SPLIT, BATCH_SIZES, seed)
+    return batched.select(SPLIT, "batch_no", "slot", "batch_rows", FIRE_ID, LABEL)

@@ -17,11 +17,18 @@ FROM (
 WEATHER_ON_THE_DAY = f"""
 SELECT objectid, count(near.station_id)::INT AS station_count, avg(distance_km) AS mean_distance_km,
        avg(temp_mean) AS temp_mean_0, avg(prcp_sum) AS prcp_sum_0, avg(wspd_mean) AS wspd_mean_0,
-       count(temp_mean)::INT AS temp_stations, count(prcp_sum)::INT AS prcp_stations, count(wspd_mean)::INT AS wspd_stations
+       count(temp_mean)::INT AS temp_stations, count(prcp_sum)::INT AS prcp_stations,
+       count(wspd_mean)::INT AS wspd_stations
 FROM fires LEFT JOIN ({NEAREST_STATIONS}) near USING (objectid)
 LEFT JOIN {CURRENT_REPORTS} daily ON daily.station_id = near.station_id AND report_day = fire_day
 GROUP BY objectid"""
 
+STATION_COVERAGE = f"""
+SELECT region, count(*) AS fire_count, count(km) AS fires_with_stations, avg(km) AS mean_distance_km,
+       max(km) AS max_distance_km
+FROM fires LEFT JOIN (SELECT objectid, avg(distance_km) AS km FROM ({NEAREST_STATIONS}) GROUP BY ALL) USING (objectid)
+GROUP BY region"""
+
 FIRE_FEATURES = f"""
 WITH near AS MATERIALIZED ({NEAREST_STATIONS}),
 past AS (
@@ -29,8 +36,10 @@ past AS (
     FROM fires JOIN near USING (objectid) JOIN {CURRENT_REPORTS} USING (station_id)
     WHERE fire_day - report_day BETWEEN 0 AND 180 GROUP BY objectid, report_day
 )
-FROM (SELECT objectid, {window_features("fire_day", "report_day")} FROM fires LEFT JOIN past USING (objectid) GROUP BY objectid)
-LEFT JOIN (SELECT objectid, avg(distance_km) AS mean_distance_km FROM near GROUP BY objectid) USING (objectid)"""
+FROM (
+    SELECT objectid, {window_features("fire_day", "report_day")}
+    FROM fires LEFT JOIN past USING (objectid) GROUP BY objectid
+) LEFT JOIN (SELECT objectid, avg(distance_km) AS mean_distance_km FROM near GROUP BY objectid) USING (objectid)"""
 
 _STATION_FEATURES = f"""(
     SELECT station_id, today.report_day, {window_features("today.report_day", "past.report_day")},

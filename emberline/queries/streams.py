@@ -6,79 +6,75 @@ Called again with the same `output_dir`, a query takes in only the files that ha
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from emberline.queries.scoring import with_lower_case_names
-from emberline.sources.keyed_table import KeyedTable
 from emberline.sources.models import load_class_descriptions, load_model, load_scaler
 from emberline.sources.tables import read_table, stream_table
-from emberline.sources.workspace import work_folder
 from emberline.streaming import requests, weather
-from emberline.streaming.control import table_folder
+from emberline.streaming.control import read_appended_table, read_keyed_table
 from emberline.streaming.uploads import UploadResults, start_upload_scoring
-
-
-def _appended_table(spark: SparkSession, query: StreamingQuery, folder: str) -> DataFrame:
-    query.awaitTermination()
-    return spark.read.parquet(table_folder(folder))
-
-
-def _keyed_table(spark: SparkSession, query: StreamingQuery, folder: str) -> DataFrame:
-    query.awaitTermination()
-    return KeyedTable(spark, table_folder(folder)).read()
+from emberline.support.workspace import work_folder
 
 
 def score_request_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """One answer per request: class, confidence, description and probabilities."""
     folder = output_dir or work_folder(spark, "answers")
+    stream = stream_table(spark, data_dir, "score_requests")
     model, descriptions = load_model(spark, data_dir), load_class_descriptions(spark, data_dir)
-    query = requests.start_answers(stream_table(spark, data_dir, "score_requests"), model, descriptions, folder)
-    return with_lower_case_names(_appended_table(spark, query, folder))
+    requests.start_answers(stream, model, descriptions, folder).awaitTermination()
+    return with_lower_case_names(read_appended_table(spark, folder))
 
 
 def stream_early_warnings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """One alert per site and day for which a forecast was classed F or G."""
     folder = output_dir or work_folder(spark, "alerts")
-    query = requests.start_early_warnings(stream_table(spark, data_dir, "score_requests"), load_model(spark, data_dir), folder)
-    return _keyed_table(spark, query, folder)
+    stream = stream_table(spark, data_dir, "score_requests")
+    requests.start_early_warnings(stream, load_model(spark, data_dir), folder).awaitTermination()
+    return read_keyed_table(spark, folder)
 
 
 def stream_daily_class_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Requests and mean confidence per day and predicted class, late requests included."""
     folder = output_dir or work_folder(spark, "daily-counts")
-    query = requests.start_daily_class_counts(stream_table(spark, data_dir, "score_requests"), load_model(spark, data_dir), folder)
-    return _keyed_table(spark, query, folder)
+    stream = stream_table(spark, data_dir, "score_requests")
+    requests.start_daily_class_counts(stream, load_model(spark, data_dir), folder).awaitTermination()
+    return read_keyed_table(spark, folder)
 
 
 def stream_latest_site_risk(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each site's most recent prediction."""
     folder = output_dir or work_folder(spark, "site-risk")
-    query = requests.start_latest_site_risk(stream_table(spark, data_dir, "score_requests"), load_model(spark, data_dir), folder)
-    return _keyed_table(spark, query, folder)
+    stream = stream_table(spark, data_dir, "score_requests")
+    requests.start_latest_site_risk(stream, load_model(spark, data_dir), folder).awaitTermination()
+    return read_keyed_table(spark, folder)
 
 
 def stream_request_drift(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """How far each month's incoming weather lies from what the stored scaler expects."""
     folder = output_dir or work_folder(spark, "drift")
-    query = requests.start_drift_monitor(stream_table(spark, data_dir, "score_requests"), load_scaler(spark, data_dir), folder)
-    return _keyed_table(spark, query, folder)
+    stream = stream_table(spark, data_dir, "score_requests")
+    requests.start_drift_monitor(stream, load_scaler(spark, data_dir), folder).awaitTermination()
+    return read_keyed_table(spark, folder)
 
 
 def stream_label_deliveries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score and class of every delivered line, by the medians and cuts of the stored weather."""
     folder = output_dir or work_folder(spark, "delivery-labels")
-    lines, stored = stream_table(spark, data_dir, "weather_lines"), read_table(spark, data_dir, "fire_weather")
-    return _appended_table(spark, weather.start_delivery_labels(lines, stored, folder), folder)
+    stream = stream_table(spark, data_dir, "weather_lines")
+    weather.start_delivery_labels(stream, read_table(spark, data_dir, "fire_weather"), folder).awaitTermination()
+    return read_appended_table(spark, folder)
 
 
 def stream_station_day_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The current report of every station and day."""
     folder = output_dir or work_folder(spark, "station-days")
-    return _keyed_table(spark, weather.start_station_days(stream_table(spark, data_dir, "station_reports"), folder), folder)
+    weather.start_station_days(stream_table(spark, data_dir, "station_reports"), folder).awaitTermination()
+    return read_keyed_table(spark, folder)
 
 
 def stream_score_uploads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """How many lines of each upload got each class, stayed unscored or were refused."""
     folder = output_dir or work_folder(spark, "upload-stream")
-    start_upload_scoring(stream_table(spark, data_dir, "upload_lines"), load_model(spark, data_dir), folder).awaitTermination()
+    stream = stream_table(spark, data_dir, "upload_lines")
+    start_upload_scoring(stream, load_model(spark, data_dir), folder).awaitTermination()
     return UploadResults(spark, folder).tally()

@@ -35,7 +35,8 @@ FROM {_ANSWERED} WHERE predicted_index >= 5 AND site_id IS NOT NULL AND forecast
 GROUP BY site_id, forecast_day"""
 
 DAILY_CLASS_COUNTS = f"""
-SELECT {_utc_date("requested_at")} AS request_day, {letter("predicted_index")} AS predicted_class, count(*) AS request_count,
+SELECT {_utc_date("requested_at")} AS request_day, {letter("predicted_index")} AS predicted_class,
+       count(*) AS request_count,
        count(*) FILTER (epoch_us(received_at) - epoch_us(requested_at) > 3600000000) AS late_count,
        avg(confidence) AS mean_confidence
 FROM {_ANSWERED} GROUP BY request_day, predicted_class"""
@@ -61,6 +62,7 @@ FROM (SELECT file_id, line_no, objectid, {SEVERITY_SCORE} AS severity_score FROM
 STATION_DAYS = f"SELECT * EXCLUDE (received_at) FROM {CURRENT_REPORTS}"
 
 UPLOAD_OUTCOMES = f"""
-SELECT upload_id, CASE WHEN accepted THEN coalesce({letter("predicted_index")}, 'unscored') ELSE 'refused' END AS outcome,
+SELECT upload_id,
+       CASE WHEN accepted THEN coalesce({letter("predicted_index")}, 'unscored') ELSE 'refused' END AS outcome,
        count(*) AS row_count
 FROM {predicted(UPLOADED)} GROUP BY upload_id, outcome"""

@@ -40,6 +40,9 @@ SPLIT_PERCENT = {"train": 70, "val": 10, "test": 20}
 SPLITS = tuple(SPLIT_PERCENT)
 SEED = 42
 
+# Cross-entropy takes no probability below this, so that it stays finite.
+PROBABILITY_FLOOR = 1e-7
+
 FIRE_ID = "objectid"
 LABEL = "fire_severity_index"
 SCORE = "severity_score"

@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from emberline.functions import csv_fields, sql
-from emberline.operators.layout import run_together
+from emberline.functions import csv_fields
 from emberline.operators.splitting import rows_of, union_splits
-from emberline.operators.text_lines import with_numbers
+from emberline.operators.text_lines import LINES_PER_PIECE, piece_number, with_numbers
 from emberline.schema import FEATURES, FIRE_ID, LABEL, PREPARED_COLUMNS, SPLITS
+from emberline.support.threads import run_together
 
 # UTF-8 with a header, and "" for a quote inside quotes. Spaces are data.
 _DIALECT = {
@@ -25,9 +26,6 @@ _DIALECT = {
 _LENIENT = _DIALECT | {"mode": "PERMISSIVE", "maxColumns": 2**20}
 _DATA_FILES = "part-*.csv"
 
-# A long file is handled, and written, in pieces of this many lines, so that no task gets all of it.
-LINES_PER_PIECE = 2**18
-
 
 def read_raw_weather(spark: SparkSession, path: str) -> DataFrame:
     """Read raw weather files by position, whatever their headers say: the features, then the id.
@@ -61,15 +59,11 @@ def write_splits(prepared: DataFrame, path: str, max_files: int | None = None, s
 
     `prepared` is read once per split, so it should be a stored table.
     """
-    run_together(
-        prepared.sparkSession,
-        [
-            lambda split=split: write_csv(
-                rows_of(prepared, split).select(*FEATURES, LABEL, FIRE_ID), f"{path}/{split}", max_files
-            )
-            for split in splits
-        ],
-    )
+
+    def write_split(split: str) -> None:
+        write_csv(rows_of(prepared, split).select(*FEATURES, LABEL, FIRE_ID), f"{path}/{split}", max_files)
+
+    run_together(prepared.sparkSession, (partial(write_split, split) for split in splits))
 
 
 def read_splits(spark: SparkSession, path: str, splits: Sequence[str] = SPLITS, infer_types: bool = False) -> DataFrame:
@@ -83,23 +77,13 @@ def read_splits(spark: SparkSession, path: str, splits: Sequence[str] = SPLITS,
         rows = read_csv(spark, f"{path}/{split}", None if infer_types else PREPARED_COLUMNS, pathGlobFilter=_DATA_FILES)
         if not infer_types:
             return rows
-        usual = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(PREPARED_COLUMNS)}
-        return rows.selectExpr(
-            *(
-                f"CAST({sql.identifier(name)} AS {usual[name.lower()]}) AS {name.lower()}"
-                if name.lower() in usual
-                else sql.identifier(name)
-                for name in rows.columns
-            )
-        )
-
-    folders = run_together(spark, [lambda split=split: read_folder(split) for split in splits])
-    return union_splits(dict(zip(splits, folders)))
-
+        # A name may have another case in the files, such as OBJECTID.
+        present = set(map(str.lower, rows.columns))
+        usual = [field for field in StructType.fromDDL(PREPARED_COLUMNS) if field.name in present]
+        return rows.withColumns({field.name: F.col(field.name).cast(field.dataType) for field in usual})
 
-def piece_number(lines_per_piece: int = LINES_PER_PIECE) -> Column:
-    """Which piece of its file a line belongs to."""
-    return F.expr(f"line_no DIV {lines_per_piece}")
+    folders = run_together(spark, (partial(read_folder, split) for split in splits))
+    return union_splits(dict(zip(splits, folders)))
 
 
 def write_line_files(lines: DataFrame, file_id: str, path: str, lines_per_piece: int = LINES_PER_PIECE) -> None:

@@ -6,18 +6,21 @@ one. Loading also accepts a plain folder that holds the two tables.
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from emberline.learning.network import FROZEN_TENSORS, TRAINABLE_TENSORS, Layer
 from emberline.operators.labelling import Labeller
-from emberline.operators.layout import run_together
+from emberline.operators.network import FROZEN_TENSORS, TRAINABLE_TENSORS, Layer
 from emberline.operators.scaling import Scaler
 from emberline.operators.scoring import Classifier
 from emberline.schema import CLASS_NAMES, TABLE_COLUMNS
 from emberline.sources.snapshots import Snapshots
-from emberline.sources.tables import collect_small, read_table, small_table, table_path
+from emberline.sources.tables import read_table, table_path
+from emberline.support.small_tables import collect_small, small_table
+from emberline.support.threads import run_together
 
 _MAX_FEATURES, _MAX_LAYERS = 10_000, 100
 _TENSORS = TRAINABLE_TENSORS + FROZEN_TENSORS
@@ -41,13 +44,8 @@ def layer_table(spark: SparkSession, layers: tuple[Layer, ...]) -> DataFrame:
 def _publish(spark: SparkSession, path: str, tables: dict[str, DataFrame], record: dict) -> None:
     snapshots = Snapshots(spark, path)
     name = snapshots.new_name()
-    run_together(
-        spark,
-        [
-            lambda table=table, rows=rows: rows.coalesce(1).write.parquet(table_path(f"{path}/{name}", table))
-            for table, rows in tables.items()
-        ],
-    )
+    writers = {table_path(f"{path}/{name}", table): rows.coalesce(1).write for table, rows in tables.items()}
+    run_together(spark, (partial(writer.parquet, target) for target, writer in writers.items()))
     snapshots.publish(record | {"folder": name})
 
 

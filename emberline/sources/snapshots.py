@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from emberline.sources import files
+from emberline.support import files
 
 
 @dataclass(frozen=True)

@@ -1,14 +1,10 @@
-"""The Parquet tables of a data folder, and small tables built from fitted values."""
+"""The Parquet tables of a data folder."""
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from emberline.schema import TABLE_COLUMNS
 
@@ -33,18 +29,3 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, step_bytes: int
     pattern = re.sub(r".$", r"[\g<0>]", table_path(data_dir, name))
     reader = spark.readStream.schema(TABLE_COLUMNS[name])
     return reader.options(maxBytesPerTrigger=step_bytes, maxFileAge="36500d").parquet(pattern)
-
-
-def small_table(spark: SparkSession, rows: Iterable[Sequence], columns: str | StructType) -> DataFrame:
-    """A table of a few rows that lives in the query plan and so needs no task to read."""
-    schema = StructType.fromDDL(columns) if isinstance(columns, str) else columns
-    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
-
-
-def collect_small(df: DataFrame, limit: int, what: str) -> pa.Table:
-    """Fetch a table that must be small, and fail rather than fetch more than `limit` rows."""
-    table = df.limit(limit + 1).toArrow()
-    if table.num_rows > limit:
-        raise ValueError(f"expected at most {limit} {what}")
-    return table

@@ -7,6 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from emberline.sources.keyed_table import KeyedTable
+
 # State lives on executors' disks and in the checkpoint, not on the heap, since it grows with the stream.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -41,9 +43,20 @@ def for_each_batch(
     stream: DataFrame, handle: Callable[[DataFrame, int], None], output_dir: str, interval: str | None
 ) -> StreamingQuery:
     """Hand each batch's new or changed rows to `handle`, which must be safe to repeat for the same batch."""
-    return _start(stream.sparkSession, stream.writeStream.outputMode("update").foreachBatch(handle), output_dir, interval)
+    writer = stream.writeStream.outputMode("update").foreachBatch(handle)
+    return _start(stream.sparkSession, writer, output_dir, interval)
 
 
 def table_folder(output_dir: str) -> str:
     """Where a stream job keeps its result table."""
     return f"{output_dir}/table"
+
+
+def read_appended_table(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The rows of all finished batches of a job that appends."""
+    return spark.read.parquet(table_folder(output_dir))
+
+
+def read_keyed_table(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The current table of a job that keeps one up to date."""
+    return KeyedTable(spark, table_folder(output_dir)).read()

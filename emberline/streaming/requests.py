@@ -56,11 +56,13 @@ def start_answers(
 ) -> StreamingQuery:
     """Append one answer per request: its class, confidence, description and probabilities."""
     predicted_class, *details = prediction_columns(descriptions)
-    answers = classify_requests(first_deliveries(requests), model).select("request_id", predicted_class, "confidence", *details)
-    return append_to_table(answers, output_dir, interval)
+    answers = classify_requests(first_deliveries(requests), model)
+    return append_to_table(answers.select("request_id", predicted_class, "confidence", *details), output_dir, interval)
 
 
-def start_early_warnings(requests: DataFrame, model: Classifier, output_dir: str, interval: str | None = None) -> StreamingQuery:
+def start_early_warnings(
+    requests: DataFrame, model: Classifier, output_dir: str, interval: str | None = None
+) -> StreamingQuery:
     """Keep one alert per site and forecast day for which any request predicts a severe class."""
     keys = ["site_id", "forecast_day"]
     classified = classify_requests(first_deliveries(requests.dropna(subset=keys)), model)
@@ -94,7 +96,9 @@ def start_daily_class_counts(
     return _keep_table_current(counts, ["request_day", "predicted_class"], UNPARTITIONED, output_dir, interval)
 
 
-def start_drift_monitor(requests: DataFrame, scaler: Scaler, output_dir: str, interval: str | None = None) -> StreamingQuery:
+def start_drift_monitor(
+    requests: DataFrame, scaler: Scaler, output_dir: str, interval: str | None = None
+) -> StreamingQuery:
     """Keep, per month and feature, how far the incoming weather lies from what the scaler expects."""
     drift = request_drift(first_deliveries(requests), scaler)
     return _keep_table_current(drift, ["request_month", "feature"], UNPARTITIONED, output_dir, interval)

@@ -7,20 +7,23 @@ per batch, and a batch reads only earlier batches' folders, so a repeated batch
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from emberline.functions.classes import decode
-from emberline.operators.layout import run_together, spread
+from emberline.operators.layout import spread
 from emberline.operators.scoring import Classifier
 from emberline.operators.text_lines import data_lines
 from emberline.operators.uploads import classify_lines, join_headers, read_headers
-from emberline.sources import files
 from emberline.sources.snapshots import Snapshots
-from emberline.sources.tables import small_table
-from emberline.sources.workspace import write_and_read
 from emberline.streaming.control import for_each_batch
+from emberline.support.small_tables import small_table
+from emberline.support.threads import run_together
+from emberline.support.workspace import write_and_read
 
 _COLUMNS = {
     "headers": "upload_id bigint, accepted boolean, missing_columns array<string>, places array<int>",
@@ -53,20 +56,26 @@ class UploadResults:
         """Score or refuse the lines whose header is known by now, and park the others."""
         if batch_id < self._batches_finished():
             return
-        new_headers = self._write("headers", read_headers(batch, model.scaler.features), batch_id)
-        headers = self._read_before("headers", batch_id).unionByName(new_headers).select("upload_id", "accepted", "places")
         arrived = data_lines(batch)
+        new_headers = self._write("headers", read_headers(batch, model.scaler.features), batch_id)
+        earlier_headers = self._read_before("headers", batch_id).join(
+            arrived.select("upload_id").distinct(), "upload_id", "left_semi"
+        )
+        headers = earlier_headers.unionByName(new_headers).select("upload_id", "accepted", "places")
         released = self._read_before("parked", batch_id).join(new_headers, "upload_id", "left_semi")
-        # A refused upload lacks a feature, so its lines come out of the model unscored.
-        outcome = F.when(F.col("accepted"), F.coalesce(decode("predicted_index"), F.lit("unscored"))).otherwise("refused")
-        classified = classify_lines(join_headers(spread(arrived).unionByName(released), headers), model).withColumn("outcome", outcome)
 
-        def write_results() -> None:
-            lines = self._write("lines", classified, batch_id)
+        def score() -> None:
+            classified = classify_lines(join_headers(spread(arrived).unionByName(released), headers), model)
+            # A refused upload lacks a feature, so its lines come out of the model without a class as well.
+            no_class = F.when(F.col("accepted"), "unscored").otherwise("refused")
+            outcomes = classified.withColumn("outcome", F.coalesce(decode("predicted_index"), no_class))
+            lines = self._write("lines", outcomes, batch_id)
             self._write("tallies", lines.groupBy("upload_id", "outcome").agg(F.count("*").alias("row_count")), batch_id)
 
-        ahead = arrived.join(headers, "upload_id", "left_anti")
-        run_together(self._spark, [write_results, lambda: self._write("parked", ahead, batch_id)])
+        def park() -> None:
+            self._write("parked", arrived.join(headers, "upload_id", "left_anti"), batch_id)
+
+        run_together(self._spark, [score, park])
         self._finished.publish({"batches": batch_id + 1})
 
     def _batches_finished(self) -> int:
@@ -77,17 +86,19 @@ class UploadResults:
 
     def _read_before(self, table: str, batch_id: int) -> DataFrame:
         path = f"{self._output_dir}/{table}"
-        if not batch_id or not files.exists(self._spark, path):
+        if not batch_id:
             return small_table(self._spark, [], _COLUMNS[table])
         batches = self._spark.read.schema(f"{_COLUMNS[table]}, batch bigint").parquet(path)
         return batches.where(F.col("batch") < batch_id).drop("batch")
 
     def _write(self, table: str, rows: DataFrame, batch_id: int) -> DataFrame:
-        names = [column.split()[0] for column in _COLUMNS[table].split(", ")]
-        return write_and_read(rows.select(names), f"{self._output_dir}/{table}/batch={batch_id}", self._spark)
+        columns = StructType.fromDDL(_COLUMNS[table]).names
+        return write_and_read(rows.select(columns), f"{self._output_dir}/{table}/batch={batch_id}", self._spark)
 
 
-def start_upload_scoring(lines: DataFrame, model: Classifier, output_dir: str, interval: str | None = None) -> StreamingQuery:
+def start_upload_scoring(
+    lines: DataFrame, model: Classifier, output_dir: str, interval: str | None = None
+) -> StreamingQuery:
     """Score or refuse every upload as it arrives; read the outcome with `UploadResults`."""
     results = UploadResults(lines.sparkSession, output_dir)
-    return for_each_batch(lines, lambda batch, batch_id: results.add_batch(batch, batch_id, model), output_dir, interval)
+    return for_each_batch(lines, partial(results.add_batch, model=model), output_dir, interval)

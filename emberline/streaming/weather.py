@@ -38,6 +38,8 @@ def start_station_days(reports: DataFrame, output_dir: str, interval: str | None
     The table is the only state, so no report is too late and a replay changes nothing.
     """
     table = KeyedTable(reports.sparkSession, table_folder(output_dir), month_number("report_day"))
-    return for_each_batch(
-        reports, lambda batch, _: table.keep_latest(current_reports(batch), STATION_DAY, ["report_id"]), output_dir, interval
-    )
+
+    def upsert(batch: DataFrame, _: int) -> None:
+        table.keep_latest(current_reports(batch), STATION_DAY, ["report_id"])
+
+    return for_each_batch(reports, upsert, output_dir, interval)

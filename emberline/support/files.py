@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -15,12 +13,6 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether there is a file or folder at `path`."""
-    system, location = _locate(spark, path)
-    return system.exists(location)
-
-
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Sorted names of what a folder holds; none if the folder is absent."""
     system, location = _locate(spark, folder)
@@ -33,6 +25,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry[:-1] for entry in entries)
 
 
+def partition_folders(spark: SparkSession, table: str, column: str) -> dict[str, str]:
+    """The subfolders that a partitioned write made, by their value of `column`."""
+    return {name.removeprefix(f"{column}="): name for name in list_names(spark, table) if name.startswith(f"{column}=")}
+
+
 def read_bytes(spark: SparkSession, path: str) -> bytes:
     """The content of a small file."""
     system, location = _locate(spark, path)
@@ -72,13 +69,7 @@ def create_json(spark: SparkSession, path: str, document: dict) -> None:
         raise FileExistsError(path)
 
 
-@contextmanager
-def scratch_folder(spark: SparkSession, parent: str, purpose: str) -> Iterator[str]:
-    """Make a new folder inside `parent`, and remove that folder again on leaving."""
-    path = f"{parent}/{purpose}-{uuid.uuid4().hex}"
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller has made itself, under a random name, earlier in this run."""
     system, location = _locate(spark, path)
-    system.mkdirs(location)
-    try:
-        yield path
-    finally:
-        system.delete(location, True)
+    system.delete(location, True)

@@ -5,11 +5,11 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emberline.sources import files
+from emberline.support import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -30,13 +30,21 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> AbstractContextManager[str]:
-    """A work folder that is removed again on leaving the `with` block."""
-    return files.scratch_folder(spark, _shared_folder(spark), purpose)
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new work folder that is removed again on leaving the `with` block."""
+    folder = work_folder(spark, purpose)
+    try:
+        yield folder
+    finally:
+        files.remove_own_folder(spark, folder)
 
 
 def write_and_read(df: DataFrame, path: str, spark: SparkSession | None = None) -> DataFrame:
-    """Store `df` as Parquet, replacing an earlier result, and return the stored table."""
+    """Store `df` as Parquet, replacing an earlier result, and return the stored table.
+
+    A stream's batches belong to a session of their own; `spark` names the session to read back into.
+    """
     df.write.mode("overwrite").parquet(path)
     return (spark or df.sparkSession).read.schema(df.schema).parquet(path)
 

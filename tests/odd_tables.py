@@ -57,7 +57,9 @@ def _fire_splits(rows: list[dict]) -> list[dict]:
 
 
 def _fires(rows: list[dict]) -> list[dict]:
-    spots = [(90.0, 0.0), (-90.0, 17.0), (0.0, 180.0), (0.0, -180.0), (NAN, 3.0), (10.0, INF), (-45.0, 60.0), (90.5, 0.0)]
+    spots = [
+        (90.0, 0.0), (-90.0, 17.0), (0.0, 180.0), (0.0, -180.0), (NAN, 3.0), (10.0, INF), (-45.0, 60.0), (90.5, 0.0)
+    ]
     placed = [row | {"lat": lat, "lon": lon} for row, (lat, lon) in zip(rows, spots)]
     crowded = [row | {"lat": 40.0, "lon": -100.0, "fire_day": date(2024, 7, 4)} for row in rows[len(spots) : 270]]
     long_ago = [row | {"fire_day": date(1969, 12, 31)} for row in rows[270:275]]
@@ -67,7 +69,9 @@ def _fires(rows: list[dict]) -> list[dict]:
 def _stations(rows: list[dict]) -> list[dict]:
     spots = [(89.9, 120.0), (0.0, 179.9), (0.5, -179.95), (NAN, 0.0), (None, 5.0), *[(40.5, -100.0)] * 9]
     return rows + [
-        {"station_id": 100 - number, "station_name": None, "lat": lat, "lon": lon} for number, (lat, lon) in enumerate(spots)
+        {
+            "station_id": 100 - number, "station_name": None, "lat": lat, "lon": lon
+        } for number, (lat, lon) in enumerate(spots)
     ]
 
 
@@ -87,7 +91,9 @@ def _station_reports(rows: list[dict]) -> list[dict]:
 def _score_requests(rows: list[dict]) -> list[dict]:
     midnight = datetime(2024, 3, 1, tzinfo=UTC)
     odd = [
-        rows[0] | {"request_id": 1, "requested_at": midnight, "received_at": midnight.replace(hour=1), "temp_mean_0": INF},
+        rows[0] | {
+            "request_id": 1, "requested_at": midnight, "received_at": midnight.replace(hour=1), "temp_mean_0": INF
+        },
         rows[0] | {"request_id": 2, "requested_at": midnight, "received_at": midnight.replace(hour=1, microsecond=1)},
         rows[1] | {"request_id": 3, "site_id": None, "region": None} | dict.fromkeys(FEATURES),
         rows[2] | {"request_id": 4, "forecast_day": None, "temp_mean_0": 1e20},
@@ -98,9 +104,13 @@ def _score_requests(rows: list[dict]) -> list[dict]:
 def _weather_lines(rows: list[dict]) -> list[dict]:
     lines = [f"{line_with(temp_mean_0=field)},{number}" for number, field in enumerate(ODD_FIELDS)]
     lines += [f"{line_with()},{field}" for field in ODD_IDS]
-    lines += ["", " \t ", ",", "#note", HEADER + ",OBJECTID", line_with(), f'{line_with()},5,"{"x, " * 6000}"', "," * 30_000]
+    lines += [
+        "", " \t ", ",", "#note", HEADER + ",OBJECTID", line_with(), f'{line_with()},5,"{"x, " * 6000}"', "," * 30_000
+    ]
     lines += [f"{line_with(prcp_sum_0=str(number))},1" for number in range(120)]
-    return rows + _numbered("file_id", 9_000_000_000, ["not a header", *lines]) + _numbered("file_id", 1, [" ", f"{line_with()},1"])
+    return rows + _numbered(
+        "file_id", 9_000_000_000, ["not a header", *lines]
+    ) + _numbered("file_id", 1, [" ", f"{line_with()},1"])
 
 
 def _upload_lines(rows: list[dict]) -> list[dict]:
@@ -116,7 +126,10 @@ def _upload_lines(rows: list[dict]) -> list[dict]:
 
 
 def _lineitem(rows: list[dict]) -> list[dict]:
-    odd = [rows[0] | {"l_extendedprice": 1.7e308, "l_discount": 0.0, "l_tax": 0.5}, rows[0] | {"l_tax": NAN, "l_discount": None}]
+    odd = [
+        rows[0] | {"l_extendedprice": 1.7e308, "l_discount": 0.0, "l_tax": 0.5},
+        rows[0] | {"l_tax": NAN, "l_discount": None},
+    ]
     return rows + odd + [rows[1]] * 3000
 
 
@@ -142,5 +155,7 @@ def write_odd_tables(source_dir: str, folder: Path) -> str:
         changed = change(source.to_pylist())[::-1]
         (folder / f"{name}.parquet").mkdir()
         for part in range(3):
-            pq.write_table(pa.Table.from_pylist(changed[part::3], source.schema), folder / f"{name}.parquet" / f"{part}.parquet")
+            pq.write_table(
+                pa.Table.from_pylist(changed[part::3], source.schema), folder / f"{name}.parquet" / f"{part}.parquet"
+            )
     return str(folder)

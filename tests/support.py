@@ -18,7 +18,9 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL over the Parquet tables of a folder."""
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("*.parquet"):
-            connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{path}{'/*.parquet' if path.is_dir() else ''}')")
+            connection.execute(
+                f"CREATE VIEW {path.stem} AS FROM read_parquet('{path}{'/*.parquet' if path.is_dir() else ''}')"
+            )
         return connection.sql(statement).to_arrow_table()
 
 
@@ -36,7 +38,9 @@ def _sort_key(cells: list) -> list:
 
 def _is_close(actual: object, expected: object, tolerance: float) -> bool:
     if isinstance(actual, float) and isinstance(expected, float):
-        return math.isclose(actual, expected, rel_tol=tolerance, abs_tol=tolerance) or (math.isnan(actual) and math.isnan(expected))
+        return math.isclose(
+            actual, expected, rel_tol=tolerance, abs_tol=tolerance
+        ) or (math.isnan(actual) and math.isnan(expected))
     return type(actual) is type(expected) and actual == expected
 
 
@@ -45,9 +49,13 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     actual, expected = (table.toArrow() if isinstance(table, DataFrame) else table for table in (actual, expected))
     assert actual.column_names == expected.column_names
     assert actual.num_rows == expected.num_rows
-    actual_rows, expected_rows = (sorted(map(_flattened, table.to_pylist()), key=_sort_key) for table in (actual, expected))
+    actual_rows, expected_rows = (
+        sorted(map(_flattened, table.to_pylist()), key=_sort_key) for table in (actual, expected)
+    )
     for got, wanted in zip(actual_rows, expected_rows):
-        assert len(got) == len(wanted) and all(_is_close(*cells, tolerance) for cells in zip(got, wanted)), (got, wanted)
+        assert len(got) == len(wanted) and all(
+            _is_close(*cells, tolerance) for cells in zip(got, wanted)
+        ), (got, wanted)
 
 
 def rows(df: DataFrame) -> list[tuple]:

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from emberline.learning.baselines import fit_logistic
-from emberline.learning.network import softmax
+from emberline.operators.network import softmax
 from emberline.operators.splitting import rows_of
 from emberline.queries import training
 from emberline.schema import FEATURES, FIRE_ID, LABEL, SPLIT
@@ -46,7 +46,9 @@ def test_the_logistic_model_reaches_the_optimum(spark, request, tables, tmp_path
         members = splits[SPLIT] == split
         assert row_count == members.sum()
         assert log_loss == pytest.approx(losses[members].mean(), rel=0.002)
-        assert accuracy == pytest.approx((probabilities.argmax(axis=1) == labels)[members].mean(), abs=0.002 + 1 / row_count)
+        assert accuracy == pytest.approx(
+            (probabilities.argmax(axis=1) == labels)[members].mean(), abs=0.002 + 1 / row_count
+        )
     assert [layer.kernel.shape for layer in load_model(spark, str(tmp_path)).layers] == [(15, 7)]
 
 

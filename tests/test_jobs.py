@@ -89,7 +89,9 @@ def test_the_scaler_job_needs_only_the_train_folder(spark, odd_dir, tmp_path):
 def test_the_training_job_writes_its_model_and_reports(spark, medium_dir, split_folders, tmp_path):
     predictions = train.train_and_export(spark, split_folders, str(tmp_path), QUICK)
     test_rows = read_table(spark, medium_dir, "fire_splits").where("split = 'test'")
-    assert_same_rows(predictions, load_model(spark, str(tmp_path / "model")).transform(test_rows).select(predictions.columns))
+    assert_same_rows(
+        predictions, load_model(spark, str(tmp_path / "model")).transform(test_rows).select(predictions.columns)
+    )
 
     def table(name):
         return spark.read.parquet(str(tmp_path / name)).toPandas()
@@ -115,7 +117,9 @@ def test_the_whole_flow_goes_on_from_its_last_finished_stage(spark, odd_dir, tmp
 
     assert_same_rows(predictions.select(FIRE_ID, LABEL), run_sql(SEVERITY_LABELS, odd_dir).select([FIRE_ID, LABEL]))
     assert predictions.where("predicted_index IS NULL").isEmpty()
-    assert_same_rows(predictions.drop("predicted_index"), spark.read.parquet(str(tmp_path / "splits")).select(FIRE_ID, LABEL, SPLIT))
+    assert_same_rows(
+        predictions.drop("predicted_index"), spark.read.parquet(str(tmp_path / "splits")).select(FIRE_ID, LABEL, SPLIT)
+    )
     assert spark.read.parquet(str(tmp_path / "confusion_matrix")).count() == 49
 
 

@@ -23,7 +23,12 @@ def test_no_query_module_is_missing_from_the_command_line():
 
 @pytest.mark.parametrize(
     "query",
-    [labelling.impute_medians, labelling.severity_labels, splitting.standardize_splits, profiling.observed_family_values],
+    [
+        labelling.impute_medians,
+        labelling.severity_labels,
+        splitting.standardize_splits,
+        profiling.observed_family_values,
+    ],
     ids=lambda query: query.__name__,
 )
 def test_fitted_transforms_need_neither_shuffle_nor_python(spark, small_dir, query):
@@ -32,7 +37,12 @@ def test_fitted_transforms_need_neither_shuffle_nor_python(spark, small_dir, que
 
 @pytest.mark.parametrize(
     "query",
-    [ingestion.infer_upload_schemas, profiling.feature_histograms, splitting.stratified_split, stations.trailing_window_features],
+    [
+        ingestion.infer_upload_schemas,
+        profiling.feature_histograms,
+        splitting.stratified_split,
+        stations.trailing_window_features,
+    ],
     ids=lambda query: query.__name__,
 )
 def test_parsing_profiling_and_windows_stay_in_the_jvm(spark, small_dir, query):
@@ -66,7 +76,9 @@ def test_rows_go_through_python_once(spark, small_dir, query):
     assert re.findall(PYTHON_STEPS, plan_of(query(spark, small_dir))) == ["ArrowEvalPython"]
 
 
-@pytest.mark.parametrize("query", [risk.highest_risk_fires_by_region, scoring.prediction_preview], ids=lambda query: query.__name__)
+@pytest.mark.parametrize(
+    "query", [risk.highest_risk_fires_by_region, scoring.prediction_preview], ids=lambda query: query.__name__
+)
 def test_top_rows_are_cut_down_before_the_shuffle(spark, small_dir, query):
     assert re.search(r"WindowGroupLimit .*Partial", plan_of(query(spark, small_dir)))
 
@@ -89,12 +101,16 @@ def test_the_number_of_jobs_does_not_grow_with_the_columns(spark, small_dir):
 def test_a_crowded_station_and_day_is_split_among_tasks(spark, medium_dir):
     fires, *sources = (read_table(spark, medium_dir, name) for name in ("fires", "stations", "station_reports"))
     crowd = {"lat": F.lit(40.0), "lon": F.lit(-100.0), "fire_day": F.lit("2024-07-04").cast("date")}
-    crowded = fires.withColumns({name: F.when(F.col("objectid") % 3 == 0, value).otherwise(F.col(name)) for name, value in crowd.items()})
+    crowded = fires.withColumns(
+        {name: F.when(F.col("objectid") % 3 == 0, value).otherwise(F.col(name)) for name, value in crowd.items()}
+    )
     small_limits = {
         "spark.sql.shuffle.partitions": 200,
         "spark.sql.autoBroadcastJoinThreshold": -1,
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": 4096,
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": 4096,
+        # At this size a shuffle block is mostly header, which hides how uneven the partitions are.
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 2,
     }
     with settings(spark, small_limits):
         weather = weather_on_the_day(crowded.repartition(8), *sources)

@@ -19,12 +19,17 @@ from tests.support import rows, settings
 
 
 def read_back(folder):
-    return [record for path in sorted(folder.rglob("part-*")) for record in csv.reader(path.open(encoding="utf-8", newline=""))]
+    return [
+        record
+        for path in sorted(folder.rglob("part-*")) for record in csv.reader(path.open(encoding="utf-8", newline=""))
+    ]
 
 
 def test_reading_probabilities(spark):
     df = spark.createDataFrame([([0.2, 0.4, 0.4, 0.0],), (None,)], "p array<double>")
-    found = df.select(likeliest_class("p"), confidence("p"), cross_entropy("p", F.lit(3)), decode(likeliest_class("p") + 6))
+    found = df.select(
+        likeliest_class("p"), confidence("p"), cross_entropy("p", F.lit(3)), decode(likeliest_class("p") + 6)
+    )
     assert rows(found) == [(1, 0.4, pytest.approx(-np.log(1e-7)), None), (None, None, None, None)]
 
 
@@ -37,7 +42,9 @@ def test_a_rows_result_depends_on_its_features_alone(spark, small_dir, model):
 
 
 def test_extreme_weather_gives_proper_probabilities_and_gaps_give_none(spark, model):
-    df = spark.createDataFrame([[value] * 15 for value in (1e30, -1e30, 0.0, float("nan"), None)], ", ".join(f"{f} double" for f in FEATURES))
+    df = spark.createDataFrame(
+        [[value] * 15 for value in (1e30, -1e30, 0.0, float("nan"), None)], ", ".join(f"{f} double" for f in FEATURES)
+    )
     *finite, with_nan, with_null = (row.probabilities for row in model.transform(df).collect())
     assert np.sum(finite, axis=1) == pytest.approx(1)
     assert with_nan is None and with_null is None
@@ -66,7 +73,9 @@ def test_layers_must_fit_together(model):
 def test_a_file_comes_back_with_its_own_text_and_the_predictions(spark, small_dir, model, descriptions, tmp_path):
     note = ' é, "quoted" '
     with open(tmp_path / "in.csv", "w", encoding="utf-8", newline="") as file:
-        csv.writer(file).writerows([["note", *FEATURES[::-1]], [note, *SOUND_FIELDS[::-1]], ["007", "NA", *SOUND_FIELDS[1:]]])
+        csv.writer(file).writerows(
+            [["note", *FEATURES[::-1]], [note, *SOUND_FIELDS[::-1]], ["007", "NA", *SOUND_FIELDS[1:]]]
+        )
     score_csv(spark, str(tmp_path / "in.csv"), small_dir, descriptions, str(tmp_path / "out"))
     header, sound, unusable = read_back(tmp_path / "out")
     answer = score_record(spark, dict(zip(FEATURES, map(float, SOUND_FIELDS))), model, descriptions)
@@ -77,7 +86,9 @@ def test_a_file_comes_back_with_its_own_text_and_the_predictions(spark, small_di
 
 
 def test_a_record_defaults_to_zeros(spark, model, descriptions):
-    assert score_record(spark, {}, model, descriptions) == score_record(spark, dict.fromkeys(FEATURES, 0.0), model, descriptions)
+    assert score_record(spark, {}, model, descriptions) == score_record(
+        spark, dict.fromkeys(FEATURES, 0.0), model, descriptions
+    )
     with pytest.raises(ValueError, match="tmp_mean_0"):
         score_record(spark, {"tmp_mean_0": 1.0}, model, descriptions)
 
@@ -89,8 +100,15 @@ def test_uploads_are_written_back_or_refused(spark, small_dir, descriptions, tmp
         3: [HEADER],
     }
     lines = [(upload, number, line) for upload, text in files.items() for number, line in enumerate(text, start=1)]
-    result = score_uploads(spark.createDataFrame(lines, "upload_id bigint, line_no bigint, line string"), small_dir, descriptions, str(tmp_path))
-    assert rows(result.report) == [(1, True, [], 3, 2), (2, False, ["temp_mean_0", "wspd_mean_180"], 0, 0), (3, True, [], 0, 0)]
+    result = score_uploads(
+        spark.createDataFrame(lines, "upload_id bigint, line_no bigint, line string"),
+        small_dir,
+        descriptions,
+        str(tmp_path),
+    )
+    assert rows(result.report) == [
+        (1, True, [], 3, 2), (2, False, ["temp_mean_0", "wspd_mean_180"], 0, 0), (3, True, [], 0, 0)
+    ]
 
     header, quoted, short, long = read_back(tmp_path / "files" / "upload_id=1")
     assert header == ['a, "b"', *FEATURES, *uploads.PREDICTION_NAMES]
@@ -126,7 +144,10 @@ def test_the_report_of_a_class_that_is_never_predicted(spark):
         "macro": pytest.approx([2 / 9, 2 / 9, 2 / 9, 4]),
         "weighted": [0.5, 0.5, 0.5, 4],
     }
-    cells = {true + predicted: figures for true, predicted, *figures in evaluation.confusion_matrix(scored, names="ABC").collect()}
+    cells = {
+        true + predicted: figures
+        for true, predicted, *figures in evaluation.confusion_matrix(scored, names="ABC").collect()
+    }
     assert (len(cells), cells["BA"], cells["BB"], cells["CC"]) == (9, [1, 1.0], [0, 0.0], [0, None])
 
 

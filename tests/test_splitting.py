@@ -18,7 +18,9 @@ from tests.support import assert_same_rows, rows
 @pytest.fixture(scope="module")
 def skewed(spark):
     """Three classes of very different sizes; a third of all rows are copies of one."""
-    return spark.range(30_000).selectExpr("IF(id % 3 = 0, 7, id) AS id", "IF(id % 3 = 0, 0, int(id % 100 = 1) + 1) AS label")
+    return spark.range(30_000).selectExpr(
+        "IF(id % 3 = 0, 7, id) AS id", "IF(id % 3 = 0, 0, int(id % 100 = 1) + 1) AS label"
+    )
 
 
 def test_keys_are_split_by_the_shares_without_following_their_order(spark, medium_dir):
@@ -73,7 +75,9 @@ def test_train_batches_are_well_shuffled(spark, medium_dir):
     batched = splitting.shuffled_train_batches(spark, medium_dir)
     assert rows(batched.select(SPLIT, FIRE_ID, LABEL)) == rows(stored.select(SPLIT, FIRE_ID, LABEL))
     assert dict(rows(batched.groupBy(SPLIT).max("batch_rows")))["train"] == 2048
-    train = batched.where("split = 'train'").join(stored.dropDuplicates([FIRE_ID]).select(FIRE_ID, *FEATURES), FIRE_ID).toPandas()
+    train = batched.where("split = 'train'").join(
+        stored.dropDuplicates([FIRE_ID]).select(FIRE_ID, *FEATURES), FIRE_ID
+    ).toPandas()
     order = train.batch_no * 2048 + train.slot
     for column in (FIRE_ID, LABEL, *FEATURES):
         assert abs(order.corr(train[column].rank())) <= 5 / np.sqrt(len(train))
@@ -83,8 +87,13 @@ def test_held_out_rows_influence_no_train_row(spark, small_dir, tmp_path):
     weather = read_table(spark, small_dir, "fire_weather")
     prepared = prepare_without_leakage(weather, str(tmp_path / "first"))
     is_train = F.col(SPLIT) == "train"
-    distorted = split_by_key(weather, FIRE_ID).withColumns({name: F.when(is_train, F.col(name)).otherwise(99.0) for name in FEATURES})
-    assert_same_rows(prepare_without_leakage(distorted.drop(SPLIT), str(tmp_path / "second")).where(is_train), prepared.where(is_train))
+    distorted = split_by_key(weather, FIRE_ID).withColumns(
+        {name: F.when(is_train, F.col(name)).otherwise(99.0) for name in FEATURES}
+    )
+    assert_same_rows(
+        prepare_without_leakage(distorted.drop(SPLIT), str(tmp_path / "second")).where(is_train),
+        prepared.where(is_train),
+    )
 
     train_only = Labeller.fit(split_by_key(weather, FIRE_ID).where(is_train), SEVERITY_WITH_ALL_FEATURES)
     assert load_labeller(spark, str(tmp_path / "first")) == train_only
@@ -108,7 +117,10 @@ def test_many_copies_are_numbered_by_many_tasks(spark):
 
 @pytest.mark.parametrize("order", [["version"], ["version", "part"]])
 def test_the_latest_row_wins_whole(spark, order):
-    df = spark.createDataFrame([(1, 1, 9, 5.0), (1, 2, 0, None), (1, 2, 0, None), (None, 1, 0, 7.0)], "key int, version int, part int, x double")
+    df = spark.createDataFrame(
+        [(1, 1, 9, 5.0), (1, 2, 0, None), (1, 2, 0, None), (None, 1, 0, 7.0)],
+        "key int, version int, part int, x double",
+    )
     assert rows(latest_per_key(df, ["key"], order)) == [(1, 2, 0, None), (None, 1, 0, 7.0)]
 
 

@@ -31,7 +31,9 @@ def features_by_day(spark, readings, *columns):
 
 def test_windows_follow_the_calendar(spark):
     readings = [(1, 0, 1.0), (2, 10, 2.0), (3, 11, 4.0), (4, 180, 8.0), (5, 181, 99.0), (6, 181, None), (7, 400, None)]
-    assert features_by_day(spark, readings, "prcp_sum_0", "prcp_sum_10", "prcp_sum_180", "wspd_mean_20", "days_reported") == {
+    assert features_by_day(
+        spark, readings, "prcp_sum_0", "prcp_sum_10", "prcp_sum_180", "wspd_mean_20", "days_reported"
+    ) == {
         0: (1.0, 1.0, 1.0, 1.0, 1),
         10: (2.0, 3.0, 3.0, 1.5, 2),
         11: (4.0, 6.0, 7.0, 7 / 3, 3),
@@ -43,7 +45,9 @@ def test_windows_follow_the_calendar(spark):
 
 def test_a_spike_leaves_no_trace_outside_its_windows(spark):
     readings = [(1, 0, 0.25), (2, 1, 1e30), (3, 20, 0.5), (4, 21, 99_999.0), (5, 40, 0.0)]
-    assert features_by_day(spark, readings, "prcp_sum_10") == {0: (0.25,), 1: (1e30,), 20: (0.5,), 21: (99_999.5,), 40: (0.0,)}
+    assert features_by_day(spark, readings, "prcp_sum_10") == {
+        0: (0.25,), 1: (1e30,), 20: (0.5,), 21: (99_999.5,), 40: (0.0,)
+    }
 
 
 def test_fire_features_do_not_depend_on_the_size_of_neighbourhoods(spark, odd_dir):
@@ -52,7 +56,9 @@ def test_fire_features_do_not_depend_on_the_size_of_neighbourhoods(spark, odd_di
 
 
 def test_fires_without_stations_or_reports_keep_their_rows(spark, small_dir):
-    fires, stations, station_reports = (read_table(spark, small_dir, name) for name in ("fires", "stations", "station_reports"))
+    fires, stations, station_reports = (
+        read_table(spark, small_dir, name) for name in ("fires", "stations", "station_reports")
+    )
     for sources in ((stations.limit(0), station_reports), (stations, station_reports.limit(0))):
         assert rows(look_back_features(fires, *sources).groupBy(*FEATURES).count()) == [(*[None] * 15, fires.count())]
 
@@ -74,7 +80,9 @@ def test_refreshing_in_steps_equals_a_full_build_and_is_safe_to_repeat(spark, od
 
 
 def test_a_refresh_rewrites_only_the_months_that_it_changes(spark, tmp_path):
-    table = create_feature_table(reports(spark, [(day + 10, day, 1.0) for day in range(0, 900, 20)]), str(tmp_path / "table"))
+    table = create_feature_table(
+        reports(spark, [(day + 10, day, 1.0) for day in range(0, 900, 20)]), str(tmp_path / "table")
+    )
     files_before = set(table.read().inputFiles())
     changes = refresh_feature_table(table, reports(spark, [(5000, 400, 3.0), (1, 700, 9.0)]), str(tmp_path / "changes"))
     changed_days = sorted(row.report_day for row in changes.collect())

@@ -12,12 +12,13 @@ from emberline.operators.labelling import SEVERITY_WITH_ALL_FEATURES, Labeller
 from emberline.plans.ingest import MergeReport, create_weather_table, merge_deliveries
 from emberline.queries.ingestion_sql import DELIVERED_WEATHER, MERGED_WEATHER
 from emberline.schema import FIRE_ID
-from emberline.sources import files
 from emberline.sources.keyed_table import KeyedTable, hash_buckets
 from emberline.sources.models import load_model, load_scaler, save_and_reload, save_model
 from emberline.sources.snapshots import Snapshots
-from emberline.sources.tables import collect_small, read_table
-from emberline.sources.workspace import materialized, work_folder
+from emberline.sources.tables import read_table
+from emberline.support import files
+from emberline.support.small_tables import collect_small
+from emberline.support.workspace import materialized, work_folder
 from tests.support import assert_same_rows, rows, run_sql
 
 
@@ -56,6 +57,16 @@ def test_upserts_touch_only_their_partitions(spark, tmp_path):
     assert table.read([7]).isEmpty()
 
 
+def test_a_writer_removes_only_its_own_unused_folders(spark, tmp_path):
+    KeyedTable(spark, str(tmp_path), "key").overwrite(entries(spark, (1, 0), (2, 0)))
+    table = KeyedTable(spark, str(tmp_path), readable_versions=2)
+    for key, version in ((2, 1), (1, 1), (1, 2), (1, 3), (1, 4)):
+        table.replace_keys(entries(spark, (key, version)), ["key"])
+    on_disk = spark.read.option("recursiveFileLookup", True).parquet(str(tmp_path / "data"))
+    assert rows(on_disk) == [(1, 0), (1, 3), (1, 4), (2, 0), (2, 1)]
+    assert rows(table.read()) == [(1, 4), (2, 1)]
+
+
 def test_a_failed_merge_leaves_the_old_table(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), hash_buckets("key", 4))
     table.overwrite(entries(spark, *((key, 1) for key in range(50))))

@@ -7,11 +7,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from emberline.queries import streams, streams_sql
-from emberline.sources.keyed_table import KeyedTable
 from emberline.sources.snapshots import Snapshots
 from emberline.sources.tables import read_table, stream_table
 from emberline.streaming import requests
-from emberline.streaming.control import table_folder
+from emberline.streaming.control import read_keyed_table
 from emberline.streaming.uploads import UploadResults
 from tests.support import assert_same_rows, rows, run_sql
 
@@ -57,7 +56,9 @@ def test_restarts_and_repeated_batches_change_nothing(spark, odd_dir, tmp_path,
     assert_same_rows(result, run_sql(statement, odd_dir))
 
 
-@pytest.mark.parametrize("job", [streams.stream_daily_class_counts, streams.stream_score_uploads], ids=lambda job: job.__name__)
+@pytest.mark.parametrize(
+    "job", [streams.stream_daily_class_counts, streams.stream_score_uploads], ids=lambda job: job.__name__
+)
 def test_a_stop_before_a_batch_is_published_loses_and_doubles_nothing(spark, odd_dir, tmp_path, monkeypatch, job):
     table, statement = JOBS[job]
     arrivals = Arrivals(odd_dir, table, tmp_path)
@@ -70,7 +71,7 @@ def test_a_stop_before_a_batch_is_published_loses_and_doubles_nothing(spark, odd
     if job is streams.stream_score_uploads:
         assert rows(UploadResults(spark, arrivals.output_dir).tally()) == before
     else:
-        assert rows(KeyedTable(spark, table_folder(arrivals.output_dir)).read()) == before
+        assert rows(read_keyed_table(spark, arrivals.output_dir)) == before
     arrivals.deliver()
     assert_same_rows(job(spark, arrivals.data_dir, arrivals.output_dir), run_sql(statement, odd_dir))
 
@@ -81,7 +82,7 @@ def test_a_watching_job_takes_in_a_backlog_in_steps(spark, odd_dir, model, tmp_p
     query.processAllAvailable()
     query.stop()
     assert sum(progress.numInputRows > 0 for progress in query.recentProgress) == 3
-    assert_same_rows(KeyedTable(spark, table_folder(str(tmp_path))).read(), run_sql(streams_sql.EARLY_WARNINGS, odd_dir))
+    assert_same_rows(read_keyed_table(spark, str(tmp_path)), run_sql(streams_sql.EARLY_WARNINGS, odd_dir))
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
