@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from emberline import queries
 from emberline.learning.settings import DEFAULT_SETTINGS, TrainingSettings
 from emberline.operators.scoring import MissingColumnsError
-from emberline.plans import prepare, profile, score, station_features, train
+from emberline.plans import ingest, prepare, profile, score, station_features, train
 from emberline.schema import CLASS_DESCRIPTIONS, CLASS_NAMES, FEATURES, SEED
+from emberline.sources.csv_files import read_line_files
 from emberline.sources.models import load_class_descriptions, load_model
 from emberline.sources.tables import read_table, stream_table
 from emberline.streaming.requests import start_answers
@@ -55,6 +56,12 @@ def _build_features(spark: SparkSession, options: argparse.Namespace) -> None:
     station_features.build_weather_files(*tables, options.output)
 
 
+def _quarantine(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Set the malformed lines of raw weather CSV files aside, and show how many have each fault."""
+    _, quarantined = ingest.quarantine_deliveries(read_line_files(spark, options.csv, "file_id"), options.output)
+    quarantined.groupBy("reason").count().show()
+
+
 def _prepare(spark: SparkSession, options: argparse.Namespace) -> None:
     """Turn raw weather CSV files into labelled train, val and test folders."""
     prepare.prepare_splits(spark, options.csv, options.output, options.seed, options.exact, options.max_files)
@@ -83,6 +90,13 @@ def _score(spark: SparkSession, options: argparse.Namespace) -> None:
     score.score_csv(spark, options.csv, options.model, _descriptions(spark, options), options.output)
 
 
+def _score_uploads(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Score or refuse every file in a folder, whatever columns each one has."""
+    descriptions = _descriptions(spark, options)
+    report = score.score_upload_folder(spark, options.uploads, options.model, descriptions, options.output)
+    report.orderBy("accepted", "upload_id").show(truncate=False)
+
+
 def _predict(spark: SparkSession, options: argparse.Namespace) -> None:
     """Classify one record; features that are not given count as 0."""
     record = {name: getattr(options, name) for name in FEATURES}
@@ -123,6 +137,7 @@ def _parser() -> argparse.ArgumentParser:
     seed = {"type": int, "default": SEED}
     classes = {"metavar": "DATA", "help": "take the class descriptions from this folder's table severity_classes"}
     job(_build_features, "data", "output")
+    job(_quarantine, "csv", "output")
     job(
         _prepare,
         "csv",
@@ -145,6 +160,7 @@ def _parser() -> argparse.ArgumentParser:
         max_epochs={"type": int, "default": usual.max_epochs},
     )
     job(_score, "csv", "model", "output", classes=classes)
+    job(_score_uploads, "uploads", "model", "output", classes=classes)
     job(_predict, "model", classes=classes, **dict.fromkeys(FEATURES, {"type": float, "metavar": "X"}))
     job(
         _answer_requests,

@@ -24,9 +24,9 @@ log = logging.getLogger(__name__)
 _ROWS_PER_BUCKET = 2**24
 
 
-def load_weather(spark: SparkSession, csv_path: str, table_path: str) -> tuple[DataFrame, int]:
-    """Parse raw weather CSV files once into a typed table; return that table and the rows loaded."""
-    loaded = write_and_read(read_raw_weather(spark, csv_path), table_path)
+def load_weather(spark: SparkSession, csv_path: str, output_dir: str) -> tuple[DataFrame, int]:
+    """Parse raw weather CSV files once into the typed table `weather`; return that table and the rows loaded."""
+    loaded = write_and_read(read_raw_weather(spark, csv_path), f"{output_dir}/weather")
     rows = loaded.count()
     log.info("rows loaded: %d", rows)
     return loaded, rows

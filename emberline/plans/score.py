@@ -15,7 +15,7 @@ from emberline.operators.requests import classify_requests
 from emberline.operators.scoring import Classifier, prediction_columns, score_table
 from emberline.operators.text_lines import data_lines
 from emberline.operators.uploads import PREDICTION_NAMES, classify_lines, join_headers, read_headers, result_lines
-from emberline.sources.csv_files import read_csv, read_csv_as_text, write_csv, write_line_files
+from emberline.sources.csv_files import read_csv, read_csv_as_text, read_line_files, write_csv, write_line_files
 from emberline.sources.models import load_model
 from emberline.support.small_tables import small_table
 from emberline.support.threads import run_together
@@ -37,12 +37,13 @@ def score_record(
 def score_csv(spark: SparkSession, csv_path: str, model_dir: str, descriptions: Sequence[str], output_dir: str) -> None:
     """Write a CSV file, or a folder of files with one header, back with predictions after its own columns.
 
-    Raises MissingColumnsError, before any work, if the header lacks features.
+    The files go to the folder `predictions`. Raises MissingColumnsError, before any work, if the header
+    lacks features.
     """
     model = load_model(spark, model_dir)
     rows = read_csv_as_text(spark, csv_path)
     numbers = {feature: csv_fields.number(sql.identifier(feature)) for feature in model.scaler.features}
-    write_csv(score_table(rows, model, descriptions, numbers), output_dir)
+    write_csv(score_table(rows, model, descriptions, numbers), f"{output_dir}/predictions")
 
 
 @dataclass(frozen=True)
@@ -81,15 +82,28 @@ def score_uploads(lines: DataFrame, model_dir: str, descriptions: Sequence[str],
     return ScoredUploads(scored.select("upload_id", "line_no", "line", *PREDICTION_NAMES), stored_report)
 
 
+def score_upload_folder(
+    spark: SparkSession, upload_dir: str, model_dir: str, descriptions: Sequence[str], output_dir: str
+) -> DataFrame:
+    """`score_uploads` for a folder of users' files. Returns the report with each file's `path`.
+
+    The table `uploads` in `output_dir` says which id each path was given.
+    """
+    lines = read_line_files(spark, upload_dir, "upload_id")
+    paths = write_and_read(lines.where("line_no = 1").select("upload_id", "path"), f"{output_dir}/uploads")
+    return paths.join(score_uploads(lines.drop("path"), model_dir, descriptions, output_dir).report, "upload_id")
+
+
 def score_archive(weather: DataFrame, model: Classifier, descriptions: Sequence[str], output_dir: str) -> DataFrame:
     """Classify raw weather, with its own medians standing in for gaps, and return the written CSV files.
 
-    The files hold the input columns as they came, `filled_count` and the predictions.
+    The files, in the folder `predictions`, hold the input columns as they came, `filled_count` and the predictions.
     """
     features = model.scaler.features
     medians = MedianImputer.fit(weather, features).medians
     filled = {feature: sql.finite(sql.identifier(feature), sql.double(medians[feature])) for feature in features}
     scored = score_table(with_missing_count(spread(weather), features, "filled_count"), model, descriptions, filled)
-    write_csv(scored, output_dir)
+    folder = f"{output_dir}/predictions"
+    write_csv(scored, folder)
     has_line_breaks = any("\n" in text or "\r" in text for text in descriptions)
-    return read_csv(weather.sparkSession, output_dir, scored.schema, multiLine=has_line_breaks)
+    return read_csv(weather.sparkSession, folder, scored.schema, multiLine=has_line_breaks)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -14,6 +14,7 @@ from emberline.operators.splitting import rows_of, union_splits
 from emberline.operators.text_lines import LINES_PER_PIECE, piece_number, with_numbers
 from emberline.schema import FEATURES, FIRE_ID, LABEL, PREPARED_COLUMNS, SPLITS
 from emberline.support.threads import run_together
+from emberline.support.workspace import materialize
 
 # UTF-8 with a header, and "" for a quote inside quotes. Spaces are data.
 _DIALECT = {
@@ -86,6 +87,29 @@ def read_splits(spark: SparkSession, path: str, splits: Sequence[str] = SPLITS,
     return union_splits(dict(zip(splits, folders)))
 
 
+def read_line_files(spark: SparkSession, path: str, file_id: str) -> DataFrame:
+    """The text files under `path` as rows of (`file_id`, `path`, `line_no`, `line`); ids rise with the paths.
+
+    A long file is read by many tasks. Each numbers the lines of its block, and a running total of the
+    blocks' sizes says where a block starts. The windows see one row per block, no more than Spark lists.
+    """
+    text = spark.read.text(path, recursiveFileLookup=True).selectExpr(
+        "_metadata.file_path AS path",
+        "_metadata.file_block_start AS block",
+        "monotonically_increasing_id() AS serial",
+        "value AS line",
+    )
+    lines = materialize(text, "file-lines")
+    lines_before = F.sum("rows").over(Window.partitionBy("path").orderBy("block")) - F.col("rows")
+    blocks = (
+        lines.groupBy("path", "block")
+        .agg(F.count("*").alias("rows"), F.min("serial").alias("first_serial"))
+        .withColumn("shift", lines_before - F.col("first_serial") + 1)
+        .withColumn(file_id, F.dense_rank().over(Window.orderBy("path")).cast("bigint"))
+    )
+    return lines.join(blocks, ["path", "block"]).selectExpr(file_id, "path", "serial + shift AS line_no", "line")
+
+
 def write_line_files(lines: DataFrame, file_id: str, path: str, lines_per_piece: int = LINES_PER_PIECE) -> None:
     """Replace `path` by one subfolder per file of (`file_id`, `line_no`, `line`) rows, lines in order.
 

@@ -134,12 +134,14 @@ def test_the_command_line_leads_from_raw_files_to_predictions(spark, small_dir,
         return capsys.readouterr().out
 
     run("build-features {data} {work}/built")
+    assert "bad_number" not in run("quarantine {work}/built/csv {work}/checked")
     run("prepare {work}/built/csv {work}/splits --exact --max-files 1")
     assert "wspd_mean_20" in run("profile {work}/splits {work}/profile")
     run("fit-scaler {work}/splits {work}/scaler")
     assert "weighted" in run("train {work}/splits {work}/run --max-epochs 2 --hidden-units 8")
     run("score {work}/splits/test {work}/run/model {work}/scored --classes {data}")
-    assert "prob_G" in next(Path(tmp_path, "scored").glob("part-*.csv")).read_text()
+    assert "prob_G" in next(Path(tmp_path, "scored").rglob("part-*.csv")).read_text()
+    assert "splits/val/part-" in run("score-uploads {work}/splits/val {work}/run/model {work}/uploads")
     assert "confidence" in run("predict {work}/run/model --temp-mean-0 35")
     run("answer-requests {data} {work}/run/model {work}/answers")
     assert not spark.read.parquet(f"{tmp_path}/answers/table").isEmpty()

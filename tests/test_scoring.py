@@ -127,7 +127,7 @@ def test_headers_too_many_to_broadcast_are_joined_the_same(spark, odd_dir):
 
 
 def test_descriptions_survive_the_archive_files(spark, small_dir, model, tmp_path):
-    texts = [f' {name}, "{name}" \\ ≥\nsecond line ' for name in "ABCDEFG"]
+    texts = [f' {name}, "{name}" \\ ≥ ${{spark.master}}\nsecond line ' for name in "ABCDEFG"]
     written = score_archive(read_table(spark, small_dir, "fire_weather"), model, texts, str(tmp_path))
     assert rows(written.select("predicted_class", "class_description").distinct()) == list(zip("ABCDEFG", texts))
     assert read_back(tmp_path)[0] == [FIRE_ID, *FEATURES, "filled_count", *uploads.PREDICTION_NAMES]
