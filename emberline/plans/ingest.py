@@ -16,7 +16,7 @@ from emberline.schema import FEATURES, FIRE_ID
 from emberline.sources.csv_files import read_raw_weather
 from emberline.sources.keyed_table import KeyedTable, hash_buckets
 from emberline.support.threads import run_together
-from emberline.support.workspace import write_and_read
+from emberline.support.workspace import replacing, write_and_read
 
 log = logging.getLogger(__name__)
 
@@ -33,15 +33,16 @@ def load_weather(spark: SparkSession, csv_path: str, output_dir: str) -> tuple[D
 
 
 def quarantine_deliveries(lines: DataFrame, output_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Sort delivered lines into the typed table `sound` and the folder `quarantine`; return both.
+    """Sort delivered lines into a typed table of sound ones and a quarantine; return both.
 
-    One scan writes both. Quarantined lines keep their text and get a reason.
+    One scan writes both, as `lines/status=sound` and `lines/status=quarantine`. Quarantined lines keep
+    their text and get a reason.
     """
     is_sound = F.col("reason").isNull()
     diagnosed = diagnose_deliveries(lines).withColumns(
         {"line": F.when(~is_sound, F.col("line")), "status": F.when(is_sound, "sound").otherwise("quarantine")}
     )
-    diagnosed.write.mode("overwrite").partitionBy("status").parquet(f"{output_dir}/lines")
+    replacing(diagnosed).partitionBy("status").parquet(f"{output_dir}/lines")
     stored = lines.sparkSession.read.schema(diagnosed.schema).parquet(f"{output_dir}/lines")
     return (
         stored.where("status = 'sound'").select("file_id", "line_no", *FEATURES, FIRE_ID),

@@ -21,7 +21,7 @@ from emberline.sources.models import load_labeller, load_model, load_scaler, sav
 from emberline.sources.snapshots import Snapshots
 from emberline.support.small_tables import small_table
 from emberline.support.threads import run_together
-from emberline.support.workspace import materialized, write_and_read
+from emberline.support.workspace import materialized, replacing, write_and_read
 
 log = logging.getLogger(__name__)
 
@@ -66,7 +66,7 @@ def raw_weather_to_model(
         labeller = Labeller.fit(weather, SEVERITY_WITH_ALL_FEATURES)
         save_labeller(spark, labeller, f"{output_dir}/labeller")
         prepared = labeller.transform(split_weather).select(*FEATURES, LABEL, FIRE_ID, SPLIT)
-        prepared.write.mode("overwrite").partitionBy(SPLIT).parquet(f"{output_dir}/splits")
+        replacing(prepared).partitionBy(SPLIT).parquet(f"{output_dir}/splits")
 
     def train() -> None:
         splits = spark.read.schema(f"{PREPARED_COLUMNS}, {SPLIT} string").parquet(f"{output_dir}/splits")

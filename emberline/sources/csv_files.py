@@ -14,7 +14,7 @@ from emberline.operators.splitting import rows_of, union_splits
 from emberline.operators.text_lines import LINES_PER_PIECE, piece_number, with_numbers
 from emberline.schema import FEATURES, FIRE_ID, LABEL, PREPARED_COLUMNS, SPLITS
 from emberline.support.threads import run_together
-from emberline.support.workspace import materialize
+from emberline.support.workspace import materialize, replacing
 
 # UTF-8 with a header, and "" for a quote inside quotes. Spaces are data.
 _DIALECT = {
@@ -28,13 +28,15 @@ _LENIENT = _DIALECT | {"mode": "PERMISSIVE", "maxColumns": 2**20}
 _DATA_FILES = "part-*.csv"
 
 
-def read_raw_weather(spark: SparkSession, path: str) -> DataFrame:
-    """Read raw weather files by position, whatever their headers say: the features, then the id.
+def read_raw_weather(spark: SparkSession, path: str, check_headers: bool = False) -> DataFrame:
+    """Read raw weather files by position: the features, then the id.
 
-    No row is lost. An empty or invalid field is null, short lines are padded and long ones cut.
+    A file's first line with any text is its header, which may say anything unless `check_headers`. No
+    row is lost: an empty or invalid field is null, short lines are padded and long ones cut.
     """
     as_text = ", ".join(f"{column} string" for column in (*FEATURES, FIRE_ID))
-    fields = spark.read.options(**_LENIENT, recursiveFileLookup=True).csv(path, schema=as_text)
+    reader = spark.read.options(**_LENIENT, enforceSchema=not check_headers, recursiveFileLookup=True)
+    fields = reader.csv(path, schema=as_text)
     numbers = with_numbers(fields, dict(zip(FEATURES, FEATURES)))
     return numbers.withColumn(FIRE_ID, F.expr(csv_fields.whole_number(FIRE_ID)))
 
@@ -52,7 +54,7 @@ def read_csv_as_text(spark: SparkSession, path: str) -> DataFrame:
 
 def write_csv(df: DataFrame, path: str, max_files: int | None = None) -> None:
     """Replace a folder by the rows as CSV. `max_files` also limits the tasks that compute the rows."""
-    (df.coalesce(max_files) if max_files else df).write.mode("overwrite").options(**_DIALECT).csv(path)
+    replacing(df.coalesce(max_files) if max_files else df).options(**_DIALECT).csv(path)
 
 
 def write_splits(prepared: DataFrame, path: str, max_files: int | None = None, splits: Sequence[str] = SPLITS) -> None:
@@ -118,12 +120,6 @@ def write_line_files(lines: DataFrame, file_id: str, path: str, lines_per_piece:
     numbered = lines.select(file_id, piece_number(lines_per_piece).alias("piece"), "line_no", "line")
     later_pieces = numbered.where("piece > 0").select(file_id, "piece").distinct()
     repeated_headers = numbered.where("line_no = 1").drop("piece").join(later_pieces, file_id)
-    (
-        numbered.unionByName(repeated_headers)
-        .repartition(file_id, "piece")
-        .sortWithinPartitions(file_id, "piece", "line_no")
-        .drop("line_no")
-        .write.mode("overwrite")
-        .partitionBy(file_id, "piece")
-        .text(path)
-    )
+    pieces = numbered.unionByName(repeated_headers).repartition(file_id, "piece")
+    in_order = pieces.sortWithinPartitions(file_id, "piece", "line_no").drop("line_no")
+    replacing(in_order).partitionBy(file_id, "piece").text(path)

@@ -7,7 +7,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from emberline.support import files
 
@@ -40,12 +40,17 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
         files.remove_own_folder(spark, folder)
 
 
+def replacing(df: DataFrame) -> DataFrameWriter:
+    """A writer that replaces an earlier result whole, even in a session that overwrites by partition."""
+    return df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+
+
 def write_and_read(df: DataFrame, path: str, spark: SparkSession | None = None) -> DataFrame:
     """Store `df` as Parquet, replacing an earlier result, and return the stored table.
 
     A stream's batches belong to a session of their own; `spark` names the session to read back into.
     """
-    df.write.mode("overwrite").parquet(path)
+    replacing(df).parquet(path)
     return (spark or df.sparkSession).read.schema(df.schema).parquet(path)
 
 
