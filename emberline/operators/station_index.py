@@ -18,6 +18,7 @@ NEAREST_TYPE = "array<struct<distance_km: double, station_id: bigint>>"
 _DISTANCE_DECIMALS = 10
 _CHORD_MARGIN = 1e-9
 _MAX_PAIRS = 2**17
+_USUAL_PAIRS_PER_POINT = 10
 
 
 def unit_vectors(lat: np.ndarray, lon: np.ndarray) -> np.ndarray:
@@ -57,24 +58,35 @@ def balanced_leaves(points: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndar
 
 
 class BoxTree:
-    """A binary tree over a power of two of boxes. An empty box has its corners the wrong way, at infinity."""
+    """A binary tree over a power of two of boxes, each with the number of points in it.
 
-    def __init__(self, low: np.ndarray, high: np.ndarray):
+    An empty box has its corners the wrong way, at infinity.
+    """
+
+    def __init__(self, low: np.ndarray, high: np.ndarray, sizes: np.ndarray):
         self._levels = []
         while len(low) > 1:
-            self._levels.insert(0, (low, high))
+            self._levels.insert(0, (low, high, sizes))
             low, high = np.minimum(low[0::2], low[1::2]), np.maximum(high[0::2], high[1::2])
+            sizes = sizes[0::2] + sizes[1::2]
 
     @classmethod
     def around(cls, ordered: np.ndarray, starts: np.ndarray) -> BoxTree:
         """The tree over points in the order that `balanced_leaves` gave them."""
-        return cls(np.minimum.reduceat(ordered, starts), np.maximum.reduceat(ordered, starts))
+        sizes = np.diff(starts, append=len(ordered))
+        return cls(np.minimum.reduceat(ordered, starts), np.maximum.reduceat(ordered, starts), sizes)
 
     def _squared_gaps(self, level: int, nodes: np.ndarray, points: np.ndarray) -> np.ndarray:
-        low, high = self._levels[level]
+        low, high, _ = self._levels[level]
         gaps = np.maximum(np.maximum(low.take(nodes, axis=0) - points, points - high.take(nodes, axis=0)), 0)
         return np.einsum("ij,ij->i", gaps, gaps)
 
+    def _sure_reaches(self, level: int, nodes: np.ndarray, points: np.ndarray, count: int) -> np.ndarray:
+        """How far from each point its box is sure to hold `count` points: up to the farthest corner."""
+        low, high, sizes = self._levels[level]
+        spans = np.maximum(points - low.take(nodes, axis=0), high.take(nodes, axis=0) - points)
+        return np.where(sizes[nodes] >= count, np.sqrt(np.einsum("ij,ij->i", spans, spans)) + _CHORD_MARGIN, np.inf)
+
     def home_leaves(self, points: np.ndarray) -> np.ndarray:
         """For each point, the leaf reached by always taking the nearer box."""
         nodes = np.zeros(len(points), np.int64)
@@ -84,14 +96,14 @@ class BoxTree:
         return nodes
 
     def other_leaves_within(
-        self, points: np.ndarray, home: np.ndarray, chords: np.ndarray
+        self, points: np.ndarray, home: np.ndarray, reaches: np.ndarray, count: int
     ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """The leaves other than its `home` whose box is within each point's reach.
+        """The leaves other than its `home` that lie within a point's reach and may hold its `count` nearest.
 
         Works through the points in order, in portions that fit in memory. Yields each portion's point
         numbers, and its pairs as an array of point numbers and an array of leaves.
         """
-        numbers = np.arange(len(points))
+        numbers, reaches = np.arange(len(points)), reaches.copy()
         pending = [(0, numbers, numbers, np.zeros_like(numbers))]
         while pending:
             level, numbers, owners, nodes = pending.pop()
@@ -102,7 +114,11 @@ class BoxTree:
                 pending.append((level, numbers[:middle], owners[:cut], nodes[:cut]))
             elif level < len(self._levels):
                 owners, nodes = owners.repeat(2), (2 * nodes[:, None] + [0, 1]).ravel()
-                near = self._squared_gaps(level, nodes, points.take(owners, axis=0)) <= chords[owners] ** 2
+                spots = points.take(owners, axis=0)
+                # A poor home leaf leaves a point with a long reach. Shortening it pays only for many pairs.
+                if len(owners) > _USUAL_PAIRS_PER_POINT * len(numbers):
+                    np.minimum.at(reaches, owners, self._sure_reaches(level, nodes, spots, count))
+                near = self._squared_gaps(level, nodes, spots) <= reaches[owners] ** 2
                 pending.append((level + 1, numbers, owners[near], nodes[near]))
             else:
                 away = nodes != home[owners]
@@ -152,7 +168,7 @@ class StationIndex:
         reaches = bounds
         if self._slack:
             reaches = chord_of(2 * EARTH_RADIUS_KM * np.arcsin(np.minimum(bounds / 2, 1)) / (1 + self._slack))
-        for numbers, owners, leaves in self._tree.other_leaves_within(points, home, reaches):
+        for numbers, owners, leaves in self._tree.other_leaves_within(points, home, reaches, self.count):
             owners, leaves = np.concatenate([numbers, owners]), np.concatenate([home[numbers], leaves])
             chords = self._chords(leaves, points[owners])
             pairs, slots = np.nonzero(chords <= bounds[owners, None])

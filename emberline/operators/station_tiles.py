@@ -42,11 +42,12 @@ def _home_tile(tree: BoxTree) -> Column:
     return home_tile("lat", "lon")
 
 
-def _other_tiles(tree: BoxTree, reach_km: Column) -> Column:
+def _other_tiles(tree: BoxTree, reach_km: Column, count: int) -> Column:
     @F.arrow_udf("array<bigint>")
     def other_tiles(lat: pa.Array, lon: pa.Array, home: pa.Array, reach: pa.Array) -> pa.Array:
         points = unit_vectors(lat.to_numpy(), lon.to_numpy())
-        _, owners, tiles = zip(*tree.other_leaves_within(points, home.to_numpy(), chord_of(reach.to_numpy())))
+        portions = tree.other_leaves_within(points, home.to_numpy(), chord_of(reach.to_numpy()), count)
+        _, owners, tiles = zip(*portions)
         return as_lists(np.concatenate(tiles), np.bincount(np.concatenate(owners), minlength=len(points)))
 
     return other_tiles("lat", "lon", "_tile", reach_km)
@@ -74,17 +75,18 @@ class StationTiles:
         lat, lon = "radians(lat)", "radians(lon)"
         axes = (f"cos({lat}) * cos({lon})", f"cos({lat}) * sin({lon})", f"sin({lat})")
         corners = [F.expr(f"{extreme}({axis})") for extreme in ("min", "max") for axis in axes]
-        low, high = np.full((2**depth, 3), np.inf), np.full((2**depth, 3), -np.inf)
-        for tile, *box in tiled.groupBy("_tile").agg(*corners).collect():
-            low[tile], high[tile] = box[:3], box[3:]
-        return cls(tiled, BoxTree(low, high))
+        low, high, sizes = np.full((2**depth, 3), np.inf), np.full((2**depth, 3), -np.inf), np.zeros(2**depth, int)
+        for tile, size, *box in tiled.groupBy("_tile").agg(F.count("*"), *corners).collect():
+            low[tile], high[tile], sizes[tile] = box[:3], box[3:], size
+        return cls(tiled, BoxTree(low, high, sizes))
 
     def search(self, located: DataFrame, key: str, count: int, slack: float, places_per_task: int) -> DataFrame:
         """Add `nearest` to located places with a unique `key`."""
         reach_km = f"coalesce(get(nearest, {count - 1}).distance_km / {sql.double(1 + slack)}, double('inf'))"
         with materialized(located.withColumn("_tile", _home_tile(self.tree)), "places") as at_home:
             found = self._visit(at_home, key, count, slack, places_per_task)
-            found = materialize(found.withColumn("_others", _other_tiles(self.tree, F.expr(reach_km))), "nearest")
+            others = _other_tiles(self.tree, F.expr(reach_km), count)
+            found = materialize(found.withColumn("_others", others), "nearest")
 
         at_border = found.where("size(_others) > 0")
         visits = at_border.select(key, "lat", "lon", F.explode("_others").alias("_tile"))
