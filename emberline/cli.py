@@ -122,6 +122,7 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="emberline", description="Wildfire severity from weather, on Spark.")
+    parser.add_argument("--web-ui", action="store_true", help="serve Spark's status page while the job runs")
     jobs = parser.add_subparsers(required=True, metavar="JOB")
 
     def job(run: Callable[..., None], *paths: str, **flags: dict[str, Any]) -> argparse.ArgumentParser:
@@ -182,7 +183,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = parser.parse_args(arguments)
     logging.basicConfig(format="%(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
+    builder = SparkSession.builder.config("spark.ui.enabled", options.web_ui)
+    spark = SparkSession.getActiveSession() or builder.getOrCreate()
     try:
-        options.run(SparkSession.builder.getOrCreate(), options)
+        options.run(spark, options)
     except MissingColumnsError as error:
         parser.exit(1, f"{error}\n")
