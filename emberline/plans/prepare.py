@@ -55,7 +55,8 @@ def prepare_splits(
         write_splits(labelled, output_dir, max_files)
     save_labeller(spark, labeller, f"{output_dir}/labeller")
     files.write_json(spark, f"{output_dir}/report.json", asdict(report))
-    log.info("%s", report)
+    for name, figure in asdict(report).items():
+        log.info("%s: %s", name.replace("_", " "), figure)
     return report
 
 

@@ -101,7 +101,8 @@ def _write_tables(spark: SparkSession, output_dir: str, **tables: DataFrame) ->
 
 def _write_training_tables(spark: SparkSession, trained: TrainedNetwork, output_dir: str) -> None:
     classes = list(zip(CLASS_NAMES, trained.class_counts, trained.class_weights))
-    log.info("train rows and weight per class: %s", classes)
+    for name, rows, weight in classes:
+        log.info("class %s: %d train rows, weight %.4f", name, rows, weight or 0)
     weights = small_table(spark, classes, "class_name string, row_count bigint, weight double")
     history = trained.history_table(spark)
     _write_tables(spark, output_dir, class_weights=weights.coalesce(1), history=history.coalesce(1))

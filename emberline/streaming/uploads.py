@@ -57,12 +57,11 @@ class UploadResults:
         if batch_id < self._batches_finished():
             return
         arrived = data_lines(batch)
+        arriving_uploads = arrived.select("upload_id").distinct()
         new_headers = self._write("headers", read_headers(batch, model.scaler.features), batch_id)
-        earlier_headers = self._read_before("headers", batch_id).join(
-            arrived.select("upload_id").distinct(), "upload_id", "left_semi"
-        )
+        earlier_headers = self._read_before("headers", batch_id).join(arriving_uploads, "upload_id", "left_semi")
         headers = earlier_headers.unionByName(new_headers).select("upload_id", "accepted", "places")
-        released = self._read_before("parked", batch_id).join(new_headers, "upload_id", "left_semi")
+        released = join_headers(self._read_before("parked", batch_id), new_headers.select("upload_id"))
 
         def score() -> None:
             classified = classify_lines(join_headers(spread(arrived).unionByName(released), headers), model)
@@ -73,7 +72,8 @@ class UploadResults:
             self._write("tallies", lines.groupBy("upload_id", "outcome").agg(F.count("*").alias("row_count")), batch_id)
 
         def park() -> None:
-            self._write("parked", arrived.join(headers, "upload_id", "left_anti"), batch_id)
+            without_header = arriving_uploads.join(headers, "upload_id", "left_anti")
+            self._write("parked", join_headers(arrived, without_header), batch_id)
 
         run_together(self._spark, [score, park])
         self._finished.publish({"batches": batch_id + 1})
