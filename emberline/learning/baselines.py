@@ -48,9 +48,8 @@ def fit_logistic(train: DataFrame, penalty: float = 0.0005) -> Classifier:
             _class_label(F.expr(f"array_position({sql.array(present)}, {LABEL}) - 1"), len(present)),
         )
         # MLlib halves its penalty term.
-        fitted = LogisticRegression(
-            family="multinomial", regParam=2 * penalty, standardization=False, maxIter=1000
-        ).fit(examples)
+        solver = LogisticRegression(family="multinomial", regParam=2 * penalty, standardization=False, maxIter=1000)
+        fitted = solver.fit(examples)
         kernel[:, present] = fitted.coefficientMatrix.toArray().T
         bias[present] = fitted.interceptVector.toArray()
     return Classifier(scaler, (Layer("output", kernel, bias),))

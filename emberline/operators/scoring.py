@@ -116,9 +116,8 @@ def score_table(
 
 def probabilities_by_class(scored: DataFrame, keep: Sequence[str], descriptions: Sequence[str]) -> DataFrame:
     """One row per classified row and class, decoded for display, with the predicted class marked."""
-    return scored.select(
-        *keep, "predicted_index", F.posexplode("probabilities").alias("class_index", "probability")
-    ).select(
+    long = scored.select(*keep, "predicted_index", F.posexplode("probabilities").alias("class_index", "probability"))
+    return long.select(
         *keep,
         "class_index",
         decode("class_index").alias("class_name"),

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.functions import sql
 from emberline.operators import uploads
 from emberline.operators.imputation import fill_missing, missing_value_counts
 from emberline.plans.ingest import create_weather_table, merge_deliveries, quarantine_deliveries
-from emberline.schema import FAMILIES, FEATURES, FIRE_ID, family_features
+from emberline.schema import FAMILIES, FEATURES, FIRE_ID, WINDOWS, family_features
 from emberline.sources.csv_files import read_splits, write_splits
 from emberline.sources.tables import read_table
 from emberline.support.workspace import work_folder
@@ -76,27 +76,30 @@ def fire_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _gaps_of(family: str) -> Column:
+    """An aggregate that counts a family's rows, incomplete rows and missing values."""
+    features = family_features(family)
+    gaps = F.expr(sql.missing_count(features))
+    return F.struct(
+        F.lit(family).alias("family"),
+        F.count("*").alias("row_count"),
+        F.count_if(gaps > 0).alias("rows_with_gap"),
+        F.count_if(gaps == len(features)).alias("rows_all_missing"),
+        F.sum(gaps).alias("missing_values"),
+    )
+
+
 def missing_weather_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaps per region and feature family. Rows without a known region form one group."""
-    figures, families = {"row_count": "1"}, []
-    for family in FAMILIES:
-        features = family_features(family)
-        gaps = sql.missing_count(features)
-        figures |= {
-            f"{family}_any": f"int({gaps} > 0)",
-            f"{family}_all": f"int({gaps} = {len(features)})",
-            f"{family}_cells": gaps,
-        }
-        missing_share = f"{family}_cells / ({len(features)} * row_count)"
-        families.append(f"'{family}', row_count, {family}_any, {family}_all, {missing_share}")
     # Adding up per fire first leaves one row per id for the join, however often an id repeats.
-    per_fire = read_table(spark, data_dir, "fire_weather").groupBy(FIRE_ID).agg(
-        *(F.expr(f"sum({value}) AS {name}") for name, value in figures.items())
-    )
-    per_region = (
+    weather = read_table(spark, data_dir, "fire_weather")
+    per_fire = weather.groupBy(FIRE_ID).agg(F.array(*map(_gaps_of, FAMILIES)).alias("families"))
+    return (
         per_fire.join(read_table(spark, data_dir, "fires"), FIRE_ID, "left")
-        .groupBy("region")
-        .agg(*(F.sum(name).alias(name) for name in figures))
+        .select("region", F.inline("families"))
+        .groupBy("region", "family")
+        .agg(
+            *(F.sum(count).alias(count) for count in ("row_count", "rows_with_gap", "rows_all_missing")),
+            (F.sum("missing_values") / (len(WINDOWS) * F.sum("row_count"))).alias("missing_share"),
+        )
     )
-    columns = "family", "row_count", "rows_with_gap", "rows_all_missing", "missing_share"
-    return per_region.selectExpr("region", f"stack({len(families)}, {', '.join(families)})").toDF("region", *columns)

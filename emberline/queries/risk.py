@@ -37,11 +37,12 @@ def highest_risk_fires_by_region(spark: SparkSession, data_dir: str, per_region:
 def severity_trend_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean class and share of severe rows per region and month, next to the calendar month before."""
     weather = read_table(spark, data_dir, "fire_weather")
+    labelled = Labeller.fit(weather).transform(weather)
     # Adding up per fire first leaves one row per id for the join, however often an id repeats.
-    per_fire = Labeller.fit(weather).transform(weather).groupBy(FIRE_ID).agg(
-        F.count(LABEL).alias("rows"), F.sum(LABEL).alias("classes"), F.count_if(
-            F.col(LABEL) >= FIRST_SEVERE_CLASS
-        ).alias("severe")
+    per_fire = labelled.groupBy(FIRE_ID).agg(
+        F.count(LABEL).alias("rows"),
+        F.sum(LABEL).alias("classes"),
+        F.count_if(F.col(LABEL) >= FIRST_SEVERE_CLASS).alias("severe"),
     )
     fires = read_table(spark, data_dir, "fires").where(F.col("fire_day").isNotNull())
     months = (

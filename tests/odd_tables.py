@@ -68,11 +68,7 @@ def _fires(rows: list[dict]) -> list[dict]:
 
 def _stations(rows: list[dict]) -> list[dict]:
     spots = [(89.9, 120.0), (0.0, 179.9), (0.5, -179.95), (NAN, 0.0), (None, 5.0), *[(40.5, -100.0)] * 9]
-    return rows + [
-        {
-            "station_id": 100 - number, "station_name": None, "lat": lat, "lon": lon
-        } for number, (lat, lon) in enumerate(spots)
-    ]
+    return rows + [{"station_id": 100 - number, "lat": lat, "lon": lon} for number, (lat, lon) in enumerate(spots)]
 
 
 def _station_reports(rows: list[dict]) -> list[dict]:
@@ -108,9 +104,8 @@ def _weather_lines(rows: list[dict]) -> list[dict]:
         "", " \t ", ",", "#note", HEADER + ",OBJECTID", line_with(), f'{line_with()},5,"{"x, " * 6000}"', "," * 30_000
     ]
     lines += [f"{line_with(prcp_sum_0=str(number))},1" for number in range(120)]
-    return rows + _numbered(
-        "file_id", 9_000_000_000, ["not a header", *lines]
-    ) + _numbered("file_id", 1, [" ", f"{line_with()},1"])
+    with_blank_header = _numbered("file_id", 1, [" ", f"{line_with()},1"])
+    return rows + _numbered("file_id", 9_000_000_000, ["not a header", *lines]) + with_blank_header
 
 
 def _upload_lines(rows: list[dict]) -> list[dict]:

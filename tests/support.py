@@ -38,9 +38,8 @@ def _sort_key(cells: list) -> list:
 
 def _is_close(actual: object, expected: object, tolerance: float) -> bool:
     if isinstance(actual, float) and isinstance(expected, float):
-        return math.isclose(
-            actual, expected, rel_tol=tolerance, abs_tol=tolerance
-        ) or (math.isnan(actual) and math.isnan(expected))
+        both_nan = math.isnan(actual) and math.isnan(expected)
+        return both_nan or math.isclose(actual, expected, rel_tol=tolerance, abs_tol=tolerance)
     return type(actual) is type(expected) and actual == expected
 
 

@@ -109,6 +109,5 @@ def test_approximate_medians_and_boundaries_stay_near_their_ranks(spark, request
 
 
 def test_the_class_distribution_comes_in_order(spark, small_dir):
-    assert [
-        row.class_name for row in labelling.severity_class_distribution(spark, small_dir).collect()
-    ] == list("ABCDEFG")
+    classes = labelling.severity_class_distribution(spark, small_dir).collect()
+    assert [row.class_name for row in classes] == list("ABCDEFG")

@@ -75,9 +75,8 @@ def test_train_batches_are_well_shuffled(spark, medium_dir):
     batched = splitting.shuffled_train_batches(spark, medium_dir)
     assert rows(batched.select(SPLIT, FIRE_ID, LABEL)) == rows(stored.select(SPLIT, FIRE_ID, LABEL))
     assert dict(rows(batched.groupBy(SPLIT).max("batch_rows")))["train"] == 2048
-    train = batched.where("split = 'train'").join(
-        stored.dropDuplicates([FIRE_ID]).select(FIRE_ID, *FEATURES), FIRE_ID
-    ).toPandas()
+    weather = stored.dropDuplicates([FIRE_ID]).select(FIRE_ID, *FEATURES)
+    train = batched.where("split = 'train'").join(weather, FIRE_ID).toPandas()
     order = train.batch_no * 2048 + train.slot
     for column in (FIRE_ID, LABEL, *FEATURES):
         assert abs(order.corr(train[column].rank())) <= 5 / np.sqrt(len(train))

@@ -1,13 +1,16 @@
 """Look-back windows, the features of fires, and refreshing a stored feature table."""
 
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import functions as F
 
+from emberline.operators import fire_weather
 from emberline.operators.fire_weather import look_back_features
 from emberline.operators.lookback import current_reports, with_trailing_features
+from emberline.operators.neighbours import with_nearest_stations
 from emberline.plans.station_features import build_weather_files, create_feature_table, refresh_feature_table
-from emberline.queries.stations_sql import FIRE_FEATURES
+from emberline.queries.stations_sql import FIRE_FEATURES, WEATHER_ON_THE_DAY
 from emberline.schema import FEATURES, FIRE_ID
 from emberline.sources.csv_files import read_raw_weather
 from emberline.sources.tables import read_table
@@ -31,9 +34,8 @@ def features_by_day(spark, readings, *columns):
 
 def test_windows_follow_the_calendar(spark):
     readings = [(1, 0, 1.0), (2, 10, 2.0), (3, 11, 4.0), (4, 180, 8.0), (5, 181, 99.0), (6, 181, None), (7, 400, None)]
-    assert features_by_day(
-        spark, readings, "prcp_sum_0", "prcp_sum_10", "prcp_sum_180", "wspd_mean_20", "days_reported"
-    ) == {
+    columns = "prcp_sum_0", "prcp_sum_10", "prcp_sum_180", "wspd_mean_20", "days_reported"
+    assert features_by_day(spark, readings, *columns) == {
         0: (1.0, 1.0, 1.0, 1.0, 1),
         10: (2.0, 3.0, 3.0, 1.5, 2),
         11: (4.0, 6.0, 7.0, 7 / 3, 3),
@@ -55,6 +57,13 @@ def test_fire_features_do_not_depend_on_the_size_of_neighbourhoods(spark, odd_di
     assert_same_rows(look_back_features(*tables, fires_per_neighbourhood=7), run_sql(FIRE_FEATURES, odd_dir))
 
 
+def test_fire_weather_is_the_same_when_stations_are_too_many_to_broadcast(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(fire_weather, "with_nearest_stations", partial(with_nearest_stations, broadcast_stations=12))
+    tables = [read_table(spark, odd_dir, name) for name in ("fires", "stations", "station_reports")]
+    assert_same_rows(look_back_features(*tables), run_sql(FIRE_FEATURES, odd_dir))
+    assert_same_rows(fire_weather.weather_on_the_day(*tables), run_sql(WEATHER_ON_THE_DAY, odd_dir))
+
+
 def test_fires_without_stations_or_reports_keep_their_rows(spark, small_dir):
     fires, stations, station_reports = (
         read_table(spark, small_dir, name) for name in ("fires", "stations", "station_reports")
