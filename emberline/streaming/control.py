@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from emberline.sources.keyed_table import KeyedTable
+from emberline.support.workspace import is_local
 
 # State lives on executors' disks and in the checkpoint, not on the heap, since it grows with the stream.
 _STATE_DEFAULTS = {
@@ -22,10 +23,14 @@ _STATE_DEFAULTS = {
 def _start(spark: SparkSession, writer: DataStreamWriter, output_dir: str, interval: str | None) -> StreamingQuery:
     writer = writer.option("checkpointLocation", f"{output_dir}/checkpoint")
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+    defaults = dict(_STATE_DEFAULTS)
+    if is_local(spark):
+        # Every partition has a state store of its own, and Spark's usual 200 are far too many for one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     # A query takes a copy of the session's settings when it starts, so the session gets its own back.
-    unset = [key for key in _STATE_DEFAULTS if spark.conf.get(key, None) is None]
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:
-        spark.conf.set(key, _STATE_DEFAULTS[key])
+        spark.conf.set(key, defaults[key])
     try:
         return writer.start()
     finally:
