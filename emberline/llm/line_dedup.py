@@ -49,9 +49,10 @@ def repeated_lines(docs: DataFrame, settings: RunSettings = RunSettings()) -> Da
     """
     with work_tables(docs.sparkSession, "line-dedup") as store:
         fingerprints = store(_fingerprints(store(_hashed_lines(docs)), settings))
-        recurring = fingerprints.join(_first_places(fingerprints, "fingerprint").drop("first"), "fingerprint")
+        # The first places are stored, since Spark splits a join's hot keys only if it shuffles both sides for it.
+        recurring = fingerprints.join(store(_first_places(fingerprints, "fingerprint").drop("first")), "fingerprint")
         windows = store(recurring.select(*KEY, F.inline("windows")).withColumn("line", F.col("line_numbers")[0]))
-        later = windows.join(_first_places(windows, "window"), "window").where(_place() > F.col("first"))
+        later = windows.join(store(_first_places(windows, "window")), "window").where(_place() > F.col("first"))
         lines = later.select(*KEY, F.explode("line_numbers").alias("line"))
         by_document = lines.groupBy(*KEY).agg(F.sort_array(F.collect_set("line")).alias("line_numbers"))
         return materialize(by_document, "repeated-lines")
