@@ -44,6 +44,7 @@ def _settings(options: argparse.Namespace) -> TrainingSettings:
         hidden_units=tuple(options.hidden_units),
         dropout=options.dropout,
         learning_rate=options.learning_rate,
+        workers=options.workers,
         batch_size=options.batch_size,
         max_epochs=options.max_epochs,
         seed=options.seed,
@@ -87,7 +88,8 @@ def _train(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _score(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write a CSV file back with predictions."""
-    score.score_csv(spark, options.csv, options.model, _descriptions(spark, options), options.output)
+    descriptions = _descriptions(spark, options)
+    score.score_csv(spark, options.csv, options.model, descriptions, options.output, not options.one_line_records)
 
 
 def _score_uploads(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -157,10 +159,12 @@ def _parser() -> argparse.ArgumentParser:
         hidden_units={"type": int, "nargs": "+", "default": usual.hidden_units},
         dropout={"type": float, "default": usual.dropout},
         learning_rate={"type": float, "default": usual.learning_rate},
-        batch_size={"type": int, "default": usual.batch_size},
+        workers={"type": int, "default": usual.workers, "help": "tasks that train side by side"},
+        batch_size={"type": int, "default": usual.batch_size, "help": "rows per step of each worker"},
         max_epochs={"type": int, "default": usual.max_epochs},
     )
-    job(_score, "csv", "model", "output", classes=classes)
+    one_line = {"action": "store_true", "help": "no field holds a line break, so many tasks can share a large file"}
+    job(_score, "csv", "model", "output", classes=classes, one_line_records=one_line)
     job(_score_uploads, "uploads", "model", "output", classes=classes)
     job(_predict, "model", classes=classes, **dict.fromkeys(FEATURES, {"type": float, "metavar": "X"}))
     job(

@@ -45,7 +45,8 @@ class NeuralClassifier(Estimator, DefaultParamsReadable, DefaultParamsWritable):
     hidden_units = _param("hidden_units", "width of each hidden layer", TypeConverters.toListInt)
     dropout = _param("dropout", "share of hidden units dropped in training", TypeConverters.toFloat)
     learning_rate = _param("learning_rate", "Adam's first learning rate", TypeConverters.toFloat)
-    batch_size = _param("batch_size", "most rows per step", TypeConverters.toInt)
+    workers = _param("workers", "tasks that train side by side", TypeConverters.toInt)
+    batch_size = _param("batch_size", "most rows per step of each worker", TypeConverters.toInt)
     max_epochs = _param("max_epochs", "most passes over the train rows", TypeConverters.toInt)
     class_weighted = _param("class_weighted", "whether rare classes count more", TypeConverters.toBoolean)
     patience = _param("patience", "epochs without progress until the run stops", TypeConverters.toInt)
