@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from emberline.functions import sql
 from emberline.functions.classes import confidence, likeliest_class
+from emberline.functions.draws import draw
+from emberline.operators.keys import number_copies
 from emberline.operators.network import Layer
 from emberline.operators.scaling import Scaler
 from emberline.operators.scoring import Classifier
@@ -22,6 +24,9 @@ from emberline.support.threads import run_together
 # A logit so low that its class has probability 0.
 _NEVER = -1e30
 
+# The forest's rows are dealt into this many partitions, or more if each would exceed the number of rows.
+_FOREST_PARTITIONS, _FOREST_PARTITION_ROWS = 8, 2**21
+
 
 def _class_label(index: Column, classes: int) -> Column:
     """A label that tells MLlib the number of classes, which saves it a scan."""
@@ -59,12 +64,17 @@ def fit_forest(train: DataFrame, trees: int = 10, depth: int = 10, seed: int = S
     """A random forest on the raw features.
 
     The classes part along differences of features, which trees approach in many small steps. So
-    features are binned finely, and each split may choose among all of them.
+    features are binned finely, and each split may choose among all of them. MLlib draws its samples
+    partition by partition, so the rows are first put in places that follow from their values alone.
     """
     forest = RandomForestClassifier(
         numTrees=trees, maxDepth=depth, maxBins=64, featureSubsetStrategy="all", minInstancesPerNode=2, seed=seed
     )
-    examples = train.select(*FEATURES, _class_label(F.col(LABEL), len(CLASS_NAMES)))
+    unique = number_copies(train.select(*FEATURES, LABEL))
+    partitions = max(_FOREST_PARTITIONS, train.count() // _FOREST_PARTITION_ROWS)
+    place = draw(unique.columns, seed, "forest")
+    dealt = unique.repartition(partitions, place).sortWithinPartitions(place)
+    examples = dealt.select(*FEATURES, _class_label(F.col(LABEL), len(CLASS_NAMES)))
     return Pipeline(stages=[VectorAssembler(inputCols=list(FEATURES), outputCol="features"), forest]).fit(examples)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberline.functions.draws import DRAW_BITS, draw, uniform
-from emberline.operators.keys import number_copies
+from emberline.operators.keys import COPY_NO, number_copies
 from emberline.schema import SEED, SPLIT, SPLIT_PERCENT
 
 _ROWS_PER_RANGE = 2**18
@@ -36,10 +36,10 @@ def split_by_key(df: DataFrame, key: str, seed: int = SEED, percent: Mapping[str
 def split_by_row(df: DataFrame, seed: int = SEED, percent: Mapping[str, int] = SPLIT_PERCENT) -> DataFrame:
     """Add a random `split` for each row on its own, for files whose keys are unreliable.
 
-    The draw follows the input's partitioning, so store the result before reading it twice.
+    The draw comes from the row's content and, among identical rows, from its copy number.
     """
-    drawn = df.withColumn("_fraction", F.rand(seed))
-    return drawn.withColumn(SPLIT, split_at(F.col("_fraction"), percent)).drop("_fraction")
+    unique = number_copies(df)
+    return unique.withColumn(SPLIT, split_at(uniform(unique.columns, seed, "split"), percent)).drop(COPY_NO)
 
 
 def split_stratified(

@@ -42,8 +42,9 @@ def prepare_splits(
 ) -> PreparationReport:
     """Fill gaps, derive the severity classes, split 70/10/20 and replace the three CSV folders.
 
-    The text is parsed once, into a work table that also fixes each row's split. Medians and cuts are
-    saved under `labeller`. They are approximate unless `exact`, which may take a few more scans.
+    The text is parsed once, into a work table. The split does not depend on how the lines are spread over
+    files or tasks. Medians and cuts are saved under `labeller`. They are approximate unless `exact`, which may
+    take a few more scans.
     """
     with materialized(split_by_row(read_raw_weather(spark, csv_path), seed), "raw-weather") as raw:
         errors = (0.0, 0.0) if exact else (MEDIAN_ERROR, BOUNDARY_ERROR)
