@@ -25,14 +25,12 @@ def with_nearest_stations(
     key: str,
     stations: DataFrame,
     count: int = NEAREST_COUNT,
-    slack: float = 0.0,
     broadcast_stations: int = BROADCAST_STATIONS,
     places_per_task: int = PLACES_PER_TASK,
 ) -> DataFrame:
     """Add `nearest`, the distances and ids of the `count` nearest located stations; the lower id wins ties.
 
-    Unlocated places get an empty array. `key` must be unique among the places. With `slack`, the
-    station at each rank may be that share farther away than the true one, which saves searching.
+    Unlocated places get an empty array. `key` must be unique among the places.
     """
     located = stations.where(is_located()).select("station_id", "lat", "lon")
     # Stations beyond the first few on one spot can never be chosen, however many share it.
@@ -40,10 +38,10 @@ def with_nearest_stations(
     eligible = located.withColumn("_place", on_spot).where(F.col("_place") <= count).drop("_place")
     few = eligible.limit(broadcast_stations + 1).toArrow()
     if few.num_rows <= broadcast_stations:
-        return _search_in_place(places, StationIndex(few, count, slack))
+        return _search_in_place(places, StationIndex(few, count))
 
     tiles = StationTiles.build(eligible, stations_per_tile=max(broadcast_stations // 2, 1))
-    found = tiles.search(places.where(is_located()), key, count, slack, places_per_task)
+    found = tiles.search(places.where(is_located()), key, count, places_per_task)
     return found.unionByName(places.where(~is_located()).withColumn("nearest", F.array().cast(NEAREST_TYPE)))
 
 

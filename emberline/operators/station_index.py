@@ -126,12 +126,12 @@ class BoxTree:
 
 
 class StationIndex:
-    """Finds the `count` nearest of some stations; with `slack`, ones at most that share farther away."""
+    """Finds the `count` nearest of some stations."""
 
-    def __init__(self, stations: pa.Table, count: int, slack: float = 0.0):
+    def __init__(self, stations: pa.Table, count: int):
         stations = stations.sort_by("station_id")
         self._ids, self._lat, self._lon = (stations[name].to_numpy() for name in ("station_id", "lat", "lon"))
-        self.count, self._slack = min(count, len(self._ids)), slack
+        self.count = min(count, len(self._ids))
         if not self.count:
             return
         points = unit_vectors(self._lat, self._lon)
@@ -165,10 +165,7 @@ class StationIndex:
         home = self._tree.home_leaves(points)
         # Every leaf holds enough stations, so the home leaf bounds how far the answer can lie.
         bounds = np.sort(self._chords(home, points), axis=1)[:, self.count - 1] + _CHORD_MARGIN
-        reaches = bounds
-        if self._slack:
-            reaches = chord_of(2 * EARTH_RADIUS_KM * np.arcsin(np.minimum(bounds / 2, 1)) / (1 + self._slack))
-        for numbers, owners, leaves in self._tree.other_leaves_within(points, home, reaches, self.count):
+        for numbers, owners, leaves in self._tree.other_leaves_within(points, home, bounds, self.count):
             owners, leaves = np.concatenate([numbers, owners]), np.concatenate([home[numbers], leaves])
             chords = self._chords(leaves, points[owners])
             pairs, slots = np.nonzero(chords <= bounds[owners, None])

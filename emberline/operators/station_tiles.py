@@ -13,7 +13,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emberline.functions import sql
 from emberline.functions.draws import draw
 from emberline.operators.station_index import (
     NEAREST_TYPE,
@@ -80,18 +79,18 @@ class StationTiles:
             low[tile], high[tile], sizes[tile] = box[:3], box[3:], size
         return cls(tiled, BoxTree(low, high, sizes))
 
-    def search(self, located: DataFrame, key: str, count: int, slack: float, places_per_task: int) -> DataFrame:
+    def search(self, located: DataFrame, key: str, count: int, places_per_task: int) -> DataFrame:
         """Add `nearest` to located places with a unique `key`."""
-        reach_km = f"coalesce(get(nearest, {count - 1}).distance_km / {sql.double(1 + slack)}, double('inf'))"
+        reach_km = f"coalesce(get(nearest, {count - 1}).distance_km, double('inf'))"
         with materialized(located.withColumn("_tile", _home_tile(self.tree)), "places") as at_home:
-            found = self._visit(at_home, key, count, slack, places_per_task)
+            found = self._visit(at_home, key, count, places_per_task)
             others = _other_tiles(self.tree, F.expr(reach_km), count)
             found = materialize(found.withColumn("_others", others), "nearest")
 
         at_border = found.where("size(_others) > 0")
         visits = at_border.select(key, "lat", "lon", F.explode("_others").alias("_tile"))
         elsewhere = (
-            self._visit(visits, key, count, slack, places_per_task)
+            self._visit(visits, key, count, places_per_task)
             .groupBy(key)
             .agg(F.flatten(F.collect_list("nearest")).alias("_elsewhere"))
         )
@@ -99,11 +98,11 @@ class StationTiles:
         merged = at_border.join(elsewhere, key).withColumn("nearest", nearest_of_both).drop("_elsewhere")
         return found.where("size(_others) = 0").unionByName(merged).drop("_tile", "_others")
 
-    def _visit(self, visits: DataFrame, key: str, count: int, slack: float, places_per_task: int) -> DataFrame:
+    def _visit(self, visits: DataFrame, key: str, count: int, places_per_task: int) -> DataFrame:
         """Add `nearest` among the stations of each row's `_tile`. A busy tile is copied to many tasks."""
 
         def search_tile(visitors: pa.Table, stations: pa.Table) -> pa.Table:
-            index = StationIndex(stations, count, slack)
+            index = StationIndex(stations, count)
             return visitors.append_column("nearest", index.nearest_lists(visitors["lat"], visitors["lon"]))
 
         shares = F.broadcast(visits.groupBy("_tile").agg(F.ceil(F.count("*") / places_per_task).alias("_shares")))
