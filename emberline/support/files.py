@@ -69,6 +69,15 @@ def create_json(spark: SparkSession, path: str, document: dict) -> None:
         raise FileExistsError(path)
 
 
+def change_own_suffixes(spark: SparkSession, pattern: str, old: str, new: str) -> None:
+    """Give the files that match `pattern` and end in `old`, which the caller has just written, the suffix `new`."""
+    system, location = _locate(spark, pattern + old)
+    for status in system.globStatus(location):
+        path = status.getPath()
+        if not system.rename(path, _locate(spark, path.toString().removesuffix(old) + new)[1]):
+            raise OSError(f"could not rename {path.toString()}")
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Remove a folder that the caller has made itself, under a random name, earlier in this run."""
     system, location = _locate(spark, path)

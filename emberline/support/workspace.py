@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -13,6 +14,8 @@ from emberline.support import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_job_folder: ContextVar[str | None] = ContextVar("job_folder", default=None)
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether the session runs its tasks in its own process rather than on a cluster."""
@@ -32,7 +35,7 @@ def _shared_folder(spark: SparkSession) -> str:
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """The path of a new folder that no other run uses."""
-    return f"{_shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_job_folder.get() or _shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 @contextmanager
@@ -45,6 +48,20 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
         files.remove_own_folder(spark, folder)
 
 
+@contextmanager
+def job_scope(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """Like `scratch_folder`, and the work tables that operators make inside the block end with it too.
+
+    Operators return DataFrames that read such tables, so a job writes its results before it leaves the block.
+    """
+    with scratch_folder(spark, purpose) as folder:
+        outer = _job_folder.set(folder)
+        try:
+            yield folder
+        finally:
+            _job_folder.reset(outer)
+
+
 def replacing(df: DataFrame) -> DataFrameWriter:
     """A writer that replaces an earlier result whole, even in a session that overwrites by partition."""
     return df.write.mode("overwrite").option("partitionOverwriteMode", "static")
