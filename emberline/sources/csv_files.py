@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+import uuid
+from collections.abc import Iterator, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from emberline.functions import csv_fields
+from emberline.functions import csv_fields, sql
+from emberline.operators.deliveries import parse_deliveries
 from emberline.operators.splitting import rows_of, union_splits
-from emberline.operators.text_lines import LINES_PER_PIECE, piece_number, with_numbers
+from emberline.operators.text_lines import LINES_PER_PIECE, piece_number
 from emberline.schema import FEATURES, FIRE_ID, LABEL, PREPARED_COLUMNS, SPLITS
+from emberline.support import files
 from emberline.support.threads import run_together
 from emberline.support.workspace import materialize, replacing
 
@@ -26,19 +32,42 @@ _DIALECT = {
 }
 _LENIENT = _DIALECT | {"mode": "PERMISSIVE", "maxColumns": 2**20}
 _DATA_FILES = "part-*.csv"
+_RUN_MARK = "_run_"
 
 
 def read_raw_weather(spark: SparkSession, path: str, check_headers: bool = False) -> DataFrame:
     """Read raw weather files by position: the features, then the id.
 
-    A file's first line with any text is its header, which may say anything unless `check_headers`. No
-    row is lost: an empty or invalid field is null, short lines are padded and long ones cut.
+    Line 1 of a file is its header, which may say anything, or nothing, unless `check_headers`. Every other
+    line that is not blank gives a row: an empty or invalid field is null, short lines are padded and long ones cut.
+    """
+    text = spark.read.text(path, recursiveFileLookup=True).selectExpr(
+        "value AS line", "_metadata.file_path AS path", "_metadata.file_block_start AS block"
+    )
+    lines = text.withColumn("line_no", F.when(_opens_file(), 1).otherwise(2))
+    if check_headers:
+        names = f"transform({csv_fields.split_line('lower(line)')}, name -> trim(name))"
+        is_sound = F.expr(f"line_no > 1 OR {names} = {sql.array(map(sql.text, (*FEATURES, FIRE_ID)))}")
+        refusal = F.raise_error(F.concat(F.lit("unexpected header in "), "path"))
+        lines = lines.withColumn("line_no", F.when(is_sound, F.col("line_no")).otherwise(refusal))
+    return parse_deliveries(lines).select(*FEATURES, FIRE_ID)
+
+
+def _opens_file() -> Column:
+    """Whether a line, straight from the scan, is the first of its file's first block.
+
+    Spark's CSV reader cannot tell, since it takes the first line that has any text for the header.
     """
-    as_text = ", ".join(f"{column} string" for column in (*FEATURES, FIRE_ID))
-    reader = spark.read.options(**_LENIENT, enforceSchema=not check_headers, recursiveFileLookup=True)
-    fields = reader.csv(path, schema=as_text)
-    numbers = with_numbers(fields, dict(zip(FEATURES, FEATURES)))
-    return numbers.withColumn(FIRE_ID, F.expr(csv_fields.whole_number(FIRE_ID)))
+
+    @F.arrow_udf("boolean")
+    def opens_file(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        previous = 0
+        for batch in batches:
+            opened = np.concatenate([[previous], batch.to_numpy()])
+            yield pa.array((opened[1:] != opened[:-1]) & (opened[1:] != 0))
+            previous = opened[-1]
+
+    return opens_file.asNondeterministic()(F.expr("IF(block = 0, xxhash64(path) | 1, 0)"))
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None, **options: object) -> DataFrame:
@@ -47,9 +76,16 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
     return reader.csv(path, schema=schema, inferSchema=schema is None)
 
 
-def read_csv_as_text(spark: SparkSession, path: str) -> DataFrame:
-    """Read users' CSV files with every field as the text that it is, so it can be written back unchanged."""
-    return spark.read.options(**_LENIENT, enforceSchema=False).csv(path)
+def read_csv_as_text(spark: SparkSession, path: str, multi_line: bool = True) -> tuple[DataFrame, list[str]]:
+    """Users' CSV files with every field as the text that it is, and the names in their header, which may repeat.
+
+    With `multi_line`, a quoted field may hold line breaks, and each file is read by one task.
+    """
+    reader = spark.read.options(**_LENIENT, multiLine=multi_line)
+    names = [name or "" for name in reader.csv(path, header=False).first() or ()]
+    # Spark renames repeated and empty names, and so can compare the files' headers only if there are none.
+    comparable = all(names) and len(set(map(str.lower, names))) == len(names)
+    return reader.csv(path, header=True, enforceSchema=not comparable), names
 
 
 def write_csv(df: DataFrame, path: str, max_files: int | None = None) -> None:
@@ -60,11 +96,14 @@ def write_csv(df: DataFrame, path: str, max_files: int | None = None) -> None:
 def write_splits(prepared: DataFrame, path: str, max_files: int | None = None, splits: Sequence[str] = SPLITS) -> None:
     """Replace the train, val and test folders under `path`: the features, the class, then the id.
 
-    `prepared` is read once per split, so it should be a stored table.
+    `prepared` is read once per split, so it should be a stored table. Each finished folder is marked with
+    the id of this run, by which `read_splits` notices if a stop left old and new ones side by side.
     """
+    mark = _RUN_MARK + uuid.uuid4().hex
 
     def write_split(split: str) -> None:
         write_csv(rows_of(prepared, split).select(*FEATURES, LABEL, FIRE_ID), f"{path}/{split}", max_files)
+        files.write_bytes(prepared.sparkSession, f"{path}/{split}/{mark}", b"")
 
     run_together(prepared.sparkSession, (partial(write_split, split) for split in splits))
 
@@ -74,7 +113,13 @@ def read_splits(spark: SparkSession, path: str, splits: Sequence[str] = SPLITS,
 
     With `infer_types`, each folder's columns and types come from its files, at the cost of one more
     scan. The prepared columns are then widened to their usual types, and any others are kept.
+
+    Raises ValueError if the folders come from different runs of `write_splits`, as they could then share rows.
     """
+    present = [split for split in files.list_names(spark, path) if split in SPLITS]
+    marks = ([name for name in files.list_names(spark, f"{path}/{split}") if name.startswith(_RUN_MARK)] for split in present)
+    if len(set(map(tuple, marks))) > 1:
+        raise ValueError(f"the split folders in {path} come from different runs; prepare them again")
 
     def read_folder(split: str) -> DataFrame:
         rows = read_csv(spark, f"{path}/{split}", None if infer_types else PREPARED_COLUMNS, pathGlobFilter=_DATA_FILES)
@@ -113,7 +158,7 @@ def read_line_files(spark: SparkSession, path: str, file_id: str) -> DataFrame:
 
 
 def write_line_files(lines: DataFrame, file_id: str, path: str, lines_per_piece: int = LINES_PER_PIECE) -> None:
-    """Replace `path` by one subfolder per file of (`file_id`, `line_no`, `line`) rows, lines in order.
+    """Replace `path` by one subfolder of CSV files per file of (`file_id`, `line_no`, `line`) rows, lines in order.
 
     A long file is written as several pieces, by several tasks. Each piece starts with line 1, its header.
     """
@@ -123,3 +168,5 @@ def write_line_files(lines: DataFrame, file_id: str, path: str, lines_per_piece:
     pieces = numbered.unionByName(repeated_headers).repartition(file_id, "piece")
     in_order = pieces.sortWithinPartitions(file_id, "piece", "line_no").drop("line_no")
     replacing(in_order).partitionBy(file_id, "piece").text(path)
+    # Only Spark's text writer lets each file have its own columns, and it takes no other suffix.
+    files.change_own_suffixes(lines.sparkSession, re.sub(r"[][{}*?\\]", r"\\\g<0>", path) + "/*/*/part-*", ".txt", ".csv")
