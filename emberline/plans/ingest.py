@@ -16,7 +16,7 @@ from emberline.schema import FEATURES, FIRE_ID
 from emberline.sources.csv_files import read_raw_weather
 from emberline.sources.keyed_table import KeyedTable, hash_buckets
 from emberline.support.threads import run_together
-from emberline.support.workspace import replacing, write_and_read
+from emberline.support.workspace import materialized, replacing, write_and_read
 
 log = logging.getLogger(__name__)
 
@@ -71,18 +71,20 @@ def merge_deliveries(table: KeyedTable, lines: DataFrame) -> MergeReport:
     """Let the last delivered line of each fire replace all its stored rows, or add it. Safe to repeat.
 
     The `origin` of a delivered row is "updated" if the table started with that fire, else "inserted".
+    Only the delivered rows are written, and of the stored ones only the ids and origins are read.
     """
     parsed = parse_deliveries(lines)
     counts = parsed.agg(F.count("*"), F.count("*") - F.count(FIRE_ID))
     last = latest_per_key(parsed.select(FIRE_ID, *FEATURES, "file_id", "line_no"), [FIRE_ID], ["file_id", "line_no"])
-    changes = last.where(F.col(FIRE_ID).isNotNull()).select(FIRE_ID, *FEATURES, F.lit("inserted").alias("origin"))
+    delivered = last.where(F.col(FIRE_ID).isNotNull()).select(FIRE_ID, *FEATURES)
+    original = table.read().where("origin != 'inserted'").select(FIRE_ID)
 
-    def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
-        original = stored.where("origin != 'inserted'").select(FIRE_ID, F.lit("updated").alias("origin")).distinct()
-        delivered = new.drop("origin").join(original, FIRE_ID, "left").fillna({"origin": "inserted"})
-        return stored.join(new, FIRE_ID, "left_anti").unionByName(delivered)
+    def log_changes() -> None:
+        with materialized(delivered, "deliveries") as new:
+            restated = original.join(new, FIRE_ID, "left_semi").distinct().withColumn("origin", F.lit("updated"))
+            table.log_changes(new.join(restated, FIRE_ID, "left").fillna({"origin": "inserted"}), [FIRE_ID])
 
-    counted, _ = run_together(lines.sparkSession, [counts.first, lambda: table.merge(changes, combine)])
+    counted, _ = run_together(lines.sparkSession, [counts.first, log_changes])
     report = MergeReport(*counted)
     log.info("lines skipped for lack of an id: %d of %d", report.lines_without_id, report.lines)
     return report

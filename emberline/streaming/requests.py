@@ -109,7 +109,7 @@ def start_latest_site_risk(
 ) -> StreamingQuery:
     """Keep each site's prediction for its latest request. The table is the only state.
 
-    Only the latest request of a site in each batch is classified.
+    Only the latest request of a site in each batch is classified, and a batch writes only those rows.
     """
     table = KeyedTable(requests.sparkSession, table_folder(output_dir), hash_buckets("site_id", buckets))
     keys, order = ["site_id"], ["requested_at", "request_id"]
@@ -124,6 +124,6 @@ def start_latest_site_risk(
             decode("predicted_index").alias("predicted_class"),
             "confidence",
         )
-        table.keep_latest(latest, keys, order)
+        table.log_changes(latest, keys, order)
 
     return for_each_batch(requests.dropna(subset=keys), upsert, output_dir, interval)

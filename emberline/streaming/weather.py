@@ -33,13 +33,13 @@ def start_delivery_labels(
 
 
 def start_station_days(reports: DataFrame, output_dir: str, interval: str | None = None) -> StreamingQuery:
-    """Keep the current report of every station and day, by month; a batch rewrites only its months.
+    """Keep the current report of every station and day, by month. A batch writes only its own rows.
 
     The table is the only state, so no report is too late and a replay changes nothing.
     """
     table = KeyedTable(reports.sparkSession, table_folder(output_dir), month_number("report_day"))
 
     def upsert(batch: DataFrame, _: int) -> None:
-        table.keep_latest(current_reports(batch), STATION_DAY, ["report_id"])
+        table.log_changes(current_reports(batch), STATION_DAY, ["report_id"])
 
     return for_each_batch(reports, upsert, output_dir, interval)

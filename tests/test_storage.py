@@ -1,5 +1,6 @@
 """Snapshots, keyed tables, saved models and the work folder."""
 
+import shutil
 from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from emberline.operators.labelling import SEVERITY_WITH_ALL_FEATURES, Labeller
 from emberline.plans.ingest import MergeReport, create_weather_table, merge_deliveries
 from emberline.queries.ingestion_sql import DELIVERED_WEATHER, MERGED_WEATHER
+from emberline.queries.scoring import model_save_and_reload
 from emberline.schema import FIRE_ID
 from emberline.sources.keyed_table import KeyedTable, hash_buckets
 from emberline.sources.models import load_model, load_scaler, save_and_reload, save_model
@@ -50,13 +52,33 @@ def test_upserts_touch_only_their_partitions(spark, tmp_path):
     table.overwrite(entries(spark, (1, 1), (2, 1), (2, 1), (15, 1)))
     untouched = table.read([1]).inputFiles()
     table.replace_keys(entries(spark, (2, 0), (30, 1)), ["key"])
-    table.keep_latest(entries(spark, (1, 0), (2, 5)), ["key"], ["version"])
+    table.log_changes(entries(spark, (1, 0), (2, 5)), ["key"], ["version"])
     table.replace_keys(entries(spark), ["key"])
     assert rows(KeyedTable(spark, str(tmp_path)).read()) == [(1, 1), (15, 1), (2, 5), (30, 1)]
     assert table.read([1]).inputFiles() == untouched
     assert table.read([7]).isEmpty()
 
 
+@pytest.mark.parametrize("order", [[], ["version"]])
+def test_small_batches_are_logged_and_rewrite_nothing_until_they_add_up(spark, tmp_path, order):
+    table = KeyedTable(spark, str(tmp_path), hash_buckets("key", 4), max_pending=3)
+    expected = dict.fromkeys([None, *range(99)], 5)
+    table.overwrite(entries(spark, *expected.items()))
+    first_files = set(table.read().inputFiles())
+
+    def log(*changes):
+        table.log_changes(entries(spark, *changes), ["key"], order)
+        expected.update((key, max(version, expected.get(key, 0)) if order else version) for key, version in changes)
+        assert rows(KeyedTable(spark, str(tmp_path)).read()) == sorted(expected.items(), key=repr)
+
+    for changes in [[(1, 7), (None, 6)], [(1, 6), (200, 1)], [(2, 1)], []]:
+        log(*changes)
+    assert first_files <= set(table.read().inputFiles())
+    assert len(Snapshots(spark, str(tmp_path)).latest()["pending"]) == 2
+    log(*((key, 9) for key in range(30)))
+    assert not Snapshots(spark, str(tmp_path)).latest()["pending"]
+
+
 def test_a_writer_removes_only_its_own_unused_folders(spark, tmp_path):
     KeyedTable(spark, str(tmp_path), "key").overwrite(entries(spark, (1, 0), (2, 0)))
     table = KeyedTable(spark, str(tmp_path), readable_versions=2)
@@ -80,8 +102,10 @@ def test_a_failed_merge_leaves_the_old_table(spark, tmp_path):
 def test_deliveries_merge_the_same_one_by_one_or_twice(spark, odd_dir, tmp_path):
     lines = read_table(spark, odd_dir, "weather_lines")
     table = create_weather_table(read_table(spark, odd_dir, "fire_weather"), str(tmp_path))
+    first_files = set(table.read().inputFiles())
     for (file_id,) in sorted(lines.select("file_id").distinct().collect()):
         merge_deliveries(table, lines.where(F.col("file_id") == file_id))
+    assert first_files <= set(table.read().inputFiles())
     assert_same_rows(table.read(), run_sql(MERGED_WEATHER, odd_dir))
 
     delivered = run_sql(DELIVERED_WEATHER, odd_dir)
@@ -105,11 +129,17 @@ def test_a_saved_model_replaces_the_earlier_one_and_fills_gaps(spark, small_dir,
     save_and_reload(spark, replace(model, labeller=labeller), str(tmp_path))
 
     assert load_scaler(spark, str(tmp_path)) == model.scaler
-    on_raw_rows = load_model(spark, str(tmp_path)).transform(weather)
+    on_raw_rows = load_model(spark, str(tmp_path)).transform(weather, fill_gaps=True)
     on_filled_rows = model.transform(labeller.imputer.transform(weather))
     assert rows(on_raw_rows.select(FIRE_ID, "probabilities")) == rows(on_filled_rows.select(FIRE_ID, "probabilities"))
 
 
+def test_a_model_is_copied_from_its_own_two_tables_alone(spark, small_dir, tmp_path):
+    for name in ("model_scaler", "model_layers"):
+        shutil.copyfile(f"{small_dir}/{name}.parquet", tmp_path / f"{name}.parquet")
+    assert model_save_and_reload(spark, str(tmp_path)).count() == 5
+
+
 def test_a_table_that_should_be_small_is_not_fetched_when_it_is_not(spark):
     assert collect_small(spark.range(3), 3, "rows").num_rows == 3
     with pytest.raises(ValueError, match="at most 3 rows"):
