@@ -70,14 +70,17 @@ class Classifier:
         # The flag only stops Catalyst from copying the call into filters, which would run the network twice.
         return classify.asNondeterministic()(F.expr(sql.array(f"double({expression})" for expression in expressions)))
 
-    def transform(self, df: DataFrame) -> DataFrame:
+    def transform(self, df: DataFrame, fill_gaps: bool = False) -> DataFrame:
         """Add `probabilities`, `predicted_index` and `confidence`; features are found by name.
 
-        Gaps are filled if the model has medians. Otherwise such a row stays, with null predictions.
+        A row with a missing feature stays, with null predictions. With `fill_gaps`, the model's own medians
+        stand in for what is missing. That suits raw weather, but not users' files, where a gap may be junk.
         """
         require_columns(df, self.scaler.features)
         inputs = None
-        if self.labeller:
+        if fill_gaps:
+            if self.labeller is None:
+                raise ValueError("this model holds no medians to fill gaps with")
             medians = self.labeller.imputer.medians
             inputs = [
                 sql.finite(sql.identifier(feature), sql.double(medians[feature]) if feature in medians else "NULL")

@@ -19,7 +19,7 @@ from emberline.sources.csv_files import read_csv, read_csv_as_text, read_line_fi
 from emberline.sources.models import load_model
 from emberline.support.small_tables import small_table
 from emberline.support.threads import run_together
-from emberline.support.workspace import write_and_read
+from emberline.support.workspace import job_scope, materialized, write_and_read
 
 
 def score_record(
@@ -34,16 +34,27 @@ def score_record(
     return classify_requests(request, model).select("confidence", *prediction_columns(descriptions)).first()
 
 
-def score_csv(spark: SparkSession, csv_path: str, model_dir: str, descriptions: Sequence[str], output_dir: str) -> None:
+def score_csv(
+    spark: SparkSession,
+    csv_path: str,
+    model_dir: str,
+    descriptions: Sequence[str],
+    output_dir: str,
+    multi_line: bool = True,
+) -> None:
     """Write a CSV file, or a folder of files with one header, back with predictions after its own columns.
 
-    The files go to the folder `predictions`. Raises MissingColumnsError, before any work, if the header
-    lacks features.
+    The files go to the folder `predictions`. Of columns with the same name, the first is the feature. Raises
+    MissingColumnsError, before any work, if the header lacks features. Turn `multi_line` off for very large files
+    whose fields hold no line breaks; many tasks can then share a file.
     """
     model = load_model(spark, model_dir)
-    rows = read_csv_as_text(spark, csv_path)
-    numbers = {feature: csv_fields.number(sql.identifier(feature)) for feature in model.scaler.features}
-    write_csv(score_table(rows, model, descriptions, numbers), f"{output_dir}/predictions")
+    features = model.scaler.features
+    rows, names = read_csv_as_text(spark, csv_path, multi_line)
+    bound = (name if name in features and names.index(name) == place else f"_{place}" for place, name in enumerate(names))
+    numbers = {feature: csv_fields.number(sql.identifier(feature)) for feature in features}
+    scored = score_table(rows.toDF(*bound), model, descriptions, numbers)
+    write_csv(scored.toDF(*names, *PREDICTION_NAMES), f"{output_dir}/predictions")
 
 
 @dataclass(frozen=True)
@@ -62,23 +73,23 @@ def score_uploads(lines: DataFrame, model_dir: str, descriptions: Sequence[str],
     """
     spark = lines.sparkSession
     model = load_model(spark, model_dir)
-    headers = read_headers(lines, model.scaler.features)
-    accepted = headers.where("accepted")
-    rows = join_headers(spread(data_lines(lines)), accepted.select("upload_id", "width", "places"))
-    predictions = prediction_columns(descriptions)
-    results = classify_lines(rows, model).select("upload_id", "line_no", "line", "width", *predictions)
-    scored = write_and_read(results, f"{output_dir}/lines")
-    counts = scored.groupBy("upload_id").agg(
-        F.count("*").alias("rows"), F.count("predicted_class").alias("rows_scored")
-    )
-    report = headers.select("upload_id", "accepted", "missing_columns").join(counts, "upload_id", "left").fillna(0)
-    stored_report, _ = run_together(
-        spark,
-        [
-            lambda: write_and_read(report, f"{output_dir}/report"),
-            lambda: write_line_files(result_lines(scored, accepted), "upload_id", f"{output_dir}/files"),
-        ],
-    )
+    with materialized(read_headers(lines, model.scaler.features), "headers") as headers:
+        accepted = headers.where("accepted")
+        rows = join_headers(spread(data_lines(lines)), accepted.select("upload_id", "width", "places"))
+        predictions = prediction_columns(descriptions)
+        results = classify_lines(rows, model).select("upload_id", "line_no", "line", "width", *predictions)
+        scored = write_and_read(results, f"{output_dir}/lines")
+        counts = scored.groupBy("upload_id").agg(
+            F.count("*").alias("rows"), F.count("predicted_class").alias("rows_scored")
+        )
+        report = headers.select("upload_id", "accepted", "missing_columns").join(counts, "upload_id", "left").fillna(0)
+        stored_report, _ = run_together(
+            spark,
+            [
+                lambda: write_and_read(report, f"{output_dir}/report"),
+                lambda: write_line_files(result_lines(scored, accepted), "upload_id", f"{output_dir}/files"),
+            ],
+        )
     return ScoredUploads(scored.select("upload_id", "line_no", "line", *PREDICTION_NAMES), stored_report)
 
 
@@ -89,9 +100,10 @@ def score_upload_folder(
 
     The table `uploads` in `output_dir` says which id each path was given.
     """
-    lines = read_line_files(spark, upload_dir, "upload_id")
-    paths = write_and_read(lines.where("line_no = 1").select("upload_id", "path"), f"{output_dir}/uploads")
-    return paths.join(score_uploads(lines.drop("path"), model_dir, descriptions, output_dir).report, "upload_id")
+    with job_scope(spark, "upload-folder"):
+        lines = read_line_files(spark, upload_dir, "upload_id")
+        paths = write_and_read(lines.where("line_no = 1").select("upload_id", "path"), f"{output_dir}/uploads")
+        return paths.join(score_uploads(lines.drop("path"), model_dir, descriptions, output_dir).report, "upload_id")
 
 
 def score_archive(weather: DataFrame, model: Classifier, descriptions: Sequence[str], output_dir: str) -> DataFrame:

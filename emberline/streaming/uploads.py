@@ -1,8 +1,9 @@
 """Scoring users' files as their lines arrive.
 
 An upload may be spread over several batches, and its header need not come first. Lines that are ahead
-of their header are parked, and taken up by the batch that brings it. Every table here has one folder
-per batch, and a batch reads only earlier batches' folders, so a repeated batch rewrites the same rows.
+of their header are parked, and each batch hands on those that still wait. Headers are kept by ranges of
+uploads. So a batch reads only its own lines, the waiting ones and their ranges' headers, and a repeated
+batch rewrites the same rows.
 """
 
 from __future__ import annotations
@@ -19,14 +20,17 @@ from emberline.operators.layout import spread
 from emberline.operators.scoring import Classifier
 from emberline.operators.text_lines import data_lines
 from emberline.operators.uploads import classify_lines, join_headers, read_headers
+from emberline.sources.keyed_table import KeyedTable
 from emberline.sources.snapshots import Snapshots
 from emberline.streaming.control import for_each_batch
 from emberline.support.small_tables import small_table
 from emberline.support.threads import run_together
 from emberline.support.workspace import write_and_read
 
+# Uploads that arrive together mostly have neighbouring ids.
+_HEADER_RANGES = "pmod(upload_id DIV 65536, 1024)"
+
 _COLUMNS = {
-    "headers": "upload_id bigint, accepted boolean, missing_columns array<string>, places array<int>",
     "parked": "upload_id bigint, line_no bigint, line string",
     "lines": "upload_id bigint, line_no bigint, line string, outcome string, probabilities array<double>",
     "tallies": "upload_id bigint, outcome string, row_count bigint",
@@ -39,6 +43,7 @@ class UploadResults:
     def __init__(self, spark: SparkSession, output_dir: str):
         self._spark, self._output_dir = spark, output_dir
         self._finished = Snapshots(spark, f"{output_dir}/finished")
+        self._headers = KeyedTable(spark, f"{output_dir}/headers", _HEADER_RANGES)
 
     def lines(self) -> DataFrame:
         """Every data line with its `outcome`: a class letter, "unscored" or "refused"."""
@@ -46,7 +51,7 @@ class UploadResults:
 
     def refusals(self) -> DataFrame:
         """The refused uploads with the features that they lack."""
-        return self._read_finished("headers").where("NOT accepted").select("upload_id", "missing_columns")
+        return self._headers.read().where("NOT accepted").select("upload_id", "missing_columns")
 
     def tally(self) -> DataFrame:
         """Lines per upload and outcome."""
@@ -56,24 +61,24 @@ class UploadResults:
         """Score or refuse the lines whose header is known by now, and park the others."""
         if batch_id < self._batches_finished():
             return
-        arrived = data_lines(batch)
-        arriving_uploads = arrived.select("upload_id").distinct()
-        new_headers = self._write("headers", read_headers(batch, model.scaler.features), batch_id)
-        earlier_headers = self._read_before("headers", batch_id).join(arriving_uploads, "upload_id", "left_semi")
-        headers = earlier_headers.unionByName(new_headers).select("upload_id", "accepted", "places")
-        released = join_headers(self._read_before("parked", batch_id), new_headers.select("upload_id"))
+        waiting = self._read_before("parked", batch_id, only_last=True)
+        due = spread(data_lines(batch)).unionByName(waiting)
+        uploads = data_lines(batch).select("upload_id").union(waiting.select("upload_id")).distinct()
+        new_headers = read_headers(batch, model.scaler.features)
+        self._headers.replace_keys(new_headers.select("upload_id", "accepted", "missing_columns", "places"), ["upload_id"])
+        known = self._headers.read(self._headers.partitions_of(uploads))
+        headers = known.join(uploads, "upload_id", "left_semi").select("upload_id", "accepted", "places")
 
         def score() -> None:
-            classified = classify_lines(join_headers(spread(arrived).unionByName(released), headers), model)
-            # A refused upload lacks a feature, so its lines come out of the model without a class as well.
-            no_class = F.when(F.col("accepted"), "unscored").otherwise("refused")
-            outcomes = classified.withColumn("outcome", F.coalesce(decode("predicted_index"), no_class))
-            lines = self._write("lines", outcomes, batch_id)
+            judged = join_headers(due, headers)
+            refused = judged.where("NOT accepted").withColumn("outcome", F.lit("refused"))
+            outcome = F.coalesce(decode("predicted_index"), F.lit("unscored"))
+            classified = classify_lines(judged.where("accepted"), model).withColumn("outcome", outcome)
+            lines = self._write("lines", classified.unionByName(refused, allowMissingColumns=True), batch_id)
             self._write("tallies", lines.groupBy("upload_id", "outcome").agg(F.count("*").alias("row_count")), batch_id)
 
         def park() -> None:
-            without_header = arriving_uploads.join(headers, "upload_id", "left_anti")
-            self._write("parked", join_headers(arrived, without_header), batch_id)
+            self._write("parked", join_headers(due, uploads.join(known, "upload_id", "left_anti")), batch_id)
 
         run_together(self._spark, [score, park])
         self._finished.publish({"batches": batch_id + 1})
@@ -84,10 +89,12 @@ class UploadResults:
     def _read_finished(self, table: str) -> DataFrame:
         return self._read_before(table, self._batches_finished())
 
-    def _read_before(self, table: str, batch_id: int) -> DataFrame:
+    def _read_before(self, table: str, batch_id: int, only_last: bool = False) -> DataFrame:
         path = f"{self._output_dir}/{table}"
         if not batch_id:
             return small_table(self._spark, [], _COLUMNS[table])
+        if only_last:
+            return self._spark.read.schema(_COLUMNS[table]).parquet(f"{path}/batch={batch_id - 1}")
         batches = self._spark.read.schema(f"{_COLUMNS[table]}, batch bigint").parquet(path)
         return batches.where(F.col("batch") < batch_id).drop("batch")
 

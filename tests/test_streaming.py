@@ -37,7 +37,7 @@ class Arrivals:
         self._inbox.mkdir()
 
     def deliver(self):
-        shutil.copy(self._waiting.pop(), self._inbox)
+        shutil.copyfile(self._waiting.pop(), self._inbox)
 
     def forget_commit(self, batch_id):
         """As if the job had stopped after writing the batch's output, before noting that in its checkpoint."""
@@ -91,7 +91,7 @@ def test_medians_and_cuts_do_not_move_after_the_first_start(spark, odd_dir, smal
     for _ in range(3):
         arrivals.deliver()
         result = streams.stream_label_deliveries(spark, arrivals.data_dir, arrivals.output_dir)
-        shutil.copy(f"{small_dir}/fire_weather.parquet", f"{arrivals.data_dir}/fire_weather.parquet/more.parquet")
+        shutil.copyfile(f"{small_dir}/fire_weather.parquet", f"{arrivals.data_dir}/fire_weather.parquet/more.parquet")
     assert_same_rows(result, run_sql(streams_sql.DELIVERY_LABELS, odd_dir))
 
 
