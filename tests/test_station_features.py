@@ -2,6 +2,7 @@
 
 from datetime import date, timedelta
 from functools import partial
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -14,7 +15,7 @@ from emberline.queries.stations_sql import FIRE_FEATURES, WEATHER_ON_THE_DAY
 from emberline.schema import FEATURES, FIRE_ID
 from emberline.sources.csv_files import read_raw_weather
 from emberline.sources.tables import read_table
-from tests.support import assert_same_rows, rows, run_sql
+from tests.support import assert_same_rows, plan_of, rows, run_sql
 
 FIRST_DAY = date(2020, 1, 1)
 
@@ -52,6 +53,14 @@ def test_a_spike_leaves_no_trace_outside_its_windows(spark):
     }
 
 
+def test_a_stuck_gauge_gives_each_day_only_the_spikes_nearby(spark):
+    readings = [(day, day, 9999.0 + day % 3) for day in range(4000)]
+    found = features_by_day(spark, readings, "prcp_sum_10", "prcp_sum_60", "prcp_sum_180")
+    total = lambda day, days: sum(value for _, _, value in readings[max(day - days, 0) : day + 1])
+    assert found == {day: (total(day, 10), total(day, 60), total(day, 180)) for day in range(4000)}
+    assert "unboundedfollowing" not in plan_of(with_trailing_features(current_reports(reports(spark, readings[:1]))))
+
+
 def test_fire_features_do_not_depend_on_the_size_of_neighbourhoods(spark, odd_dir):
     tables = [read_table(spark, odd_dir, name) for name in ("fires", "stations", "station_reports")]
     assert_same_rows(look_back_features(*tables, fires_per_neighbourhood=7), run_sql(FIRE_FEATURES, odd_dir))
@@ -74,7 +83,10 @@ def test_fires_without_stations_or_reports_keep_their_rows(spark, small_dir):
 
 def test_built_features_are_raw_weather_for_the_preparation_job(spark, small_dir, tmp_path):
     tables = [read_table(spark, small_dir, name) for name in ("fires", "stations", "station_reports")]
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    work_tables = set(shared.iterdir())
     features = build_weather_files(*tables, str(tmp_path))
+    assert set(shared.iterdir()) == work_tables
     assert_same_rows(read_raw_weather(spark, str(tmp_path / "csv")), features.select(*FEATURES, FIRE_ID), tolerance=0)
 
 
@@ -98,3 +110,12 @@ def test_a_refresh_rewrites_only_the_months_that_it_changes(spark, tmp_path):
     assert changed_days == [FIRST_DAY + timedelta(day) for day in range(400, 581, 20)]
     assert len(files_before - set(table.read().inputFiles())) == len({(day.year, day.month) for day in changed_days})
     assert rows(changes.select("prcp_sum_180").distinct()) == [(12.0,)]
+
+
+def test_a_late_report_leaves_other_station_buckets_alone(spark, tmp_path):
+    one_station = reports(spark, [(day + 10, day, 1.0) for day in range(0, 90, 10)])
+    many = one_station.withColumn("station_id", F.explode(F.sequence(F.lit(1), F.lit(40)).cast("array<bigint>")))
+    table = create_feature_table(many, str(tmp_path / "table"), station_buckets=4)
+    files_before = set(table.read().inputFiles())
+    refresh_feature_table(table, reports(spark, [(5000, 0, 3.0)]), str(tmp_path / "changes"))
+    assert (len(files_before), len(files_before - set(table.read().inputFiles()))) == (12, 3)
