@@ -57,8 +57,8 @@ def raw_weather_to_model(
 ) -> DataFrame:
     """Label and split raw weather, train, save one model with its medians and cuts, and classify every row.
 
-    `output_dir` stands for one run over one input. Each finished stage is recorded there, so a call after
-    a stop skips those stages, and training goes on from its last finished epoch.
+    Each finished stage is recorded in `output_dir`, with a checksum of the input and the settings. A call after
+    a stop skips those stages, and training goes on from its last finished epoch. Other rows or settings start afresh.
     """
     spark, split_weather = weather.sparkSession, split_by_key(weather, FIRE_ID, settings.seed)
 
@@ -77,7 +77,7 @@ def raw_weather_to_model(
 
     def score() -> None:
         model = load_model(spark, f"{output_dir}/model")
-        scored = model.labeller.transform(model.transform(split_weather))
+        scored = model.labeller.transform(model.transform(split_weather, fill_gaps=True))
         write_and_read(scored.select(FIRE_ID, LABEL, SPLIT, "predicted_index"), f"{output_dir}/predictions")
 
     def evaluate() -> None:
@@ -85,16 +85,26 @@ def raw_weather_to_model(
         _write_test_reports(test_rows.where(F.col(LABEL).isNotNull()), output_dir)
 
     stages = Snapshots(spark, f"{output_dir}/stages")
-    finished = (stages.latest() or {}).get("finished", [])
+    identity, record = {"weather": _checksum(weather), "settings": repr(settings)}, stages.latest() or {}
+    finished = record["finished"] if record.get("identity") == identity else []
+    if not finished:
+        # From here on, the earlier run's tables are being replaced.
+        stages.publish({"identity": identity, "finished": finished})
     for stage in (prepare, train, score, evaluate):
         if stage.__name__ not in finished:
             stage()
             finished.append(stage.__name__)
-            stages.publish({"finished": finished})
+            stages.publish({"identity": identity, "finished": finished})
             log.info("finished stage %s", stage.__name__)
     return spark.read.parquet(f"{output_dir}/predictions")
 
 
+def _checksum(weather: DataFrame) -> str:
+    """The same for the same rows in any order. A hash skips nulls, so the gaps are hashed as well."""
+    gaps = (F.col(column).isNull() for column in (FIRE_ID, *FEATURES))
+    return str(weather.agg(F.sum(F.xxhash64(FIRE_ID, *FEATURES, *gaps).cast("decimal(38)"))).first()[0])
+
+
 def _write_tables(spark: SparkSession, output_dir: str, **tables: DataFrame) -> None:
     run_together(spark, (partial(write_and_read, table, f"{output_dir}/{name}") for name, table in tables.items()))
 

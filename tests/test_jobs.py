@@ -1,6 +1,7 @@
 """Whole jobs from files to files, and the command line."""
 
 import json
+from dataclasses import replace
 from pathlib import Path
 
 import numpy as np
@@ -151,3 +152,15 @@ def test_the_command_line_leads_from_raw_files_to_predictions(spark, small_dir,
     with pytest.raises(SystemExit):
         run("score {work}/unusable {work}/run/model {work}/scored")
     assert "missing columns: temp_mean_0, prcp_sum_0" in capsys.readouterr().err
+
+
+def test_the_whole_flow_starts_afresh_on_other_rows_or_settings(spark, small_dir, tmp_path, monkeypatch):
+    weather, trainings, fit = read_table(spark, small_dir, "fire_weather"), [], train.fit_classifier
+    monkeypatch.setattr(train, "fit_classifier", lambda *call: trainings.append(call) or fit(*call))
+    fewer = weather.where(f"{FIRE_ID} % 2 = 0")
+    train.raw_weather_to_model(weather, str(tmp_path), QUICK)
+    assert train.raw_weather_to_model(fewer, str(tmp_path), QUICK).count() == fewer.count() < weather.count()
+    train.raw_weather_to_model(fewer.repartition(3), str(tmp_path), QUICK)
+    assert len(trainings) == 2
+    train.raw_weather_to_model(fewer, str(tmp_path), replace(QUICK, dropout=0.05))
+    assert len(trainings) == 3
