@@ -93,15 +93,21 @@ def approximate_summary(df: DataFrame, columns: Sequence[str], by: str, relative
     )
 
 
-def histograms(df: DataFrame, columns: Sequence[str], bins: int = HISTOGRAM_BINS) -> DataFrame:
+def histograms(
+    df: DataFrame, columns: Sequence[str], bins: int = HISTOGRAM_BINS, summarized: DataFrame | None = None
+) -> DataFrame:
     """Counts in bins of equal width between each column's extremes, empty bins included.
 
     A bin holds its lower edge, and the last one its upper edge too. A constant column's range is
-    widened by a half each way, and a column without values has no bins.
+    widened by a half each way, and a column without values has no bins. The `summary` of the same
+    columns, if there is one, saves the scan for the extremes.
     """
     lows, widths, edges = [0.0] * len(columns), [0.0] * len(columns), []
-    extremes = long_values(df, columns).groupBy("column_no").agg(F.min("value"), F.max("value")).dropna()
-    for number, low, high in extremes.collect():
+    if summarized is None:
+        extremes = long_values(df, columns).groupBy("column_no").agg(F.min("value"), F.max("value"))
+    else:
+        extremes = summarized.select(F.array_position(F.lit(list(columns)), F.col("feature")) - 1, "min_value", "max_value")
+    for number, low, high in extremes.dropna().collect():
         if low == high:
             low, high = low - 0.5, high + 0.5
         lows[number], widths[number] = low, (high - low) / bins

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -67,18 +68,17 @@ def profile_splits(spark: SparkSession, splits_dir: str, output_dir: str) -> Pro
     The text is parsed once into a work table, and the sections are computed side by side from it.
     """
     with materialized(require_complete(read_splits(spark, splits_dir), FEATURES), "splits") as rows:
-        sections = {
-            "counts": partial(split_class_counts, rows),
-            "summary": partial(summary, rows, FEATURES),
-            "correlations": partial(correlations, rows, FEATURES),
-            "class_means": partial(class_means, rows, FEATURES),
-            "histograms": partial(histograms, rows, FEATURES),
-        }
-
-        def store(name: str) -> DataFrame:
-            return write_and_read(sections[name](), f"{output_dir}/{name}")
-
-        tables = dict(zip(sections, run_together(spark, (partial(store, name) for name in sections))))
+        tables: dict[str, DataFrame] = {}
+
+        def store(name: str, section: Callable[..., DataFrame], *arguments: object) -> None:
+            tables[name] = write_and_read(section(rows, *arguments), f"{output_dir}/{name}")
+
+        def store_distributions() -> None:
+            store("summary", summary, FEATURES)
+            store("histograms", partial(histograms, summarized=tables["summary"]), FEATURES)
+
+        others = [("counts", split_class_counts), ("correlations", correlations, FEATURES), ("class_means", class_means, FEATURES)]
+        run_together(spark, [store_distributions, *(partial(store, *section) for section in others)])
     pairs = write_and_read(strong_pairs(tables["correlations"]), f"{output_dir}/strong_pairs")
     profile = Profile(**tables, strong_pairs=pairs)
     classes = profile.classes_present()
