@@ -19,7 +19,7 @@ from emberline.llm.quality_rules import drop_rejected
 from emberline.llm.queries import PACKING_TOKENIZER, well_formed
 from emberline.llm.tokenization import tokenizer_path
 from emberline.sources.tables import read_table
-from emberline.support.workspace import materialize, scratch_folder, write_and_read
+from emberline.support.workspace import job_scope, work_folder, write_and_read
 
 
 def reject_junk(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -76,7 +76,8 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the stages to the documents of `data_dir`. Only the last stage's table outlasts the run."""
     docs = read_table(spark, data_dir, "documents")
     *filters, (last_name, last_stage) = STAGES
-    with scratch_folder(spark, "corpus-stages") as folder:
+    result_folder = work_folder(spark, last_name)
+    with job_scope(spark, "corpus-stages") as folder:
         for name, stage in filters:
             docs = write_and_read(stage(spark, docs, data_dir), f"{folder}/{name}")
-        return materialize(last_stage(spark, docs, data_dir), last_name)
+        return write_and_read(last_stage(spark, docs, data_dir), result_folder)
