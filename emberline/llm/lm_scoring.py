@@ -31,7 +31,6 @@ from emberline.llm.words import (
     as_lists,
     bounds_of,
     from_blobs,
-    mix,
     positions_in,
     run_starts,
     run_sums,
@@ -40,9 +39,9 @@ from emberline.support.workspace import materialize
 
 END, UNKNOWN, FIRST_WORD = 0, 1, 2
 
-# A block is made from this much text, and a shard serves this many n-gram occurrences.
+# A block is made from this much text, and a shard serves this many occurrences of the n-grams of one order.
 BLOCK_BYTES = 3 * 2**20
-SHARD_NGRAMS = 4_000_000
+SHARD_NGRAMS = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -60,12 +59,19 @@ class ModelSettings:
     def __post_init__(self) -> None:
         if self.order < 1 or self.vocabulary_size < FIRST_WORD or self.prior <= 0:
             raise ValueError("expected a positive order and prior, and a vocabulary_size of at least 2")
+        if self.vocabulary_size**self.order > 2**64:
+            raise ValueError("the ids of an n-gram must fit in 64 bits; lower the order or the vocabulary_size")
 
     @property
     def id_type(self) -> np.dtype:
         """The narrowest type for word ids."""
         return np.min_scalar_type(self.vocabulary_size - 1)
 
+    @property
+    def ngram_type(self) -> np.dtype:
+        """The narrower type that holds the ids of an n-gram as the digits of one number."""
+        return np.dtype(np.uint32 if self.vocabulary_size**self.order <= 2**32 else np.uint64)
+
 
 @dataclass(frozen=True)
 class _Corpus:
@@ -78,7 +84,7 @@ class _Corpus:
 
     @property
     def n_shards(self) -> int:
-        return int(self.n_tokens[1]) * self.settings.order // SHARD_NGRAMS + 1
+        return int(self.n_tokens[1]) // SHARD_NGRAMS + 1
 
 
 def cross_entropy_difference(docs: DataFrame, in_target: Column, settings: ModelSettings = ModelSettings()) -> DataFrame:
@@ -130,7 +136,7 @@ def _blocks(texts: DataFrame, vocabulary: np.ndarray, settings: ModelSettings) -
 
 
 class _Block:
-    """The n-grams of a block. `ngrams` are the distinct ones, sorted, and `slots[k]` points each token to its (k+1)-gram."""
+    """The n-grams of a block. `ngrams` are the distinct ones, by shard, and `slots[k]` points each token to its (k+1)-gram."""
 
     def __init__(self, row: pa.RecordBatch | pa.Table, corpus: _Corpus):
         self.docs = row["docs"][0].values
@@ -139,13 +145,20 @@ class _Block:
         self.doc_of = np.repeat(np.arange(len(self.lengths)), self.lengths)
         self.in_target = self.docs.field("in_target").to_numpy(zero_copy_only=False)[self.doc_of]
         self.is_first = run_starts(self.doc_of)
-        ids = from_blobs(row["ids"], corpus.settings.id_type)[0].astype(np.uint64)
-        keys, history = [], np.zeros(len(ids), np.uint64)
-        for order in range(1, corpus.settings.order + 1):
-            keys.append(mix(history + (ids + np.uint64(order << 32)) * GOLDEN))
-            history = np.where(self.is_first, np.uint64(0), np.roll(keys[-1], 1))
-        self.ngrams, slots = np.unique(np.concatenate(keys), return_inverse=True)
-        self.slots = slots.astype(np.int32).reshape(corpus.settings.order, len(ids))
+        settings, ngram_type = corpus.settings, corpus.settings.ngram_type
+        ids = from_blobs(row["ids"], settings.id_type)[0].astype(ngram_type)
+        self.slots = np.empty((settings.order, len(ids)), np.int32)
+        ngrams, shards, numbers = [], [], ids
+        for order in range(settings.order):
+            if order:
+                numbers = np.where(self.is_first, END, np.roll(numbers, 1)) * settings.vocabulary_size + ids
+            # An odd factor spreads the numbers evenly and keeps them distinct. Shards are ranges of the result.
+            distinct, slots = np.unique(numbers * GOLDEN.astype(ngram_type), return_inverse=True)
+            self.slots[order] = slots + sum(map(len, ngrams))
+            leading_bits = (distinct >> (8 * ngram_type.itemsize - 31)).astype(np.int64)
+            ngrams.append(distinct)
+            shards.append(order * corpus.n_shards + (leading_bits * corpus.n_shards >> 31))
+        self.ngrams, self.shards = np.concatenate(ngrams), np.concatenate(shards)
 
     def counts(self) -> np.ndarray:
         """How often each n-gram occurs in the block, as rows (target, background)."""
@@ -164,21 +177,19 @@ def _total_counts(blocks: DataFrame, corpus: _Corpus) -> DataFrame:
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (batch.slice(index, 1) for batch in batches for index in range(len(batch))):
             block = _Block(row, corpus)
-            # Shards are ranges of the hash, so that their answers come back in the order of `ngrams`.
-            shards = ((block.ngrams >> np.uint64(33)).view(np.int64) * corpus.n_shards) >> 31
-            firsts = np.flatnonzero(run_starts(shards))
-            bounds = np.append(firsts, len(shards))
+            firsts = np.flatnonzero(run_starts(block.shards))
+            bounds = np.append(firsts, len(block.shards))
             yield pa.record_batch(
                 {
                     "block": np.full(len(firsts), row["block"][0].as_py()),
-                    "shard": shards[firsts],
+                    "shard": block.shards[firsts],
                     "ngrams": as_blobs(block.ngrams, bounds),
                     "counts": as_blobs(block.counts().astype(np.uint32).ravel(), 2 * bounds),
                 }
             )
 
     def answer(requests: pa.Table) -> pa.Table:
-        ngrams, bounds = from_blobs(requests["ngrams"], np.uint64)
+        ngrams, bounds = from_blobs(requests["ngrams"], corpus.settings.ngram_type)
         counts = from_blobs(requests["counts"], np.uint32)[0].reshape(-1, 2)
         _, slots = np.unique(ngrams, return_inverse=True)
         totals = np.stack([np.bincount(slots, column).astype(np.float32)[slots] for column in counts.T], axis=1)
