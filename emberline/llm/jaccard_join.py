@@ -9,7 +9,8 @@
 4. Only pairs that share a bucket and are still in different components are left. They are filtered by size,
    by position and by the Hamming distance of their short sketches, and the rest is verified.
 
-No link that would change a component is missed, and every link is verified on the sets themselves.
+No link that would change a component is missed, and every link is verified on the sets themselves. Aggregates
+are stored before they are joined back, since Spark splits a join's hot keys only if it shuffles both sides for it.
 """
 
 from __future__ import annotations
@@ -71,7 +72,7 @@ def near_duplicate_groups(docs: DataFrame, settings: JaccardSettings = JaccardSe
             buckets = store(_prefixes(sketches, store_briefly))
         sets = store(_sets_of(docs, rows, buckets, settings, store))
         components = _components(buckets, sets, settings, store)
-        return materialize(_describe_groups(rows, components), "near-duplicates")
+        return materialize(_describe_groups(rows, components, store), "near-duplicates")
 
 
 def drop_near_duplicates(docs: DataFrame, settings: JaccardSettings = JaccardSettings()) -> DataFrame:
@@ -176,7 +177,7 @@ def _prefixes(sketches: DataFrame, store: Store) -> DataFrame:
     hopeful = shapes.join(shared, ["node", "band"]).withColumn("n_own", F.col("n_cells") - F.size("shared"))
     survivors = store(hopeful.where("n_own <= differences"))
     cells = survivors.select("node", "band", "size", "differences", "n_own", F.explode("shared").alias("signature"))
-    frequencies = cells.groupBy("signature").agg(F.count("*").alias("frequency"))
+    frequencies = store(cells.groupBy("signature").agg(F.count("*").alias("frequency")))
     rarest_first = Window.partitionBy("node", "band").orderBy(
         F.col("signature").bitwiseAND(EMPTY_FLAG), "frequency", "signature"
     )
@@ -188,8 +189,9 @@ def _prefixes(sketches: DataFrame, store: Store) -> DataFrame:
 
 def _sets_of(docs: DataFrame, rows: DataFrame, buckets: DataFrame, settings: JaccardSettings, store: Store) -> DataFrame:
     """Rows (node, shingles, parity) for the nodes that are in buckets, each from one of its documents."""
-    wanted = rows.join(buckets.select("node").distinct(), "node").groupBy("node").agg(F.min(F.struct(*KEY)).alias("key"))
-    texts = join_by_key(keyed_texts(docs), join_side(store(wanted.select("key.*"))), "left_semi", [F.col(name) for name in KEY])
+    examples = rows.groupBy("node").agg(F.min(F.struct(*KEY)).alias("key"))
+    wanted = store(examples.join(buckets.select("node").distinct(), "node").select("key.*"))
+    texts = join_by_key(keyed_texts(docs), join_side(wanted), "left_semi", [F.col(name) for name in KEY])
 
     def describe(chunk: pa.RecordBatch) -> dict:
         sets = ShingleSets.of(chunk["text"], settings.shingle_words)
@@ -218,9 +220,9 @@ def _components(buckets: DataFrame, sets: DataFrame, settings: JaccardSettings,
         return None if links.isEmpty() else store(merged(components, connected_components(links, store)))
 
     while True:
-        joined = with_links(_hub_pairs(entries))
+        joined = with_links(_hub_pairs(entries, store))
         components = joined or components
-        entries = store(_open_entries(buckets, components))
+        entries = store(_open_entries(buckets, components, store))
         n_entries, n_pairs = entries.agg(F.count("*"), F.sum(F.col("is_stray").cast("long") * F.col("n_members"))).first()
         if not n_entries:
             return components
@@ -229,10 +231,10 @@ def _components(buckets: DataFrame, sets: DataFrame, settings: JaccardSettings,
         buckets = entries.select(buckets.columns)
 
 
-def _hub_pairs(entries: DataFrame) -> DataFrame:
+def _hub_pairs(entries: DataFrame, store: Store) -> DataFrame:
     """Each node with the hubs that it meets in the most buckets; a hub is the stray with the fewest cells of its own."""
     candidate = F.struct((F.col("n_own") / F.col("size")).alias("oddness"), "node", "component")
-    hubs = entries.where("is_stray").groupBy("signature").agg(F.min(candidate).alias("hub"))
+    hubs = store(entries.where("is_stray").groupBy("signature").agg(F.min(candidate).alias("hub")))
     met = entries.join(hubs, "signature").where("component != hub.component")
     meetings = met.groupBy(
         F.col("hub.node").alias("node_a"), F.col("hub.component").alias("a"), F.col("node").alias("node_b"), F.col("component").alias("b")
@@ -241,7 +243,7 @@ def _hub_pairs(entries: DataFrame) -> DataFrame:
     return meetings.withColumn("choice", most_met).where(F.col("choice") <= HUBS_PER_NODE)
 
 
-def _open_entries(buckets: DataFrame, components: DataFrame) -> DataFrame:
+def _open_entries(buckets: DataFrame, components: DataFrame, store: Store) -> DataFrame:
     """The entries of buckets that span several components; a *stray* is outside its bucket's largest one."""
     entries = buckets.join(components, "node")
     shares = entries.groupBy("signature", "component").count()
@@ -250,7 +252,7 @@ def _open_entries(buckets: DataFrame, components: DataFrame) -> DataFrame:
         F.sum("count").alias("n_members"),
         F.count("*").alias("n_components"),
     )
-    in_open = entries.join(summary.where("n_components > 1"), "signature")
+    in_open = entries.join(store(summary.where("n_components > 1")), "signature")
     return in_open.select(*entries.columns, "n_members", (F.col("component") != F.col("largest")).alias("is_stray"))
 
 
@@ -283,12 +285,12 @@ def _verified(pairs: DataFrame, sets: DataFrame, settings: JaccardSettings) -> D
     return pairs.where(linked).select("a", "b")
 
 
-def _describe_groups(rows: DataFrame, components: DataFrame) -> DataFrame:
+def _describe_groups(rows: DataFrame, components: DataFrame, store: Store) -> DataFrame:
     # A document without shingles is a group by itself.
     own = F.when(F.col("size") == 0, F.xxhash64(F.col("doc_id").isNull(), *KEY)).otherwise(F.col("node"))
     members = rows.join(components, "node", "left").withColumn("component", F.coalesce("component", own))
     order = F.struct(F.col("doc_id").isNull().alias("is_null"), *KEY)
-    groups = members.groupBy("component").agg(F.min(order).alias("first"), F.count("*").alias("group_size"))
+    groups = store(members.groupBy("component").agg(F.min(order).alias("first"), F.count("*").alias("group_size")))
     return members.join(groups, "component").select(
         *KEY,
         F.col("size").alias("n_shingles"),
