@@ -105,11 +105,11 @@ def _sketches(docs: DataFrame, settings: JaccardSettings) -> DataFrame:
             "is_first_band": run_starts(set_of),
             "band": padded(sketches.bands),
             "differences": padded(sketches.differences),
-            "n_cells": padded(np.diff(sketches.bounds)),
+            "n_filled": padded(sketches.n_filled),
             "cells": as_blobs(sketches.signatures, np.pad(sketches.bounds, (0, len(empty)), "edge")),
         }
 
-    columns = "node long, size long, is_first_band boolean, band long, differences long, n_cells long, cells binary"
+    columns = "node long, size long, is_first_band boolean, band long, differences long, n_filled long, cells binary"
     return map_texts(keyed_texts(docs), sketch, f"{KEY_COLUMNS}, {columns}")
 
 
@@ -120,7 +120,7 @@ def _shared_cells(sketches: DataFrame) -> DataFrame:
     shared within a parcel needs no answer: one marker goes to its shard, and its entries go to their nodes'
     shards. So a shard gets one entry per signature and parcel, however many documents have it.
     """
-    n_shards = (sketches.agg(F.sum("n_cells")).first()[0] or 0) // SHARD_CELLS + 1
+    n_shards = (sketches.agg(F.sum("n_filled")).first()[0] or 0) // SHARD_CELLS + 1
     shard_of = lambda values: ((mix(values.view(np.uint64)) >> np.uint64(32)).view(np.int64) * n_shards) >> 32
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,7 +149,7 @@ def _shared_cells(sketches: DataFrame) -> DataFrame:
         shared = _has_other_node(signatures, nodes) & (nodes != OTHER_NODE)
         return pa.table({"node": nodes[shared], "signature": signatures[shared]})
 
-    cells = sketches.where("n_cells > 0").select("node", "band", "cells")
+    cells = sketches.where("n_filled > 0").select("node", "band", "cells")
     parcels = cells.mapInArrow(pack, "shard long, signatures binary, nodes binary")
     return parcels.groupBy("shard").applyInArrow(compare, "node long, signature long")
 
@@ -173,8 +173,10 @@ def _prefixes(sketches: DataFrame, store: Store) -> DataFrame:
     """
     by_sketch = _shared_cells(sketches).groupBy("node", F.col("signature").bitwiseAND(BAND_MASK).alias("band"))
     shared = by_sketch.agg(F.collect_set("signature").alias("shared"))
-    shapes = sketches.select("node", "band", "size", "differences", "n_cells").distinct()
-    hopeful = shapes.join(shared, ["node", "band"]).withColumn("n_own", F.col("n_cells") - F.size("shared"))
+    shapes = sketches.select("node", "band", "size", "differences", "n_filled").distinct()
+    # An empty cell that no other node lists is not the node's own, since most nodes list none.
+    n_own = F.expr(f"n_filled - size(filter(shared, signature -> signature & {EMPTY_FLAG} = 0))")
+    hopeful = shapes.join(shared, ["node", "band"]).withColumn("n_own", n_own)
     survivors = store(hopeful.where("n_own <= differences"))
     cells = survivors.select("node", "band", "size", "differences", "n_own", F.explode("shared").alias("signature"))
     frequencies = store(cells.groupBy("signature").agg(F.count("*").alias("frequency")))

@@ -105,10 +105,11 @@ class ShingleSets:
 
         # Empty cells are alike in all sets. They are listed only where too few cells are filled to be sure of a match.
         empty = cells == 0
-        listed = ~empty | np.repeat(run_sums(~empty, cell_bounds) <= differences, lengths)
+        n_filled = run_sums(~empty, cell_bounds)
+        listed = ~empty | np.repeat(n_filled <= differences, lengths)
         placed = mix(cells + ranges(np.ones_like(lengths), lengths).astype(np.uint64) * GOLDEN).view(np.int64)
         signatures = placed & ~(BAND_MASK | EMPTY_FLAG) | np.repeat(bands, lengths) | empty * EMPTY_FLAG
-        return Sketches(set_of, bands, differences, signatures[listed], bounds_of(run_sums(listed, cell_bounds)))
+        return Sketches(set_of, bands, differences, n_filled, signatures[listed], bounds_of(run_sums(listed, cell_bounds)))
 
 
 @dataclass(frozen=True)
@@ -116,12 +117,13 @@ class Sketches:
     """Sketch `s` is of set `set_of[s]`, and its cells have the `signatures` from `bounds[s]` to `bounds[s + 1]`.
 
     Equal signatures stand for equal content at the same place in the same band. A partner in that band differs
-    in at most `differences[s]` cells.
+    in at most `differences[s]` cells. `n_filled[s]` of the cells are not empty.
     """
 
     set_of: np.ndarray
     bands: np.ndarray
     differences: np.ndarray
+    n_filled: np.ndarray
     signatures: np.ndarray
     bounds: np.ndarray
 
