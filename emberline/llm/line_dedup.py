@@ -1,10 +1,10 @@
 """Deleting runs of lines that the corpus has had before, found by winnowing (Schleimer, Wilkerson and Aiken, 2003).
 
 A window is a run of at most `min_lines` lines that is long enough to count. Its fingerprint is its line with
-the lowest hash, so two copies of a run are certain to share one. Fingerprints are joined with their first
-position in the corpus, and only those that recur are extended both ways, to the windows that chose them.
-Each such window is matched with its own first position, so no pairs of copies are ever formed, and windows
-that overlap chain into the whole repeated run.
+the lowest hash, so two copies of a run are certain to share one. The positions of fingerprints are joined
+on the hash, and only those that recur are extended both ways, to the windows that chose them. Each such window
+is matched with its first position in the corpus, so no pairs of copies are ever formed, and windows that
+overlap chain into the whole repeated run.
 
 Everything here is DataFrame expressions; no Python runs on the executors.
 """
@@ -13,12 +13,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import reduce
-from operator import add, and_
+from operator import add, and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emberline.llm.frames import KEY, join_by_key, join_side, key_of, unused_name, work_tables
+from emberline.llm.frames import KEY, join_by_key, join_on, join_side, key_of, unused_name, work_tables
 from emberline.support.workspace import materialize
 
 LAST_ID = 2**63 - 1
@@ -48,11 +48,15 @@ def repeated_lines(docs: DataFrame, settings: RunSettings = RunSettings()) -> Da
     neither count nor break a run, and stay. Repeated rows are one document, not copies of each other.
     """
     with work_tables(docs.sparkSession, "line-dedup") as store:
-        fingerprints = store(_fingerprints(store(_hashed_lines(docs)), settings))
-        # The first places are stored, since Spark splits a join's hot keys only if it shuffles both sides for it.
-        recurring = fingerprints.join(store(_first_places(fingerprints, "fingerprint").drop("first")), "fingerprint")
-        windows = store(recurring.select(*KEY, F.inline("windows")).withColumn("line", F.col("line_numbers")[0]))
-        later = windows.join(store(_first_places(windows, "window")), "window").where(_place() > F.col("first"))
+        hashed = store(_hashed_lines(docs))
+        fingerprints = _fingerprints(hashed, settings)
+        # Aggregates are stored, since Spark splits a join's hot keys only if it shuffles both sides for it.
+        recurring = store(fingerprints.groupBy("fingerprint").count().where("count > 1").drop("count"))
+        matched = fingerprints.join(recurring, "fingerprint", "left_semi")
+        positions = store(matched.groupBy(*KEY).agg(F.collect_set("index").alias("indexes")))
+        windows = store(_extended(join_on(hashed, positions, KEY), settings))
+        places = windows.groupBy("window").agg(F.min(_place()).alias("first"), F.count("*").alias("n_places"))
+        later = windows.join(store(places.where("n_places > 1")), "window").where(_place() > F.col("first"))
         lines = later.select(*KEY, F.explode("line_numbers").alias("line"))
         by_document = lines.groupBy(*KEY).agg(F.sort_array(F.collect_set("line")).alias("line_numbers"))
         return materialize(by_document, "repeated-lines")
@@ -94,35 +98,47 @@ def _hashed_lines(docs: DataFrame) -> DataFrame:
 
 
 def _fingerprints(hashed: DataFrame, settings: RunSettings) -> DataFrame:
-    """Rows (key, line, fingerprint, windows) for the lines that are the rightmost minimum of some window."""
-    reach = settings.min_lines - 1
-    names = {step: f"near{step + reach}" for step in range(-reach, reach + 1)}
-    indexed = hashed.select(*KEY, "lines", F.posexplode("lines").alias("index", "own"))
-    neighbours = indexed.select(*KEY, *(F.get("lines", F.col("index") + step).alias(name) for step, name in names.items()))
-    near = {step: F.col(name) for step, name in names.items()}
-
-    def window(back: int, forward: int) -> Column:
-        steps = range(-back, forward + 1)
-        lowest = [near[step]["hash"] >= near[0]["hash"] for step in steps if step <= 0]
-        lowest += [near[step]["hash"] > near[0]["hash"] for step in steps if step > 0]
-        chars = reduce(add, (near[step]["chars"].cast("long") for step in steps))
-        long_enough = F.lit(len(steps) == settings.min_lines) | (chars >= settings.min_chars)
-        content = F.xxhash64(*(near[step]["hash"] for step in steps))
-        numbers = F.array(*(near[step]["number"] for step in steps))
-        return F.when(reduce(and_, lowest) & long_enough, F.struct(content.alias("window"), numbers.alias("line_numbers")))
-
-    windows = F.array(*(window(back, forward) for back in range(reach + 1) for forward in range(reach + 1 - back)))
-    chosen = neighbours.select(
-        *KEY, near[0]["number"].alias("line"), near[0]["hash"].alias("fingerprint"), windows.alias("windows")
-    )
-    return chosen.where(F.array_max("windows").isNotNull()).withColumn("windows", F.array_compact("windows"))
+    """Rows (key, index, fingerprint) for the lines that are the rightmost minimum of some window."""
+    lines = _with_neighbours(hashed.withColumn("index", F.explode(F.sequence(F.lit(0), F.size("lines")))), settings)
+    is_chosen = reduce(or_, (_chooses(steps, settings) for steps in _extents(settings)))
+    return lines.where(is_chosen).select(*KEY, "index", _near(0)["hash"].alias("fingerprint"))
 
 
-def _place() -> Column:
-    return F.struct(F.coalesce("doc_id", F.lit(LAST_ID)).alias("doc_id"), "digest", "line")
+def _extended(matched: DataFrame, settings: RunSettings) -> DataFrame:
+    """Rows (key, window, line_numbers) for the windows that chose the fingerprints at `indexes`; `window` is their hash."""
+
+    def window(steps: range) -> Column:
+        content = F.xxhash64(*(_near(step)["hash"] for step in steps))
+        numbers = F.array(*(_near(step)["number"] for step in steps))
+        return F.when(_chooses(steps, settings), F.struct(content.alias("window"), numbers.alias("line_numbers")))
+
+    lines = _with_neighbours(matched.withColumn("index", F.explode("indexes")), settings)
+    windows = lines.select(*KEY, F.explode(F.array(*map(window, _extents(settings)))).alias("extent"))
+    return windows.where("extent IS NOT NULL").select(*KEY, "extent.*")
+
+
+def _extents(settings: RunSettings) -> list[range]:
+    """Every way to extend a line back and forward to at most `min_lines` lines, as steps from it."""
+    return [range(-back, length - back) for length in range(1, settings.min_lines + 1) for back in range(length)]
+
 
+def _near(step: int) -> Column:
+    return F.col(f"step{step}")
 
-def _first_places(rows: DataFrame, column: str) -> DataFrame:
-    """The values of `column` that occur more than once, each with its `first` place."""
-    places = rows.groupBy(column).agg(F.min(_place()).alias("first"), F.count("*").alias("n_places"))
-    return places.where("n_places > 1").drop("n_places")
+
+def _with_neighbours(indexed: DataFrame, settings: RunSettings) -> DataFrame:
+    """The key, `index`, and for `_near` the lines around that index; null beyond the document's ends."""
+    steps = range(1 - settings.min_lines, settings.min_lines)
+    return indexed.select(*KEY, "index", *(F.get("lines", F.col("index") + step).alias(f"step{step}") for step in steps))
+
+
+def _chooses(steps: range, settings: RunSettings) -> Column:
+    """Whether the lines at `steps` are a window whose rightmost minimum is at step 0."""
+    own = _near(0)["hash"]
+    is_minimum = (_near(step)["hash"] > own if step > 0 else _near(step)["hash"] >= own for step in steps)
+    chars = reduce(add, (_near(step)["chars"].cast("long") for step in steps))
+    return reduce(and_, is_minimum) & (F.lit(len(steps) == settings.min_lines) | (chars >= settings.min_chars))
+
+
+def _place() -> Column:
+    return F.struct(F.coalesce("doc_id", F.lit(LAST_ID)).alias("doc_id"), "digest", F.col("line_numbers")[0].alias("line"))

@@ -4,7 +4,7 @@ from random import Random
 
 import pytest
 
-from emberline.llm import frames, line_dedup
+from emberline.llm import frames
 from emberline.llm.line_dedup import RunSettings, delete_repeated_runs
 from tests.llm.corpus import CLASHING, documents, odd_rows, ordered, prose
 from tests.support import plan_of, rows
@@ -58,7 +58,9 @@ def test_an_empty_table(spark):
     assert delete_repeated_runs(documents(spark, [])).count() == 0
 
 
-def test_no_python_runs_on_the_executors(spark):
+def test_no_python_runs_on_the_executors(spark, monkeypatch):
     docs = documents(spark, [(1, "a")])
-    plans = plan_of(line_dedup._fingerprints(line_dedup._hashed_lines(docs), RunSettings())) + plan_of(delete_repeated_runs(docs))
-    assert not any(word in plans for word in ("Python", "Arrow", "Pandas"))
+    plans, write = [], frames.write_and_read
+    monkeypatch.setattr(frames, "write_and_read", lambda df, path: plans.append(plan_of(df)) or write(df, path))
+    plans.append(plan_of(delete_repeated_runs(docs)))
+    assert len(plans) > 1 and not any(word in "".join(plans) for word in ("Python", "Arrow", "Pandas"))
