@@ -19,23 +19,26 @@ from pyspark.sql import functions as F
 from emberline.llm.frames import KEY, KEY_COLUMNS, join_on, keyed_texts, keys_in, map_texts, stable_sample, work_tables
 from emberline.llm.logistic import fit_logistic
 from emberline.llm.text_statistics import count_statistics, rates
-from emberline.llm.words import ALPHANUMERIC, Words, positions_in
+from emberline.llm.words import ALPHANUMERIC, Words, hash_spans, positions_in
 from emberline.support.workspace import materialize
 
 # Prior strengths, in documents, and rates stay within these limits.
 STRENGTH_LIMITS = (1.0, 1e6)
 RATE_MARGIN = 1e-6
 
+# A longer word also counts by its first bytes, so that its rare forms share their evidence.
+STEM_BYTES = 6
+
 
 @dataclass(frozen=True)
 class SiteSettings:
     """The classifier is fitted on at most `sample_rows` labelled documents. All documents shape the priors.
 
-    Besides the statistics of a text's form, it sees which of `n_words` telling words occur in it.
+    Besides the statistics of a text's form, it sees which of `n_words` telling words and stems occur in it.
     """
 
     sample_rows: int = 20_000
-    n_words: int = 64
+    n_words: int = 128
     min_posterior: float = 0.5
     seed: int = 42
 
@@ -116,34 +119,46 @@ def prior_strength(groups: DataFrame, variance: float) -> float:
     return min(max(strength, STRENGTH_LIMITS[0]), STRENGTH_LIMITS[1])
 
 
+def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The index of the text and the hash of every word and stem."""
+    words = Words(texts, ALPHANUMERIC, lower=True)
+    long = np.flatnonzero(words.ends - words.starts > STEM_BYTES)
+    stems = hash_spans(words.content, words.starts[long], words.starts[long] + STEM_BYTES)
+    return np.concatenate([words.text_of, words.text_of[long]]), np.concatenate([words.hashes, stems])
+
+
 def _features(texts: pa.Array, telling_words: np.ndarray) -> np.ndarray:
     counts = count_statistics(Words(texts))
-    words = Words(texts, ALPHANUMERIC, lower=True)
-    found = positions_in(words.hashes, telling_words)
+    text_of, terms = _terms(texts)
+    found = positions_in(terms, telling_words)
     present = np.zeros((len(texts), len(telling_words)))
-    present[words.text_of[found >= 0], found[found >= 0]] = 1
+    present[text_of[found >= 0], found[found >= 0]] = 1
+    # A long text holds any word by chance, so there a word says less.
+    present /= np.log(2 + counts["n_words"])[:, None]
     shares = rates(counts)
     return np.column_stack([shares, np.sqrt(shares), np.log1p(counts["n_words"]), 1 / (1 + counts["n_words"]), present])
 
 
 def _telling_words(sample: DataFrame, n_words: int) -> np.ndarray:
-    """The hashes of the words whose presence depends most on the label, by chi-square."""
+    """The hashes of the words whose presence surely changes the odds of the label the most.
+
+    They are ranked by the size of their log odds ratio, less two standard errors.
+    """
 
     def count(chunk: pa.RecordBatch) -> dict:
-        words = Words(chunk["text"], ALPHANUMERIC, lower=True)
-        _, once = np.unique(words.keyed_by_text(words.hashes), return_index=True)
-        hashes, slots = np.unique(words.hashes[once], return_inverse=True)
-        good = chunk["good"].to_numpy(zero_copy_only=False)[words.text_of[once]]
+        text_of, terms = _terms(chunk["text"])
+        _, once = np.unique(terms + text_of.astype(np.uint64), return_index=True)
+        hashes, slots = np.unique(terms[once], return_inverse=True)
+        good = chunk["good"].to_numpy(zero_copy_only=False)[text_of[once]]
         tally = lambda chosen: np.bincount(slots[chosen], minlength=len(hashes))
         return {"word": hashes.view(np.int64), "n_good": tally(good), "n_bad": tally(~good)}
 
     n_good, n_bad = sample.agg(F.count_if("good"), F.count_if(~F.col("good"))).first()
-    counts = map_texts(sample.select("text", "good"), count, "word long, n_good long, n_bad long", 4 * 2**20)
+    counts = map_texts(sample.select("text", "good"), count, "word long, n_good long, n_bad long", 2 * 2**20)
     totals = counts.groupBy("word").agg(F.sum("n_good").alias("n_good"), F.sum("n_bad").alias("n_bad"))
-    n_with = F.col("n_good") + F.col("n_bad")
-    gap = (F.col("n_good") * n_bad - F.col("n_bad") * n_good).cast("double")
-    chi_square = gap * gap / (n_with * (n_good + n_bad + 1 - n_with))
-    best = totals.where(n_with > 1).orderBy(chi_square.desc(), "word").limit(n_words)
+    cells = [F.col("n_good") + 0.5, n_good - F.col("n_good") + 0.5, F.col("n_bad") + 0.5, n_bad - F.col("n_bad") + 0.5]
+    sure_effect = F.abs(F.log(cells[0] * cells[3] / (cells[1] * cells[2]))) - 2 * F.sqrt(sum(1 / cell for cell in cells))
+    best = totals.where("n_good + n_bad > 1").orderBy(sure_effect.desc(), "word").limit(n_words)
     return best.toArrow()["word"].to_numpy().view(np.uint64)
 
 
