@@ -50,7 +50,7 @@ class QualityRules:
         """
         labelled = statistics.where(~settings.base_failed()).join(labels.select("doc_id", "good"), "doc_id")
         sample = stable_sample(labelled, settings.sample_rows, settings.seed, *KEY).toArrow()
-        rows, good = rates({name: sample[name].to_numpy() for name in STATISTICS}), sample["good"].to_numpy()
+        rows, good = _features({name: sample[name].to_numpy() for name in STATISTICS}), sample["good"].to_numpy()
         forest = IsolationForest.fit(rows, good, settings.n_trees, settings.tree_rows, settings.seed)
         histogram = score_histogram(labelled, _anomaly_score(forest), ~F.col("good"))
         return cls(settings, forest, cheapest_threshold(*histogram))
@@ -90,10 +90,15 @@ def drop_rejected(docs: DataFrame, labels: DataFrame, settings: RuleSettings = R
     return join_by_key(docs, join_side(materialize(rejected, "rejected")), "left_anti")
 
 
+def _features(counts: dict[str, np.ndarray]) -> np.ndarray:
+    # Square roots keep the worst junk from stretching the ranges so far that milder junk lies next to clean text.
+    return np.sqrt(rates(counts))
+
+
 def _anomaly_score(forest: IsolationForest) -> Column:
     @F.arrow_udf("double")
     def anomaly_score(*columns: pa.Array) -> pa.Array:
         counts = {name: np.asarray(column) for name, column in zip(STATISTICS, columns)}
-        return pa.array(forest.scores(rates(counts)))
+        return pa.array(forest.scores(_features(counts)))
 
     return anomaly_score(*STATISTICS)
