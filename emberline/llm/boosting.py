@@ -21,7 +21,13 @@ class BoostedTrees:
 
     @classmethod
     def fit(
-        cls, rows: np.ndarray, positive: np.ndarray, n_trees: int = 60, depth: int = 5, rate: float = 0.3, penalty: float = 1.0
+        cls,
+        rows: np.ndarray,
+        positive: np.ndarray,
+        n_trees: int = 60,
+        depth: int = 5,
+        rate: float = 0.3,
+        penalty: float = 1.0,
     ) -> BoostedTrees:
         """Fit each tree to the log loss of those before it, level by level, from histograms of its two derivatives."""
         n_features, n_values = rows.shape[1], int(rows.max(initial=0)) + 1
@@ -37,7 +43,10 @@ class BoostedTrees:
             for level in range(depth):
                 shape = (2**level, n_features, n_values)
                 slots = (nodes[:, None] * n_features * n_values + cells).ravel()
-                below = [np.bincount(slots, np.repeat(d, n_features), np.prod(shape)).reshape(shape).cumsum(2) for d in derivatives]
+                below = [
+                    np.bincount(slots, np.repeat(d, n_features), np.prod(shape)).reshape(shape).cumsum(2)
+                    for d in derivatives
+                ]
                 gains = quality(*below) + quality(*(sums[:, :, -1:] - sums for sums in below))
                 feature, cut = np.divmod(gains.reshape(2**level, -1).argmax(axis=1), n_values)
                 on_level = slice(2**level - 1, 2 ** (level + 1) - 1)

@@ -43,9 +43,12 @@ class ChatSettings:
             raise ValueError("max_turns must be positive")
 
 
-def rotate_perspectives(turns: DataFrame, speaker: str = "speaker", settings: ChatSettings = ChatSettings()) -> DataFrame:
-    """One row per part of a dialogue and person who speaks in it: conv_id, part, perspective, n_turns, text, loss_spans.
+def rotate_perspectives(
+    turns: DataFrame, speaker: str = "speaker", settings: ChatSettings = ChatSettings()
+) -> DataFrame:
+    """One row per part of a dialogue and person who speaks in it.
 
+    The columns are conv_id, part, perspective, n_turns, text and loss_spans.
     `turns` has conv_id, an integer `turn`, the column `speaker` and text; other columns are ignored.
     `loss_spans` are the code points (start, end; end exclusive) of the assistant's words and end markers.
 
@@ -64,12 +67,13 @@ def rotate_perspectives(turns: DataFrame, speaker: str = "speaker", settings: Ch
     people = F.array_except(F.array_compact("turns.speaker"), F.lit(list(settings.narrators)).cast("array<string>"))
     views = parts.withColumn("perspective", F.explode(people))
     rendered = views.withColumn("turns", F.transform("turns", lambda turn: _rendered(turn, settings)))
+    lines = F.transform("turns", lambda turn: F.concat(turn["head"], turn["body"], F.lit("\n")))
     return rendered.select(
         "conv_id",
         "part",
         "perspective",
         F.size("turns").alias("n_turns"),
-        F.array_join(F.transform("turns", lambda turn: F.concat(turn["head"], turn["body"], F.lit("\n"))), "").alias("text"),
+        F.array_join(lines, "").alias("text"),
         _loss_spans(F.col("turns")).alias("loss_spans"),
     )
 
@@ -95,7 +99,10 @@ def with_token_masks(examples: DataFrame, tokenizer_file: str) -> DataFrame:
             ids, stretch_bounds = encoder.value.encode(pa.array(stretches, pa.string()))
             n_ids = np.diff(stretch_bounds)
             bounds = bounds_of(run_sums(n_ids, bounds_of(n_stretches)))
-            added = {"input_ids": as_lists(ids.astype(np.int32), bounds), "loss_mask": as_lists(np.repeat(counted, n_ids), bounds)}
+            added = {
+                "input_ids": as_lists(ids.astype(np.int32), bounds),
+                "loss_mask": as_lists(np.repeat(counted, n_ids), bounds),
+            }
             yield pa.record_batch({name: chunk[name] for name in chunk.schema.names} | added)
 
     return result.mapInArrow(encode, result.schema)
@@ -109,7 +116,8 @@ def _with_parts(turns: DataFrame, max_turns: int) -> DataFrame:
     if long_ids.isEmpty():
         return short
     order = ["conv_id", "turn", "speaker", "text"]
-    ranged = turns.join(long_ids, "conv_id", "left_semi").distinct().repartitionByRange(*order).sortWithinPartitions(*order)
+    long = turns.join(long_ids, "conv_id", "left_semi").distinct()
+    ranged = long.repartitionByRange(*order).sortWithinPartitions(*order)
     numbered = materialize(
         ranged.withColumns({"range": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}), "long-turns"
     )
@@ -141,7 +149,9 @@ def _loss_spans(rendered: Column) -> Column:
         start = state["position"] + F.length(turn["head"])
         end = start + F.length(turn["body"])
         with_turn = F.array_append(state["spans"], F.struct(start.alias("start"), end.alias("end")))
-        return F.struct((end + 1).alias("position"), F.when(turn["is_own"], with_turn).otherwise(state["spans"]).alias("spans"))
+        return F.struct(
+            (end + 1).alias("position"), F.when(turn["is_own"], with_turn).otherwise(state["spans"]).alias("spans")
+        )
 
     nothing = F.array().cast("array<struct<start: long, end: long>>")
     initial = F.struct(F.lit(0).cast("long").alias("position"), nothing.alias("spans"))

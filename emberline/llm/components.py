@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from emberline.llm.frames import Store
 
-def connected_components(links: DataFrame, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
+
+def connected_components(links: DataFrame, store: Store) -> DataFrame:
     """Rows (node, component) for the nodes of the stored table `links`, whose columns are `a` and `b`.
 
     Each pass moves every node to its first neighbour in a fresh pseudo-random order and keeps the links that
@@ -20,7 +21,9 @@ def connected_components(links: DataFrame, store: Callable[[DataFrame], DataFram
     moves = []
     for seed in count():
         ends = links.select(F.explode(F.array("a", "b")).alias("node"), "a", "b")
-        first = F.least(*(F.struct(F.xxhash64(F.lit(seed), end).alias("order"), F.col(end).alias("to")) for end in "ab"))
+        first = F.least(
+            *(F.struct(F.xxhash64(F.lit(seed), end).alias("order"), F.col(end).alias("to")) for end in "ab")
+        )
         moves.append(store(ends.groupBy("node").agg(F.min(first)["to"].alias("component"))))
         links = store(_moved(_moved(links, moves[-1], "a"), moves[-1], "b").where("a != b").distinct())
         if links.isEmpty():

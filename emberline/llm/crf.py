@@ -16,7 +16,7 @@ OUTSIDE, BEGIN, INSIDE = range(3)
 
 @dataclass(frozen=True)
 class ChainCrf:
-    """`weights[f]` is what feature `features[f]` adds to begin and to inside; the last row, for other features, is 0."""
+    """`weights[f]` is what feature `features[f]` adds to begin and to inside; a last row of 0 serves all others."""
 
     features: np.ndarray
     weights: np.ndarray
@@ -43,7 +43,9 @@ class ChainCrf:
             weights, transitions = unpack()
             expected, expected_moves = chains.marginals(_emissions(weights, slots), transitions)
             excess = expected - observed
-            by_feature = [sum(np.bincount(row, excess[:, tag], len(weights)) for row in slots)[:-1] for tag in (BEGIN, INSIDE)]
+            by_feature = [
+                sum(np.bincount(row, excess[:, tag], len(weights)) for row in slots)[:-1] for tag in (BEGIN, INSIDE)
+            ]
             gradient = np.concatenate([(expected_moves - observed_moves).ravel(), np.stack(by_feature, axis=1).ravel()])
             gradient += penalty * parameters
             momentum += 0.2 * (gradient - momentum)
@@ -83,7 +85,7 @@ def _emissions(weights: np.ndarray, slots: np.ndarray) -> np.ndarray:
 
 
 class _Chains:
-    """Sequences of tokens. `steps[p]` has the token at position `p` of each sequence that is long enough."""
+    """Sequences of tokens. `later_steps[p]` has the token at position `p + 1` of each one that is long enough."""
 
     def __init__(self, starts: np.ndarray, lengths: np.ndarray):
         order = np.argsort(-lengths, kind="stable")[: np.count_nonzero(lengths)]

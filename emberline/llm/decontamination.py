@@ -107,7 +107,9 @@ def _item_windows(benchmark: DataFrame, settings: MatchSettings) -> DataFrame:
             "shingles": as_lists(shingles, bounds_of(n_shingles)),
         }
 
-    items = benchmark.select(F.col("item_id").cast("string"), F.make_valid_utf8(F.col("text").cast("string")).alias("text"))
+    items = benchmark.select(
+        F.col("item_id").cast("string"), F.make_valid_utf8(F.col("text").cast("string")).alias("text")
+    )
     windows = map_texts(items, cut, "item_id string, words array<string>, width int, shingles array<long>")
     return windows.withColumn("window", F.xxhash64("words"))
 

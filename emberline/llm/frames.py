@@ -26,6 +26,9 @@ KEY_COLUMNS = "doc_id long, digest long"
 # A table of keys and a few numbers is broadcast up to this many rows, some tens of megabytes.
 BROADCAST_ROWS = 250_000
 
+# Writes a DataFrame to a work table and returns that table.
+Store = Callable[[DataFrame], DataFrame]
+
 
 def keyed_texts(docs: DataFrame, *more: Column | str) -> DataFrame:
     """The key and the text of each row, never null and valid UTF-8, and then `more`."""
@@ -75,8 +78,8 @@ class WorkerCopy:
 
 
 @contextmanager
-def work_tables(spark: SparkSession, purpose: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """A function that stores a DataFrame and returns the stored table, which lasts until the block ends."""
+def work_tables(spark: SparkSession, purpose: str) -> Iterator[Store]:
+    """A `Store` whose tables last until the block ends."""
     numbers = count()
     with scratch_folder(spark, purpose) as folder:
         yield lambda df: write_and_read(df, f"{folder}/{next(numbers)}")

@@ -15,7 +15,7 @@ are stored before they are joined back, since Spark splits a join's hot keys onl
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +26,7 @@ from emberline.llm.components import connected_components, merged
 from emberline.llm.frames import (
     KEY,
     KEY_COLUMNS,
+    Store,
     join_by_key,
     join_side,
     keyed_texts,
@@ -53,8 +54,6 @@ PIECE_NODES = 1000
 # Stands for "some other node" in a parcel. It is the identity of the empty set, which has no sketch.
 OTHER_NODE = 0
 
-Store = Callable[[DataFrame], DataFrame]
-
 
 def near_duplicate_groups(docs: DataFrame, settings: JaccardSettings = JaccardSettings()) -> DataFrame:
     """One row per row of `docs`: its key, n_shingles, component_id, group_size and is_first.
@@ -184,12 +183,18 @@ def _prefixes(sketches: DataFrame, store: Store) -> DataFrame:
         F.col("signature").bitwiseAND(EMPTY_FLAG), "frequency", "signature"
     )
     ranked = cells.join(frequencies, "signature").withColumns(
-        {"rank": F.col("n_own") + F.row_number().over(rarest_first) - 1, "previous": F.lag("signature").over(rarest_first)}
+        {
+            "rank": F.col("n_own") + F.row_number().over(rarest_first) - 1,
+            "previous": F.lag("signature").over(rarest_first),
+        }
     )
-    return ranked.where("rank <= differences AND frequency > 1").select("signature", "node", "size", "rank", "n_own", "previous")
+    in_prefix = ranked.where("rank <= differences AND frequency > 1")
+    return in_prefix.select("signature", "node", "size", "rank", "n_own", "previous")
 
 
-def _sets_of(docs: DataFrame, rows: DataFrame, buckets: DataFrame, settings: JaccardSettings, store: Store) -> DataFrame:
+def _sets_of(
+    docs: DataFrame, rows: DataFrame, buckets: DataFrame, settings: JaccardSettings, store: Store
+) -> DataFrame:
     """Rows (node, shingles, parity) for the nodes that are in buckets, each from one of its documents."""
     examples = rows.groupBy("node").agg(F.min(F.struct(*KEY)).alias("key"))
     wanted = store(examples.join(buckets.select("node").distinct(), "node").select("key.*"))
@@ -225,7 +230,7 @@ def _components(buckets: DataFrame, sets: DataFrame, settings: JaccardSettings,
         joined = with_links(_hub_pairs(entries, store))
         components = joined or components
         entries = store(_open_entries(buckets, components, store))
-        n_entries, n_pairs = entries.agg(F.count("*"), F.sum(F.col("is_stray").cast("long") * F.col("n_members"))).first()
+        n_entries, n_pairs = entries.selectExpr("count(*)", "sum(IF(is_stray, n_members, 0))").first()
         if not n_entries:
             return components
         if joined is None or n_pairs <= PAIRS_PER_ENTRY * n_entries:
@@ -234,13 +239,12 @@ def _components(buckets: DataFrame, sets: DataFrame, settings: JaccardSettings,
 
 
 def _hub_pairs(entries: DataFrame, store: Store) -> DataFrame:
-    """Each node with the hubs that it meets in the most buckets; a hub is the stray with the fewest cells of its own."""
+    """Each node with the hubs that it meets most often; a bucket's hub is its stray with the fewest own cells."""
     candidate = F.struct((F.col("n_own") / F.col("size")).alias("oddness"), "node", "component")
     hubs = store(entries.where("is_stray").groupBy("signature").agg(F.min(candidate).alias("hub")))
     met = entries.join(hubs, "signature").where("component != hub.component")
-    meetings = met.groupBy(
-        F.col("hub.node").alias("node_a"), F.col("hub.component").alias("a"), F.col("node").alias("node_b"), F.col("component").alias("b")
-    ).count()
+    pairs = met.selectExpr("hub.node AS node_a", "hub.component AS a", "node AS node_b", "component AS b")
+    meetings = pairs.groupBy(pairs.columns).count()
     most_met = F.row_number().over(Window.partitionBy("node_b").orderBy(F.desc("count"), "node_a"))
     return meetings.withColumn("choice", most_met).where(F.col("choice") <= HUBS_PER_NODE)
 
@@ -281,7 +285,7 @@ def _undecided_pairs(entries: DataFrame, sets: DataFrame, settings: JaccardSetti
 def _verified(pairs: DataFrame, sets: DataFrame, settings: JaccardSettings) -> DataFrame:
     """The components (a, b) of the pairs (node_a, node_b) that do link."""
     for side in "ab":
-        pairs = pairs.join(sets.select(F.col("node").alias(f"node_{side}"), F.col("shingles").alias(f"set_{side}")), f"node_{side}")
+        pairs = pairs.join(sets.selectExpr(f"node AS node_{side}", f"shingles AS set_{side}"), f"node_{side}")
     percent = settings.percent
     linked = f"{100 + percent}L * size(array_intersect(set_a, set_b)) >= {percent}L * (size(set_a) + size(set_b))"
     return pairs.where(linked).select("a", "b")

@@ -10,7 +10,7 @@ SCORE_BINS = 1000
 
 
 def verdicts(labels: DataFrame, good: Column) -> DataFrame:
-    """One row (doc_id, good) per labelled id; null ids and verdicts are ignored, and a bad verdict outweighs good ones."""
+    """One row (doc_id, good) per labelled id; nulls are ignored, and a bad verdict outweighs good ones."""
     rows = labels.select(F.col("doc_id").cast("long").alias("doc_id"), good.cast("boolean").alias("good"))
     return rows.dropna().groupBy("doc_id").agg(F.bool_and("good").alias("good"))
 

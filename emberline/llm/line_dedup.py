@@ -105,7 +105,7 @@ def _fingerprints(hashed: DataFrame, settings: RunSettings) -> DataFrame:
 
 
 def _extended(matched: DataFrame, settings: RunSettings) -> DataFrame:
-    """Rows (key, window, line_numbers) for the windows that chose the fingerprints at `indexes`; `window` is their hash."""
+    """Rows (key, window, line_numbers) for the windows that chose the lines at `indexes`; `window` is a hash."""
 
     def window(steps: range) -> Column:
         content = F.xxhash64(*(_near(step)["hash"] for step in steps))
@@ -129,7 +129,9 @@ def _near(step: int) -> Column:
 def _with_neighbours(indexed: DataFrame, settings: RunSettings) -> DataFrame:
     """The key, `index`, and for `_near` the lines around that index; null beyond the document's ends."""
     steps = range(1 - settings.min_lines, settings.min_lines)
-    return indexed.select(*KEY, "index", *(F.get("lines", F.col("index") + step).alias(f"step{step}") for step in steps))
+    return indexed.select(
+        *KEY, "index", *(F.get("lines", F.col("index") + step).alias(f"step{step}") for step in steps)
+    )
 
 
 def _chooses(steps: range, settings: RunSettings) -> Column:
@@ -141,4 +143,6 @@ def _chooses(steps: range, settings: RunSettings) -> Column:
 
 
 def _place() -> Column:
-    return F.struct(F.coalesce("doc_id", F.lit(LAST_ID)).alias("doc_id"), "digest", F.col("line_numbers")[0].alias("line"))
+    return F.struct(
+        F.coalesce("doc_id", F.lit(LAST_ID)).alias("doc_id"), "digest", F.col("line_numbers")[0].alias("line")
+    )

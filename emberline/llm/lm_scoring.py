@@ -87,7 +87,9 @@ class _Corpus:
         return int(self.n_tokens[1]) // SHARD_NGRAMS + 1
 
 
-def cross_entropy_difference(docs: DataFrame, in_target: Column, settings: ModelSettings = ModelSettings()) -> DataFrame:
+def cross_entropy_difference(
+    docs: DataFrame, in_target: Column, settings: ModelSettings = ModelSettings()
+) -> DataFrame:
     """One row per row of `docs`: its key, in_target, n_tokens, target_bits, background_bits and score.
 
     The target is the documents for which `in_target` is true, and the background is all of them. The bits are
@@ -101,7 +103,8 @@ def cross_entropy_difference(docs: DataFrame, in_target: Column, settings: Model
     vocabulary = _vocabulary(texts.where("in_target"), settings)
     with work_tables(docs.sparkSession, "lm-scoring") as store:
         blocks = store(_blocks(texts, vocabulary, settings).withColumn("block", F.monotonically_increasing_id()))
-        sizes = blocks.select(F.inline("docs")).where("n_tokens > 0").groupBy("in_target").agg(F.sum("n_tokens"), F.count("*"))
+        worded = blocks.select(F.inline("docs")).where("n_tokens > 0")
+        sizes = worded.groupBy("in_target").agg(F.sum("n_tokens"), F.count("*"))
         totals = np.zeros((2, 2))
         for is_target, *size in sizes.collect():
             totals += np.outer(size, [is_target, 1])
@@ -114,8 +117,9 @@ def _vocabulary(target: DataFrame, settings: ModelSettings) -> np.ndarray:
         hashes = Words(chunk["text"], ALPHANUMERIC, lower=True).hashes.view(np.int64)
         return dict(zip(("word", "n"), np.unique(hashes, return_counts=True)))
 
-    counts = map_texts(target.select("text"), count, "word long, n long", BLOCK_BYTES).groupBy("word").agg(F.sum("n").alias("n"))
-    frequent = counts.where(F.col("n") >= settings.min_count).orderBy(F.desc("n"), "word")
+    counts = map_texts(target.select("text"), count, "word long, n long", BLOCK_BYTES)
+    totals = counts.groupBy("word").agg(F.sum("n").alias("n"))
+    frequent = totals.where(F.col("n") >= settings.min_count).orderBy(F.desc("n"), "word")
     return frequent.limit(settings.vocabulary_size - FIRST_WORD).toArrow()["word"].to_numpy().view(np.uint64)
 
 
@@ -136,7 +140,7 @@ def _blocks(texts: DataFrame, vocabulary: np.ndarray, settings: ModelSettings) -
 
 
 class _Block:
-    """The n-grams of a block. `ngrams` are the distinct ones, by shard, and `slots[k]` points each token to its (k+1)-gram."""
+    """A block's distinct `ngrams`, in the order of their `shards`; `slots[k]` points each token to its (k+1)-gram."""
 
     def __init__(self, row: pa.RecordBatch | pa.Table, corpus: _Corpus):
         self.docs = row["docs"][0].values
@@ -193,7 +197,9 @@ def _total_counts(blocks: DataFrame, corpus: _Corpus) -> DataFrame:
         counts = from_blobs(requests["counts"], np.uint32)[0].reshape(-1, 2)
         _, slots = np.unique(ngrams, return_inverse=True)
         totals = np.stack([np.bincount(slots, column).astype(np.float32)[slots] for column in counts.T], axis=1)
-        return pa.table({"block": requests["block"], "shard": requests["shard"], "totals": as_blobs(totals.ravel(), 2 * bounds)})
+        return pa.table(
+            {"block": requests["block"], "shard": requests["shard"], "totals": as_blobs(totals.ravel(), 2 * bounds)}
+        )
 
     requests = blocks.mapInArrow(ask, "block long, shard long, ngrams binary, counts binary")
     return requests.groupBy("shard").applyInArrow(answer, "block long, shard long, totals binary")
@@ -215,7 +221,9 @@ def _scores(blocks: DataFrame, totals: DataFrame, corpus: _Corpus) -> DataFrame:
     return losses.withColumn("score", F.col("target_bits") - F.col("background_bits"))
 
 
-def _token_losses(block: _Block, counts: np.ndarray, own_counts: list[np.ndarray], model: int, corpus: _Corpus) -> np.ndarray:
+def _token_losses(
+    block: _Block, counts: np.ndarray, own_counts: list[np.ndarray], model: int, corpus: _Corpus
+) -> np.ndarray:
     """The loss in bits of each token under the target (0) or background (1) model, less the token's own document."""
     counted = block.in_target | bool(model)
     scale, prior = corpus.n_tokens[0] / max(corpus.n_tokens[model], 1), corpus.settings.prior

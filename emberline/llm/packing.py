@@ -110,7 +110,9 @@ def place_pieces(pieces: DataFrame, n_docs: int, settings: PackingSettings = Pac
     shard = F.pmod(draw, F.lit(max(round(n_docs / settings.shard_docs), 1)))
     wave = F.pmod(F.xxhash64(draw), F.lit(settings.waves))
     dealt = pieces.withColumns({"sequence_id": shard, "offset": wave.cast("long")})
-    ordered = dealt.repartition("sequence_id").sortWithinPartitions("sequence_id", "offset", F.desc("length"), *KEY, "piece")
+    ordered = dealt.repartition("sequence_id").sortWithinPartitions(
+        "sequence_id", "offset", F.desc("length"), *KEY, "piece"
+    )
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current = bins = None
@@ -136,11 +138,13 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, settings: PackingSettin
 def sequences(placed: DataFrame) -> DataFrame:
     """One row per sequence: sequence_id, length, `ids`, and the doc_id and offset of each of its `pieces` in order."""
     parts = placed.groupBy("sequence_id").agg(
-        F.sum("length").alias("length"), F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
+        F.sum("length").alias("length"),
+        F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts"),
     )
+    placement = lambda part: F.struct(part["doc_id"].alias("doc_id"), part["offset"].alias("offset"))
     return parts.select(
         "sequence_id",
         "length",
         F.unhex(F.array_join(F.transform("parts", lambda part: F.hex(part["ids"])), "")).alias("ids"),
-        F.transform("parts", lambda part: F.struct(part["doc_id"].alias("doc_id"), part["offset"].alias("offset"))).alias("pieces"),
+        F.transform("parts", placement).alias("pieces"),
     )

@@ -82,7 +82,8 @@ class ShingleSets:
     def parity_bits(self) -> np.ndarray:
         """Each set's short sketch, in which a shingle flips one bit; a row of `PARITY_WORDS` numbers per set."""
         n_bits = 64 * PARITY_WORDS
-        bits = np.repeat(np.arange(len(self.sizes)) * n_bits, self.sizes) + (self.shingles.view(np.int64) & (n_bits - 1))
+        origins = np.repeat(np.arange(len(self.sizes)) * n_bits, self.sizes)
+        bits = origins + (self.shingles.view(np.int64) & (n_bits - 1))
         packed = np.zeros(len(self.sizes) * PARITY_WORDS, np.int64)
         np.bitwise_xor.at(packed, bits >> 6, 1 << (bits & 63))
         return packed
@@ -109,7 +110,9 @@ class ShingleSets:
         listed = ~empty | np.repeat(n_filled <= differences, lengths)
         placed = mix(cells + ranges(np.ones_like(lengths), lengths).astype(np.uint64) * GOLDEN).view(np.int64)
         signatures = placed & ~(BAND_MASK | EMPTY_FLAG) | np.repeat(bands, lengths) | empty * EMPTY_FLAG
-        return Sketches(set_of, bands, differences, n_filled, signatures[listed], bounds_of(run_sums(listed, cell_bounds)))
+        return Sketches(
+            set_of, bands, differences, n_filled, signatures[listed], bounds_of(run_sums(listed, cell_bounds))
+        )
 
 
 @dataclass(frozen=True)

@@ -33,7 +33,9 @@ class PiiDetector:
     thresholds: dict[str, float]
 
     @classmethod
-    def fit(cls, examples: DataFrame, sample_rows: int = 6000, false_alarm_cost: float = 2.0, seed: int = 42) -> PiiDetector:
+    def fit(
+        cls, examples: DataFrame, sample_rows: int = 6000, false_alarm_cost: float = 2.0, seed: int = 42
+    ) -> PiiDetector:
         """Learn from short passages, given as text and spans, whose kinds are among `KINDS`.
 
         A third of them is held out, and all of those set the thresholds, a miss costing 1. The trees are fitted on

@@ -13,7 +13,9 @@ from emberline.llm.spans import Span
 KINDS = (*RULE_KINDS, "national_id", "iban", "birth_date", "address")
 
 # Every repetition is bounded, so no text makes these slow. Several may propose the same stretch, or parts of it.
-SPELLED_DOMAIN = re.compile(r"(?: ?[\[(]at[\])] ?| at | ?@ ?)[\w-]{1,63}(?:(?: ?[\[(]dot[\])] ?| dot |\.)[\w-]{1,63}){1,4}")
+SPELLED_DOMAIN = re.compile(
+    r"(?: ?[\[(]at[\])] ?| at | ?@ ?)[\w-]{1,63}(?:(?: ?[\[(]dot[\])] ?| dot |\.)[\w-]{1,63}){1,4}"
+)
 GENERATORS = [
     (kind, re.compile(pattern, re.ASCII))
     for kind, pattern in [
@@ -26,7 +28,10 @@ GENERATORS = [
         ("national_id", r"\d{3}[ -]?\d{2}[ -]?\d{4}"),
         ("iban", r"[A-Z]{2}\d{2}(?: ?[A-Z\d]{4}){2,7}(?: ?\d{1,3})?"),
         ("birth_date", r"\d{1,4}[./-]\d{1,2}[./-]\d{2,4}"),
-        ("address", r"\d{1,5} (?:[A-Z][a-z]{1,20} ){1,3}(?:Street|St|Road|Rd|Avenue|Ave|Lane|Drive|Boulevard|Way|Place)\b"),
+        (
+            "address",
+            r"\d{1,5} (?:[A-Z][a-z]{1,20} ){1,3}(?:Street|St|Road|Rd|Avenue|Ave|Lane|Drive|Boulevard|Way|Place)\b",
+        ),
     ]
 ]
 
@@ -42,7 +47,8 @@ CUES = [
         "iban account transfer konto compte cuenta",
         "born birth birthday dob geboren né née nacido nacida",
         "lives live living home resides ship deliver",
-        "order invoice isbn version release build serial tracking price total published updated ref page available hosted",
+        "order invoice isbn version release build serial tracking price total published updated "
+        "ref page available hosted",
     )
 ]
 CONTEXT_CHARS = 40
@@ -56,13 +62,18 @@ def candidates(text: str) -> list[Span]:
     """The distinct proposals for a text, in order."""
     found = {Span("email", *span, by_rule=False) for span in mailboxes(text, SPELLED_DOMAIN)}
     if _DIGIT.search(text):
-        found |= {Span(kind, *match.span(), by_rule=False) for kind, pattern in GENERATORS for match in pattern.finditer(text)}
+        found |= {
+            Span(kind, *match.span(), by_rule=False) for kind, pattern in GENERATORS for match in pattern.finditer(text)
+        }
     return sorted(found)
 
 
 def feature_rows(proposals: Iterable[tuple[str, Span]]) -> np.ndarray:
     """A row of numbers from 0 to 63 for each text and proposal."""
-    rows = [_format_features(text[span.start : span.end], span.kind) + _context_features(text, span) for text, span in proposals]
+    rows = [
+        _format_features(text[span.start : span.end], span.kind) + _context_features(text, span)
+        for text, span in proposals
+    ]
     width = len(_format_features("", KINDS[0]) + _context_features("", Span(KINDS[0], 0, 0)))
     return np.minimum(np.array(rows, np.int64).reshape(-1, width), 63).astype(np.uint8)
 

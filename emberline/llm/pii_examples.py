@@ -7,7 +7,7 @@ from string import ascii_lowercase, ascii_uppercase, digits
 
 from pyspark.sql import DataFrame
 
-from emberline.llm.pii_rules import iban_remainder, passes_luhn, rule_spans
+from emberline.llm.pii_rules import digits_of, iban_remainder, passes_luhn, rule_spans
 from emberline.llm.spans import Piece, filled, interleaved, planted_examples, random_string
 
 # What each kind of value is introduced with. A bare {} is there for kinds that their format alone gives away.
@@ -18,11 +18,14 @@ PHRASES = {
     "phone": ("{}", "call {}", "Tel. {}", "phone: {}", "my mobile is {}", "Telefon {}", "teléfono {}"),
     "national_id": ("{}", "SSN {}", "social security number {}", "taxpayer id: {}"),
     "iban": ("{}", "IBAN {}", "transfer to account {}", "Konto {}"),
-    "birth_date": ("born {}", "born on {}", "date of birth: {}", "DOB {}", "geboren am {}", "née le {}", "nacido el {}"),
+    "birth_date": (
+        "born {}", "born on {}", "date of birth: {}", "DOB {}", "geboren am {}", "née le {}", "nacido el {}"
+    ),
     "address": ("{}", "lives at {}", "ship to {}", "home: {}"),
 }
 HARMLESS_PHRASES = (
-    "{}", "{}", "{}", "order {}", "invoice no. {}", "ISBN {}", "serial {}", "tracking number {}", "total {}", "published {}",
+    "{}", "{}", "{}", "order {}", "invoice no. {}", "ISBN {}", "serial {}", "tracking number {}", "total {}",
+    "published {}",
     "updated on {}", "ref {}", "({})", 'id = "{}"',
 )
 
@@ -33,7 +36,9 @@ def pii_examples(docs: DataFrame, n_examples: int = 6000, seed: int = 42) -> Dat
 
 
 def _compose(random: Random, passage: str) -> tuple[None, list[Piece]]:
-    return None, interleaved(random, passage, rule_spans(passage), [_plant(random) for _ in range(random.randint(1, 2))])
+    return None, interleaved(
+        random, passage, rule_spans(passage), [_plant(random) for _ in range(random.randint(1, 2))]
+    )
 
 
 def _plant(random: Random) -> list[Piece]:
@@ -41,7 +46,9 @@ def _plant(random: Random) -> list[Piece]:
         return filled(*_harmless(random))
     kind = random.choice(list(PHRASES))
     phrase = random.choice(PHRASES[kind])
-    return filled(phrase + random.choice(("", "", ".", ",")), Piece(_value(random, kind, introduced=phrase != "{}"), kind))
+    return filled(
+        phrase + random.choice(("", "", ".", ",")), Piece(_value(random, kind, introduced=phrase != "{}"), kind)
+    )
 
 
 def _digits(random: Random, layout: str) -> str:
@@ -67,18 +74,22 @@ def _value(random: Random, kind: str, introduced: bool) -> str:
     if kind == "email":
         spellings = [("@", "."), (" [at] ", " [dot] "), ("(at)", "."), ("[at]", "."), (" at ", " dot "), (" @ ", ".")]
         at, dot = random.choice(spellings + [(" at ", ".")] * introduced)
-        return f"{_word(random)}{random.choice(('', '.' + _word(random)))}{at}{_word(random)}{dot}{random.choice(('com', 'org', 'de'))}"
+        mailbox = _word(random) + random.choice(("", "." + _word(random)))
+        return mailbox + at + _word(random) + dot + random.choice(("com", "org", "de"))
     if kind == "ip":
         groups = [f"{random.randrange(2**16):x}" for _ in range(6)]
         fourth = random.choice((".", "[.]")).join(str(random.randrange(256)) for _ in range(4))
         return random.choice((fourth, "2001:db8:" + ":".join(groups), "fe80::" + ":".join(groups[:4])))
     if kind == "card":
-        while not passes_luhn((number := _digits(random, _card_layout(random))).translate(str.maketrans("", "", " -."))):
-            pass
-        return number
+        numbers = iter(lambda: _digits(random, _card_layout(random)), None)
+        return next(number for number in numbers if passes_luhn(digits_of(number)))
     if kind == "phone":
-        layouts = ["(###) ###-####", "###-###-####", "###.###.####", "+## ### #######", "+1 (###) ###-####", "0# ## ## ## ##"]
-        return _digits(random, random.choice(layouts + ["##########", "###-####", "0### ######", "0###/######"] * introduced))
+        layouts = [
+            "(###) ###-####", "###-###-####", "###.###.####", "+## ### #######", "+1 (###) ###-####", "0# ## ## ## ##"
+        ]
+        return _digits(
+            random, random.choice(layouts + ["##########", "###-####", "0### ######", "0###/######"] * introduced)
+        )
     if kind == "national_id":
         return _digits(random, random.choice(["###-##-####"] + ["#########", "### ## ####"] * introduced))
     if kind == "iban":
@@ -87,11 +98,15 @@ def _value(random: Random, kind: str, introduced: bool) -> str:
         return random.choice((number, " ".join(number[at : at + 4] for at in range(0, len(number), 4))))
     if kind == "birth_date":
         return _date(random)
-    return f"{random.randint(1, 9999)} {_word(random).title()} {random.choice(('Street', 'St', 'Road', 'Avenue', 'Lane', 'Drive'))}"
+    street = f"{random.randint(1, 9999)} {_word(random).title()}"
+    return f"{street} {random.choice(('Street', 'St', 'Road', 'Avenue', 'Lane', 'Drive'))}"
 
 
 def _harmless(random: Random) -> tuple[str, Piece]:
-    layouts = ("978-#-###-#####-#", "#,###,###.##", "### ### ###", "##:##:##", "####-####", "#.######", "## ## ## ##", "####-####-##")
+    layouts = (
+        "978-#-###-#####-#", "#,###,###.##", "### ### ###", "##:##:##", "####-####", "#.######", "## ## ## ##",
+        "####-####-##",
+    )
     choice = random.random()
     if choice < 0.08:
         return random.choice(("available {}", "hosted {}", "page {}", "look {}")), Piece(f"at {_word(random)}.com")

@@ -1,4 +1,4 @@
-"""Personal data that a fixed pattern and a validity check identify for certain. All take time in proportion to the text."""
+"""Personal data that a fixed pattern and a validity check identify for certain, found in linear time."""
 
 from __future__ import annotations
 
@@ -24,7 +24,9 @@ CARD_DIGITS, PHONE_DIGITS = range(13, 20), range(9, 16)
 def rule_spans(text: str) -> list[Span]:
     """The leftmost matches of each kind that do not overlap; one that fails its check is dropped, not tried shorter."""
     spans = [Span("email", *span) for span in mailboxes(text, AT_DOMAIN)]
-    spans += [Span("ip", *match.span()) for match in IP_ADDRESS.finditer(text) if all(map(is_octet, match[0].split(".")))]
+    spans += [
+        Span("ip", *match.span()) for match in IP_ADDRESS.finditer(text) if all(map(is_octet, match[0].split(".")))
+    ]
     for match in DIGIT_GROUPS.finditer(text):
         if len(number := digits_of(match[0])) in CARD_DIGITS and passes_luhn(number):
             spans.append(Span("card", *match.span()))

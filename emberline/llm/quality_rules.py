@@ -9,7 +9,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emberline.llm.frames import KEY, KEY_COLUMNS, join_by_key, join_side, keyed_texts, keys_in, map_texts, stable_sample
+from emberline.llm.frames import (
+    KEY,
+    KEY_COLUMNS,
+    join_by_key,
+    join_side,
+    keyed_texts,
+    keys_in,
+    map_texts,
+    stable_sample,
+)
 from emberline.llm.isolation_forest import IsolationForest
 from emberline.llm.labels import cheapest_threshold, score_histogram
 from emberline.llm.text_statistics import STATISTICS, count_statistics, rates

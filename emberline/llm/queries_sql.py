@@ -12,7 +12,8 @@ WITH docs AS (
         '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
     FROM benchmark
 ), windows AS (
-    SELECT item_id, width, unnest([array_to_string(words[i:i + width - 1], ' ') FOR i IN range(1, len(words) - width + 2)]) AS phrase
+    SELECT item_id, width,
+           unnest([array_to_string(words[i:i + width - 1], ' ') FOR i IN range(1, len(words) - width + 2)]) AS phrase
     FROM (SELECT *, least(len(words), 10) AS width FROM items WHERE len(words) > 0)
 ), stretches AS (
     SELECT doc_id, width, unnest(range(1, len(words) - width + 2)) AS place,
@@ -20,7 +21,8 @@ WITH docs AS (
     FROM docs, (SELECT DISTINCT width FROM windows)
 ), hits AS (
     SELECT doc_id, count(DISTINCT word) AS n_hit, list_sort(list(DISTINCT item_id)) AS item_ids
-    FROM (SELECT doc_id, item_id, unnest(range(place, place + width)) AS word FROM stretches JOIN windows USING (width, phrase))
+    FROM (SELECT doc_id, item_id, unnest(range(place, place + width)) AS word
+          FROM stretches JOIN windows USING (width, phrase))
     GROUP BY doc_id
 )
 SELECT doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(len(item_ids), 0) AS n_items,
@@ -35,13 +37,15 @@ WITH RECURSIVE docs AS (
         '[^\x20\x09-\x0D]+') AS words
     FROM documents
 ), shingles AS (
-    SELECT DISTINCT doc_id, unnest([array_to_string(words[i:i + 3], ' ') FOR i IN range(1, greatest(len(words) - 2, 2))]) AS shingle
+    SELECT DISTINCT doc_id,
+           unnest([array_to_string(words[i:i + 3], ' ') FOR i IN range(1, greatest(len(words) - 2, 2))]) AS shingle
     FROM docs WHERE len(words) > 0
 ), sizes AS (
     SELECT doc_id, count(shingle) AS n_shingles FROM docs LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
 ), links AS (
     SELECT a, b
-    FROM (SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS n_shared FROM shingles x JOIN shingles y USING (shingle) GROUP BY ALL)
+    FROM (SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS n_shared
+          FROM shingles x JOIN shingles y USING (shingle) GROUP BY ALL)
     JOIN sizes x ON x.doc_id = a JOIN sizes y ON y.doc_id = b
     WHERE 100 * n_shared >= 85 * (x.n_shingles + y.n_shingles - n_shared)
 ), reachable AS (
@@ -76,6 +80,7 @@ WITH lines AS (
     FROM lines LEFT JOIN deleted USING (doc_id, number)
     GROUP BY doc_id
 )
-SELECT doc_id, rebuilt.text, coalesce(deleted_lines, []) AS deleted_lines, coalesce(len(deleted_lines), 0)::INTEGER AS n_deleted
+SELECT doc_id, rebuilt.text, coalesce(deleted_lines, []) AS deleted_lines,
+       coalesce(len(deleted_lines), 0)::INTEGER AS n_deleted
 FROM documents LEFT JOIN rebuilt USING (doc_id)
 """

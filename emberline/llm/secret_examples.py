@@ -14,7 +14,9 @@ HEX, BASE62 = "0123456789abcdef", ascii_letters + digits
 BASE64 = BASE62 + "+/"
 
 # How publicly documented token formats begin.
-TOKEN_PREFIXES = ("ghp_", "gho_", "glpat-", "sk-", "sk_live_", "rk_live_", "xoxb-", "xoxp-", "AIza", "hf_", "npm_", "pypi-")
+TOKEN_PREFIXES = (
+    "ghp_", "gho_", "glpat-", "sk-", "sk_live_", "rk_live_", "xoxb-", "xoxp-", "AIza", "hf_", "npm_", "pypi-"
+)
 
 # Names that secrets go by, and names of harmless values that look much the same.
 SECRET_NAMES = (
@@ -27,15 +29,22 @@ HARMLESS_NAMES = (
 )
 PLACEHOLDERS = ("${PASSWORD}", "<your-token>", "changeme", "None", "null", "true", "os.environ", "xxxxxxxx", "required")
 
-ASSIGNMENTS = ("NAME={}", "NAME = {}", "NAME: {}", 'NAME = "{}"', "NAME='{}'", '"NAME": "{}",', "--NAME {}", "export NAME={}")
+ASSIGNMENTS = (
+    "NAME={}", "NAME = {}", "NAME: {}", 'NAME = "{}"', "NAME='{}'", '"NAME": "{}",', "--NAME {}", "export NAME={}"
+)
 SECRET_PHRASES = (
     "Authorization: Bearer {}", "Authorization: Basic {}", "my password is {}", "the password is {}.", "the key is {}",
     "use the token {} to log in", "with password {}", "postgres://admin:{}@db.example.com/main",
     "https://deploy:{}@git.example.org/app.git", "https://api.example.com/v1/items?key={}&page=2",
 )
-HARMLESS_PHRASES = ("commit {}", "see {}", "checksum {}", "id {}", "fixed in {}.", "https://example.com/files/{}", "({})", "{}")
+HARMLESS_PHRASES = (
+    "commit {}", "see {}", "checksum {}", "id {}", "fixed in {}.", "https://example.com/files/{}", "({})", "{}"
+)
 PROSE = (
-    "the password is required", "my password is too short", "reset your password and try again", "the key is under the mat",
+    "the password is required",
+    "my password is too short",
+    "reset your password and try again",
+    "the key is under the mat",
     "a secret of success", "each token is a word", "Password: see the manual", "the token expires after 3600 seconds",
 )
 FILE_NAMES = (".env", "settings.py", "config.yaml", "config.json", "deploy.sh", "app.ini", None, None)
@@ -66,7 +75,8 @@ def _plant(random: Random) -> list[Piece]:
         return [Piece(_recognizable_secret(random), MODEL_KIND)]
     if choice < 0.68:
         label = random.choice(("", "RSA ", "EC ", "OPENSSH ")) + "PRIVATE KEY"
-        lines = [random_string(random, BASE64, 64) for _ in range(random.randint(1, 4))] + [random_string(random, BASE64, 16, 60)]
+        lines = [random_string(random, BASE64, 64) for _ in range(random.randint(1, 4))]
+        lines.append(random_string(random, BASE64, 16, 60))
         return filled(f"-----BEGIN {label}-----\n{{}}\n-----END {label}-----", Piece("\n".join(lines), MODEL_KIND))
     if choice < 0.76:
         return [Piece(random.choice(PROSE))]
@@ -84,7 +94,7 @@ def _assignment(random: Random, is_secret: bool) -> list[Piece]:
 
 
 def _secret(random: Random) -> str:
-    word = random_string(random, ascii_lowercase, 4, 9)
+    word, mark = random_string(random, ascii_lowercase, 4, 9), random.choice(("", "!", "#", "$", "_"))
     return random.choice(
         [
             _recognizable_secret(random),
@@ -92,7 +102,7 @@ def _secret(random: Random) -> str:
             random_string(random, BASE62, 10, 48),
             random_string(random, BASE64, 20, 64),
             word + random_string(random, digits, 1, 4),
-            word.title() + random.choice(("", "!", "#", "$", "_")) + random_string(random, BASE62, 2, 5) + random.choice(digits),
+            word.title() + mark + random_string(random, BASE62, 2, 5) + random.choice(digits),
         ]
     )
 

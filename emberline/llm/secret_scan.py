@@ -70,7 +70,9 @@ class SecretTagger:
         tags = np.full(len(tokens), OUTSIDE)
         for first, stop, spans in zip(tokens.bounds, tokens.bounds[1:], sample["spans"].to_pylist()):
             for span in spans:
-                inside = first + np.flatnonzero((starts[first:stop] >= span["start"]) & (starts[first:stop] < span["end"]))
+                inside = first + np.flatnonzero(
+                    (starts[first:stop] >= span["start"]) & (starts[first:stop] < span["end"])
+                )
                 tags[inside], tags[inside[:1]] = INSIDE, BEGIN
         return cls(ChainCrf.fit(_features(tokens, sample["path"].to_pylist()), tags, tokens.bounds))
 

@@ -16,7 +16,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emberline.llm.frames import KEY, KEY_COLUMNS, join_on, keyed_texts, keys_in, map_texts, stable_sample, work_tables
+from emberline.llm.frames import (
+    KEY,
+    KEY_COLUMNS,
+    Store,
+    join_on,
+    keyed_texts,
+    keys_in,
+    map_texts,
+    stable_sample,
+    work_tables,
+)
 from emberline.llm.logistic import fit_logistic
 from emberline.llm.text_statistics import count_statistics, rates
 from emberline.llm.words import ALPHANUMERIC, Words, hash_spans, positions_in
@@ -65,7 +75,8 @@ class DocumentClassifier:
         rows = map_texts(sample, describe, f"{KEY_COLUMNS}, good boolean, features array<double>").toArrow()
         rows = rows.sort_by([(name, "ascending") for name in KEY])
         width = _features(pa.array([""]), words).shape[1]
-        features, good = rows["features"].combine_chunks().flatten().to_numpy().reshape(-1, width), rows["good"].to_numpy()
+        features = rows["features"].combine_chunks().flatten().to_numpy().reshape(-1, width)
+        good = rows["good"].to_numpy()
         return cls(words, *fit_logistic(features, good), float(good.sum() + 0.5) / (len(good) + 1))
 
     def log_odds(self, texts: pa.Array) -> np.ndarray:
@@ -74,7 +85,7 @@ class DocumentClassifier:
 
 
 def site_of(url: Column) -> tuple[Column, Column]:
-    """The host of a URL, in lower case and without "www.", and the first segment of its path; nulls if it is malformed."""
+    """The host of a URL, in lower case and without "www.", and its first folder; nulls if it is malformed."""
     host = F.regexp_replace(F.lower(F.try_parse_url(url, F.lit("HOST"))), r"^www\.", "")
     return host, F.regexp_extract(F.try_parse_url(url, F.lit("PATH")), "^/([^/]*)/", 1)
 
@@ -157,7 +168,8 @@ def _telling_words(sample: DataFrame, n_words: int) -> np.ndarray:
     counts = map_texts(sample.select("text", "good"), count, "word long, n_good long, n_bad long", 2 * 2**20)
     totals = counts.groupBy("word").agg(F.sum("n_good").alias("n_good"), F.sum("n_bad").alias("n_bad"))
     cells = [F.col("n_good") + 0.5, n_good - F.col("n_good") + 0.5, F.col("n_bad") + 0.5, n_bad - F.col("n_bad") + 0.5]
-    sure_effect = F.abs(F.log(cells[0] * cells[3] / (cells[1] * cells[2]))) - 2 * F.sqrt(sum(1 / cell for cell in cells))
+    log_odds_ratio = F.log(cells[0] * cells[3] / (cells[1] * cells[2]))
+    sure_effect = F.abs(log_odds_ratio) - 2 * F.sqrt(sum(1 / cell for cell in cells))
     best = totals.where("n_good + n_bad > 1").orderBy(sure_effect.desc(), "word").limit(n_words)
     return best.toArrow()["word"].to_numpy().view(np.uint64)
 
@@ -171,14 +183,16 @@ def _judged(texts: DataFrame, classifier: DocumentClassifier) -> DataFrame:
     return map_texts(texts.withColumn("has_words", F.col("text").rlike(r"\S")), judge, columns)
 
 
-def _posteriors(evidence: DataFrame, base_rate: float, settings: SiteSettings, store) -> DataFrame:
+def _posteriors(evidence: DataFrame, base_rate: float, settings: SiteSettings, store: Store) -> DataFrame:
     mean, variance = evidence.agg(F.avg("outcome"), F.var_pop("outcome")).first()
     mean, variance = (base_rate, 0.0) if mean is None else (mean, variance)
     sums = [F.count("outcome").alias("n"), F.coalesce(F.sum("outcome"), F.lit(0.0)).alias("total")]
     paths = store(evidence.where(F.col("host").isNotNull()).groupBy("host", "path").agg(*sums))
     hosts = store(paths.groupBy("host").agg(F.sum("n").alias("n_host"), F.sum("total").alias("total_host")))
 
-    by_host = hosts.select(F.col("n_host").alias("n"), F.col("total_host").alias("total"), F.lit(mean).alias("expected"))
+    by_host = hosts.select(
+        F.col("n_host").alias("n"), F.col("total_host").alias("total"), F.lit(mean).alias("expected")
+    )
     host_strength = prior_strength(by_host, variance)
     sites = paths.join(hosts, "host")
     # A path is held against the rest of its host, or a host's only path would seem to agree with it perfectly.
@@ -187,8 +201,12 @@ def _posteriors(evidence: DataFrame, base_rate: float, settings: SiteSettings, s
     path_strength = prior_strength(named.withColumn("expected", rest), variance)
 
     own, n_own = F.coalesce("outcome", F.lit(0.0)), F.col("outcome").isNotNull().cast("int")
-    p_host = F.coalesce(_shrunk(F.col("total_host") - own, F.col("n_host") - n_own, F.lit(mean), host_strength), F.lit(mean))
-    on_path = F.when(F.col("path").isNotNull(), _shrunk(F.col("total") - own, F.col("n") - n_own, p_host, path_strength))
+    p_host = F.coalesce(
+        _shrunk(F.col("total_host") - own, F.col("n_host") - n_own, F.lit(mean), host_strength), F.lit(mean)
+    )
+    on_path = F.when(
+        F.col("path").isNotNull(), _shrunk(F.col("total") - own, F.col("n") - n_own, p_host, path_strength)
+    )
     p_path = F.coalesce(on_path, p_host)
     p_good = _sigmoid(F.col("log_odds") - _logit(F.lit(base_rate)) + _logit(p_path))
     return join_on(evidence, sites, ["host", "path"], "left").select(

@@ -70,7 +70,9 @@ def coverage(length: int, spans: Iterable[Span]) -> bytearray:
 
 def listed(spans: Column) -> Column:
     """The spans as "kind:start:end", joined by commas."""
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    return F.array_join(
+        F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ","
+    )
 
 
 def planted_examples(

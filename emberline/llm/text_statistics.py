@@ -91,7 +91,9 @@ def _line_counts(words: Words, content: np.ndarray) -> tuple[np.ndarray, np.ndar
     worded = np.searchsorted(words.starts, starts) < np.searchsorted(words.starts, ends)
     starts, ends = starts[worded], ends[worded]
     text_of = np.searchsorted(words.text_bounds, starts, side="right") - 1
-    _, firsts = np.unique(hash_spans(words.content, starts, ends) + text_of.astype(np.uint64) * GOLDEN, return_index=True)
+    _, firsts = np.unique(
+        hash_spans(words.content, starts, ends) + text_of.astype(np.uint64) * GOLDEN, return_index=True
+    )
     n_lines = np.bincount(text_of, minlength=len(words.counts))
     return n_lines, n_lines - np.bincount(text_of[firsts], minlength=len(words.counts))
 

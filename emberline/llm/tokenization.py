@@ -98,6 +98,9 @@ class Encoder:
         cuts = [0, *(np.flatnonzero(np.diff(steps)) + 1), len(texts)]
         lists = []
         for start, end in zip(cuts, cuts[1:]):
-            lists += [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts[start:end], add_special_tokens=False)]
+            lists += [
+                encoding.ids
+                for encoding in self._tokenizer.encode_batch_fast(texts[start:end], add_special_tokens=False)
+            ]
         ids = pa.array(lists, pa.list_(pa.uint32()))
         return ids.values.to_numpy(), np.diff(ids.offsets.to_numpy())

@@ -38,9 +38,13 @@ def odd_rows(first_id: int = 9000) -> list[tuple[int | None, str | None]]:
     """Null, empty, blank and very long texts, null and repeated ids, and repeated rows."""
     random = Random(first_id)
     twice, long_line = prose(random, 70), " ".join(made_up_words(random, 60_000))
-    texts = [None, "", " \t\n\r\n", "x", "Émile ÉMILE \U0001f525 \x00", "y" * 300_000, long_line, prose(random, 40_000, 3)]
+    texts = [
+        None, "", " \t\n\r\n", "x", "Émile ÉMILE \U0001f525 \x00", "y" * 300_000, long_line, prose(random, 40_000, 3)
+    ]
     rows = list(enumerate(texts, first_id))
-    rows += [(first_id + 20, twice)] * 2 + [(first_id + 20, prose(random, 60)), (first_id + 21, None), (first_id + 21, None)]
+    rows += [(first_id + 20, twice)] * 2 + [
+        (first_id + 20, prose(random, 60)), (first_id + 21, None), (first_id + 21, None)
+    ]
     return [*rows, (None, prose(random, 80)), (None, None), (-5, prose(random, 55)), (2**63 - 2, prose(random, 55))]
 
 

@@ -11,16 +11,28 @@ from emberline.support.small_tables import small_table
 from tests.llm.corpus import ordered, prose
 from tests.support import rows
 
-PARTY = [(1, 0, "system", "Plan a trip."), (1, 1, "ann", "Où? \U0001f525"), (1, 2, "bo b", "North."), (1, 3, "cy", "No."), (1, 4, "ann", "Fine.")]
+PARTY = [
+    (1, 0, "system", "Plan a trip."),
+    (1, 1, "ann", "Où? \U0001f525"),
+    (1, 2, "bo b", "North."),
+    (1, 3, "cy", "No."),
+    (1, 4, "ann", "Fine."),
+]
 
 
 def turns(spark, records, n_partitions=3):
-    table = small_table(spark, records, "conv_id long, turn long, speaker string, text string").repartition(n_partitions)
-    return table.withColumns({name: F.lit("own") for name in ("part", "perspective", "turns", "count", "range", "n_turns")})
+    table = small_table(spark, records, "conv_id long, turn long, speaker string, text string").repartition(
+        n_partitions
+    )
+    return table.withColumns(
+        {name: F.lit("own") for name in ("part", "perspective", "turns", "count", "range", "n_turns")}
+    )
 
 
 def rendered(dialogue, perspective):
-    role = lambda speaker: {perspective: "assistant", "system": "system"}.get(speaker, f"user name={speaker.replace(' ', '_')}")
+    role = lambda speaker: {perspective: "assistant", "system": "system"}.get(
+        speaker, f"user name={speaker.replace(' ', '_')}"
+    )
     return "".join(f"<|im_start|>{role(speaker)}\n{text}<|im_end|>\n" for _, _, speaker, text in dialogue)
 
 
@@ -30,7 +42,9 @@ def learned(row):
 
 def test_each_speaker_is_the_assistant_once(spark):
     examples = {row.perspective: row for row in rotate_perspectives(turns(spark, PARTY)).collect()}
-    assert {name: row.text for name, row in examples.items()} == {name: rendered(PARTY, name) for name in ("ann", "bo b", "cy")}
+    assert {name: row.text for name, row in examples.items()} == {
+        name: rendered(PARTY, name) for name in ("ann", "bo b", "cy")
+    }
     for name, row in examples.items():
         assert learned(row) == [f"{text}<|im_end|>" for _, _, speaker, text in PARTY if speaker == name]
 
@@ -41,24 +55,40 @@ def test_the_token_mask_covers_exactly_the_assistants_words(spark):
     tokenizer.decoder = decoders.ByteLevel()
     for row in with_token_masks(rotate_perspectives(turns(spark, PARTY)), path).collect():
         assert tokenizer.decode(row.input_ids) == row.text
-        assert tokenizer.decode([token for token, counts in zip(row.input_ids, row.loss_mask, strict=True) if counts]) == "".join(learned(row))
+        assert tokenizer.decode(
+            [token for token, counts in zip(row.input_ids, row.loss_mask, strict=True) if counts]
+        ) == "".join(learned(row))
 
 
 def test_a_long_dialogue_continues_in_parts_and_loses_no_turn(spark):
     random = Random(1)
     # Turn numbers have gaps, and fifty turns share one.
-    long = sorted((2, 1000 * min(number, 150), random.choice(["ann", "bo"]), f"text {number:03}") for number in range(200))
+    long = sorted(
+        (2, 1000 * min(number, 150), random.choice(["ann", "bo"]), f"text {number:03}") for number in range(200)
+    )
     parts = [long[start : start + 16] for start in range(0, 200, 16)]
-    expected = [(2, number, name, rendered(part, name)) for number, part in enumerate(parts) for name in {turn[2] for turn in part}]
+    expected = [
+        (2, number, name, rendered(part, name))
+        for number, part in enumerate(parts)
+        for name in {turn[2] for turn in part}
+    ]
     expected += [(1, 0, name, rendered(PARTY, name)) for name in ("ann", "bo b", "cy")]
     for n_partitions in (1, 4):
-        examples = rotate_perspectives(turns(spark, [*PARTY, *long, *long[:30]], n_partitions), settings=ChatSettings(max_turns=16))
+        examples = rotate_perspectives(
+            turns(spark, [*PARTY, *long, *long[:30]], n_partitions), settings=ChatSettings(max_turns=16)
+        )
         assert rows(examples.select("conv_id", "part", "perspective", "text")) == ordered(expected)
 
 
 def test_odd_turns(spark):
     essay = prose(Random(2), 50_000)
-    records = [(1, 1, "a", None), (1, 1, "a", None), (1, None, None, "first"), (1, 1, " ", "tie"), (1, 2, "<|x|>", "<|im_end|>")]
+    records = [
+        (1, 1, "a", None),
+        (1, 1, "a", None),
+        (1, None, None, "first"),
+        (1, 1, " ", "tie"),
+        (1, 2, "<|x|>", "<|im_end|>"),
+    ]
     records += [(None, 0, "a", "lost"), (2, 0, "system", "alone"), (3, 0, "a", essay)]
     examples = {(row.conv_id, row.perspective): row for row in rotate_perspectives(turns(spark, records)).collect()}
     assert set(examples) == {(1, "a"), (1, "<|x|>"), (3, "a")}

@@ -20,7 +20,9 @@ def brute_force(text, items, settings):
         for first in range(len(item_words) - length + 1 if length else 0):
             window, n_shingles = item_words[first : first + length], length - width + 1
             for start in range(len(words) - length + 1):
-                same = sum(words[start + at : start + at + width] == window[at : at + width] for at in range(n_shingles))
+                same = sum(
+                    words[start + at : start + at + width] == window[at : at + width] for at in range(n_shingles)
+                )
                 if 100 * same >= settings.percent * n_shingles:
                     hit |= set(range(start, start + length))
                     item_ids |= {str(item_id)} if item_id is not None else set()
@@ -39,7 +41,13 @@ def found(docs, items, settings=MatchSettings()):
 def leaky_corpus():
     random = Random(1)
     long, other = made_up_words(random, 16), made_up_words(random, 12)
-    items = [(10, " ".join(long)), (9, " ".join(long[3:14])), (2, " ".join(other)), (2, " ".join(other)), (None, "no id here at all")]
+    items = [
+        (10, " ".join(long)),
+        (9, " ".join(long[3:14])),
+        (2, " ".join(other)),
+        (2, " ".join(other)),
+        (None, "no id here at all"),
+    ]
     items += [(3, "Solo"), (4, "two words"), (5, "la la la la la la la la la la la"), (6, None), (7, " ?! ")]
     leaks = [
         " ".join(long),
@@ -72,7 +80,11 @@ def test_a_full_bit_filter_changes_nothing(spark, leaky_corpus, monkeypatch):
 
 def test_odd_rows_each_get_their_result(spark):
     texts = odd_rows()
-    items = [(1, " ".join(plain_words(texts[6][1])[-10:])), (2, " ".join(plain_words(texts[8][1])[:4])), (3, texts[13][1][:40] + "zzz")]
+    items = [
+        (1, " ".join(plain_words(texts[6][1])[-10:])),
+        (2, " ".join(plain_words(texts[8][1])[:4])),
+        (3, texts[13][1][:40] + "zzz"),
+    ]
     items.append((4, " ".join(plain_words(texts[13][1])[:3])))
     expected = ordered((doc_id, *brute_force(text, items, MatchSettings())) for doc_id, text in texts)
     assert found(documents(spark, texts), items) == expected
@@ -81,7 +93,9 @@ def test_odd_rows_each_get_their_result(spark):
 @pytest.mark.parametrize("broadcast_rows", [frames.BROADCAST_ROWS, -1])
 def test_dropping_keeps_clean_rows_whole(spark, broadcast_rows, monkeypatch):
     monkeypatch.setattr(frames, "BROADCAST_ROWS", broadcast_rows)
-    docs = documents(spark, [(1, "a leak here"), (1, "clean"), (None, "leak here too"), (None, None), (2, "ok"), (2, "ok")])
+    docs = documents(
+        spark, [(1, "a leak here"), (1, "clean"), (None, "leak here too"), (None, None), (2, "ok"), (2, "ok")]
+    )
     kept = drop_contaminated(docs, small_table(spark, [(1, "Leak here")], "item_id long, text string"))
     assert kept.columns == docs.columns
     assert rows(kept) == rows(docs.where("text IS NULL OR text NOT LIKE '%leak%'"))

@@ -34,7 +34,9 @@ def brute_force(texts, settings):
             groups[a] |= groups[b]
             groups = [groups[a] if group is groups[b] else group for group in groups]
     smallest = lambda group: min((texts[number][0] for number in group if texts[number][0] is not None), default=None)
-    return ordered((doc_id, len(shingles), smallest(group)) for (doc_id, _), shingles, group in zip(texts, sets, groups))
+    return ordered(
+        (doc_id, len(shingles), smallest(group)) for (doc_id, _), shingles, group in zip(texts, sets, groups)
+    )
 
 
 def found(docs, settings):
@@ -74,7 +76,9 @@ def test_components_are_those_of_all_pairs(spark, tangled_corpus):
 def test_no_way_of_dividing_the_work_loses_a_link(spark, tangled_corpus, limits, monkeypatch):
     for name, value in (limits | {"SHARD_CELLS": 500, "PARCEL_BYTES": 5000}).items():
         monkeypatch.setattr(jaccard_join, name, value)
-    assert found(documents(spark, tangled_corpus, 5), JaccardSettings()) == brute_force(tangled_corpus, JaccardSettings())
+    assert found(documents(spark, tangled_corpus, 5), JaccardSettings()) == brute_force(
+        tangled_corpus, JaccardSettings()
+    )
 
 
 def test_a_similarity_exactly_at_the_threshold_links(spark):
@@ -99,7 +103,9 @@ def test_odd_rows_each_get_their_result(spark):
 def test_one_row_of_each_group_stays(spark):
     random = Random(2)
     text, other = prose(random, 200), prose(random, 200)
-    texts = [(5, text), (3, text + " more"), (3, text + " more"), (None, text), (4, other), (6, ""), (7, ""), (None, None)]
+    texts = [
+        (5, text), (3, text + " more"), (3, text + " more"), (None, text), (4, other), (6, ""), (7, ""), (None, None)
+    ]
     docs = documents(spark, texts)
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
@@ -115,7 +121,9 @@ def test_linked_sets_share_a_cell_among_any_few(n_shared, n_left, n_right, perce
     words = lambda stem, count: [f"{stem}{number}" for number in range(count)]
     texts = [" ".join(words("s", n_shared) + words(stem, count)) for stem, count in (("l", n_left), ("r", n_right))]
     sets = ShingleSets.of(pa.array(texts), 1)
-    assert np.bitwise_count(np.bitwise_xor(*sets.parity_bits().view(np.uint64).reshape(2, -1))).sum() <= n_left + n_right
+    assert np.bitwise_count(
+        np.bitwise_xor(*sets.parity_bits().view(np.uint64).reshape(2, -1))
+    ).sum() <= n_left + n_right
     if 100 * n_shared >= percent * (n_shared + n_left + n_right):
         sketches = sets.sketches(JaccardSettings(1, percent))
         band = min(sketches.bands[sketches.set_of == number].max() for number in (0, 1))
@@ -123,11 +131,15 @@ def test_linked_sets_share_a_cell_among_any_few(n_shared, n_left, n_right, perce
         cells = [set(sketches.signatures[sketches.bounds[s] : sketches.bounds[s + 1]]) for s in (left, right)]
         assert cells[0] & cells[1]
         for one, other in (cells, cells[::-1]):
-            assert sum(not signature & EMPTY_FLAG for signature in one - other) <= min(sketches.differences[[left, right]])
+            assert sum(not signature & EMPTY_FLAG for signature in one - other) <= min(
+                sketches.differences[[left, right]]
+            )
 
 
 def test_components_of_a_long_path_and_a_star(spark):
-    links = [(node, node + 1) for node in range(200)] + [(1000, node) for node in range(1001, 1200)] + [(5000, 5001)] * 2
+    links = [(node, node + 1) for node in range(200)] + [(1000, node) for node in range(1001, 1200)] + [
+        (5000, 5001)
+    ] * 2
     with work_tables(spark, "test") as store:
         components = dict(rows(connected_components(small_table(spark, links, "a long, b long"), store)))
     assert len(components) == 403 and len(set(components.values())) == 3

@@ -30,8 +30,12 @@ def brute_force(texts, settings, longest=50):
 def test_exactly_the_later_runs_go(spark, settings):
     random = Random(3)
     pool = [prose(random, n_words, 99) for n_words in (1, 1, 2, 3, 5, 8, 60)] + ["", "  "]
-    line = lambda: random.choice(pool) + random.choice(("", "", " ", "\r")) if random.random() < 0.85 else prose(random, 4)
-    texts = [(doc_id, "\n".join(line() for _ in range(random.randint(1, 14)))) for doc_id in random.sample(range(999), 80)]
+    line = lambda: random.choice(pool) + random.choice(
+        ("", "", " ", "\r")
+    ) if random.random() < 0.85 else prose(random, 4)
+    texts = [
+        (doc_id, "\n".join(line() for _ in range(random.randint(1, 14)))) for doc_id in random.sample(range(999), 80)
+    ]
     result = delete_repeated_runs(documents(spark, texts), settings)
     assert rows(result.select("doc_id", "text")) == brute_force(texts, settings) != ordered(texts)
 

@@ -21,7 +21,9 @@ def brute_force(texts, is_target, settings):
     def ngrams(text):
         words = [word if word in vocabulary else "<unknown>" for word in plain_words(text)]
         tokens = [*pad, *words, "<end>"] if words else []
-        return [[tuple(tokens[at - back : at + 1]) for back in range(settings.order)] for at in range(len(pad), len(tokens))]
+        return [
+            [tuple(tokens[at - back : at + 1]) for back in range(settings.order)] for at in range(len(pad), len(tokens))
+        ]
 
     def counted(chosen):
         every = [ngram for _, text in chosen for token in ngrams(text) for ngram in token]
@@ -36,7 +38,8 @@ def brute_force(texts, is_target, settings):
             for token in ngrams(text):
                 probability = 1 / n_ids
                 for ngram, weight in zip(token, [n_ids, *[settings.prior] * settings.order]):
-                    seen, history = counts[ngram] - included * own[ngram], histories[ngram[:-1]] - included * own_histories[ngram[:-1]]
+                    seen = counts[ngram] - included * own[ngram]
+                    history = histories[ngram[:-1]] - included * own_histories[ngram[:-1]]
                     probability = (scale * seen + weight * probability) / (scale * history + weight)
                 bits.append(-math.log2(probability))
             losses.append(sum(bits) / len(bits) if bits else None)
@@ -59,7 +62,9 @@ def test_losses_are_those_of_plain_counting(spark, order, monkeypatch):
     monkeypatch.setattr(lm_scoring, "SHARD_NGRAMS", 700)
     random = Random(order)
     words = made_up_words(random, 40)
-    texts = [(doc_id, " ".join(random.choices(words[doc_id % 3 * 8 :], k=random.randint(1, 60)))) for doc_id in range(90)]
+    texts = [
+        (doc_id, " ".join(random.choices(words[doc_id % 3 * 8 :], k=random.randint(1, 60)))) for doc_id in range(90)
+    ]
     assert_scores(documents(spark, texts), texts, ModelSettings(order=order, prior=5))
 
 
@@ -72,12 +77,18 @@ def test_unlabelled_documents_like_the_target_score_lowest(spark):
     random = Random(9)
     styles = [made_up_words(random, 300) for _ in range(2)]
     texts = [(doc_id, " ".join(random.choices(styles[doc_id % 2], k=80))) for doc_id in range(200)]
-    scored = cross_entropy_difference(documents(spark, texts), F.col("doc_id") % 4 == 0, ModelSettings(vocabulary_size=200))
+    scored = cross_entropy_difference(
+        documents(spark, texts), F.col("doc_id") % 4 == 0, ModelSettings(vocabulary_size=200)
+    )
     scores = dict(rows(scored.where("NOT in_target").select("doc_id", "score")))
-    assert max(score for doc_id, score in scores.items() if doc_id % 2 == 0) < 0 < min(scores[doc_id] for doc_id in range(1, 200, 2))
+    assert max(score for doc_id, score in scores.items() if doc_id % 2 == 0) < 0 < min(
+        scores[doc_id] for doc_id in range(1, 200, 2)
+    )
 
 
 def test_an_empty_table_and_an_empty_target(spark):
     assert cross_entropy_difference(documents(spark, []), F.lit(True)).count() == 0
-    scored = cross_entropy_difference(documents(spark, [(1, prose(Random(1), 30)), (2, None)]), F.lit(None).cast("boolean"))
+    scored = cross_entropy_difference(
+        documents(spark, [(1, prose(Random(1), 30)), (2, None)]), F.lit(None).cast("boolean")
+    )
     assert rows(scored.select("doc_id", "score")) == [(1, 0.0), (2, None)]

@@ -46,7 +46,10 @@ def test_the_tightest_open_bin_is_chosen_and_the_fullest_closes(lengths, max_ope
 def test_the_encoder_gives_the_tokenizers_own_ids(path, monkeypatch):
     monkeypatch.setattr(tokenization, "CACHE_WORDS", 50)
     tokenizer, encoder, random = Tokenizer.from_file(path), Encoder(open(path, encoding="utf-8").read()), Random(4)
-    parts = ["It's", "'ll", " ", "\n", "\t", " ", "\x1c", "é", "́", "ΟΔΟΣ", "İ", "12", "<|endoftext|>", "?!", "\U0001f525", "ab"]
+    parts = [
+        "It's", "'ll", " ", "\n", "\t", " ", "\x1c", "é", "́", "ΟΔΟΣ", "İ", "12", "<|endoftext|>", "?!", "\U0001f525",
+        "ab",
+    ]
     for _ in range(20):
         texts = [None, "", *("".join(random.choices(parts, k=random.randint(1, 30))) for _ in range(10))]
         ids, bounds = encoder.encode(pa.array(texts))
@@ -56,7 +59,12 @@ def test_the_encoder_gives_the_tokenizers_own_ids(path, monkeypatch):
 
 def test_documents_come_back_whole_from_their_sequences(spark):
     random, settings = Random(5), PackingSettings(max_tokens=256, open_sequences=8, shard_docs=40)
-    texts = [*odd_rows(), (1, "a " * 255), (2, "a " * 256), *((doc_id, prose(random, random.randint(1, 150))) for doc_id in range(3, 99))]
+    texts = [
+        *odd_rows(),
+        (1, "a " * 255),
+        (2, "a " * 256),
+        *((doc_id, prose(random, random.randint(1, 150))) for doc_id in range(3, 99)),
+    ]
     placed = pack_documents(documents(spark, texts), WORDS_FILE, settings)
     packed = {row.sequence_id: row for row in sequences(placed).collect()}
     pieces = placed.collect()
@@ -67,13 +75,22 @@ def test_documents_come_back_whole_from_their_sequences(spark):
     for doc_id, text in texts:
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
         expected += [(doc_id, start // 256, start, ids[start : start + 256]) for start in range(0, len(ids), 256)]
-    assert ordered((row.doc_id, row.piece, row.start, np.frombuffer(row.ids, "<u4").tolist()) for row in pieces) == ordered(expected)
+    assert ordered(
+        (row.doc_id, row.piece, row.start, np.frombuffer(row.ids, "<u4").tolist()) for row in pieces
+    ) == ordered(expected)
 
 
 def test_little_room_is_wasted_whatever_the_partitioning(spark):
     random = Random(6)
     texts = [(doc_id, "a " * int(min(random.lognormvariate(6.5, 1), 20_000))) for doc_id in range(2000)]
-    one, other = (rows(pack_documents(documents(spark, texts, n), WORDS_FILE).select("doc_id", "piece", "length", "sequence_id", "offset")) for n in (1, 5))
+    one, other = (
+        rows(
+            pack_documents(documents(spark, texts, n), WORDS_FILE).select(
+                "doc_id", "piece", "length", "sequence_id", "offset"
+            )
+        )
+        for n in (1, 5)
+    )
     assert one == other
     assert len({row[3] for row in one}) <= 1.005 * math.ceil(sum(row[2] for row in one) / 4096)
 

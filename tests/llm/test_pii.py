@@ -23,17 +23,34 @@ def detector(spark, medium_dir):
 
 def plain_rule_spans(text):
     digits = lambda value: [int(character) for character in value if character.isdigit()]
-    luhn = lambda number: (sum(number[::-2]) + sum([0, 2, 4, 6, 8, 1, 3, 5, 7, 9][digit] for digit in number[-2::-2])) % 10 == 0
+    luhn = lambda number: (
+        sum(number[::-2]) + sum([0, 2, 4, 6, 8, 1, 3, 5, 7, 9][digit] for digit in number[-2::-2])
+    ) % 10 == 0
     rules = [
         ("email", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
         ("ip", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda value: max(map(int, value.split("."))) <= 255),
         ("card", r"[0-9]([\x20-]?[0-9])+", lambda value: 13 <= len(digits(value)) <= 19 and luhn(digits(value))),
         ("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda value: 9 <= len(digits(value)) <= 15),
     ]
-    return [(kind, *match.span()) for kind, pattern, valid in rules for match in re.finditer(pattern, text) if valid(match[0])]
+    return [
+        (kind, *match.span())
+        for kind, pattern, valid in rules
+        for match in re.finditer(pattern, text)
+        if valid(match[0])
+    ]
 
 
-@given(st.lists(st.sampled_from(["a", "@", "b.c", ".", ".1", ".0255", "256", "+1", " ", "-", "(", "4111", "1111", "4111111111111111", "é", "٣"]), max_size=30))
+@given(
+    st.lists(
+        st.sampled_from(
+            [
+                "a", "@", "b.c", ".", ".1", ".0255", "256", "+1", " ", "-", "(", "4111", "1111", "4111111111111111",
+                "é", "٣",
+            ]
+        ),
+        max_size=30,
+    )
+)
 def test_rules_match_their_plain_patterns(parts):
     assert [span[:3] for span in rule_spans("".join(parts))] == plain_rule_spans("".join(parts))
 
@@ -75,11 +92,15 @@ def test_clean_documents_are_left_alone(spark, large_dir, detector):
 
 
 def test_odd_rows_take_no_longer_than_their_length(spark, detector):
-    texts = [*odd_rows(), (1, "7" * 100_000), (2, "a" * 200_000 + "@b.c"), (3, "0" * 5000 + ".1.2.3"), (4, "@" * 50_000)]
+    texts = [
+        *odd_rows(), (1, "7" * 100_000), (2, "a" * 200_000 + "@b.c"), (3, "0" * 5000 + ".1.2.3"), (4, "@" * 50_000)
+    ]
     expected = {2: [("email", 0, 200_004)], 3: [("ip", 0, 5006)]}
     found = find_personal_data(documents(spark, texts), detector).collect()
     by_rule = lambda row: [tuple(span)[:3] for span in row.spans if span.by_rule]
-    assert ordered((row.doc_id, by_rule(row)) for row in found) == ordered((doc_id, expected.get(doc_id, [])) for doc_id, _ in texts)
+    assert ordered((row.doc_id, by_rule(row)) for row in found) == ordered(
+        (doc_id, expected.get(doc_id, [])) for doc_id, _ in texts
+    )
 
 
 def test_empty_tables(spark, detector):

@@ -43,7 +43,9 @@ def test_every_stage_takes_effect(spark, tmp_path):
             docs = result
     assert list(removed.values()) == [set(junk), {80}, {84}, {85}, set()]
     kept = clean | {81: planted[81], 82: rest, 83: one_line}
-    assert sorted(rows(docs.select("doc_id", "text", "n_chars"))) == [(doc_id, text, len(text)) for doc_id, text in kept.items()]
+    assert sorted(rows(docs.select("doc_id", "text", "n_chars"))) == [
+        (doc_id, text, len(text)) for doc_id, text in kept.items()
+    ]
 
 
 @pytest.mark.parametrize("stage", dict(corpus_pipeline.STAGES).values())

@@ -59,14 +59,17 @@ def test_rule_statistics_of_odd_rows_without_labels(spark):
     judged = judge_documents(documents(spark, texts), labels_of(spark, []))
     statistics = [plain_statistics(text) for _, text in texts]
     passes = lambda counts: counts["n_words"] >= 50 and 2 * counts["n_repeat_words"] <= counts["n_words"]
-    expected = [(doc_id, *counts.values(), not passes(counts), passes(counts)) for (doc_id, _), counts in zip(texts, statistics)]
+    expected = [
+        (doc_id, *counts.values(), not passes(counts), passes(counts)) for (doc_id, _), counts in zip(texts, statistics)
+    ]
     assert rows(judged.select("doc_id", *statistics[0], "base_failed", "kept")) == ordered(expected)
 
 
 def test_dropping_keeps_whole_rows_under_any_partitioning(spark):
     random = Random(1)
     # Every tenth text is deliberately corrupted.
-    texts = [(doc_id, prose(random, 90).replace(" ", " " if doc_id % 10 else " | ")) for doc_id in range(200)] + [(7, None)]
+    texts = [(doc_id, prose(random, 90).replace(" ", " " if doc_id % 10 else " | ")) for doc_id in range(200)]
+    texts.append((7, None))
     labels = labels_of(spark, [(doc_id, doc_id % 10 > 0) for doc_id in range(100)])
     for n_partitions in (1, 4):
         docs = documents(spark, texts, n_partitions)
@@ -82,7 +85,8 @@ def test_the_classifier_rejects_held_out_junk_and_toxic_text(spark, large_dir):
 @pytest.fixture(scope="module")
 def site_rows(spark):
     """Texts that say nothing about their quality, on hosts and paths that do."""
-    random, sizes = Random(2), {("good", "a"): 120, ("good", "spam"): 60, ("good", "new"): 1, ("bad", "a"): 120, ("bad", "b"): 60}
+    random = Random(2)
+    sizes = {("good", "a"): 120, ("good", "spam"): 60, ("good", "new"): 1, ("bad", "a"): 120, ("bad", "b"): 60}
     sizes |= {("tiny", "a"): 2, (None, "a"): 3, ("bad", None): 1}
     sites = [site for site, size in sizes.items() for _ in range(size)]
     records = [(doc_id, "the same text", *site) for doc_id, site in enumerate(sites)]
@@ -96,7 +100,8 @@ def test_sites_decide_where_the_text_cannot_and_sparse_ones_shrink(site_rows):
     judged = site_quality(docs, labels, docs["site"], docs["folder"])
     means = {tuple(row[:2]): row[2:] for row in rows(judged.groupBy("host", "path").avg("p_host", "p_path", "p_good"))}
     overall = means[None, "a"][0]
-    assert means["good", "a"][2] > 0.7 and max(means[site][2] for site in [("good", "spam"), ("bad", "a"), ("bad", "b")]) < 0.3
+    assert means["good", "a"][2] > 0.7
+    assert max(means[site][2] for site in [("good", "spam"), ("bad", "a"), ("bad", "b")]) < 0.3
     assert means["good", "new"][1] == pytest.approx(means["good", "new"][0]) and means["good", "new"][0] > 0.5
     assert means["bad", None][1] == means["bad", None][0] < overall == pytest.approx(means[None, "a"][1])
     assert abs(means["tiny", "a"][0] - overall) < abs(means["good", "a"][0] - overall)
@@ -108,7 +113,9 @@ def test_the_prior_strength_of_a_known_beta_is_recovered(spark):
     random = np.random.default_rng(3)
     sizes = random.integers(1, 200, 3000)
     totals = random.binomial(sizes, random.beta(6, 14, len(sizes)))
-    groups = small_table(spark, zip(sizes.tolist(), totals.tolist(), [0.3] * len(sizes)), "n long, total long, expected double")
+    groups = small_table(
+        spark, zip(sizes.tolist(), totals.tolist(), [0.3] * len(sizes)), "n long, total long, expected double"
+    )
     assert prior_strength(groups, 0.3 * 0.7) == pytest.approx(20, rel=0.15)
 
 
@@ -116,12 +123,18 @@ def test_odd_rows_without_labels_are_kept_if_they_have_words(spark):
     texts = odd_rows()
     docs = documents(spark, texts)
     judged = site_quality(docs, labels_of(spark, []), docs["host"], F.lit(None))
-    assert rows(judged.select("doc_id", "p_good", "kept")) == ordered((doc_id, 0.5, bool((text or "").strip())) for doc_id, text in texts)
+    assert rows(judged.select("doc_id", "p_good", "kept")) == ordered(
+        (doc_id, 0.5, bool((text or "").strip())) for doc_id, text in texts
+    )
 
 
 def test_sites_of_urls(spark):
-    urls = small_table(spark, [("https://WWW.Example.com/en/1?x=2",), ("http://a.example/top",), ("not a url",), (None,)], "url string")
-    assert list(map(tuple, urls.select(*site_of(F.col("url"))).collect())) == [("example.com", "en"), ("a.example", ""), (None, None), (None, None)]
+    urls = small_table(
+        spark, [("https://WWW.Example.com/en/1?x=2",), ("http://a.example/top",), ("not a url",), (None,)], "url string"
+    )
+    assert list(map(tuple, urls.select(*site_of(F.col("url"))).collect())) == [
+        ("example.com", "en"), ("a.example", ""), (None, None), (None, None)
+    ]
 
 
 def test_empty_tables(spark):

@@ -34,7 +34,11 @@ def test_rule_verdicts_count_as_by_hand(spark, medium_dir, texts):
 @pytest.mark.parametrize(
     ("query", "kinds", "plain_spans"),
     [
-        (queries.secret_spans, ("assign", "access", "hex"), lambda text: sorted(test_secret_scan.plain_rule_spans(text), key=lambda span: span[1])),
+        (
+            queries.secret_spans,
+            ("assign", "access", "hex"),
+            lambda text: sorted(test_secret_scan.plain_rule_spans(text), key=lambda span: span[1]),
+        ),
         (queries.personal_data_spans, ("email", "ip", "card", "phone"), test_pii.plain_rule_spans),
     ],
 )
@@ -55,7 +59,9 @@ def test_packed_pieces_have_the_tokenizers_ids(spark, medium_dir, texts):
         ids = np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 1], "<u4")
         pieces = [ids[start : start + 4096] for start in range(0, len(ids), 4096)]
         expected += [(doc_id, number, 4096 * number, len(piece), crc32(piece)) for number, piece in enumerate(pieces)]
-    assert rows(queries.packed_pieces(spark, medium_dir).select("doc_id", "piece", "start", "length", "ids_crc32")) == ordered(expected)
+    assert rows(
+        queries.packed_pieces(spark, medium_dir).select("doc_id", "piece", "start", "length", "ids_crc32")
+    ) == ordered(expected)
 
 
 @pytest.mark.parametrize("query", [queries.target_likeness, queries.quality_by_site])
@@ -64,5 +70,7 @@ def test_scores_cover_every_document(spark, medium_dir, texts, query):
 
 
 def test_chats_are_rotated_for_every_speaker(spark, medium_dir):
-    speakers = read_table(spark, medium_dir, "conversations").where("role != 'system'").select("conv_id", "role").distinct()
+    speakers = read_table(spark, medium_dir, "conversations").where("role != 'system'").select(
+        "conv_id", "role"
+    ).distinct()
     assert rows(queries.rotated_chats(spark, medium_dir).select("conv_id", "perspective")) == rows(speakers)

@@ -25,7 +25,9 @@ def plain_statistics(text):
         "word_chars": sum(map(len, words)),
         "n_symbols": sum(character in "#*$%&|<>" for character in text or ""),
         "n_dup_lines": len(lines) - len(set(lines)),
-        "n_repeat_words": len({at + step for at, window in enumerate(windows) if seen[window] > 1 for step in range(3)}),
+        "n_repeat_words": len(
+            {at + step for at, window in enumerate(windows) if seen[window] > 1 for step in range(3)}
+        ),
     }
 
 
