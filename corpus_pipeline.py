@@ -60,7 +60,9 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     A null or empty text is one piece, of the end token. `emberline.llm.packing.sequences` joins the pieces up.
     """
     placed = pack_documents(docs, tokenizer_path(PACKING_TOKENIZER))
-    return placed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset", "ids")
+    return placed.select(
+        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset", "ids"
+    )
 
 
 STAGES = [
