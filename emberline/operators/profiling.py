@@ -106,7 +106,9 @@ def histograms(
     if summarized is None:
         extremes = long_values(df, columns).groupBy("column_no").agg(F.min("value"), F.max("value"))
     else:
-        extremes = summarized.select(F.array_position(F.lit(list(columns)), F.col("feature")) - 1, "min_value", "max_value")
+        extremes = summarized.select(
+            F.array_position(F.lit(list(columns)), F.col("feature")) - 1, "min_value", "max_value"
+        )
     for number, low, high in extremes.dropna().collect():
         if low == high:
             low, high = low - 0.5, high + 0.5

@@ -77,7 +77,11 @@ def profile_splits(spark: SparkSession, splits_dir: str, output_dir: str) -> Pro
             store("summary", summary, FEATURES)
             store("histograms", partial(histograms, summarized=tables["summary"]), FEATURES)
 
-        others = [("counts", split_class_counts), ("correlations", correlations, FEATURES), ("class_means", class_means, FEATURES)]
+        others = [
+            ("counts", split_class_counts),
+            ("correlations", correlations, FEATURES),
+            ("class_means", class_means, FEATURES),
+        ]
         run_together(spark, [store_distributions, *(partial(store, *section) for section in others)])
     pairs = write_and_read(strong_pairs(tables["correlations"]), f"{output_dir}/strong_pairs")
     profile = Profile(**tables, strong_pairs=pairs)

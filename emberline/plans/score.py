@@ -51,7 +51,9 @@ def score_csv(
     model = load_model(spark, model_dir)
     features = model.scaler.features
     rows, names = read_csv_as_text(spark, csv_path, multi_line)
-    bound = (name if name in features and names.index(name) == place else f"_{place}" for place, name in enumerate(names))
+    bound = (
+        name if name in features and names.index(name) == place else f"_{place}" for place, name in enumerate(names)
+    )
     numbers = {feature: csv_fields.number(sql.identifier(feature)) for feature in features}
     scored = score_table(rows.toDF(*bound), model, descriptions, numbers)
     write_csv(scored.toDF(*names, *PREDICTION_NAMES), f"{output_dir}/predictions")

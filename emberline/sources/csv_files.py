@@ -116,9 +116,8 @@ def read_splits(spark: SparkSession, path: str, splits: Sequence[str] = SPLITS,
 
     Raises ValueError if the folders come from different runs of `write_splits`, as they could then share rows.
     """
-    present = [split for split in files.list_names(spark, path) if split in SPLITS]
-    marks = ([name for name in files.list_names(spark, f"{path}/{split}") if name.startswith(_RUN_MARK)] for split in present)
-    if len(set(map(tuple, marks))) > 1:
+    listings = (files.list_names(spark, f"{path}/{name}") for name in files.list_names(spark, path) if name in SPLITS)
+    if len({tuple(name for name in names if name.startswith(_RUN_MARK)) for names in listings}) > 1:
         raise ValueError(f"the split folders in {path} come from different runs; prepare them again")
 
     def read_folder(split: str) -> DataFrame:
@@ -169,4 +168,5 @@ def write_line_files(lines: DataFrame, file_id: str, path: str, lines_per_piece:
     in_order = pieces.sortWithinPartitions(file_id, "piece", "line_no").drop("line_no")
     replacing(in_order).partitionBy(file_id, "piece").text(path)
     # Only Spark's text writer lets each file have its own columns, and it takes no other suffix.
-    files.change_own_suffixes(lines.sparkSession, re.sub(r"[][{}*?\\]", r"\\\g<0>", path) + "/*/*/part-*", ".txt", ".csv")
+    literal_path = re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+    files.change_own_suffixes(lines.sparkSession, f"{literal_path}/*/*/part-*", ".txt", ".csv")

@@ -65,7 +65,9 @@ class UploadResults:
         due = spread(data_lines(batch)).unionByName(waiting)
         uploads = data_lines(batch).select("upload_id").union(waiting.select("upload_id")).distinct()
         new_headers = read_headers(batch, model.scaler.features)
-        self._headers.replace_keys(new_headers.select("upload_id", "accepted", "missing_columns", "places"), ["upload_id"])
+        self._headers.replace_keys(
+            new_headers.select("upload_id", "accepted", "missing_columns", "places"), ["upload_id"]
+        )
         known = self._headers.read(self._headers.partitions_of(uploads))
         headers = known.join(uploads, "upload_id", "left_semi").select("upload_id", "accepted", "places")
 

@@ -24,7 +24,9 @@ def on_two_clusters(spark, monkeypatch):
     def cluster(cores):
         with monkeypatch.context() as patch:
             patch.setattr(SparkContext, "defaultParallelism", cores)
-            with settings(spark, {"spark.sql.shuffle.partitions": cores, "spark.sql.leafNodeDefaultParallelism": cores}):
+            with settings(
+                spark, {"spark.sql.shuffle.partitions": cores, "spark.sql.leafNodeDefaultParallelism": cores}
+            ):
                 yield
 
     def run(job):

@@ -14,7 +14,14 @@ from emberline.streaming.uploads import UploadResults
 from tests.odd_tables import HEADER, line_with
 from tests.support import rows
 
-LINES = [(1, 1, HEADER), (1, 2, line_with()), (1, 3, "junk"), (1, 4, line_with(prcp_sum_0="")), (2, 1, "name,city"), (2, 2, "bob,paris")]
+LINES = [
+    (1, 1, HEADER),
+    (1, 2, line_with()),
+    (1, 3, "junk"),
+    (1, 4, line_with(prcp_sum_0="")),
+    (2, 1, "name,city"),
+    (2, 2, "bob,paris"),
+]
 
 
 def lines_of(spark, lines):
@@ -33,7 +40,9 @@ def medians_dir(spark, small_dir, model, tmp_path_factory):
 def test_medians_give_no_class_to_junk_in_a_batch_or_a_preview(spark, medians_dir, descriptions, tmp_path):
     scored = score_uploads(lines_of(spark, LINES), medians_dir, descriptions, str(tmp_path)).lines
     for result in (scored, uploads.preview(lines_of(spark, LINES), load_model(spark, medians_dir))):
-        assert rows(result.selectExpr("upload_id", "line_no", "predicted_class IS NULL")) == [(1, 2, False), (1, 3, True), (1, 4, True)]
+        assert rows(result.selectExpr("upload_id", "line_no", "predicted_class IS NULL")) == [
+            (1, 2, False), (1, 3, True), (1, 4, True)
+        ]
     assert [path.suffix for path in (tmp_path / "files").rglob("part-*")] == [".csv"]
 
 
@@ -46,7 +55,9 @@ def test_medians_give_no_class_to_junk_on_the_stream(spark, medians_dir, tmp_pat
 
 def test_a_batch_hands_on_only_the_lines_that_still_wait(spark, model, tmp_path):
     results = UploadResults(spark, str(tmp_path))
-    parked = lambda batch_id: rows(spark.read.parquet(f"{tmp_path}/parked/batch={batch_id}").select("upload_id", "line_no"))
+    parked = lambda batch_id: rows(
+        spark.read.parquet(f"{tmp_path}/parked/batch={batch_id}").select("upload_id", "line_no")
+    )
     for batch_id, lines in enumerate([[LINES[2], LINES[5]], [LINES[0]], [LINES[3], LINES[4]]]):
         results.add_batch(lines_of(spark, lines), batch_id, model)
     assert [parked(batch_id) for batch_id in range(3)] == [[(1, 3), (2, 2)], [(2, 2)], []]
@@ -54,7 +65,9 @@ def test_a_batch_hands_on_only_the_lines_that_still_wait(spark, model, tmp_path)
 
 
 def test_a_line_break_in_quotes_and_a_repeated_name_survive(spark, small_dir, descriptions, tmp_path):
-    header, record = ["note", *HEADER.split(","), "temp_mean_0", "note"], ['two\nlines, "quoted"', *line_with().split(","), "junk", "x"]
+    header, record = ["note", *HEADER.split(","), "temp_mean_0", "note"], [
+        'two\nlines, "quoted"', *line_with().split(","), "junk", "x"
+    ]
     with open(tmp_path / "in.csv", "w", newline="") as file:
         csv.writer(file, lineterminator="\n").writerows([header, record])
     score_csv(spark, str(tmp_path / "in.csv"), small_dir, descriptions, str(tmp_path / "out"))
