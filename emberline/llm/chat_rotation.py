@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from emberline.llm.frames import join_on, join_side
+from emberline.llm.frames import join_on, join_side, map_batches
 from emberline.llm.tokenization import broadcast_encoder
 from emberline.llm.words import as_lists, bounds_of, chunks, run_sums
 from emberline.support.workspace import materialize
@@ -105,7 +105,7 @@ def with_token_masks(examples: DataFrame, tokenizer_file: str) -> DataFrame:
             }
             yield pa.record_batch({name: chunk[name] for name in chunk.schema.names} | added)
 
-    return result.mapInArrow(encode, result.schema)
+    return map_batches(result, encode, result.schema)
 
 
 def _with_parts(turns: DataFrame, max_turns: int) -> DataFrame:

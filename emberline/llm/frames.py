@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from emberline.llm.words import CHUNK_BYTES, chunks
 from emberline.support.workspace import scratch_folder, write_and_read
@@ -26,6 +27,8 @@ KEY_COLUMNS = "doc_id long, digest long"
 # A table of keys and a few numbers is broadcast up to this many rows, some tens of megabytes.
 BROADCAST_ROWS = 250_000
 
+BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * 2**20
+
 # Writes a DataFrame to a work table and returns that table.
 Store = Callable[[DataFrame], DataFrame]
 
@@ -51,7 +54,27 @@ def map_texts(
         for chunk in chunks(batches, size=chunk_bytes):
             yield pa.record_batch(kernel(chunk))
 
-    return texts.mapInArrow(run, columns)
+    return map_batches(texts, run, columns)
+
+
+def map_batches(
+    df: DataFrame, kernel: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], columns: StructType | str
+) -> DataFrame:
+    """`mapInArrow` for long rows, in little memory.
+
+    Unless the session sets a limit, it gets one on the bytes per batch: 10,000 texts are far more than 10,000
+    ordinary rows, and the JVM and Python each hold a batch twice. Workers outlive their tasks, so each hands
+    back the memory that it has freed.
+    """
+    if df.sparkSession.conf.get(BATCH_BYTES_SETTING, None) is None:
+        df.sparkSession.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from kernel(batches)
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+
+    return df.mapInArrow(run, columns)
 
 
 def keys_in(chunk: pa.RecordBatch) -> dict:

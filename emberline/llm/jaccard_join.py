@@ -31,6 +31,7 @@ from emberline.llm.frames import (
     join_side,
     keyed_texts,
     keys_in,
+    map_batches,
     map_texts,
     unused_name,
     work_tables,
@@ -40,8 +41,8 @@ from emberline.llm.words import as_blobs, as_lists, chunks, from_blobs, mix, run
 from emberline.support.workspace import materialize
 
 # Cells are compared in shards of about this many, and sent there in parcels cut from this many bytes of sketches.
-SHARD_CELLS = 1_000_000
-PARCEL_BYTES = 8 * 2**20
+SHARD_CELLS = 500_000
+PARCEL_BYTES = 4 * 2**20
 
 HUBS_PER_NODE = 2
 
@@ -149,7 +150,7 @@ def _shared_cells(sketches: DataFrame) -> DataFrame:
         return pa.table({"node": nodes[shared], "signature": signatures[shared]})
 
     cells = sketches.where("n_filled > 0").select("node", "band", "cells")
-    parcels = cells.mapInArrow(pack, "shard long, signatures binary, nodes binary")
+    parcels = map_batches(cells, pack, "shard long, signatures binary, nodes binary")
     return parcels.groupBy("shard").applyInArrow(compare, "node long, signature long")
 
 

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emberline.llm.frames import KEY, KEY_COLUMNS, keyed_texts, keys_in, map_texts, work_tables
+from emberline.llm.frames import KEY, KEY_COLUMNS, keyed_texts, keys_in, map_batches, map_texts, work_tables
 from emberline.llm.words import (
     ALPHANUMERIC,
     GOLDEN,
@@ -40,7 +40,7 @@ from emberline.support.workspace import materialize
 END, UNKNOWN, FIRST_WORD = 0, 1, 2
 
 # A block is made from this much text, and a shard serves this many occurrences of the n-grams of one order.
-BLOCK_BYTES = 3 * 2**20
+BLOCK_BYTES = 4 * 2**20
 SHARD_NGRAMS = 2_000_000
 
 
@@ -201,7 +201,7 @@ def _total_counts(blocks: DataFrame, corpus: _Corpus) -> DataFrame:
             {"block": requests["block"], "shard": requests["shard"], "totals": as_blobs(totals.ravel(), 2 * bounds)}
         )
 
-    requests = blocks.mapInArrow(ask, "block long, shard long, ngrams binary, counts binary")
+    requests = map_batches(blocks, ask, "block long, shard long, ngrams binary, counts binary")
     return requests.groupBy("shard").applyInArrow(answer, "block long, shard long, totals binary")
 
 

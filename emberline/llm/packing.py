@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emberline.llm.frames import KEY, KEY_COLUMNS, keyed_texts, keys_in, map_texts
+from emberline.llm.frames import KEY, KEY_COLUMNS, keyed_texts, keys_in, map_batches, map_texts
 from emberline.llm.tokenization import TOKEN_ID, broadcast_encoder
 from emberline.llm.words import as_blobs, ranges
 
@@ -127,7 +127,7 @@ def place_pieces(pieces: DataFrame, n_docs: int, settings: PackingSettings = Pac
             placed = {"sequence_id": pa.array(sequence_ids, pa.int64()), "offset": pa.array(offsets, pa.int64())}
             yield pa.record_batch({name: batch[name] for name in batch.schema.names} | placed)
 
-    return ordered.mapInArrow(place, dealt.schema)
+    return map_batches(ordered, place, dealt.schema)
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, settings: PackingSettings = PackingSettings()) -> DataFrame:

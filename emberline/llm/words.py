@@ -99,10 +99,11 @@ def from_blobs(blobs: pa.Array | pa.ChunkedArray, dtype: type) -> tuple[np.ndarr
 def chunks(
     batches: Iterable[pa.RecordBatch], column: str = "text", size: int = CHUNK_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """Cut batches into slices with about `size` bytes in `column`; a row is never split."""
+    """Cut batches into even slices with about `size` bytes in `column`; a row is never split."""
     for batch in batches:
-        ends = np.cumsum(pc.binary_length(batch[column]).fill_null(0).to_numpy() + 32, dtype=np.int64)
-        firsts = np.flatnonzero(run_starts(ends // size))
+        lengths = pc.binary_length(batch[column]).fill_null(0).to_numpy().astype(np.int64) + 8
+        n_slices = max(round(lengths.sum() / size), 1)
+        firsts = np.flatnonzero(run_starts(bounds_of(lengths)[:-1] * n_slices // max(lengths.sum(), 1)))
         for first, stop in zip(firsts, [*firsts[1:], len(batch)]):
             yield batch.slice(first, stop - first)
 
