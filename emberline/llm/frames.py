@@ -139,5 +139,9 @@ def join_on(left: DataFrame, right: DataFrame, columns: Sequence[str], how: str
 
 
 def stable_sample(df: DataFrame, n_rows: int, seed: int, *key: Column | str) -> DataFrame:
-    """The `n_rows` rows whose `key` hashes lowest, which are the same under any partitioning."""
-    return df.orderBy(F.xxhash64(F.lit(seed), *key), *key).limit(n_rows)
+    """At most `n_rows` rows, those whose `key` hashes lowest, which are the same under any partitioning.
+
+    Rows whose hash is too high to stand a chance are dropped first, or every task would send its lowest to one.
+    """
+    draw = F.pmod(F.xxhash64(F.lit(seed), *key), F.lit(2**53)) / 2**53
+    return df.where(draw < (2 * n_rows + 100) / max(df.count(), 1)).orderBy(draw, *key).limit(n_rows)
