@@ -16,9 +16,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberline.llm.frames import KEY, KEY_COLUMNS, keyed_texts, keys_in, map_batches, map_texts
-from emberline.llm.tokenization import TOKEN_ID, broadcast_encoder
+from emberline.llm.tokenization import broadcast_encoder
 from emberline.llm.words import as_blobs, ranges
 
+TOKEN_ID = np.dtype("<u4")
+
 # A sequence's id is its shard's number times this, plus its number within the shard.
 SHARD_STRIDE = 2**32
 
@@ -98,7 +100,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, settings: PackingSettings
         }
 
     columns = f"{KEY_COLUMNS}, piece int, start long, length long, ids binary"
-    return map_texts(keyed_texts(docs), cut, columns, chunk_bytes=2 * 2**20)
+    return map_texts(keyed_texts(docs), cut, columns)
 
 
 def place_pieces(pieces: DataFrame, n_docs: int, settings: PackingSettings = PackingSettings()) -> DataFrame:

@@ -13,13 +13,11 @@ from tokenizers import Tokenizer
 from emberline.llm.frames import WorkerCopy
 from emberline.llm.words import Words, bounds_of, ranges, run_sums
 
-TOKEN_ID = np.dtype("<u4")
-
-# A worker remembers the ids of this many words, in about 100 MB, and then starts afresh.
+# A worker remembers the ids of this many words, in about 70 MB, and then starts afresh.
 CACHE_WORDS = 3_000_000
 
 # The tokenizer is given about this many characters at a time, since it needs some hundred bytes for each.
-ENCODE_CHARS = 100_000
+ENCODE_CHARS = 25_000
 
 _SPACING_PROBE = "It's a  test,\tof\r\nspacing:\v12 3\f(and) é ́x. \n\n The end "
 
@@ -43,7 +41,6 @@ class Encoder:
 
     def __init__(self, definition: str):
         self._definition, self._tokenizer = definition, None
-        self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one after the other, and the bounds of each text's ids; a null text has none."""
@@ -67,7 +64,9 @@ class Encoder:
     def _load(self) -> None:
         # Spark runs one task per core already.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self._tokenizer = Tokenizer.from_str(self._definition)
+        self._tokenizer, self._definition = Tokenizer.from_str(self._definition), None
+        self._id_type = np.min_scalar_type(max(self._tokenizer.get_vocab_size(), 2**16) - 1)
+        self._forget()
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         whole, by_word = (self._encode_each(parts)[0] for parts in ([_SPACING_PROBE], _SPACING_PROBE.split()))
@@ -75,7 +74,7 @@ class Encoder:
 
     def _forget(self) -> None:
         self._known, self._entry_of = np.empty(0, np.uint64), np.empty(0, np.int32)
-        self._ids, self._id_bounds = np.empty(0, TOKEN_ID), np.zeros(1, np.int32)
+        self._ids, self._id_bounds = np.empty(0, self._id_type), np.zeros(1, np.int32)
 
     def _entries(self, hashes: np.ndarray, words: Words, examples: np.ndarray) -> np.ndarray:
         """The cache entries of the sorted, distinct `hashes`, after encoding the words that are new."""
@@ -102,5 +101,5 @@ class Encoder:
                 encoding.ids
                 for encoding in self._tokenizer.encode_batch_fast(texts[start:end], add_special_tokens=False)
             ]
-        ids = pa.array(lists, pa.list_(pa.uint32()))
+        ids = pa.array(lists, pa.list_(pa.from_numpy_dtype(self._id_type)))
         return ids.values.to_numpy(), np.diff(ids.offsets.to_numpy())
