@@ -50,11 +50,58 @@ _STATION_FEATURES = f"""(
 
 STATION_FEATURES = f"SELECT * EXCLUDE (last_received_at) FROM {_STATION_FEATURES}"
 
+STORED_STATION_FEATURES = f"""
+SELECT station_id, report_day, report_id, {ALL_FEATURES}, days_reported
+FROM {_STATION_FEATURES} JOIN {CURRENT_REPORTS} USING (station_id, report_day)"""
+
 STATION_SEVERITY = f"""
 SELECT station_id, report_day, {letter("predicted_index")} AS predicted_class, confidence,
        probabilities[6] + probabilities[7] AS severe_probability
 FROM {predicted(_STATION_FEATURES)}"""
 
+SEVERE_SPELLS = f"""
+WITH days AS MATERIALIZED ({STATION_SEVERITY}),
+severe AS (FROM days WHERE predicted_class IN ('F', 'G')),
+starts AS (
+    SELECT station_id, report_day AS first_day FROM severe
+    EXCEPT SELECT station_id, report_day + 1 FROM severe
+)
+SELECT station_id, first_day, max(report_day) AS last_day, count(*)::INT AS day_count,
+       max(predicted_class) AS worst_class, max(severe_probability) AS peak_probability,
+       bool_or(report_day = latest_day) AS ongoing
+FROM (
+    SELECT severe.*, first_day FROM severe
+    ASOF JOIN starts ON severe.station_id = starts.station_id AND report_day >= first_day
+) JOIN (SELECT station_id, max(report_day) AS latest_day FROM days GROUP BY ALL) USING (station_id)
+GROUP BY station_id, first_day"""
+
+FIRES_BY_EARLIER_CLASS = f"""
+WITH classed AS MATERIALIZED (
+    FROM ({STATION_SEVERITY})
+    WHERE predicted_class IS NOT NULL AND station_id IN (SELECT station_id FROM stations WHERE {_IS_LOCATED})
+),
+leads AS (SELECT unnest([0, 1, 3, 7]) AS lead_days),
+looking_back AS (
+    SELECT lead_days, station_id, fire_day - lead_days AS report_day
+    FROM (FROM fires WHERE {_IS_LOCATED} AND fire_day IS NOT NULL)
+    LEFT JOIN (FROM ({NEAREST_STATIONS}) WHERE station_rank = 1) USING (objectid) CROSS JOIN leads
+),
+followed AS (
+    SELECT lead_days, coalesce(predicted_class, 'none') AS predicted_class, count(*) AS fire_total,
+           count(DISTINCT (station_id, report_day)) AS hits
+    FROM looking_back LEFT JOIN classed USING (station_id, report_day) GROUP BY ALL
+),
+cells AS (
+    SELECT lead_days, predicted_class, if(predicted_class = 'none', NULL, coalesce(day_total, 0)) AS station_days,
+           coalesce(fire_total, 0) AS fire_count, if(predicted_class = 'none', NULL, coalesce(hits, 0)) AS hit_days
+    FROM leads CROSS JOIN (SELECT unnest(['A', 'B', 'C', 'D', 'E', 'F', 'G', 'none']) AS predicted_class)
+    LEFT JOIN followed USING (lead_days, predicted_class)
+    LEFT JOIN (SELECT predicted_class, count(*) AS day_total FROM classed GROUP BY ALL) USING (predicted_class)
+)
+SELECT *, hit_days / nullif(station_days, 0) AS hit_rate,
+       hit_rate / nullif(sum(hit_days) OVER same_lead / nullif(sum(station_days) OVER same_lead, 0), 0) AS lift
+FROM cells WINDOW same_lead AS (PARTITION BY lead_days)"""
+
 REFRESHED_FEATURES = f"""
 SELECT station_id, report_day, CASE WHEN was_known THEN 'updated' ELSE 'inserted' END AS change_type, {ALL_FEATURES}
 FROM {_STATION_FEATURES} JOIN (
