@@ -72,6 +72,13 @@ def stream_station_day_upsert(spark: SparkSession, data_dir: str, output_dir: st
     return read_keyed_table(spark, folder)
 
 
+def stream_station_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The look-back features of every station and day, kept current as new, late and corrected reports arrive."""
+    folder = output_dir or work_folder(spark, "station-feature-stream")
+    weather.start_station_features(stream_table(spark, data_dir, "station_reports"), folder).awaitTermination()
+    return read_keyed_table(spark, folder)
+
+
 def stream_score_uploads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """How many lines of each upload got each class, stayed unscored or were refused."""
     folder = output_dir or work_folder(spark, "upload-stream")

@@ -1,4 +1,4 @@
-"""Jobs on arriving weather: label new deliveries, and keep the stations' daily table current."""
+"""Jobs on arriving weather: label new deliveries, and keep the stations' daily reports and features current."""
 
 from __future__ import annotations
 
@@ -9,10 +9,12 @@ from emberline.functions.calendar import month_number
 from emberline.operators.deliveries import parse_deliveries
 from emberline.operators.labelling import Labeller
 from emberline.operators.lookback import STATION_DAY, current_reports
+from emberline.plans.station_features import STATION_BUCKETS, create_feature_table, feature_changes, feature_table
 from emberline.schema import FIRE_ID, LABEL, SCORE
 from emberline.sources.keyed_table import KeyedTable
 from emberline.sources.models import load_labeller, save_labeller
 from emberline.streaming.control import append_to_table, for_each_batch, table_folder
+from emberline.support.workspace import scratch_folder
 
 
 def start_delivery_labels(
@@ -43,3 +45,26 @@ def start_station_days(reports: DataFrame, output_dir: str, interval: str | None
         table.log_changes(current_reports(batch), STATION_DAY, ["report_id"])
 
     return for_each_batch(reports, upsert, output_dir, interval)
+
+
+def start_station_features(
+    reports: DataFrame, output_dir: str, interval: str | None = None, station_buckets: int = STATION_BUCKETS
+) -> StreamingQuery:
+    """Keep the look-back features of every station and day current. A batch writes only the rows that it revises.
+
+    Those are its own days and the later ones whose windows hold them. The table is the only state and changes in one
+    step per batch, so it always equals a rebuild from the reports so far: none is too late, and a replay does nothing.
+    """
+    spark, path = reports.sparkSession, table_folder(output_dir)
+    table = feature_table(spark, path, station_buckets)
+
+    def upsert(batch: DataFrame, _: int) -> None:
+        if not table.exists():
+            create_feature_table(batch, path, station_buckets)
+            return
+        with scratch_folder(spark, "feature-changes") as folder:
+            changes = feature_changes(table, batch, folder)
+            if not changes.isEmpty():
+                table.log_changes(changes.drop("change_type"), STATION_DAY)
+
+    return for_each_batch(reports, upsert, output_dir, interval)

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from emberline.queries import streams, streams_sql
+from emberline.queries import stations_sql, streams, streams_sql
 from emberline.sources.snapshots import Snapshots
 from emberline.sources.tables import read_table, stream_table
 from emberline.streaming import requests
@@ -101,3 +101,16 @@ def test_refused_uploads_are_recorded_with_what_they_lack(spark, odd_dir, tmp_pa
     assert dict(rows(results.refusals()))[5] == ["temp_mean_0"]
     stored = read_table(spark, odd_dir, "upload_lines").where("line_no > 1 AND trim(line) != ''")
     assert rows(results.lines().select(stored.columns)) == rows(stored)
+
+
+def test_station_features_equal_a_rebuild_after_every_batch_and_replay(spark, odd_dir, tmp_path):
+    arrivals = Arrivals(odd_dir, "station_reports", tmp_path)
+    for batch_id in range(3):
+        arrivals.deliver()
+        result = streams.stream_station_features(spark, arrivals.data_dir, arrivals.output_dir)
+        assert_same_rows(result, run_sql(stations_sql.STORED_STATION_FEATURES, arrivals.data_dir))
+        arrivals.forget_commit(batch_id)
+    table = Snapshots(spark, f"{arrivals.output_dir}/table")
+    before = table.head()
+    streams.stream_station_features(spark, arrivals.data_dir, arrivals.output_dir)
+    assert table.head() == before and len(before[1]["pending"]) == 2
