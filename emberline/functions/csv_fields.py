@@ -15,6 +15,7 @@ _WHOLE_NUMBER = r"^[ \t]*+[+-]?+[0-9]++[ \t]*+\z"
 _QUOTED_FIELD = r'"[^"]*+(?:""[^"]*+)*+"'
 _FIELD_AND_COMMA = rf"({_QUOTED_FIELD}|[^,]*+),"
 _ONLY_QUOTED_FIELD = rf"^{_QUOTED_FIELD}\z"
+_ENDS_IN_QUOTES = rf'^(?:(?:{_QUOTED_FIELD}[^,]*+|(?!")[^,]*+),)*+"[^"]*+(?:""[^"]*+)*+\z'
 
 
 def is_blank(value: str) -> str:
@@ -33,6 +34,11 @@ def split_line(line: str) -> str:
     )
 
 
+def ends_in_quotes(line: str) -> str:
+    """Whether a line that starts a record stops in the middle of a quoted field."""
+    return f"(contains({line}, '\"') AND ({line}) RLIKE {sql.text(_ENDS_IN_QUOTES)})"
+
+
 def quote(value: str) -> str:
     """A value as a CSV field: quoted where it has to be, and empty for null."""
     needs_quotes = f"{value} RLIKE " + sql.text(r'[",\r\n]')

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emberline.functions import csv_fields, sql
@@ -13,9 +13,16 @@ from emberline.operators.imputation import MedianImputer, with_missing_count
 from emberline.operators.layout import spread
 from emberline.operators.requests import classify_requests
 from emberline.operators.scoring import Classifier, prediction_columns, score_table
-from emberline.operators.text_lines import data_lines
+from emberline.operators.text_lines import data_lines, with_fields
 from emberline.operators.uploads import PREDICTION_NAMES, classify_lines, join_headers, read_headers, result_lines
-from emberline.sources.csv_files import read_csv, read_csv_as_text, read_line_files, write_csv, write_line_files
+from emberline.sources.csv_files import (
+    read_csv,
+    read_csv_as_text,
+    read_line_files,
+    read_record_files,
+    write_csv,
+    write_line_files,
+)
 from emberline.sources.models import load_model
 from emberline.support.small_tables import small_table
 from emberline.support.threads import run_together
@@ -96,18 +103,39 @@ def score_uploads(lines: DataFrame, model_dir: str, descriptions: Sequence[str],
 
 
 def score_upload_folder(
-    spark: SparkSession, upload_dir: str, model_dir: str, descriptions: Sequence[str], output_dir: str
+    spark: SparkSession,
+    upload_dir: str,
+    model_dir: str,
+    descriptions: Sequence[str],
+    output_dir: str,
+    multi_line: bool = True,
 ) -> DataFrame:
     """`score_uploads` for a folder of users' files. Returns the report with each file's `path`.
 
-    The table `uploads` in `output_dir` says which id each path was given.
+    The table `uploads` in `output_dir` says which id each path was given. With `multi_line`, quoted fields may
+    hold line breaks, and `line_no` counts records. Turning it off saves two shuffles of the lines.
     """
     with job_scope(spark, "upload-folder"):
-        lines = read_line_files(spark, upload_dir, "upload_id")
+        lines = (read_record_files if multi_line else read_line_files)(spark, upload_dir, "upload_id")
         paths = write_and_read(lines.where("line_no = 1").select("upload_id", "path"), f"{output_dir}/uploads")
         return paths.join(score_uploads(lines.drop("path"), model_dir, descriptions, output_dir).report, "upload_id")
 
 
+def read_result_records(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The result files of `score_uploads`, read back: `upload_id`, `record_no` from 1, and the written `fields`."""
+    records = read_record_files(spark, f"{output_dir}/files", "file_id").where("line_no > 1")
+    folders = r"upload_id(?:=|%3D)(-?\d+)/piece(?:=|%3D)(\d+)/[^/]*$"
+    pieces = records.groupBy("file_id", "path").count().select(
+        "file_id",
+        F.regexp_extract("path", folders, 1).cast("bigint").alias("upload_id"),
+        F.regexp_extract("path", folders, 2).cast("bigint").alias("piece"),
+        "count",
+    )
+    before = F.sum("count").over(Window.partitionBy("upload_id").orderBy("piece", "file_id")) - F.col("count")
+    placed = with_fields(records).join(pieces.withColumn("records_before", before), "file_id")
+    return placed.selectExpr("upload_id", "records_before + line_no - 1 AS record_no", "fields")
+
+
 def score_archive(weather: DataFrame, model: Classifier, descriptions: Sequence[str], output_dir: str) -> DataFrame:
     """Classify raw weather, with its own medians standing in for gaps, and return the written CSV files.
 

@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from emberline.functions import csv_fields, sql
 from emberline.operators.deliveries import parse_deliveries
+from emberline.operators.records import join_quoted_lines
 from emberline.operators.splitting import rows_of, union_splits
 from emberline.operators.text_lines import LINES_PER_PIECE, piece_number
 from emberline.schema import FEATURES, FIRE_ID, LABEL, PREPARED_COLUMNS, SPLITS
@@ -133,13 +134,14 @@ def read_splits(spark: SparkSession, path: str, splits: Sequence[str] = SPLITS,
     return union_splits(dict(zip(splits, folders)))
 
 
-def read_line_files(spark: SparkSession, path: str, file_id: str) -> DataFrame:
+def read_line_files(spark: SparkSession, path: str, file_id: str, line_end: str | None = None) -> DataFrame:
     """The text files under `path` as rows of (`file_id`, `path`, `line_no`, `line`); ids rise with the paths.
 
     A long file is read by many tasks. Each numbers the lines of its block, and a running total of the
     blocks' sizes says where a block starts. The windows see one row per block, no more than Spark lists.
+    Any usual line break ends a line, unless `line_end` names the only one.
     """
-    text = spark.read.text(path, recursiveFileLookup=True).selectExpr(
+    text = spark.read.text(path, recursiveFileLookup=True, lineSep=line_end).selectExpr(
         "_metadata.file_path AS path",
         "_metadata.file_block_start AS block",
         "monotonically_increasing_id() AS serial",
@@ -156,6 +158,17 @@ def read_line_files(spark: SparkSession, path: str, file_id: str) -> DataFrame:
     return lines.join(blocks, ["path", "block"]).selectExpr(file_id, "path", "serial + shift AS line_no", "line")
 
 
+def read_record_files(spark: SparkSession, path: str, file_id: str) -> DataFrame:
+    """Like `read_line_files`, but each `line` is a whole CSV record, with the line breaks of its quoted fields.
+
+    Records end in a line feed, with or without a carriage return before it. The result is a stored table.
+    """
+    lines = read_line_files(spark, path, file_id, line_end="\n")
+    paths = lines.where("line_no = 1").select(file_id, "path")
+    records = join_quoted_lines(lines, file_id).join(paths, file_id)
+    return materialize(records.select(file_id, "path", "line_no", "line"), "file-records")
+
+
 def write_line_files(lines: DataFrame, file_id: str, path: str, lines_per_piece: int = LINES_PER_PIECE) -> None:
     """Replace `path` by one subfolder of CSV files per file of (`file_id`, `line_no`, `line`) rows, lines in order.
 

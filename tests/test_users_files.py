@@ -1,13 +1,17 @@
 """Users' files that are junk, oddly formed or late. All their content is made up for the tests."""
 
 import csv
+import io
+import random
 from dataclasses import replace
 
 import pytest
 
+from emberline.functions import csv_fields
 from emberline.operators import uploads
 from emberline.operators.labelling import SEVERITY_WITH_ALL_FEATURES, Labeller
-from emberline.plans.score import score_csv, score_uploads
+from emberline.operators.records import join_quoted_lines
+from emberline.plans.score import read_result_records, score_csv, score_upload_folder, score_uploads
 from emberline.sources.models import load_model, save_model
 from emberline.sources.tables import read_table
 from emberline.streaming.uploads import UploadResults
@@ -75,3 +79,45 @@ def test_a_line_break_in_quotes_and_a_repeated_name_survive(spark, small_dir, de
     names, fields = csv.reader(written.open(encoding="utf-8", newline=""))
     assert names == [*header, *uploads.PREDICTION_NAMES]
     assert fields[: len(record)] == record and fields[len(record)] in list("ABCDEFG")
+
+
+@pytest.mark.parametrize("lines_per_piece", [2, 1000])
+def test_records_are_those_of_a_sequential_reader_wherever_pieces_end(spark, lines_per_piece):
+    draw = random.Random(7)
+    fields = ["", "plain", '5" pipe', '"a,b"', '"a\nb"', '"\n\n"', '"a\r\nb"', '"x""\n""y"', '"\n,""\n"', '""']
+
+    def record():
+        return ",".join(draw.choices(fields, k=3)) + draw.choice(["\n", "\r\n"])
+
+    texts = ["".join(record() for _ in range(12)) for _ in range(20)]
+    lines = [(file, *line) for file, text in enumerate(texts) for line in enumerate(text.split("\n")[:-1], start=1)]
+    records = join_quoted_lines(lines_of(spark, lines), "upload_id", lines_per_piece)
+    expected = [
+        (file, *found)
+        for file, text in enumerate(texts)
+        for found in enumerate(csv.reader(io.StringIO(text, newline="")), start=1)
+    ]
+    assert sorted(rows(records.selectExpr("upload_id", "line_no", csv_fields.split_line("line")))) == expected
+
+
+def test_a_folder_of_files_with_line_breaks_is_scored_file_by_file(spark, small_dir, descriptions, tmp_path):
+    names, values, note = HEADER.split(","), line_with().split(","), ' größer,\r\n\n"火" '
+    uploaded = {
+        "a.csv": [["two\nlines", *names, names[0]], [note, *values, "junk"], [" x ", "", *values[1:], "1"]],
+        "b.csv": [names[::-1], values[::-1]],
+        "c.csv": [names[2:], values[2:]],
+    }
+    (tmp_path / "in").mkdir()
+    for name, records in uploaded.items():
+        with open(tmp_path / "in" / name, "w", encoding="utf-8", newline="") as file:
+            csv.writer(file).writerows(records)
+    report = score_upload_folder(spark, str(tmp_path / "in"), small_dir, descriptions, str(tmp_path / "out"))
+    assert rows(report.select("upload_id", "missing_columns", "rows", "rows_scored")) == [
+        (1, [], 2, 1), (2, [], 1, 1), (3, names[:2], 0, 0)
+    ]
+    (written,) = (tmp_path / "out" / "files" / "upload_id=1").rglob("part-*.csv")
+    header, scored, unscored = csv.reader(written.open(encoding="utf-8", newline=""))
+    assert [record[: -len(uploads.PREDICTION_NAMES)] for record in (header, scored, unscored)] == uploaded["a.csv"]
+    assert rows(read_result_records(spark, str(tmp_path / "out"))) == [
+        (1, 1, scored), (1, 2, unscored), (2, 1, values[::-1] + scored[-len(uploads.PREDICTION_NAMES) :])
+    ]
