@@ -15,12 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from emberline import queries
 from emberline.learning.settings import DEFAULT_SETTINGS, TrainingSettings
 from emberline.operators.scoring import MissingColumnsError
-from emberline.plans import ingest, prepare, profile, score, station_features, train
+from emberline.plans import ingest, prepare, profile, score, station_features, train, update
 from emberline.schema import CLASS_DESCRIPTIONS, CLASS_NAMES, FEATURES, SEED
-from emberline.sources.csv_files import read_line_files
+from emberline.sources.csv_files import read_line_files, read_splits
 from emberline.sources.models import load_class_descriptions, load_model
 from emberline.sources.tables import read_table, stream_table
 from emberline.streaming.requests import start_answers
+from emberline.streaming.weather import start_station_features
 
 
 def available_queries() -> dict[str, Callable[..., DataFrame]]:
@@ -86,6 +87,12 @@ def _train(spark: SparkSession, options: argparse.Namespace) -> None:
     spark.read.parquet(f"{options.output}/classification_report").show()
 
 
+def _update_model(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Train a saved model further on the split folders, and replace it if that lowers its val loss."""
+    settings = TrainingSettings(workers=options.workers, max_epochs=options.max_epochs, seed=options.seed)
+    update.update_model(read_splits(spark, options.splits), options.model, options.output, settings).report.show()
+
+
 def _score(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write a CSV file back with predictions."""
     descriptions = _descriptions(spark, options)
@@ -95,7 +102,8 @@ def _score(spark: SparkSession, options: argparse.Namespace) -> None:
 def _score_uploads(spark: SparkSession, options: argparse.Namespace) -> None:
     """Score or refuse every file in a folder, whatever columns each one has."""
     descriptions = _descriptions(spark, options)
-    report = score.score_upload_folder(spark, options.uploads, options.model, descriptions, options.output)
+    multi_line = not options.one_line_records
+    report = score.score_upload_folder(spark, options.uploads, options.model, descriptions, options.output, multi_line)
     report.orderBy("accepted", "upload_id").show(truncate=False)
 
 
@@ -113,6 +121,12 @@ def _answer_requests(spark: SparkSession, options: argparse.Namespace) -> None:
     start_answers(requests, model, _descriptions(spark, options), options.output, options.interval).awaitTermination()
 
 
+def _follow_stations(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Keep the stations' look-back features current as the table station_reports grows."""
+    reports = stream_table(spark, options.data, "station_reports")
+    start_station_features(reports, options.output, options.interval).awaitTermination()
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a ready-made query over a data folder, and show or store its result."""
     result = available_queries()[options.name](spark, options.data)
@@ -139,6 +153,9 @@ def _parser() -> argparse.ArgumentParser:
     usual = DEFAULT_SETTINGS
     seed = {"type": int, "default": SEED}
     classes = {"metavar": "DATA", "help": "take the class descriptions from this folder's table severity_classes"}
+    workers = {"type": int, "default": usual.workers, "help": "tasks that train side by side"}
+    max_epochs = {"type": int, "default": usual.max_epochs}
+    interval = {"help": 'keep watching, at an interval such as "1 minute"'}
     job(_build_features, "data", "output")
     job(_quarantine, "csv", "output")
     job(
@@ -159,22 +176,17 @@ def _parser() -> argparse.ArgumentParser:
         hidden_units={"type": int, "nargs": "+", "default": usual.hidden_units},
         dropout={"type": float, "default": usual.dropout},
         learning_rate={"type": float, "default": usual.learning_rate},
-        workers={"type": int, "default": usual.workers, "help": "tasks that train side by side"},
+        workers=workers,
         batch_size={"type": int, "default": usual.batch_size, "help": "rows per step of each worker"},
-        max_epochs={"type": int, "default": usual.max_epochs},
+        max_epochs=max_epochs,
     )
-    one_line = {"action": "store_true", "help": "no field holds a line break, so many tasks can share a large file"}
+    job(_update_model, "splits", "model", "output", seed=seed, workers=workers, max_epochs=max_epochs)
+    one_line = {"action": "store_true", "help": "no field holds a line break, which makes large files faster to read"}
     job(_score, "csv", "model", "output", classes=classes, one_line_records=one_line)
-    job(_score_uploads, "uploads", "model", "output", classes=classes)
+    job(_score_uploads, "uploads", "model", "output", classes=classes, one_line_records=one_line)
     job(_predict, "model", classes=classes, **dict.fromkeys(FEATURES, {"type": float, "metavar": "X"}))
-    job(
-        _answer_requests,
-        "data",
-        "model",
-        "output",
-        classes=classes,
-        interval={"help": 'keep watching, at an interval such as "1 minute"'},
-    )
+    job(_answer_requests, "data", "model", "output", classes=classes, interval=interval)
+    job(_follow_stations, "data", "output", interval=interval)
     query = job(_query, output={"help": "store the result as Parquet in this new folder"})
     query.add_argument("name", choices=sorted(available_queries()), metavar="name")
     query.add_argument("data")
