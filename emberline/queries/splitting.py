@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.functions.classes import decode
-from emberline.learning.settings import TrainingSettings
+from emberline.learning.settings import DEFAULT_SETTINGS
 from emberline.operators.labelling import class_balance
 from emberline.operators.scaling import Scaler
 from emberline.operators.splitting import rows_of, shuffled_batches, split_by_key, split_stratified
@@ -17,9 +17,9 @@ from emberline.support.workspace import work_folder
 
 # Evaluation keeps no gradients, so its batches can be twice as large.
 BATCH_SIZES = {
-    "train": TrainingSettings.batch_size,
-    "val": 2 * TrainingSettings.batch_size,
-    "test": 2 * TrainingSettings.batch_size,
+    "train": DEFAULT_SETTINGS.rows_per_step,
+    "val": 2 * DEFAULT_SETTINGS.rows_per_step,
+    "test": 2 * DEFAULT_SETTINGS.rows_per_step,
 }
 
 
