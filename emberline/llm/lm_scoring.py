@@ -9,12 +9,13 @@ and a document's own n-grams are taken out of the counts when it is scored, so i
 
 The counts cover every n-gram of every document, and never leave the executors. The corpus is encoded in blocks.
 Each block sends its distinct n-grams and their counts to shards, as packed arrays, and gets the totals back.
-A shard so sees an n-gram once per block, however frequent it is.
+A shard so sees an n-gram once per block, however frequent it is. Words and n-grams are known by their 64-bit
+hashes, and a block learns in the same way which of its words are rare, so no task holds the vocabulary.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,15 +30,19 @@ from emberline.llm.words import (
     Words,
     as_blobs,
     as_lists,
+    as_varints,
     bounds_of,
     from_blobs,
+    from_varints,
+    mix,
     positions_in,
     run_starts,
     run_sums,
 )
 from emberline.support.workspace import materialize
 
-END, UNKNOWN, FIRST_WORD = 0, 1, 2
+# These stand in the place of a word's hash.
+END, UNKNOWN = MARKERS = np.array([1, 2], np.uint64)
 
 # A block is made from this much text, and a shard serves this many occurrences of the n-grams of one order.
 BLOCK_BYTES = 4 * 2**20
@@ -46,31 +51,15 @@ SHARD_NGRAMS = 2_000_000
 
 @dataclass(frozen=True)
 class ModelSettings:
-    """The vocabulary is the target's most frequent words, of those seen `min_count` times; others read as unknown.
-
-    `vocabulary_size` includes the unknown word and the end of a text. It bounds the only table that is broadcast.
-    """
+    """The vocabulary is every word seen `min_count` times, in or outside the target; rarer ones read as unknown."""
 
     order: int = 2
-    vocabulary_size: int = 65_536
     min_count: int = 2
     prior: float = 100.0
 
     def __post_init__(self) -> None:
-        if self.order < 1 or self.vocabulary_size < FIRST_WORD or self.prior <= 0:
-            raise ValueError("expected a positive order and prior, and a vocabulary_size of at least 2")
-        if self.vocabulary_size**self.order > 2**64:
-            raise ValueError("the ids of an n-gram must fit in 64 bits; lower the order or the vocabulary_size")
-
-    @property
-    def id_type(self) -> np.dtype:
-        """The narrowest type for word ids."""
-        return np.min_scalar_type(self.vocabulary_size - 1)
-
-    @property
-    def ngram_type(self) -> np.dtype:
-        """The narrower type that holds the ids of an n-gram as the digits of one number."""
-        return np.dtype(np.uint32 if self.vocabulary_size**self.order <= 2**32 else np.uint64)
+        if self.order < 1 or self.prior <= 0:
+            raise ValueError("expected a positive order and prior")
 
 
 @dataclass(frozen=True)
@@ -81,10 +70,7 @@ class _Corpus:
     n_ids: int
     n_tokens: np.ndarray
     n_texts: np.ndarray
-
-    @property
-    def n_shards(self) -> int:
-        return int(self.n_tokens[1]) // SHARD_NGRAMS + 1
+    n_shards: int
 
 
 def cross_entropy_difference(
@@ -97,46 +83,90 @@ def cross_entropy_difference(
     letters, digits and non-ASCII characters, with A-Z lowered, and the end of the text.
 
     A null or wordless text has no tokens and null scores. Without any target text the scores are all 0.
-    Words of equal frequency enter the vocabulary in the order of their hashes. Repeated rows count each time.
+    Repeated rows count each time.
     """
     texts = keyed_texts(docs, F.coalesce(in_target, F.lit(False)).alias("in_target"))
-    vocabulary = _vocabulary(texts.where("in_target"), settings)
     with work_tables(docs.sparkSession, "lm-scoring") as store:
-        blocks = store(_blocks(texts, vocabulary, settings).withColumn("block", F.monotonically_increasing_id()))
+        blocks = store(_blocks(texts).withColumn("block", F.monotonically_increasing_id()))
         worded = blocks.select(F.inline("docs")).where("n_tokens > 0")
         sizes = worded.groupBy("in_target").agg(F.sum("n_tokens"), F.count("*"))
         totals = np.zeros((2, 2))
         for is_target, *size in sizes.collect():
             totals += np.outer(size, [is_target, 1])
-        corpus = _Corpus(settings, FIRST_WORD + len(vocabulary), *totals)
-        return materialize(_scores(blocks, _total_counts(blocks, corpus), corpus), "lm-scores")
+        n_shards = int(totals[0, 1]) // SHARD_NGRAMS + 1
+        verdicts = store(_rare_words(blocks, n_shards, settings))
+        n_known = verdicts.agg(F.sum("n_known")).first()[0] or 0
+        rare = store(verdicts.groupBy("block").agg(F.collect_list("rare").alias("rare")))
+        marked = blocks.join(rare, "block", "left")
+        corpus = _Corpus(settings, len(MARKERS) + n_known, *totals, n_shards)
+        return materialize(_scores(marked, _total_counts(marked, corpus), corpus), "lm-scores")
 
 
-def _vocabulary(target: DataFrame, settings: ModelSettings) -> np.ndarray:
-    def count(chunk: pa.RecordBatch) -> dict:
-        hashes = Words(chunk["text"], ALPHANUMERIC, lower=True).hashes.view(np.int64)
-        return dict(zip(("word", "n"), np.unique(hashes, return_counts=True)))
-
-    counts = map_texts(target.select("text"), count, "word long, n long", BLOCK_BYTES)
-    totals = counts.groupBy("word").agg(F.sum("n").alias("n"))
-    frequent = totals.where(F.col("n") >= settings.min_count).orderBy(F.desc("n"), "word")
-    return frequent.limit(settings.vocabulary_size - FIRST_WORD).toArrow()["word"].to_numpy().view(np.uint64)
-
-
-def _blocks(texts: DataFrame, vocabulary: np.ndarray, settings: ModelSettings) -> DataFrame:
-    """One row for many documents: their keys and lengths in `docs`, and all their word `ids`."""
-    shared = texts.sparkSession.sparkContext.broadcast(vocabulary)
+def _blocks(texts: DataFrame) -> DataFrame:
+    """One row for many documents: their keys and lengths in `docs`, their distinct `words`, and `ids` into those."""
 
     def encode(chunk: pa.RecordBatch) -> dict:
         words = Words(chunk["text"], ALPHANUMERIC, lower=True)
-        ids = (FIRST_WORD + positions_in(words.hashes, shared.value)).astype(settings.id_type)
-        ids = np.insert(ids, words.bounds[1:][words.counts > 0], END)
+        encoded = pa.array(words.hashes).dictionary_encode()
+        distinct, ids = encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
+        # Frequent words get the small ids, which take fewer bytes.
+        by_frequency = np.argsort(-np.bincount(ids))
         fields = keys_in(chunk) | {"in_target": chunk["in_target"], "n_tokens": words.counts + (words.counts > 0)}
         docs = pa.StructArray.from_arrays(list(fields.values()), list(fields))
-        return {"docs": as_lists(docs, np.array([0, len(chunk)])), "ids": as_blobs(ids, np.array([0, len(ids)]))}
+        return {
+            "docs": as_lists(docs, np.array([0, len(chunk)])),
+            "words": as_blobs(distinct[by_frequency], np.array([0, len(distinct)])),
+            "ids": as_varints(np.argsort(by_frequency)[ids], np.array([0, len(ids)])),
+        }
 
     docs = "docs array<struct<doc_id: long, digest: long, in_target: boolean, n_tokens: long>>"
-    return map_texts(texts, encode, f"{docs}, ids binary", BLOCK_BYTES)
+    return map_texts(texts, encode, f"{docs}, words binary, ids binary", BLOCK_BYTES)
+
+
+def _shard_of(hashes: np.ndarray, n_shards: int) -> np.ndarray:
+    """Shards are ranges of hashes, so sorted hashes are in the order of their shards."""
+    return (hashes >> np.uint64(33)).astype(np.int64) * n_shards >> 31
+
+
+def _requests(blocks: DataFrame, listing: Callable[[pa.RecordBatch], tuple[np.ndarray, ...]]) -> DataFrame:
+    """Rows (block, shard, hashes, counts). `listing` gives a block's ordered shards, hashes and rows of counts."""
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (batch.slice(index, 1) for batch in batches for index in range(len(batch))):
+            shards, hashes, counts = listing(row)
+            firsts = np.flatnonzero(run_starts(shards))
+            bounds = np.append(firsts, len(shards))
+            yield pa.record_batch(
+                {
+                    "block": np.full(len(firsts), row["block"][0].as_py()),
+                    "shard": shards[firsts],
+                    "hashes": as_blobs(hashes, bounds),
+                    "counts": as_varints(counts.ravel(), counts.shape[1] * bounds),
+                }
+            )
+
+    return map_batches(blocks, ask, "block long, shard long, hashes binary, counts binary")
+
+
+def _rare_words(blocks: DataFrame, n_shards: int, settings: ModelSettings) -> DataFrame:
+    """Rows (block, rare, n_known): a block's rare words in one shard. `n_known` adds up to the number of others."""
+
+    def listing(row: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+        words = from_blobs(row["words"], np.uint64)[0]
+        order = np.argsort(words)
+        return _shard_of(words[order], n_shards), words[order], np.bincount(from_varints(row["ids"]))[order, None]
+
+    def answer(requests: pa.Table) -> pa.Table:
+        words, bounds = from_blobs(requests["hashes"], np.uint64)
+        _, slots = np.unique(words, return_inverse=True)
+        is_known = np.bincount(slots, from_varints(requests["counts"])) >= settings.min_count
+        is_rare, n_known = ~is_known[slots], np.zeros(len(requests), np.int64)
+        n_known[0] = is_known.sum()
+        rare = as_blobs(words[is_rare], bounds_of(is_rare)[bounds])
+        return pa.table({"block": requests["block"], "rare": rare, "n_known": n_known})
+
+    requests = _requests(blocks.drop("docs"), listing)
+    return requests.groupBy("shard").applyInArrow(answer, "block long, rare binary, n_known long")
 
 
 class _Block:
@@ -149,19 +179,21 @@ class _Block:
         self.doc_of = np.repeat(np.arange(len(self.lengths)), self.lengths)
         self.in_target = self.docs.field("in_target").to_numpy(zero_copy_only=False)[self.doc_of]
         self.is_first = run_starts(self.doc_of)
-        settings, ngram_type = corpus.settings, corpus.settings.ngram_type
-        ids = from_blobs(row["ids"], settings.id_type)[0].astype(ngram_type)
-        self.slots = np.empty((settings.order, len(ids)), np.int32)
-        ngrams, shards, numbers = [], [], ids
-        for order in range(settings.order):
-            if order:
-                numbers = np.where(self.is_first, END, np.roll(numbers, 1)) * settings.vocabulary_size + ids
-            # An odd factor spreads the numbers evenly and keeps them distinct. Shards are ranges of the result.
-            distinct, slots = np.unique(numbers * GOLDEN.astype(ngram_type), return_inverse=True)
+        words = from_blobs(row["words"], np.uint64)[0]
+        rare = from_blobs(row["rare"][0].values or pa.array([], pa.binary()), np.uint64)[0]
+        tokens = np.where(positions_in(words, rare) < 0, words, UNKNOWN)[from_varints(row["ids"])]
+        tokens = np.insert(tokens, np.cumsum(self.lengths[self.lengths > 0] - 1), END)
+        self.slots = np.empty((corpus.settings.order, len(tokens)), np.int32)
+        ngrams, shards = [], []
+        hashes = opening = np.zeros(1, np.uint64)
+        for order in range(corpus.settings.order):
+            # The history of a text's first word is a run of ends.
+            hashes = mix(np.where(self.is_first, opening, np.roll(hashes, 1)) * GOLDEN + tokens)
+            opening = mix(opening * GOLDEN + END)
+            distinct, slots = np.unique(hashes, return_inverse=True)
             self.slots[order] = slots + sum(map(len, ngrams))
-            leading_bits = (distinct >> (8 * ngram_type.itemsize - 31)).astype(np.int64)
             ngrams.append(distinct)
-            shards.append(order * corpus.n_shards + (leading_bits * corpus.n_shards >> 31))
+            shards.append(order * corpus.n_shards + _shard_of(distinct, corpus.n_shards))
         self.ngrams, self.shards = np.concatenate(ngrams), np.concatenate(shards)
 
     def counts(self) -> np.ndarray:
@@ -178,37 +210,26 @@ class _Block:
 def _total_counts(blocks: DataFrame, corpus: _Corpus) -> DataFrame:
     """Rows (block, shard, totals): the corpus-wide counts of the n-grams that a block sent to a shard."""
 
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (batch.slice(index, 1) for batch in batches for index in range(len(batch))):
-            block = _Block(row, corpus)
-            firsts = np.flatnonzero(run_starts(block.shards))
-            bounds = np.append(firsts, len(block.shards))
-            yield pa.record_batch(
-                {
-                    "block": np.full(len(firsts), row["block"][0].as_py()),
-                    "shard": block.shards[firsts],
-                    "ngrams": as_blobs(block.ngrams, bounds),
-                    "counts": as_blobs(block.counts().astype(np.uint32).ravel(), 2 * bounds),
-                }
-            )
+    def listing(row: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+        block = _Block(row, corpus)
+        return block.shards, block.ngrams, block.counts()
 
     def answer(requests: pa.Table) -> pa.Table:
-        ngrams, bounds = from_blobs(requests["ngrams"], corpus.settings.ngram_type)
-        counts = from_blobs(requests["counts"], np.uint32)[0].reshape(-1, 2)
+        ngrams, bounds = from_blobs(requests["hashes"], np.uint64)
+        counts = from_varints(requests["counts"]).reshape(-1, 2)
         _, slots = np.unique(ngrams, return_inverse=True)
-        totals = np.stack([np.bincount(slots, column).astype(np.float32)[slots] for column in counts.T], axis=1)
+        totals = np.stack([np.bincount(slots, column).astype(np.int64)[slots] for column in counts.T], axis=1)
         return pa.table(
-            {"block": requests["block"], "shard": requests["shard"], "totals": as_blobs(totals.ravel(), 2 * bounds)}
+            {"block": requests["block"], "shard": requests["shard"], "totals": as_varints(totals.ravel(), 2 * bounds)}
         )
 
-    requests = map_batches(blocks, ask, "block long, shard long, ngrams binary, counts binary")
-    return requests.groupBy("shard").applyInArrow(answer, "block long, shard long, totals binary")
+    return _requests(blocks, listing).groupBy("shard").applyInArrow(answer, "block long, shard long, totals binary")
 
 
 def _scores(blocks: DataFrame, totals: DataFrame, corpus: _Corpus) -> DataFrame:
     def score(row: pa.Table, answers: pa.Table) -> pa.Table:
         block = _Block(row, corpus)
-        counts = from_blobs(answers.sort_by("shard")["totals"], np.float32)[0].reshape(-1, 2)
+        counts = from_varints(answers.sort_by("shard")["totals"]).reshape(-1, 2)
         own_counts = [block.own_counts(slots) for slots in block.slots]
         columns = {name: block.docs.field(name) for name in (*KEY, "in_target", "n_tokens")}
         for model, name in enumerate(("target_bits", "background_bits")):

@@ -96,6 +96,28 @@ def from_blobs(blobs: pa.Array | pa.ChunkedArray, dtype: type) -> tuple[np.ndarr
     return values, (offsets - offsets[0]) // values.dtype.itemsize
 
 
+def as_varints(values: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
+    """`as_blobs` for numbers that are not negative and mostly small: seven bits to a byte, the lowest first."""
+    starts = bounds_of(1 + np.searchsorted(128 ** np.arange(1, 9), values, "right"))
+    content, at = np.empty(starts[-1], np.uint8), starts[:-1]
+    while len(values):
+        more = values > 127
+        content[at] = values & 127 | more << 7
+        values, at = values[more] >> 7, at[more] + 1
+    return as_blobs(content, starts[bounds])
+
+
+def from_varints(blobs: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """The values that `as_varints` was given."""
+    content = from_blobs(blobs, np.uint8)[0]
+    ends = np.flatnonzero(content < 128)
+    values, lengths = content[ends].astype(np.int64), np.diff(ends, prepend=-1)
+    for back in range(1, lengths.max(initial=0)):
+        long = np.flatnonzero(lengths > back)
+        values[long] = values[long] << 7 | content[ends[long] - back] & 127
+    return values
+
+
 def chunks(
     batches: Iterable[pa.RecordBatch], column: str = "text", size: int = CHUNK_BYTES
 ) -> Iterator[pa.RecordBatch]:

@@ -14,7 +14,7 @@ from tests.support import rows
 
 
 def brute_force(texts, is_target, settings):
-    frequencies = Counter(word for doc_id, text in texts if is_target(doc_id) for word in plain_words(text))
+    frequencies = Counter(word for _, text in texts for word in plain_words(text))
     vocabulary = {word for word, count in frequencies.items() if count >= settings.min_count}
     n_ids, pad = len(vocabulary) + 2, ["<start>"] * (settings.order - 1)
 
@@ -68,6 +68,18 @@ def test_losses_are_those_of_plain_counting(spark, order, monkeypatch):
     assert_scores(documents(spark, texts), texts, ModelSettings(order=order, prior=5))
 
 
+def test_no_word_is_lost_from_a_large_vocabulary(spark):
+    words = [f"w{number}" for number in range(70_000)]
+    texts = [(0, " ".join(words)), (3, " ".join(words)), (1, " ".join(words[::7]))]
+    assert_scores(documents(spark, texts), texts, ModelSettings())
+
+
+@pytest.mark.parametrize("min_count", [1, 2, 3])
+def test_words_are_counted_over_all_documents(spark, min_count):
+    texts = [(0, "a b a c once"), (3, "b a d"), (1, "c x y x"), (2, "y x d lone"), (4, "")]
+    assert_scores(documents(spark, texts, 5), texts, ModelSettings(order=5, min_count=min_count))
+
+
 def test_odd_rows_each_get_their_result(spark):
     texts = odd_rows()
     assert_scores(documents(spark, texts), texts, ModelSettings())
@@ -77,9 +89,7 @@ def test_unlabelled_documents_like_the_target_score_lowest(spark):
     random = Random(9)
     styles = [made_up_words(random, 300) for _ in range(2)]
     texts = [(doc_id, " ".join(random.choices(styles[doc_id % 2], k=80))) for doc_id in range(200)]
-    scored = cross_entropy_difference(
-        documents(spark, texts), F.col("doc_id") % 4 == 0, ModelSettings(vocabulary_size=200)
-    )
+    scored = cross_entropy_difference(documents(spark, texts), F.col("doc_id") % 4 == 0)
     scores = dict(rows(scored.where("NOT in_target").select("doc_id", "score")))
     assert max(score for doc_id, score in scores.items() if doc_id % 2 == 0) < 0 < min(
         scores[doc_id] for doc_id in range(1, 200, 2)
