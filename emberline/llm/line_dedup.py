@@ -4,7 +4,7 @@ A window is a run of at most `min_lines` lines that is long enough to count. Its
 the lowest hash, so two copies of a run are certain to share one. The positions of fingerprints are joined
 on the hash, and only those that recur are extended both ways, to the windows that chose them. Each such window
 is matched with its first position in the corpus, so no pairs of copies are ever formed, and windows that
-overlap chain into the whole repeated run.
+overlap chain into the whole repeated run. A short line that many documents have is a window by itself.
 
 Everything here is DataFrame expressions; no Python runs on the executors.
 """
@@ -18,7 +18,7 @@ from operator import add, and_, or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emberline.llm.frames import KEY, join_by_key, join_on, join_side, key_of, unused_name, work_tables
+from emberline.llm.frames import KEY, Store, join_by_key, join_on, join_side, key_of, unused_name, work_tables
 from emberline.support.workspace import materialize
 
 LAST_ID = 2**63 - 1
@@ -28,15 +28,17 @@ LAST_ID = 2**63 - 1
 class RunSettings:
     """A repeated run is deleted if it has `min_lines` lines or `min_chars` characters.
 
-    The default for characters catches any run of over 50 words, be it a single line.
+    The default for characters catches any run of over 50 words, be it a single line. A line that is in
+    `min_documents` documents is boilerplate, and its later copies are deleted however short it is.
     """
 
     min_lines: int = 3
     min_chars: int = 100
+    min_documents: int = 20
 
     def __post_init__(self) -> None:
-        if self.min_lines < 1 or self.min_chars < 1:
-            raise ValueError("min_lines and min_chars must be positive")
+        if self.min_lines < 1 or self.min_chars < 1 or self.min_documents < 1:
+            raise ValueError("min_lines, min_chars and min_documents must be positive")
 
 
 def repeated_lines(docs: DataFrame, settings: RunSettings = RunSettings()) -> DataFrame:
@@ -46,6 +48,7 @@ def repeated_lines(docs: DataFrame, settings: RunSettings = RunSettings()) -> Da
     in one with a smaller id. Equal ids are ordered by the hash of their text, and null ids come last. Lines
     end at line feeds and are compared without the white space around them. Blank lines are skipped: they
     neither count nor break a run, and stay. Repeated rows are one document, not copies of each other.
+    A line of boilerplate is a long enough run by itself.
     """
     with work_tables(docs.sparkSession, "line-dedup") as store:
         hashed = store(_hashed_lines(docs))
@@ -54,7 +57,8 @@ def repeated_lines(docs: DataFrame, settings: RunSettings = RunSettings()) -> Da
         recurring = store(fingerprints.groupBy("fingerprint").count().where("count > 1").drop("count"))
         matched = fingerprints.join(recurring, "fingerprint", "left_semi")
         positions = store(matched.groupBy(*KEY).agg(F.collect_set("index").alias("indexes")))
-        windows = store(_extended(join_on(hashed, positions, KEY), settings))
+        runs = _extended(join_on(hashed, positions, KEY), settings)
+        windows = store(runs.unionByName(_boilerplate(hashed, settings, store)))
         places = windows.groupBy("window").agg(F.min(_place()).alias("first"), F.count("*").alias("n_places"))
         later = windows.join(store(places.where("n_places > 1")), "window").where(_place() > F.col("first"))
         lines = later.select(*KEY, F.explode("line_numbers").alias("line"))
@@ -117,6 +121,19 @@ def _extended(matched: DataFrame, settings: RunSettings) -> DataFrame:
     return windows.where("extent IS NOT NULL").select(*KEY, "extent.*")
 
 
+def _boilerplate(hashed: DataFrame, settings: RunSettings, store: Store) -> DataFrame:
+    """Rows like those of `_extended` for the lines that are too short to count, but are in enough documents."""
+
+    def frequent(rows: DataFrame) -> DataFrame:
+        return store(rows.groupBy("hash").count().where(F.col("count") >= settings.min_documents).drop("count"))
+
+    short = hashed.select(*KEY, F.inline("lines")).where(F.col("chars") < settings.min_chars)
+    # Copies are cheaper to count than documents, and rule out most lines.
+    copies = store(short.join(frequent(short), "hash", "left_semi"))
+    common = copies.join(frequent(copies.select("hash", *KEY).distinct()), "hash", "left_semi")
+    return common.select(*KEY, F.xxhash64("hash").alias("window"), F.array("number").alias("line_numbers"))
+
+
 def _extents(settings: RunSettings) -> list[range]:
     """Every way to extend a line back and forward to at most `min_lines` lines, as steps from it."""
     return [range(-back, length - back) for length in range(1, settings.min_lines + 1) for back in range(length)]

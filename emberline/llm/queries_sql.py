@@ -67,10 +67,13 @@ WITH lines AS (
     SELECT doc_id, number, list(content) OVER ahead AS contents, list(number) OVER ahead AS numbers
     FROM lines WHERE content <> ''
     WINDOW ahead AS (PARTITION BY doc_id ORDER BY number ROWS BETWEEN CURRENT ROW AND 2 FOLLOWING)
+), boilerplate AS (
+    SELECT content FROM lines WHERE content <> '' GROUP BY content HAVING count(DISTINCT doc_id) >= 20
 ), later_runs AS (
     SELECT doc_id, numbers[:n] AS numbers
     FROM following, (VALUES (1), (2), (3)) AS lengths(n)
-    WHERE n <= len(contents) AND (n = 3 OR length(array_to_string(contents[:n], '')) >= 100)
+    WHERE n <= len(contents) AND (n = 3 OR length(array_to_string(contents[:n], '')) >= 100
+                                  OR n = 1 AND contents[1] IN (SELECT content FROM boilerplate))
     QUALIFY row_number() OVER (PARTITION BY contents[:n] ORDER BY doc_id, number) > 1
 ), deleted AS (
     SELECT DISTINCT doc_id, unnest(numbers)::INTEGER AS number, true AS goes FROM later_runs

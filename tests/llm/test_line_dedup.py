@@ -1,5 +1,6 @@
 """Line dedup against a search that tries every run of lines."""
 
+from collections import Counter
 from random import Random
 
 import pytest
@@ -12,6 +13,7 @@ from tests.support import plan_of, rows
 
 def brute_force(texts, settings, longest=50):
     seen, results = set(), []
+    n_documents = Counter(run for _, text in texts for run in {(line.strip(" \t\v\f\r"),) for line in text.split("\n")})
     for doc_id, text in sorted(texts):
         lines = text.split("\n")
         filled = [(number, content) for number, line in enumerate(lines) if (content := line.strip(" \t\v\f\r"))]
@@ -19,15 +21,18 @@ def brute_force(texts, settings, longest=50):
         for start in range(len(filled)):
             for end in range(start + 1, min(start + longest, len(filled)) + 1):
                 numbers, run = zip(*filled[start:end])
-                if len(run) >= settings.min_lines or sum(map(len, run)) >= settings.min_chars:
+                is_long = len(run) >= settings.min_lines or sum(map(len, run)) >= settings.min_chars
+                if is_long or n_documents[run] >= settings.min_documents:
                     deleted |= set(numbers) if run in seen else set()
                     seen.add(run)
         results.append((doc_id, "\n".join(line for number, line in enumerate(lines) if number not in deleted)))
     return ordered(results)
 
 
-@pytest.mark.parametrize("settings", [RunSettings(), RunSettings(4, 40), RunSettings(1, 100), RunSettings(2, 10**6)])
-def test_exactly_the_later_runs_go(spark, settings):
+@pytest.mark.parametrize("min_documents", [RunSettings.min_documents, 10**6])
+@pytest.mark.parametrize("lengths", [(), (4, 40), (1, 100), (2, 10**6)])
+def test_exactly_the_later_runs_go(spark, lengths, min_documents):
+    settings = RunSettings(*lengths, min_documents=min_documents)
     random = Random(3)
     pool = [prose(random, n_words, 99) for n_words in (1, 1, 2, 3, 5, 8, 60)] + ["", "  "]
     line = lambda: random.choice(pool) + random.choice(
@@ -40,6 +45,15 @@ def test_exactly_the_later_runs_go(spark, settings):
     assert rows(result.select("doc_id", "text")) == brute_force(texts, settings) != ordered(texts)
 
 
+def test_a_short_line_of_many_documents_stays_only_once(spark):
+    texts = [(doc_id, f"Share this\nown {doc_id}\nRead on") for doc_id in range(19)]
+    # "Read on" has over twenty copies, but is in only nineteen documents.
+    texts += [texts[5], (19, "own 19\n Share this ")]
+    expected = [(doc_id, text.replace("Share this\n", "") if doc_id else text) for doc_id, text in texts[:-1]]
+    result = delete_repeated_runs(documents(spark, texts))
+    assert rows(result.select("doc_id", "text")) == ordered([*expected, (19, "own 19")])
+
+
 def test_a_run_is_found_though_its_lines_came_earlier_in_other_company(spark):
     texts = [(1, "a\n1\nb\n2\nc"), (2, "x\na\nb\nc"), (3, "y\na\n\nb\nc\nz"), (4, "a\nb")]
     result = delete_repeated_runs(documents(spark, texts), deleted_column="deleted")
