@@ -56,13 +56,18 @@ PIECE_NODES = 1000
 OTHER_NODE = 0
 
 
-def near_duplicate_groups(docs: DataFrame, settings: JaccardSettings = JaccardSettings()) -> DataFrame:
+def near_duplicate_groups(
+    docs: DataFrame, settings: JaccardSettings = JaccardSettings(), count_links: bool = False
+) -> DataFrame:
     """One row per row of `docs`: its key, n_shingles, component_id, group_size and is_first.
 
     A group is a connected component of the links, `component_id` its smallest doc_id and `group_size` its
     number of rows. `is_first` marks the document with that id; among equal ids, the one whose text hashes
     lowest. A similarity exactly at the threshold links. Null and wordless texts have an empty set and link
     with nothing, not even each other. Null ids count as greatest; a group that has no other has a null id.
+
+    `count_links` adds `n_links`, the exact number of other rows that a row links with, which tells a chain from
+    a clique. It verifies every plausible pair of distinct sets, so its work grows with the square of a group.
     """
     spark = docs.sparkSession
     with work_tables(spark, "jaccard-join") as store:
@@ -72,7 +77,11 @@ def near_duplicate_groups(docs: DataFrame, settings: JaccardSettings = JaccardSe
             buckets = store(_prefixes(sketches, store_briefly))
         sets = store(_sets_of(docs, rows, buckets, settings, store))
         components = _components(buckets, sets, settings, store)
-        return materialize(_describe_groups(rows, components, store), "near-duplicates")
+        groups = _describe_groups(rows, components, store)
+        if count_links:
+            counts = _link_counts(rows, buckets, sets, settings, store)
+            groups = groups.join(counts, "node", "left").fillna(0, "n_links")
+        return materialize(groups.drop("node"), "near-duplicates")
 
 
 def drop_near_duplicates(docs: DataFrame, settings: JaccardSettings = JaccardSettings()) -> DataFrame:
@@ -292,6 +301,21 @@ def _verified(pairs: DataFrame, sets: DataFrame, settings: JaccardSettings) -> D
     return pairs.where(linked).select("a", "b")
 
 
+def _link_counts(
+    rows: DataFrame, buckets: DataFrame, sets: DataFrame, settings: JaccardSettings, store: Store
+) -> DataFrame:
+    """Rows (node, n_links) for the sets that are not empty: a row's own copies, and all rows of linked nodes."""
+    copies = store(rows.where("size > 0").groupBy("node").agg(F.count("*").alias("n_rows")))
+    sizes = store(buckets.groupBy("signature").agg(F.count("*").alias("n_members")))
+    # With each node as a component of its own, no pair is passed over as decided.
+    entries = buckets.join(sizes, "signature").withColumns({"component": F.col("node"), "is_stray": F.lit(True)})
+    links = store(_verified(_undecided_pairs(store(entries), sets, settings), sets, settings))
+    ends = links.union(links.select("b", "a")).toDF("node", "other")
+    partners = ends.join(copies.withColumnRenamed("node", "other"), "other").select("node", "n_rows")
+    linked = partners.union(copies.selectExpr("node", "n_rows - 1"))
+    return store(linked.groupBy("node").agg(F.sum("n_rows").alias("n_links")))
+
+
 def _describe_groups(rows: DataFrame, components: DataFrame, store: Store) -> DataFrame:
     # A document without shingles is a group by itself.
     own = F.when(F.col("size") == 0, F.xxhash64(F.col("doc_id").isNull(), *KEY)).otherwise(F.col("node"))
@@ -300,6 +324,7 @@ def _describe_groups(rows: DataFrame, components: DataFrame, store: Store) -> Da
     groups = store(members.groupBy("component").agg(F.min(order).alias("first"), F.count("*").alias("group_size")))
     return members.join(groups, "component").select(
         *KEY,
+        "node",
         F.col("size").alias("n_shingles"),
         F.col("first.doc_id").alias("component_id"),
         "group_size",

@@ -81,6 +81,17 @@ def test_no_way_of_dividing_the_work_loses_a_link(spark, tangled_corpus, limits,
     )
 
 
+def test_link_counts_are_those_of_all_pairs(spark, tangled_corpus, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "PIECE_NODES", 7)
+    texts = [*tangled_corpus, *tangled_corpus[::9], (None, tangled_corpus[60][1]), (-1, ""), (-2, None)]
+    sets = [shingle_set(text, STRICT.shingle_words) for _, text in texts]
+    n_links = lambda one: sum(100 * len(one & other) >= STRICT.percent * len(one | other) for other in sets) - 1
+    expected = ordered((doc_id, n_links(one) if one else 0) for (doc_id, _), one in zip(texts, sets))
+    groups = near_duplicate_groups(documents(spark, texts), STRICT, count_links=True)
+    assert rows(groups.select("doc_id", "n_links")) == expected
+    assert rows(groups.select("doc_id", "n_shingles", "component_id")) == brute_force(texts, STRICT)
+
+
 def test_a_similarity_exactly_at_the_threshold_links(spark):
     words = [f"w{number}" for number in range(103)]
     texts = [(3, " ".join(words)), (2, " ".join(words[:88])), (1, " ".join(words[16:]))]
