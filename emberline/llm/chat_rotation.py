@@ -32,15 +32,17 @@ UNKNOWN_SPEAKER = "unknown"
 class ChatSettings:
     """`narrators` set the scene: they are rendered as system turns and get no example of their own.
 
-    A dialogue of more than `max_turns` turns continues in further parts, so that no row grows without bound.
+    A dialogue of more than `max_turns` turns continues in further parts. Each of those starts by repeating,
+    outside the loss, all earlier turns of narrators and the last `context_turns` turns before it.
     """
 
     narrators: tuple[str, ...] = ("system",)
     max_turns: int = 256
+    context_turns: int = 32
 
     def __post_init__(self) -> None:
-        if self.max_turns < 1:
-            raise ValueError("max_turns must be positive")
+        if self.max_turns < 1 or self.context_turns < 1:
+            raise ValueError("max_turns and context_turns must be positive")
 
 
 def rotate_perspectives(
@@ -51,6 +53,7 @@ def rotate_perspectives(
     The columns are conv_id, part, perspective, n_turns, text and loss_spans.
     `turns` has conv_id, an integer `turn`, the column `speaker` and text; other columns are ignored.
     `loss_spans` are the code points (start, end; end exclusive) of the assistant's words and end markers.
+    Turns that are repeated as context are in `text`, but count in neither `loss_spans` nor `n_turns`.
 
     Turns are ordered by number, null first, and then by speaker and text; repeated rows count once. A null
     text is empty. A null or blank speaker is a user called "unknown" who gets no example. Turns with a null
@@ -62,17 +65,18 @@ def rotate_perspectives(
     cleaned = turns.where(F.col("conv_id").isNotNull()).select(
         "conv_id", F.col("turn").cast("long").alias("turn"), name.alias("speaker"), text.alias("text")
     )
-    in_order = F.array_distinct(F.sort_array(F.collect_list(F.struct("turn", "speaker", "text"))))
-    parts = _with_parts(cleaned, settings.max_turns).groupBy("conv_id", "part").agg(in_order.alias("turns"))
-    people = F.array_except(F.array_compact("turns.speaker"), F.lit(list(settings.narrators)).cast("array<string>"))
-    views = parts.withColumn("perspective", F.explode(people))
+    in_order = F.array_distinct(F.sort_array(F.collect_list(F.struct("turn", "speaker", "text", "is_context"))))
+    parts = _with_parts(cleaned, settings).groupBy("conv_id", "part").agg(in_order.alias("turns"))
+    speakers = F.filter("turns", lambda turn: ~turn["is_context"])["speaker"]
+    people = F.array_except(F.array_compact(speakers), F.lit(list(settings.narrators)).cast("array<string>"))
+    views = parts.withColumn("n_turns", F.size(speakers)).withColumn("perspective", F.explode(people))
     rendered = views.withColumn("turns", F.transform("turns", lambda turn: _rendered(turn, settings)))
     lines = F.transform("turns", lambda turn: F.concat(turn["head"], turn["body"], F.lit("\n")))
     return rendered.select(
         "conv_id",
         "part",
         "perspective",
-        F.size("turns").alias("n_turns"),
+        "n_turns",
         F.array_join(lines, "").alias("text"),
         _loss_spans(F.col("turns")).alias("loss_spans"),
     )
@@ -108,11 +112,15 @@ def with_token_masks(examples: DataFrame, tokenizer_file: str) -> DataFrame:
     return map_batches(result, encode, result.schema)
 
 
-def _with_parts(turns: DataFrame, max_turns: int) -> DataFrame:
-    """Add `part`. Only long dialogues are numbered, and in ranges of turns, so no task gets a whole one."""
+def _with_parts(turns: DataFrame, settings: ChatSettings) -> DataFrame:
+    """Add `part` and `is_context`; a turn is repeated for each later part that has it as context.
+
+    Only long dialogues are numbered, and in ranges of turns, so no task gets a whole one.
+    """
+    max_turns = settings.max_turns
     long_ids = turns.groupBy("conv_id").count().where(F.col("count") > max_turns).select("conv_id")
     long_ids = join_side(materialize(long_ids, "long-dialogues"))
-    short = turns.join(long_ids, "conv_id", "left_anti").withColumn("part", F.lit(0).cast("long"))
+    short = turns.join(long_ids, "conv_id", "left_anti").selectExpr("*", "0L AS part", "false AS is_context")
     if long_ids.isEmpty():
         return short
     order = ["conv_id", "turn", "speaker", "text"]
@@ -123,9 +131,16 @@ def _with_parts(turns: DataFrame, max_turns: int) -> DataFrame:
     )
     ranges = numbered.groupBy("conv_id", "range").agg(F.count("*").alias("n_turns"), F.min("serial").alias("first"))
     n_before = F.sum("n_turns").over(Window.partitionBy("conv_id").orderBy("range")) - F.col("n_turns")
-    shifts = ranges.select("conv_id", "range", (n_before - F.col("first")).alias("shift"))
-    placed = join_on(numbered, shifts, ["conv_id", "range"])
-    return short.unionByName(placed.select(*order, F.expr(f"(serial + shift) div {max_turns} AS part")))
+    last = F.sum("n_turns").over(Window.partitionBy("conv_id")) - 1
+    shifts = ranges.select("conv_id", "range", (n_before - F.col("first")).alias("shift"), last.alias("last"))
+    placed = join_on(numbered, shifts, ["conv_id", "range"]).withColumn("place", F.col("serial") + F.col("shift"))
+    reach = F.when(F.col("speaker").isin(*settings.narrators), F.col("last")).otherwise(
+        F.least(F.col("place") + settings.context_turns, "last")
+    )
+    repeated = placed.withColumn("reach", reach).selectExpr(
+        *order, "place", f"explode(sequence(place div {max_turns}, reach div {max_turns})) AS part"
+    )
+    return short.unionByName(repeated.selectExpr(*order, "part", f"part > place div {max_turns} AS is_context"))
 
 
 def _rendered(turn: Column, settings: ChatSettings) -> Column:
@@ -140,7 +155,7 @@ def _rendered(turn: Column, settings: ChatSettings) -> Column:
     return F.struct(
         F.concat(F.lit(TURN_START), role, F.lit("\n")).alias("head"),
         F.concat(harmless(turn["text"]), F.lit(TURN_END)).alias("body"),
-        is_own.alias("is_own"),
+        (is_own & ~turn["is_context"]).alias("in_loss"),
     )
 
 
@@ -150,7 +165,7 @@ def _loss_spans(rendered: Column) -> Column:
         end = start + F.length(turn["body"])
         with_turn = F.array_append(state["spans"], F.struct(start.alias("start"), end.alias("end")))
         return F.struct(
-            (end + 1).alias("position"), F.when(turn["is_own"], with_turn).otherwise(state["spans"]).alias("spans")
+            (end + 1).alias("position"), F.when(turn["in_loss"], with_turn).otherwise(state["spans"]).alias("spans")
         )
 
     nothing = F.array().cast("array<struct<start: long, end: long>>")

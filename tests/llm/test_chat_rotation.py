@@ -68,7 +68,7 @@ def test_a_long_dialogue_continues_in_parts_and_loses_no_turn(spark):
     )
     parts = [long[start : start + 16] for start in range(0, 200, 16)]
     expected = [
-        (2, number, name, rendered(part, name))
+        (2, number, name, rendered(long[: 16 * number][-ChatSettings.context_turns :] + part, name))
         for number, part in enumerate(parts)
         for name in {turn[2] for turn in part}
     ]
@@ -80,6 +80,20 @@ def test_a_long_dialogue_continues_in_parts_and_loses_no_turn(spark):
         assert rows(examples.select("conv_id", "part", "perspective", "text")) == ordered(expected)
 
 
+def test_later_parts_repeat_the_scene_and_the_last_turns_outside_the_loss(spark):
+    speakers = ["system", "ann", "bo", "ann", "bo", "system", "ann", "cy", "bo", "ann"]
+    dialogue = [(1, number, speaker, f"text {number}") for number, speaker in enumerate(speakers)]
+    contexts, expected = [[], [0, 2, 3], [0, 5, 6, 7]], []
+    for part, context in enumerate(contexts):
+        own = dialogue[4 * part : 4 * part + 4]
+        for name in {turn[2] for turn in own} - {"system"}:
+            replies = [f"{text}<|im_end|>" for _, _, speaker, text in own if speaker == name]
+            expected.append((part, name, len(own), rendered([dialogue[at] for at in context] + own, name), replies))
+    examples = rotate_perspectives(turns(spark, dialogue), settings=ChatSettings(max_turns=4, context_turns=2))
+    found = [(row.part, row.perspective, row.n_turns, row.text, learned(row)) for row in examples.collect()]
+    assert sorted(found) == sorted(expected)
+
+
 def test_odd_turns(spark):
     essay = prose(Random(2), 50_000)
     records = [
