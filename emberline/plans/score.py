@@ -12,12 +12,13 @@ from emberline.functions import csv_fields, sql
 from emberline.operators.imputation import MedianImputer, with_missing_count
 from emberline.operators.layout import spread
 from emberline.operators.requests import classify_requests
-from emberline.operators.scoring import Classifier, prediction_columns, score_table
+from emberline.operators.scoring import Classifier, prediction_columns, require_columns, score_table
 from emberline.operators.text_lines import data_lines, with_fields
 from emberline.operators.uploads import PREDICTION_NAMES, classify_lines, join_headers, read_headers, result_lines
 from emberline.sources.csv_files import (
     read_csv,
     read_csv_as_text,
+    read_csv_header,
     read_line_files,
     read_record_files,
     write_csv,
@@ -52,18 +53,21 @@ def score_csv(
     """Write a CSV file, or a folder of files with one header, back with predictions after its own columns.
 
     The files go to the folder `predictions`. Of columns with the same name, the first is the feature. Raises
-    MissingColumnsError, before any work, if the header lacks features. Turn `multi_line` off for very large files
-    whose fields hold no line breaks; many tasks can then share a file.
+    MissingColumnsError, before any work, if the header lacks features. Many tasks share a large file. If no field
+    holds a line break, turning `multi_line` off saves the shuffles that find the records and keep their order.
     """
     model = load_model(spark, model_dir)
     features = model.scaler.features
-    rows, names = read_csv_as_text(spark, csv_path, multi_line)
-    bound = (
+    names = read_csv_header(spark, csv_path, multi_line)
+    bound = [
         name if name in features and names.index(name) == place else f"_{place}" for place, name in enumerate(names)
-    )
+    ]
+    require_columns(spark.range(0).select([F.col("id").alias(name) for name in bound]), features)
     numbers = {feature: csv_fields.number(sql.identifier(feature)) for feature in features}
-    scored = score_table(rows.toDF(*bound), model, descriptions, numbers)
-    write_csv(scored.toDF(*names, *PREDICTION_NAMES), f"{output_dir}/predictions")
+    with job_scope(spark, "csv-scoring"):
+        rows = read_csv_as_text(spark, csv_path, names, multi_line)
+        scored = score_table(rows.toDF(*bound), model, descriptions, numbers)
+        write_csv(scored.toDF(*names, *PREDICTION_NAMES), f"{output_dir}/predictions")
 
 
 @dataclass(frozen=True)

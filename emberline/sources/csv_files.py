@@ -17,7 +17,7 @@ from emberline.functions import csv_fields, sql
 from emberline.operators.deliveries import parse_deliveries
 from emberline.operators.records import join_quoted_lines
 from emberline.operators.splitting import rows_of, union_splits
-from emberline.operators.text_lines import LINES_PER_PIECE, piece_number
+from emberline.operators.text_lines import LINES_PER_PIECE, piece_number, with_fields
 from emberline.schema import FEATURES, FIRE_ID, LABEL, PREPARED_COLUMNS, SPLITS
 from emberline.support import files
 from emberline.support.threads import run_together
@@ -77,16 +77,32 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
     return reader.csv(path, schema=schema, inferSchema=schema is None)
 
 
-def read_csv_as_text(spark: SparkSession, path: str, multi_line: bool = True) -> tuple[DataFrame, list[str]]:
-    """Users' CSV files with every field as the text that it is, and the names in their header, which may repeat.
+def read_csv_header(spark: SparkSession, path: str, multi_line: bool = True) -> list[str]:
+    """The names in the header of users' CSV files, which may be empty or repeat."""
+    reader = spark.read.options(**_LENIENT, multiLine=multi_line)
+    return [name or "" for name in reader.csv(path, header=False).first() or ()]
+
 
-    With `multi_line`, a quoted field may hold line breaks, and each file is read by one task.
+def read_csv_as_text(spark: SparkSession, path: str, names: Sequence[str], multi_line: bool = True) -> DataFrame:
+    """Users' CSV files whose header has `names`, in order, with every field as the text that it is.
+
+    With `multi_line`, a quoted field may hold line breaks. Many tasks share a file, unless it also ends its
+    records in carriage returns alone, which only Spark's own reader can follow.
     """
-    reader = spark.read.options(**_LENIENT, multiLine=multi_line)
-    names = [name or "" for name in reader.csv(path, header=False).first() or ()]
+    if multi_line:
+        records = read_record_files(spark, path, "file_id").where(f"NOT {csv_fields.is_blank('line')}")
+        firsts = records.groupBy("file_id").agg(F.min(F.struct("line_no", "line")).alias("first"))
+        headers = materialize(firsts.select("file_id", "first.*"), "file-headers")
+        if headers.where(F.regexp_replace("line", '"[^"]*+"', "").contains("\r")).isEmpty():
+            lowered = with_fields(headers).select(F.transform("fields", lambda name: F.lower(name)))
+            if lowered.distinct().count() > 1:
+                raise ValueError(f"the files in {path} have different headers")
+            data = records.join(headers.select("file_id", "line_no"), ["file_id", "line_no"], "left_anti")
+            fields = (f"nullif(get(fields, {place}), '') AS _{place}" for place in range(len(names)))
+            return with_fields(data.orderBy("file_id", "line_no")).selectExpr(*fields)
     # Spark renames repeated and empty names, and so can compare the files' headers only if there are none.
     comparable = all(names) and len(set(map(str.lower, names))) == len(names)
-    return reader.csv(path, header=True, enforceSchema=not comparable), names
+    return spark.read.options(**_LENIENT, multiLine=multi_line).csv(path, header=True, enforceSchema=not comparable)
 
 
 def write_csv(df: DataFrame, path: str, max_files: int | None = None) -> None:

@@ -81,6 +81,31 @@ def test_a_line_break_in_quotes_and_a_repeated_name_survive(spark, small_dir, de
     assert fields[: len(record)] == record and fields[len(record)] in list("ABCDEFG")
 
 
+@pytest.fixture
+def small_tasks(spark):
+    settings = {"spark.sql.files.maxPartitionBytes": "4k", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name in settings:
+        spark.conf.unset(name)
+
+
+@pytest.mark.parametrize(("line_end", "is_shared"), [("\r\n", True), ("\r", False)])
+def test_tasks_share_one_file_and_keep_its_order(
+    spark, small_dir, descriptions, tmp_path, small_tasks, line_end, is_shared
+):
+    records = [[f'note {number},\n"more"', "", *line_with().split(",")] for number in range(200)]
+    with open(tmp_path / "in.csv", "w", encoding="utf-8-sig", newline="") as file:
+        csv.writer(file, lineterminator=line_end).writerows([["note", "gap", *HEADER.split(",")], [], *records])
+    score_csv(spark, str(tmp_path / "in.csv"), small_dir, descriptions, str(tmp_path / "out"))
+    paths = sorted((tmp_path / "out").rglob("part-*.csv"))
+    written = [record for path in paths for record in list(csv.reader(path.open(encoding="utf-8", newline="")))[1:]]
+    assert [record[: len(records[0])] for record in written] == records
+    assert all(record[len(records[0])] in list("ABCDEFG") for record in written)
+    assert (len(paths) > 1) == is_shared
+
+
 @pytest.mark.parametrize("lines_per_piece", [2, 1000])
 def test_records_are_those_of_a_sequential_reader_wherever_pieces_end(spark, lines_per_piece):
     draw = random.Random(7)
