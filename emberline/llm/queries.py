@@ -1,7 +1,7 @@
 """The corpus operators, applied to the Parquet tables of a data folder.
 
-documents (doc_id, text, lang, source), labels (doc_id, quality, toxic), benchmark (item_id, text) and
-conversations (conv_id, turn, role, text).
+documents (doc_id, text, lang, source), labels (doc_id, quality, toxic), benchmark (item_id, text),
+conversations (conv_id, turn, role, text) and embeddings (vec_id, embedding, label).
 """
 
 from __future__ import annotations
@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from emberline.llm import pii_rules, secret_scan
 from emberline.llm.chat_rotation import rotate_perspectives, with_token_masks
 from emberline.llm.decontamination import find_contamination
+from emberline.llm.embedding_dedup import near_duplicate_vectors
+from emberline.llm.filter_audit import audit_filters, standard_filters
 from emberline.llm.frames import join_side, unused_name
 from emberline.llm.jaccard_join import near_duplicate_groups
 from emberline.llm.labels import verdicts
@@ -27,6 +29,7 @@ from emberline.llm.quality_rules import judge_documents
 from emberline.llm.secret_examples import secret_examples
 from emberline.llm.secret_scan import SecretTagger, find_secrets
 from emberline.llm.site_quality import site_quality
+from emberline.llm.source_divergence import source_divergence
 from emberline.llm.spans import listed
 from emberline.llm.tokenization import tokenizer_path
 from emberline.operators.layout import spread
@@ -119,6 +122,22 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return place_pieces(pieces, docs.count()).drop("digest")
 
 
+def source_divergences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source's words lie from those of the other sources of its language, and its most telling terms."""
+    return source_divergence(read_table(spark, data_dir, "documents"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the four standard filters and exact deduplication remove from each source, in each of their 120 orders."""
+    docs = _documents(spark, data_dir)
+    return audit_filters(docs, standard_filters(docs["text"]), docs["source"], read_table(spark, data_dir, "labels"))
+
+
+def embedding_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links and group, where vectors of one label link at a cosine of 0.98."""
+    return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "documents"))
 

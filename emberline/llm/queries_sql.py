@@ -87,3 +87,73 @@ SELECT doc_id, rebuilt.text, coalesce(deleted_lines, []) AS deleted_lines,
        coalesce(len(deleted_lines), 0)::INTEGER AS n_deleted
 FROM documents LEFT JOIN rebuilt USING (doc_id)
 """
+
+SOURCE_DIVERGENCES = r"""
+WITH docs AS MATERIALIZED (
+    SELECT row_number() OVER () AS doc, coalesce(lang, '') AS lang, coalesce(source, '') AS source, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x40\x5B-\x60\x7B-\x7F]+') AS terms
+    FROM documents
+), occurrences AS (
+    SELECT doc, lang, source, unnest(terms) AS term FROM docs
+), kept AS (
+    SELECT lang, term, count(*)::HUGEINT AS in_lang FROM occurrences GROUP BY ALL HAVING count(DISTINCT doc) >= 3
+), counts AS (
+    SELECT lang, source, term, in_lang, count(doc)::HUGEINT AS n
+    FROM (SELECT DISTINCT lang, source FROM docs) JOIN kept USING (lang)
+    LEFT JOIN occurrences USING (lang, source, term)
+    GROUP BY ALL
+), shares AS (
+    SELECT lang, source, term, n, 1 + 1000000000 * (n + 1) // sum(n + 1) OVER own AS p,
+           1 + 1000000000 * (in_lang + 1) // sum(in_lang + 1) OVER own AS q
+    FROM counts WINDOW own AS (PARTITION BY lang, source)
+), gaps AS (
+    SELECT lang, a.source, b.source AS item, sum((a.p - b.p) * (a.p - b.p) // b.p) AS value
+    FROM shares a JOIN shares b USING (lang, term) GROUP BY ALL
+), listed AS (
+    SELECT lang, source, 'pair' AS part, item, coalesce(value, 0) AS value
+    FROM (SELECT DISTINCT lang, source FROM docs) JOIN (SELECT DISTINCT lang, source AS item FROM docs) USING (lang)
+    LEFT JOIN gaps USING (lang, source, item)
+    WHERE source <> item
+    UNION ALL
+    SELECT lang, source, 'term', term, (p - q) * (p - q) // q FROM shares WHERE n > 0 AND p > q
+)
+SELECT lang, source, part, item, value::BIGINT AS value,
+       (row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, encode(item)))::INTEGER AS rank
+FROM listed
+QUALIFY part = 'pair' OR rank <= 200
+"""
+
+FILTER_INTERACTIONS = r"""
+WITH RECURSIVE docs AS (
+    SELECT doc_id, coalesce(source, '') AS part, coalesce(text, '') AS content,
+           regexp_extract_all(content, '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), judged AS MATERIALIZED (
+    SELECT part, quality, toxic, concat(
+        if(len(words) < 200, 'A', ''),
+        if(100 * len(list_distinct(words)) < 50 * len(words), 'B', ''),
+        if(100 * len(regexp_extract_all(content, '[A-Z]')) > 2 * length(content), 'C', ''),
+        if(regexp_matches(content, '[#$%&*|]'), 'D', ''),
+        if(doc_id > min(doc_id) OVER (PARTITION BY content), 'E', '')) AS failed
+    FROM docs LEFT JOIN labels USING (doc_id)
+), orders AS (
+    SELECT '' AS filter_order
+    UNION ALL
+    SELECT filter_order || letter FROM orders, unnest(['A', 'B', 'C', 'D', 'E']) AS letters(letter)
+    WHERE NOT contains(filter_order, letter)
+), steps AS (
+    SELECT *, filter_order[step] AS letter, contains(failed, letter) AS fails,
+           translate(failed, left(filter_order, step - 1), '') <> failed AS gone
+    FROM judged, orders, unnest([1, 2, 3, 4, 5]) AS numbers(step)
+    WHERE length(filter_order) = 5
+)
+SELECT part, filter_order, step, count(*) FILTER (NOT fails AND NOT gone) AS kept,
+       count(*) FILTER (fails AND NOT gone) AS removed, count(*) FILTER (fails AND gone) AS redundant,
+       count(*) FILTER (failed = letter) AS unique_fails,
+       count(*) FILTER (fails AND NOT gone AND quality = 1) AS good_lost,
+       count(*) FILTER (fails AND NOT gone AND toxic = 1) AS toxic_lost,
+       (sum(removed) OVER (PARTITION BY part, letter))::BIGINT AS shapley
+FROM steps
+GROUP BY part, filter_order, step, letter
+"""

@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 from emberline.llm import queries, queries_sql
 from emberline.llm.tokenization import tokenizer_path
 from emberline.sources.tables import read_table
-from tests.llm import test_pii, test_secret_scan
+from tests.llm import test_embedding_dedup, test_pii, test_secret_scan
 from tests.llm.corpus import ordered
 from tests.llm.test_words import plain_statistics
 from tests.support import assert_same_rows, rows, run_sql
@@ -21,7 +21,16 @@ def texts(spark, medium_dir):
     return dict(rows(read_table(spark, medium_dir, "documents").select("doc_id", "text")))
 
 
-@pytest.mark.parametrize("query", [queries.benchmark_overlap, queries.jaccard_components, queries.deduplicated_lines])
+@pytest.mark.parametrize(
+    "query",
+    [
+        queries.benchmark_overlap,
+        queries.jaccard_components,
+        queries.deduplicated_lines,
+        queries.source_divergences,
+        queries.filter_interactions,
+    ],
+)
 def test_queries_agree_with_sql(spark, medium_dir, query):
     assert_same_rows(query(spark, medium_dir), run_sql(getattr(queries_sql, query.__name__.upper()), medium_dir))
 
@@ -74,3 +83,8 @@ def test_chats_are_rotated_for_every_speaker(spark, medium_dir):
         "conv_id", "role"
     ).distinct()
     assert rows(queries.rotated_chats(spark, medium_dir).select("conv_id", "perspective")) == rows(speakers)
+
+
+def test_embedding_components_are_those_of_all_pairs(spark, medium_dir):
+    table = rows(read_table(spark, medium_dir, "embeddings").select("vec_id", "embedding", "label"))
+    assert rows(queries.embedding_components(spark, medium_dir)) == test_embedding_dedup.all_pairs(table)
