@@ -6,20 +6,34 @@ cases, and a pass over one summary row per piece says which of them holds. No ta
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from emberline.functions import csv_fields
 from emberline.operators.text_lines import LINES_PER_PIECE, piece_number
 from emberline.support.workspace import materialize
 
+# A record is one value in one task, so it cannot be of any size.
+MAX_RECORD_BYTES = 2**24
+
+
+class Records(NamedTuple):
+    """The `records` of the sound files, and the `broken` files with their `fault`."""
+
+    records: DataFrame
+    broken: DataFrame
 
-def join_quoted_lines(lines: DataFrame, file_id: str, lines_per_piece: int = LINES_PER_PIECE) -> DataFrame:
-    """Turn (`file_id`, `line_no`, `line`) rows, cut at line feeds alone, into such rows with one record each.
 
-    Line breaks inside quotes stay as they were, and the carriage return that ends a record goes. A quote that does
-    not start its field is an ordinary character. One that is never closed takes in the rest of its file; the job
-    fails if that is a whole piece of the usual size, so no record grows without bound.
+def join_quoted_lines(
+    lines: DataFrame, file_id: str, lines_per_piece: int = LINES_PER_PIECE, max_record_bytes: int = MAX_RECORD_BYTES
+) -> Records:
+    """Turn (`file_id`, `line_no`, `line`, `ending`) rows into (`file_id`, `line_no`, `line`) with one record each.
+
+    Line breaks inside quotes stay as they were. A quote that does not start its field is an ordinary character.
+    A file gives no records if it ends inside quotes ("unclosed_quote") or has a record of more than
+    `max_record_bytes` ("record_too_long"). That is found from counts alone, before any record is put together.
     """
     in_piece = Window.partitionBy(file_id, "piece").orderBy("line_no")
     alone = lines.select(
@@ -27,6 +41,7 @@ def join_quoted_lines(lines: DataFrame, file_id: str, lines_per_piece: int = LIN
         piece_number(lines_per_piece).alias("piece"),
         "line_no",
         "line",
+        "ending",
         F.expr(csv_fields.ends_in_quotes("line")).alias("open_from_outside"),
         F.expr(csv_fields.ends_in_quotes("'\"' || line")).alias("open_from_inside"),
     )
@@ -40,26 +55,27 @@ def join_quoted_lines(lines: DataFrame, file_id: str, lines_per_piece: int = LIN
     own_ends = F.when(F.col("starts_inside"), F.col("ends_from_inside")).otherwise(F.col("ends_from_outside"))
     in_file = Window.partitionBy(file_id).orderBy("piece")
     summaries = traced.groupBy(file_id, "piece").agg(
-        F.count("*").alias("lines"),
-        *(F.max_by(name, "line_no").alias(name) for name in ("open_from_outside", "open_from_inside", *ends)),
+        *(F.max_by(name, "line_no").alias(name) for name in ("open_from_outside", "open_from_inside", *ends))
     )
-    runaway = F.raise_error(F.concat(F.lit(f"a quote is never closed in {file_id} "), F.col(file_id)))
-    checked_ends = F.when((own_ends == 0) & (F.col("lines") >= LINES_PER_PIECE), runaway).otherwise(own_ends)
     pieces = (
         _chained(summaries, in_file)
         .withColumn("starts_inside", F.lag("open_from_outside", 1, False).over(in_file))
-        .withColumn("ends_before", F.sum(checked_ends).over(_so_far(in_file)) - own_ends)
+        .withColumn("ends_before", F.sum(own_ends).over(_so_far(in_file)) - own_ends)
         .select(file_id, "piece", "starts_inside", "ends_before")
     )
 
-    record_no = F.col("ends_before") + own_ends + is_open.cast("int")
-    text = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"], "\n")
-    return (
-        traced.join(pieces, [file_id, "piece"])
-        .groupBy(file_id, record_no.alias("record_no"))
-        .agg(F.regexp_replace(text, r"\r\z", "").alias("line"))
-        .withColumnRenamed("record_no", "line_no")
-    )
+    def by_record(chosen_pieces: DataFrame) -> GroupedData:
+        text = F.when(is_open, F.concat("line", "ending")).otherwise(F.col("line"))
+        placed = traced.join(chosen_pieces, [file_id, "piece"]).withColumn("line", text)
+        return placed.groupBy(file_id, (F.col("ends_before") + own_ends + is_open.cast("int")).alias("record_no"))
+
+    sizes = by_record(pieces).agg(F.bool_and(is_open).alias("unclosed"), F.sum(F.octet_length("line")).alias("bytes"))
+    fault = F.when(F.bool_or("unclosed"), "unclosed_quote").when(F.max("bytes") > max_record_bytes, "record_too_long")
+    broken = materialize(sizes.groupBy(file_id).agg(fault.alias("fault")).dropna(), "broken-files")
+
+    record = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"], "")
+    records = by_record(pieces.join(broken, file_id, "left_anti")).agg(record.alias("line"))
+    return Records(records.withColumnRenamed("record_no", "line_no"), broken)
 
 
 def _so_far(order: WindowSpec) -> WindowSpec:

@@ -13,6 +13,8 @@ from emberline.functions.draws import DRAW_BITS, draw, uniform
 from emberline.operators.keys import COPY_NO, number_copies
 from emberline.schema import SEED, SPLIT, SPLIT_PERCENT
 
+FOLD = "fold_no"
+
 _ROWS_PER_RANGE = 2**18
 _MIN_RANGE_BITS, _MAX_RANGE_BITS = 6, 22
 
@@ -33,6 +35,13 @@ def split_by_key(df: DataFrame, key: str, seed: int = SEED, percent: Mapping[str
     return df.withColumn(SPLIT, split_at(uniform([key], seed, "split"), percent))
 
 
+def fold_by_key(df: DataFrame, key: str, folds: int, seed: int = SEED) -> DataFrame:
+    """Add a random `fold_no`, from 0, that all rows with one key share. Needs no shuffle."""
+    if folds < 2:
+        raise ValueError("expected at least two folds")
+    return df.withColumn(FOLD, (draw([key], seed, "fold") % folds).cast("int"))
+
+
 def split_by_row(df: DataFrame, seed: int = SEED, percent: Mapping[str, int] = SPLIT_PERCENT) -> DataFrame:
     """Add a random `split` for each row on its own, for files whose keys are unreliable.
 
@@ -50,14 +59,17 @@ def split_stratified(
     return shuffled_positions(df, label, seed).select(*df.columns, split_at(fraction, percent).alias(name))
 
 
-def shuffled_batches(df: DataFrame, by: str, batch_sizes: Mapping[str, int], seed: int = SEED) -> DataFrame:
+def shuffled_batches(
+    df: DataFrame, by: str, batch_sizes: Mapping[str, int], seed: int = SEED, epoch: int = 1
+) -> DataFrame:
     """Deal each group's rows into full batches in random order; only the last batch may be short.
 
-    Adds `batch_no`, the `slot` within the batch and `batch_rows`, the size of the row's batch.
+    Adds `batch_no`, the `slot` within the batch and `batch_rows`, the size of the row's batch. Each `epoch` has
+    an order of its own.
     """
     sizes = F.create_map(*(F.lit(item) for pair in batch_sizes.items() for item in pair))
     return (
-        shuffled_positions(df, by, seed)
+        shuffled_positions(df, by, seed, epoch)
         .withColumn("_size", sizes[F.col(by)])
         .select(
             *df.columns,
@@ -68,7 +80,7 @@ def shuffled_batches(df: DataFrame, by: str, batch_sizes: Mapping[str, int], see
     )
 
 
-def shuffled_positions(df: DataFrame, by: str, seed: int = SEED) -> DataFrame:
+def shuffled_positions(df: DataFrame, by: str, seed: int = SEED, epoch: int = 1) -> DataFrame:
     """Add each row's `position`, from 0, in a random order of its group, and the `group_rows`.
 
     No task sorts a whole group. The random draws are cut into ranges of equal width, each range is
@@ -76,7 +88,7 @@ def shuffled_positions(df: DataFrame, by: str, seed: int = SEED) -> DataFrame:
     """
     range_bits = min(max((df.count() // _ROWS_PER_RANGE).bit_length(), _MIN_RANGE_BITS), _MAX_RANGE_BITS)
     unique = number_copies(df)
-    drawn = unique.withColumn("_draw", draw(unique.columns, seed, f"order within {by}")).withColumn(
+    drawn = unique.withColumn("_draw", draw(unique.columns, seed, f"order {epoch} within {by}")).withColumn(
         "_range", F.shiftright("_draw", DRAW_BITS - range_bits)
     )
     ranges_in_order = Window.partitionBy("_group").orderBy("_range_no")
@@ -104,3 +116,10 @@ def union_splits(splits: Mapping[str, DataFrame]) -> DataFrame:
 def rows_of(df: DataFrame, split: str) -> DataFrame:
     """The rows of one split."""
     return df.where(F.col(SPLIT) == split)
+
+
+def rows_to_fit(df: DataFrame, fit_on: str) -> DataFrame:
+    """The rows that statistics are taken from: "all", or only "train", so that held-out rows influence nothing."""
+    if fit_on not in ("all", "train"):
+        raise ValueError("fit_on must be 'all' or 'train'")
+    return df if fit_on == "all" else rows_of(df, "train")

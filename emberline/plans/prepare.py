@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from emberline.functions import sql
 from emberline.operators.imputation import MEDIAN_ERROR
 from emberline.operators.labelling import BOUNDARY_ERROR, SEVERITY_WITH_ALL_FEATURES, Labeller
-from emberline.operators.splitting import rows_of, split_by_key, split_by_row
+from emberline.operators.splitting import rows_of, rows_to_fit, split_by_key, split_by_row
 from emberline.schema import CLASS_NAMES, FEATURES, FIRE_ID, LABEL, SEED, SPLIT, SPLITS
-from emberline.sources.csv_files import read_raw_weather, write_splits
+from emberline.sources.csv_files import read_raw_weather
 from emberline.sources.models import save_labeller
+from emberline.sources.splits import write_splits
 from emberline.support import files
 from emberline.support.workspace import materialized
 
@@ -39,21 +40,23 @@ def prepare_splits(
     seed: int = SEED,
     exact: bool = False,
     max_files: int | None = None,
+    format: str = "csv",
+    fit_on: str = "all",
 ) -> PreparationReport:
-    """Fill gaps, derive the severity classes, split 70/10/20 and replace the three CSV folders.
+    """Fill gaps, derive the severity classes, split 70/10/20 and replace the three folders, as CSV by default.
 
     The text is parsed once, into a work table. The split does not depend on how the lines are spread over
     files or tasks. Medians and cuts are saved under `labeller`. They are approximate unless `exact`, which may
-    take a few more scans.
+    take a few more scans. They are fitted on "all" rows, or with `fit_on` on the "train" rows alone.
     """
     with materialized(split_by_row(read_raw_weather(spark, csv_path), seed), "raw-weather") as raw:
         errors = (0.0, 0.0) if exact else (MEDIAN_ERROR, BOUNDARY_ERROR)
-        labeller = Labeller.fit(raw, SEVERITY_WITH_ALL_FEATURES, *errors)
+        labeller = Labeller.fit(rows_to_fit(raw, fit_on), SEVERITY_WITH_ALL_FEATURES, *errors)
         labelled = labeller.transform(raw)
         report = _report(labelled, labeller)
         if report.missing_after_filling:
             raise RuntimeError(f"{report.missing_after_filling} values are still missing after filling")
-        write_splits(labelled, output_dir, max_files)
+        write_splits(labelled, output_dir, max_files, format=format)
     save_labeller(spark, labeller, f"{output_dir}/labeller")
     files.write_json(spark, f"{output_dir}/report.json", asdict(report))
     for name, figure in asdict(report).items():

@@ -14,7 +14,7 @@ from emberline.operators.correlation import correlations, mirrored, strong_pairs
 from emberline.operators.imputation import require_complete
 from emberline.operators.profiling import SUMMARY_COLUMNS, TOTAL, class_means, histograms, split_class_counts, summary
 from emberline.schema import FEATURES, SPLIT
-from emberline.sources.csv_files import read_splits
+from emberline.sources.splits import read_splits
 from emberline.support import files
 from emberline.support.threads import run_together
 from emberline.support.workspace import materialized, write_and_read

@@ -11,20 +11,16 @@ from pyspark.sql import functions as F
 from emberline.functions import csv_fields, sql
 from emberline.operators.imputation import MedianImputer, with_missing_count
 from emberline.operators.layout import spread
+from emberline.operators.records import MAX_RECORD_BYTES
 from emberline.operators.requests import classify_requests
-from emberline.operators.scoring import Classifier, prediction_columns, require_columns, score_table
+from emberline.operators.scoring import Classifier, prediction_columns, score_table
 from emberline.operators.text_lines import data_lines, with_fields
 from emberline.operators.uploads import PREDICTION_NAMES, classify_lines, join_headers, read_headers, result_lines
-from emberline.sources.csv_files import (
-    read_csv,
-    read_csv_as_text,
-    read_csv_header,
-    read_line_files,
-    read_record_files,
-    write_csv,
-    write_line_files,
-)
+from emberline.schema import CLASS_NAMES
+from emberline.sources.csv_files import read_csv, write_csv
 from emberline.sources.models import load_model
+from emberline.sources.text_files import write_line_files
+from emberline.sources.user_files import FAULTS, read_one_table, read_user_files
 from emberline.support.small_tables import small_table
 from emberline.support.threads import run_together
 from emberline.support.workspace import job_scope, materialized, write_and_read
@@ -52,21 +48,17 @@ def score_csv(
 ) -> None:
     """Write a CSV file, or a folder of files with one header, back with predictions after its own columns.
 
-    The files go to the folder `predictions`. Of columns with the same name, the first is the feature. Raises
-    MissingColumnsError, before any work, if the header lacks features. Many tasks share a large file. If no field
-    holds a line break, turning `multi_line` off saves the shuffles that find the records and keep their order.
+    The files go to the folder `predictions`. Of columns with the same name, the first is the feature. Nothing is
+    written if a file is broken (BrokenFileError) or the header lacks features (MissingColumnsError). Many tasks share
+    a large file. With `multi_line`, a quoted field may hold line breaks.
     """
     model = load_model(spark, model_dir)
     features = model.scaler.features
-    names = read_csv_header(spark, csv_path, multi_line)
-    bound = [
-        name if name in features and names.index(name) == place else f"_{place}" for place, name in enumerate(names)
-    ]
-    require_columns(spark.range(0).select([F.col("id").alias(name) for name in bound]), features)
     numbers = {feature: csv_fields.number(sql.identifier(feature)) for feature in features}
     with job_scope(spark, "csv-scoring"):
-        rows = read_csv_as_text(spark, csv_path, names, multi_line)
-        scored = score_table(rows.toDF(*bound), model, descriptions, numbers)
+        names, rows = read_one_table(spark, csv_path, multi_line)
+        bound = rows.withColumnsRenamed({f"_{names.index(name)}": name for name in features if name in names})
+        scored = score_table(bound, model, descriptions, numbers)
         write_csv(scored.toDF(*names, *PREDICTION_NAMES), f"{output_dir}/predictions")
 
 
@@ -78,11 +70,14 @@ class ScoredUploads:
     report: DataFrame
 
 
-def score_uploads(lines: DataFrame, model_dir: str, descriptions: Sequence[str], output_dir: str) -> ScoredUploads:
+def score_uploads(
+    lines: DataFrame, model_dir: str, descriptions: Sequence[str], output_dir: str, files: DataFrame | None = None
+) -> ScoredUploads:
     """Score every upload whose header has all features, and refuse the others.
 
     `output_dir` gets the table `lines`, the result CSV `files` of each accepted upload, and the table
-    `report`: accepted or not, the missing features, and the numbers of rows and of rows scored.
+    `report`: accepted or not, the missing features, and the numbers of rows and of rows scored. Given the `files`
+    that the lines came from, the report is that of `score_upload_folder`.
     """
     spark = lines.sparkSession
     model = load_model(spark, model_dir)
@@ -95,7 +90,10 @@ def score_uploads(lines: DataFrame, model_dir: str, descriptions: Sequence[str],
         counts = scored.groupBy("upload_id").agg(
             F.count("*").alias("rows"), F.count("predicted_class").alias("rows_scored")
         )
-        report = headers.select("upload_id", "accepted", "missing_columns").join(counts, "upload_id", "left").fillna(0)
+        verdicts = headers.select("upload_id", "accepted", "missing_columns")
+        if files is not None:
+            verdicts = _file_verdicts(files, verdicts)
+        report = verdicts.join(counts, "upload_id", "left").fillna(0)
         stored_report, _ = run_together(
             spark,
             [
@@ -106,6 +104,19 @@ def score_uploads(lines: DataFrame, model_dir: str, descriptions: Sequence[str],
     return ScoredUploads(scored.select("upload_id", "line_no", "line", *PREDICTION_NAMES), stored_report)
 
 
+def _file_verdicts(files: DataFrame, headers: DataFrame) -> DataFrame:
+    reasons = F.create_map(*(F.lit(text) for pair in FAULTS.items() for text in pair))
+    lacks = F.concat(F.lit("the header lacks "), F.array_join("missing_columns", ", "))
+    return files.join(headers, "upload_id", "left").select(
+        "upload_id",
+        "path",
+        F.coalesce("fault", F.when(F.col("accepted"), "accepted").otherwise("missing_columns")).alias("status"),
+        F.coalesce(reasons[F.col("fault")], F.when(~F.col("accepted"), lacks)).alias("reason"),
+        F.coalesce("accepted", F.lit(False)).alias("accepted"),
+        "missing_columns",
+    )
+
+
 def score_upload_folder(
     spark: SparkSession,
     upload_dir: str,
@@ -113,23 +124,26 @@ def score_upload_folder(
     descriptions: Sequence[str],
     output_dir: str,
     multi_line: bool = True,
+    max_record_bytes: int = MAX_RECORD_BYTES,
 ) -> DataFrame:
-    """`score_uploads` for a folder of users' files. Returns the report with each file's `path`.
+    """`score_uploads` for a folder of users' files. Returns the stored report, which has one row for every file.
 
-    The table `uploads` in `output_dir` says which id each path was given. With `multi_line`, quoted fields may
-    hold line breaks, and `line_no` counts records. Turning it off saves two shuffles of the lines.
+    Its `status` is one of the `FAULTS`, or else "missing_columns", or else "accepted", and `reason` explains a
+    refusal. A refused file gets no result and has no effect on the others. A rerun replaces all earlier results.
+    `read_user_files` says how records are found; `line_no` counts them.
     """
     with job_scope(spark, "upload-folder"):
-        lines = (read_record_files if multi_line else read_line_files)(spark, upload_dir, "upload_id")
-        paths = write_and_read(lines.where("line_no = 1").select("upload_id", "path"), f"{output_dir}/uploads")
-        return paths.join(score_uploads(lines.drop("path"), model_dir, descriptions, output_dir).report, "upload_id")
+        files, records = read_user_files(spark, upload_dir, "upload_id", multi_line, max_record_bytes)
+        return score_uploads(records, model_dir, descriptions, output_dir, files).report
 
 
 def read_result_records(spark: SparkSession, output_dir: str) -> DataFrame:
     """The result files of `score_uploads`, read back: `upload_id`, `record_no` from 1, and the written `fields`."""
-    records = read_record_files(spark, f"{output_dir}/files", "file_id").where("line_no > 1")
+    # Quoting can double a record, and the predictions add to it.
+    files, records = read_user_files(spark, f"{output_dir}/files", "file_id", max_record_bytes=4 * MAX_RECORD_BYTES)
+    records = records.where("line_no > 1")
     folders = r"upload_id(?:=|%3D)(-?\d+)/piece(?:=|%3D)(\d+)/[^/]*$"
-    pieces = records.groupBy("file_id", "path").count().select(
+    pieces = records.groupBy("file_id").count().join(files, "file_id").select(
         "file_id",
         F.regexp_extract("path", folders, 1).cast("bigint").alias("upload_id"),
         F.regexp_extract("path", folders, 2).cast("bigint").alias("piece"),
@@ -140,6 +154,16 @@ def read_result_records(spark: SparkSession, output_dir: str) -> DataFrame:
     return placed.selectExpr("upload_id", "records_before + line_no - 1 AS record_no", "fields")
 
 
+def count_result_classes(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Per upload whose result files hold records: `data_rows`, `scored_rows`, and `class_counts` from A to G."""
+    predicted = F.element_at("fields", -len(PREDICTION_NAMES))
+    return read_result_records(spark, output_dir).groupBy("upload_id").agg(
+        F.count("*").alias("data_rows"),
+        F.count_if(predicted != "").alias("scored_rows"),
+        F.array(*(F.count_if(predicted == name) for name in CLASS_NAMES)).alias("class_counts"),
+    )
+
+
 def score_archive(weather: DataFrame, model: Classifier, descriptions: Sequence[str], output_dir: str) -> DataFrame:
     """Classify raw weather, with its own medians standing in for gaps, and return the written CSV files.
 

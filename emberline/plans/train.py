@@ -16,9 +16,9 @@ from emberline.operators.labelling import SEVERITY_WITH_ALL_FEATURES, Labeller
 from emberline.operators.scaling import Scaler
 from emberline.operators.splitting import rows_of, split_by_key
 from emberline.schema import CLASS_NAMES, FEATURES, FIRE_ID, LABEL, PREPARED_COLUMNS, SPLIT
-from emberline.sources.csv_files import read_splits
 from emberline.sources.models import load_labeller, load_model, load_scaler, save_and_reload, save_labeller, save_scaler
 from emberline.sources.snapshots import Snapshots
+from emberline.sources.splits import read_splits
 from emberline.support.small_tables import small_table
 from emberline.support.threads import run_together
 from emberline.support.workspace import materialized, replacing, write_and_read

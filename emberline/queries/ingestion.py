@@ -10,7 +10,7 @@ from emberline.operators import uploads
 from emberline.operators.imputation import fill_missing, missing_value_counts
 from emberline.plans.ingest import create_weather_table, merge_deliveries, quarantine_deliveries
 from emberline.schema import FAMILIES, FEATURES, FIRE_ID, WINDOWS, family_features
-from emberline.sources.csv_files import read_splits, write_splits
+from emberline.sources.splits import read_splits, write_splits
 from emberline.sources.tables import read_table
 from emberline.support.workspace import work_folder
 

@@ -1,39 +1,28 @@
-"""Folders of CSV files: raw weather, prepared splits, users' files and predictions."""
+"""Folders of CSV files with known columns: raw weather, and tables such as predictions."""
 
 from __future__ import annotations
 
-import re
-import uuid
-from collections.abc import Iterator, Sequence
-from functools import partial
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from emberline.functions import csv_fields, sql
 from emberline.operators.deliveries import parse_deliveries
-from emberline.operators.records import join_quoted_lines
-from emberline.operators.splitting import rows_of, union_splits
-from emberline.operators.text_lines import LINES_PER_PIECE, piece_number, with_fields
-from emberline.schema import FEATURES, FIRE_ID, LABEL, PREPARED_COLUMNS, SPLITS
-from emberline.support import files
-from emberline.support.threads import run_together
-from emberline.support.workspace import materialize, replacing
+from emberline.schema import FEATURES, FIRE_ID
+from emberline.support.workspace import replacing
 
 # UTF-8 with a header, and "" for a quote inside quotes. Spaces are data.
-_DIALECT = {
+DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_LENIENT = _DIALECT | {"mode": "PERMISSIVE", "maxColumns": 2**20}
-_DATA_FILES = "part-*.csv"
-_RUN_MARK = "_run_"
 
 
 def read_raw_weather(spark: SparkSession, path: str, check_headers: bool = False) -> DataFrame:
@@ -73,129 +62,10 @@ def _opens_file() -> Column:
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None, **options: object) -> DataFrame:
     """Read well-formed CSV files. Headers must agree with `schema`; without one, types are inferred."""
-    reader = spark.read.options(**_DIALECT, enforceSchema=False, mode="FAILFAST", **options)
+    reader = spark.read.options(**DIALECT, enforceSchema=False, mode="FAILFAST", **options)
     return reader.csv(path, schema=schema, inferSchema=schema is None)
 
 
-def read_csv_header(spark: SparkSession, path: str, multi_line: bool = True) -> list[str]:
-    """The names in the header of users' CSV files, which may be empty or repeat."""
-    reader = spark.read.options(**_LENIENT, multiLine=multi_line)
-    return [name or "" for name in reader.csv(path, header=False).first() or ()]
-
-
-def read_csv_as_text(spark: SparkSession, path: str, names: Sequence[str], multi_line: bool = True) -> DataFrame:
-    """Users' CSV files whose header has `names`, in order, with every field as the text that it is.
-
-    With `multi_line`, a quoted field may hold line breaks. Many tasks share a file, unless it also ends its
-    records in carriage returns alone, which only Spark's own reader can follow.
-    """
-    if multi_line:
-        records = read_record_files(spark, path, "file_id").where(f"NOT {csv_fields.is_blank('line')}")
-        firsts = records.groupBy("file_id").agg(F.min(F.struct("line_no", "line")).alias("first"))
-        headers = materialize(firsts.select("file_id", "first.*"), "file-headers")
-        if headers.where(F.regexp_replace("line", '"[^"]*+"', "").contains("\r")).isEmpty():
-            lowered = with_fields(headers).select(F.transform("fields", lambda name: F.lower(name)))
-            if lowered.distinct().count() > 1:
-                raise ValueError(f"the files in {path} have different headers")
-            data = records.join(headers.select("file_id", "line_no"), ["file_id", "line_no"], "left_anti")
-            fields = (f"nullif(get(fields, {place}), '') AS _{place}" for place in range(len(names)))
-            return with_fields(data.orderBy("file_id", "line_no")).selectExpr(*fields)
-    # Spark renames repeated and empty names, and so can compare the files' headers only if there are none.
-    comparable = all(names) and len(set(map(str.lower, names))) == len(names)
-    return spark.read.options(**_LENIENT, multiLine=multi_line).csv(path, header=True, enforceSchema=not comparable)
-
-
 def write_csv(df: DataFrame, path: str, max_files: int | None = None) -> None:
     """Replace a folder by the rows as CSV. `max_files` also limits the tasks that compute the rows."""
-    replacing(df.coalesce(max_files) if max_files else df).options(**_DIALECT).csv(path)
-
-
-def write_splits(prepared: DataFrame, path: str, max_files: int | None = None, splits: Sequence[str] = SPLITS) -> None:
-    """Replace the train, val and test folders under `path`: the features, the class, then the id.
-
-    `prepared` is read once per split, so it should be a stored table. Each finished folder is marked with
-    the id of this run, by which `read_splits` notices if a stop left old and new ones side by side.
-    """
-    mark = _RUN_MARK + uuid.uuid4().hex
-
-    def write_split(split: str) -> None:
-        write_csv(rows_of(prepared, split).select(*FEATURES, LABEL, FIRE_ID), f"{path}/{split}", max_files)
-        files.write_bytes(prepared.sparkSession, f"{path}/{split}/{mark}", b"")
-
-    run_together(prepared.sparkSession, (partial(write_split, split) for split in splits))
-
-
-def read_splits(spark: SparkSession, path: str, splits: Sequence[str] = SPLITS, infer_types: bool = False) -> DataFrame:
-    """The data files of the split folders as one table, with the folder's name as `split`.
-
-    With `infer_types`, each folder's columns and types come from its files, at the cost of one more
-    scan. The prepared columns are then widened to their usual types, and any others are kept.
-
-    Raises ValueError if the folders come from different runs of `write_splits`, as they could then share rows.
-    """
-    listings = (files.list_names(spark, f"{path}/{name}") for name in files.list_names(spark, path) if name in SPLITS)
-    if len({tuple(name for name in names if name.startswith(_RUN_MARK)) for names in listings}) > 1:
-        raise ValueError(f"the split folders in {path} come from different runs; prepare them again")
-
-    def read_folder(split: str) -> DataFrame:
-        rows = read_csv(spark, f"{path}/{split}", None if infer_types else PREPARED_COLUMNS, pathGlobFilter=_DATA_FILES)
-        if not infer_types:
-            return rows
-        # A name may have another case in the files, such as OBJECTID.
-        present = set(map(str.lower, rows.columns))
-        usual = [field for field in StructType.fromDDL(PREPARED_COLUMNS) if field.name in present]
-        return rows.withColumns({field.name: F.col(field.name).cast(field.dataType) for field in usual})
-
-    folders = run_together(spark, (partial(read_folder, split) for split in splits))
-    return union_splits(dict(zip(splits, folders)))
-
-
-def read_line_files(spark: SparkSession, path: str, file_id: str, line_end: str | None = None) -> DataFrame:
-    """The text files under `path` as rows of (`file_id`, `path`, `line_no`, `line`); ids rise with the paths.
-
-    A long file is read by many tasks. Each numbers the lines of its block, and a running total of the
-    blocks' sizes says where a block starts. The windows see one row per block, no more than Spark lists.
-    Any usual line break ends a line, unless `line_end` names the only one.
-    """
-    text = spark.read.text(path, recursiveFileLookup=True, lineSep=line_end).selectExpr(
-        "_metadata.file_path AS path",
-        "_metadata.file_block_start AS block",
-        "monotonically_increasing_id() AS serial",
-        "value AS line",
-    )
-    lines = materialize(text, "file-lines")
-    lines_before = F.sum("rows").over(Window.partitionBy("path").orderBy("block")) - F.col("rows")
-    blocks = (
-        lines.groupBy("path", "block")
-        .agg(F.count("*").alias("rows"), F.min("serial").alias("first_serial"))
-        .withColumn("shift", lines_before - F.col("first_serial") + 1)
-        .withColumn(file_id, F.dense_rank().over(Window.orderBy("path")).cast("bigint"))
-    )
-    return lines.join(blocks, ["path", "block"]).selectExpr(file_id, "path", "serial + shift AS line_no", "line")
-
-
-def read_record_files(spark: SparkSession, path: str, file_id: str) -> DataFrame:
-    """Like `read_line_files`, but each `line` is a whole CSV record, with the line breaks of its quoted fields.
-
-    Records end in a line feed, with or without a carriage return before it. The result is a stored table.
-    """
-    lines = read_line_files(spark, path, file_id, line_end="\n")
-    paths = lines.where("line_no = 1").select(file_id, "path")
-    records = join_quoted_lines(lines, file_id).join(paths, file_id)
-    return materialize(records.select(file_id, "path", "line_no", "line"), "file-records")
-
-
-def write_line_files(lines: DataFrame, file_id: str, path: str, lines_per_piece: int = LINES_PER_PIECE) -> None:
-    """Replace `path` by one subfolder of CSV files per file of (`file_id`, `line_no`, `line`) rows, lines in order.
-
-    A long file is written as several pieces, by several tasks. Each piece starts with line 1, its header.
-    """
-    numbered = lines.select(file_id, piece_number(lines_per_piece).alias("piece"), "line_no", "line")
-    later_pieces = numbered.where("piece > 0").select(file_id, "piece").distinct()
-    repeated_headers = numbered.where("line_no = 1").drop("piece").join(later_pieces, file_id)
-    pieces = numbered.unionByName(repeated_headers).repartition(file_id, "piece")
-    in_order = pieces.sortWithinPartitions(file_id, "piece", "line_no").drop("line_no")
-    replacing(in_order).partitionBy(file_id, "piece").text(path)
-    # Only Spark's text writer lets each file have its own columns, and it takes no other suffix.
-    literal_path = re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
-    files.change_own_suffixes(lines.sparkSession, f"{literal_path}/*/*/part-*", ".txt", ".csv")
+    replacing(df.coalesce(max_files) if max_files else df).options(**DIALECT).csv(path)

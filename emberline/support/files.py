@@ -13,6 +13,12 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """The absolute URI, with its scheme, of what Spark takes `path` to mean."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Sorted names of what a folder holds; none if the folder is absent."""
     system, location = _locate(spark, folder)
@@ -69,13 +75,13 @@ def create_json(spark: SparkSession, path: str, document: dict) -> None:
         raise FileExistsError(path)
 
 
-def change_own_suffixes(spark: SparkSession, pattern: str, old: str, new: str) -> None:
-    """Give the files that match `pattern` and end in `old`, which the caller has just written, the suffix `new`."""
-    system, location = _locate(spark, pattern + old)
-    for status in system.globStatus(location):
-        path = status.getPath()
-        if not system.rename(path, _locate(spark, path.toString().removesuffix(old) + new)[1]):
-            raise OSError(f"could not rename {path.toString()}")
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder another name; raise FileExistsError if that is taken."""
+    system, location = _locate(spark, target)
+    if system.exists(location):
+        raise FileExistsError(target)
+    if not system.rename(_locate(spark, source)[1], location):
+        raise OSError(f"could not move {source} to {target}")
 
 
 def remove_own_folder(spark: SparkSession, path: str) -> None:

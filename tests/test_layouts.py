@@ -11,7 +11,7 @@ from emberline.learning.trainer import fit_classifier
 from emberline.operators.splitting import rows_of
 from emberline.plans.prepare import prepare_splits
 from emberline.schema import FEATURES, FIRE_ID
-from emberline.sources.csv_files import read_splits, write_csv
+from emberline.sources.splits import read_splits, write_csv
 from emberline.sources.tables import read_table
 from tests.support import rows, settings
 

@@ -3,6 +3,7 @@
 import csv
 import io
 import random
+import re
 from dataclasses import replace
 
 import pytest
@@ -91,10 +92,8 @@ def small_tasks(spark):
         spark.conf.unset(name)
 
 
-@pytest.mark.parametrize(("line_end", "is_shared"), [("\r\n", True), ("\r", False)])
-def test_tasks_share_one_file_and_keep_its_order(
-    spark, small_dir, descriptions, tmp_path, small_tasks, line_end, is_shared
-):
+@pytest.mark.parametrize("line_end", ["\r\n", "\r"])
+def test_tasks_share_one_file_and_keep_its_order(spark, small_dir, descriptions, tmp_path, small_tasks, line_end):
     records = [[f'note {number},\n"more"', "", *line_with().split(",")] for number in range(200)]
     with open(tmp_path / "in.csv", "w", encoding="utf-8-sig", newline="") as file:
         csv.writer(file, lineterminator=line_end).writerows([["note", "gap", *HEADER.split(",")], [], *records])
@@ -103,20 +102,26 @@ def test_tasks_share_one_file_and_keep_its_order(
     written = [record for path in paths for record in list(csv.reader(path.open(encoding="utf-8", newline="")))[1:]]
     assert [record[: len(records[0])] for record in written] == records
     assert all(record[len(records[0])] in list("ABCDEFG") for record in written)
-    assert (len(paths) > 1) == is_shared
+    assert len(paths) > 1
 
 
 @pytest.mark.parametrize("lines_per_piece", [2, 1000])
 def test_records_are_those_of_a_sequential_reader_wherever_pieces_end(spark, lines_per_piece):
     draw = random.Random(7)
-    fields = ["", "plain", '5" pipe', '"a,b"', '"a\nb"', '"\n\n"', '"a\r\nb"', '"x""\n""y"', '"\n,""\n"', '""']
+    fields = ["", "plain", '5" pipe', '"a,b"', '"a\nb"', '"\n\n"', '"a\r\nb"', '"\r"', '"x""\n""y"', '"\n,""\n"', '""']
 
     def record():
-        return ",".join(draw.choices(fields, k=3)) + draw.choice(["\n", "\r\n"])
+        return ",".join(draw.choices(fields, k=3)) + draw.choice(["\n", "\r\n", "\r"])
 
     texts = ["".join(record() for _ in range(12)) for _ in range(20)]
-    lines = [(file, *line) for file, text in enumerate(texts) for line in enumerate(text.split("\n")[:-1], start=1)]
-    records = join_quoted_lines(lines_of(spark, lines), "upload_id", lines_per_piece)
+    lines = [
+        (file, number, *line)
+        for file, text in enumerate([*texts, f'{texts[0]}x,"open\n\n'])
+        for number, line in enumerate(re.findall(r"([^\r\n]*)(\r\n?|\n)", text), start=1)
+    ]
+    table = spark.createDataFrame(lines, "upload_id bigint, line_no bigint, line string, ending string")
+    records, broken = join_quoted_lines(table, "upload_id", lines_per_piece)
+    assert rows(broken) == [(len(texts), "unclosed_quote")]
     expected = [
         (file, *found)
         for file, text in enumerate(texts)
