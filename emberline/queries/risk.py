@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,7 +16,8 @@ from emberline.operators.keys import latest_per_key
 from emberline.operators.labelling import SEVERITY, Labeller
 from emberline.operators.layout import spread
 from emberline.operators.requests import classify_requests
-from emberline.schema import CLASS_NAMES, FEATURES, FIRE_ID, FIRST_SEVERE_CLASS, LABEL, SCORE, family_features
+from emberline.operators.trailing import Trailing, trailing_by_day
+from emberline.schema import CLASS_NAMES, FEATURES, FIRE_ID, FIRST_SEVERE_CLASS, LABEL, SCORE, WINDOWS, family_features
 from emberline.sources.models import load_model
 from emberline.sources.tables import read_table
 
@@ -94,3 +97,10 @@ def climate_shift_transitions(
         "row_count",
         F.col("row_share").alias("share_of_base"),
     )
+
+
+def regional_fire_activity(spark: SparkSession, data_dir: str, windows: Sequence[int] = WINDOWS) -> DataFrame:
+    """How many fires each region had on each of its days with a fire, and in each look-back window up to it."""
+    fires = read_table(spark, data_dir, "fires").where("fire_day IS NOT NULL")
+    counts = {f"fires_{days}": Trailing("count", FIRE_ID, days) for days in windows}
+    return trailing_by_day(fires, ["region"], "fire_day", counts)

@@ -44,3 +44,11 @@ SELECT base.class_name AS base_class, shifted.class_name AS shifted_class, count
 FROM {CLASSES} base CROSS JOIN {CLASSES} shifted
 LEFT JOIN {predicted(_SHIFTED)} ON base_index = base.class_index AND predicted_index = shifted.class_index
 GROUP BY base.class_name, shifted.class_name"""
+
+_FIRES_IN_WINDOW = "count(*) FILTER (today.fire_day - past.fire_day <= {name}) AS fires_{name}"
+
+FIRE_ACTIVITY = f"""
+SELECT today.region, today.fire_day, {each(_FIRES_IN_WINDOW, ("0", "10", "30", "60", "180"))}
+FROM (SELECT DISTINCT region, fire_day FROM fires) today
+JOIN fires past ON today.region IS NOT DISTINCT FROM past.region AND past.fire_day <= today.fire_day
+GROUP BY ALL"""

@@ -4,13 +4,14 @@ from emberline.queries.common_sql import ALL_FEATURES, CURRENT_REPORTS, each, le
 
 _IS_LOCATED = "lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180"
 _LAST_BUILD = "TIMESTAMPTZ '2024-10-01 00:00:00+00'"
+_DISTANCE = """2 * 6371 * asin(sqrt(least(1, sin(radians(s.lat - f.lat) / 2) ** 2
+    + cos(radians(f.lat)) * cos(radians(s.lat)) * sin(radians(s.lon - f.lon) / 2) ** 2)))"""
 
 NEAREST_STATIONS = f"""
 SELECT objectid, (row_number() OVER (PARTITION BY objectid ORDER BY distance_km, station_id))::INT AS station_rank,
        station_id, distance_km
 FROM (
-    SELECT objectid, station_id, 2 * 6371 * asin(sqrt(least(1, sin(radians(s.lat - f.lat) / 2) ** 2
-               + cos(radians(f.lat)) * cos(radians(s.lat)) * sin(radians(s.lon - f.lon) / 2) ** 2))) AS distance_km
+    SELECT objectid, station_id, {_DISTANCE} AS distance_km
     FROM (FROM fires WHERE {_IS_LOCATED}) f, (FROM stations WHERE {_IS_LOCATED}) s
 ) QUALIFY station_rank <= 6"""
 
@@ -108,3 +109,37 @@ FROM {_STATION_FEATURES} JOIN (
     SELECT station_id, report_day, min(received_at) < {_LAST_BUILD} AS was_known FROM station_reports GROUP BY ALL
 ) USING (station_id, report_day)
 WHERE last_received_at >= {_LAST_BUILD}"""
+
+_READINGS = f"(FROM {CURRENT_REPORTS} UNPIVOT (reading FOR measure IN (temp_mean, prcp_sum, wspd_mean)))"
+
+RECORD_DAYS = f"""
+SELECT station_id, today.report_day, measure, today.reading,
+       if(today.reading > max(past.reading), 'high', 'low') AS direction, window_days,
+       if(direction = 'high', max(past.reading), min(past.reading)) AS previous_extreme,
+       if(direction = 'high', arg_max(past.report_day, (past.reading, past.report_day)),
+          arg_max(past.report_day, (-past.reading, past.report_day))) AS previous_day,
+       count(*)::INT AS days_compared
+FROM {_READINGS} today JOIN {_READINGS} past USING (station_id, measure)
+JOIN unnest([10, 30, 60, 180]) AS windows(window_days) ON today.report_day - past.report_day BETWEEN 1 AND window_days
+GROUP BY station_id, today.report_day, measure, today.reading, window_days
+HAVING today.reading > max(past.reading) OR today.reading < min(past.reading)
+QUALIFY window_days = max(window_days) OVER (PARTITION BY station_id, today.report_day, measure)"""
+
+HOLDOUT_ERRORS = f"""
+WITH located AS (FROM stations WHERE {_IS_LOCATED}),
+near AS MATERIALIZED (
+    SELECT f.station_id, s.station_id AS neighbour_id, {_DISTANCE} AS distance_km
+    FROM located f JOIN located s ON f.station_id <> s.station_id
+    QUALIFY row_number() OVER (PARTITION BY f.station_id ORDER BY distance_km, neighbour_id) <= 6
+),
+estimates AS (
+    SELECT near.station_id, report_day, measure, avg(reading) AS estimate
+    FROM near JOIN {_READINGS} others ON others.station_id = neighbour_id GROUP BY ALL
+)
+SELECT station_id, measure, any_value(km) AS mean_distance_km, count(reading) AS observed_days,
+       count(estimate) AS compared_days, avg(estimate - reading) AS mean_error,
+       avg(abs(estimate - reading)) AS mean_abs_error, sqrt(avg((estimate - reading) ** 2)) AS rms_error
+FROM (SELECT station_id, unnest(['temp_mean', 'prcp_sum', 'wspd_mean']) AS measure FROM located)
+LEFT JOIN (SELECT station_id, avg(distance_km) AS km FROM near GROUP BY ALL) USING (station_id)
+LEFT JOIN {_READINGS} USING (station_id, measure) LEFT JOIN estimates USING (station_id, measure, report_day)
+GROUP BY station_id, measure"""
