@@ -14,12 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from emberline import queries
 from emberline.learning.settings import DEFAULT_SETTINGS, TrainingSettings
+from emberline.operators.labelling import Recipe
 from emberline.operators.scoring import MissingColumnsError
-from emberline.plans import ingest, prepare, profile, score, station_features, train, update
+from emberline.plans import cross_validate, ingest, prepare, profile, score, station_features, train, update
 from emberline.schema import CLASS_DESCRIPTIONS, CLASS_NAMES, FEATURES, SEED
-from emberline.sources.csv_files import read_line_files, read_splits
 from emberline.sources.models import load_class_descriptions, load_model
+from emberline.sources.splits import FORMATS, read_splits
 from emberline.sources.tables import read_table, stream_table
+from emberline.sources.text_files import read_line_files
+from emberline.sources.user_files import BrokenFileError
 from emberline.streaming.requests import start_answers
 from emberline.streaming.weather import start_station_features
 
@@ -66,7 +69,8 @@ def _quarantine(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _prepare(spark: SparkSession, options: argparse.Namespace) -> None:
     """Turn raw weather CSV files into labelled train, val and test folders."""
-    prepare.prepare_splits(spark, options.csv, options.output, options.seed, options.exact, options.max_files)
+    choices = options.seed, options.exact, options.max_files, options.format, options.fit_on
+    prepare.prepare_splits(spark, options.csv, options.output, *choices)
 
 
 def _profile(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -93,6 +97,14 @@ def _update_model(spark: SparkSession, options: argparse.Namespace) -> None:
     update.update_model(read_splits(spark, options.splits), options.model, options.output, settings).report.show()
 
 
+def _cross_validate(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Cross-validate filling, labelling, scaling and training on any Parquet table."""
+    recipe = Recipe(tuple(options.inputs), options.score, options.n_classes, "score", "class_index")
+    settings = TrainingSettings(workers=options.workers, max_epochs=options.max_epochs, seed=options.seed)
+    raw = spark.read.parquet(options.table)
+    cross_validate.cross_validate(raw, options.key, recipe, options.output, options.folds, settings).report.show()
+
+
 def _score(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write a CSV file back with predictions."""
     descriptions = _descriptions(spark, options)
@@ -104,7 +116,7 @@ def _score_uploads(spark: SparkSession, options: argparse.Namespace) -> None:
     descriptions = _descriptions(spark, options)
     multi_line = not options.one_line_records
     report = score.score_upload_folder(spark, options.uploads, options.model, descriptions, options.output, multi_line)
-    report.orderBy("accepted", "upload_id").show(truncate=False)
+    report.orderBy("accepted", "upload_id").drop("accepted", "missing_columns").show(truncate=False)
 
 
 def _predict(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -165,6 +177,8 @@ def _parser() -> argparse.ArgumentParser:
         seed=seed,
         exact={"action": "store_true", "help": "find medians and cuts exactly"},
         max_files={"type": int, "help": "write at most this many files per split"},
+        format={"choices": FORMATS, "default": "csv"},
+        fit_on={"choices": ("all", "train"), "default": "all", "help": "the rows that give the medians and cuts"},
     )
     job(_profile, "splits", "output")
     job(_fit_scaler, "splits", "output")
@@ -181,7 +195,20 @@ def _parser() -> argparse.ArgumentParser:
         max_epochs=max_epochs,
     )
     job(_update_model, "splits", "model", "output", seed=seed, workers=workers, max_epochs=max_epochs)
-    one_line = {"action": "store_true", "help": "no field holds a line break, which makes large files faster to read"}
+    job(
+        _cross_validate,
+        "table",
+        "output",
+        key={"required": True, "help": "the column whose rows stay in one fold"},
+        inputs={"nargs": "+", "required": True},
+        score={"required": True, "help": "SQL formula of the inputs, which is cut into the classes"},
+        n_classes={"type": int, "default": len(CLASS_NAMES)},
+        folds={"type": int, "default": 3},
+        seed=seed,
+        workers=workers,
+        max_epochs=max_epochs,
+    )
+    one_line = {"action": "store_true", "help": "every line is a record, so an open quote damages only its own line"}
     job(_score, "csv", "model", "output", classes=classes, one_line_records=one_line)
     job(_score_uploads, "uploads", "model", "output", classes=classes, one_line_records=one_line)
     job(_predict, "model", classes=classes, **dict.fromkeys(FEATURES, {"type": float, "metavar": "X"}))
@@ -203,5 +230,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark = SparkSession.getActiveSession() or builder.getOrCreate()
     try:
         options.run(spark, options)
-    except MissingColumnsError as error:
+    except (BrokenFileError, MissingColumnsError) as error:
         parser.exit(1, f"{error}\n")

@@ -1,46 +1,123 @@
-"""The labelling and the classifier as `pyspark.ml` stages.
+"""Splitting, labelling and the classifier as `pyspark.ml` stages, for tables of any domain.
 
-They go into a `Pipeline` with any other stages, can be tuned by `TrainValidationSplit`, and are saved
-and loaded with the `PipelineModel` that holds them.
+They go into a `Pipeline` with any other stages, can be tuned by `CrossValidator` or `TrainValidationSplit`, and are
+saved and loaded with the pipeline or model that holds them. Their defaults are those of the fire weather.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import fields
 
-from pyspark.ml import Estimator, Model
+from pyspark.ml import Estimator, Model, Pipeline, Transformer
+from pyspark.ml.evaluation import Evaluator
 from pyspark.ml.param import Param, Params, TypeConverters
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable, DefaultParamsWriter, MLReader, MLWriter
+from pyspark.ml.param.shared import (
+    HasInputCols,
+    HasLabelCol,
+    HasPredictionCol,
+    HasSeed,
+    HasValidationIndicatorCol,
+    HasWeightCol,
+)
+from pyspark.ml.util import (
+    DefaultParamsReadable,
+    DefaultParamsReader,
+    DefaultParamsWritable,
+    DefaultParamsWriter,
+    MLReader,
+    MLWriter,
+)
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from emberline.learning.settings import DEFAULT_SETTINGS, TrainingSettings
+from emberline.learning.shards import TrainingColumns
 from emberline.learning.trainer import fit_classifier
-from emberline.operators.labelling import SEVERITY_WITH_ALL_FEATURES, Labeller
+from emberline.operators.evaluation import loss_and_accuracy
+from emberline.operators.labelling import SEVERITY_WITH_ALL_FEATURES, Labeller, Recipe
 from emberline.operators.scoring import Classifier
+from emberline.operators.splitting import rows_to_fit, split_by_key
+from emberline.schema import CLASS_NAMES, FEATURES, FIRE_ID, LABEL, SEED, SPLIT, SPLIT_PERCENT, SPLITS
 from emberline.sources.models import load_labeller, load_model, save_labeller, save_model
 
 
+def severity_pipeline(
+    recipe: Recipe = SEVERITY_WITH_ALL_FEATURES, key: str = FIRE_ID, fit_on: str = "train", **training: object
+) -> Pipeline:
+    """From raw rows to a model: split by `key`, fill and label by `recipe`, and train with the `training` params."""
+    shared = {"inputCols": list(recipe.inputs), "labelCol": recipe.label_column, "classes": recipe.classes}
+    labeller = SeverityLabeller(**shared, formula=recipe.formula, scoreCol=recipe.score_column, fit_on=fit_on)
+    return Pipeline(stages=[KeySplitter(keyCol=key), labeller, NeuralClassifier(**shared, **training)])
+
+
 def _param(name: str, doc: str, converter: Callable[[object], object]) -> Param:
     return Param(Params._dummy(), name, doc, converter)
 
 
-class SeverityLabeller(Estimator, DefaultParamsReadable, DefaultParamsWritable):
-    """Learns medians and class boundaries. Its model fills all features and adds score and class."""
+class KeySplitter(Transformer, HasSeed, DefaultParamsReadable, DefaultParamsWritable):
+    """Adds `split`: train, val or test, the same for all rows of a key, now and in any later table."""
+
+    keyCol = _param("keyCol", "the column whose values stay together", TypeConverters.toString)
+    percent = _param("percent", "percent of the keys in train, val and test", TypeConverters.toListInt)
+
+    def __init__(self, **params: object):
+        super().__init__()
+        self._setDefault(keyCol=FIRE_ID, percent=list(SPLIT_PERCENT.values()), seed=SEED)
+        self._set(**params)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        percent = dict(zip(SPLITS, self.getOrDefault("percent"), strict=True))
+        return split_by_key(dataset, self.getOrDefault("keyCol"), self.getSeed(), percent)
+
+
+class _HasClasses(HasInputCols, HasLabelCol):
+    classes = _param("classes", "the number of classes", TypeConverters.toInt)
+
+    def __init__(self):
+        super().__init__()
+        self._setDefault(inputCols=list(FEATURES), labelCol=LABEL, classes=len(CLASS_NAMES))
+
+
+class SeverityLabeller(Estimator, _HasClasses, DefaultParamsReadable, DefaultParamsWritable):
+    """Learns the inputs' medians and the class boundaries of a score. Its model fills, scores and labels rows."""
 
+    formula = _param("formula", "SQL text of the score", TypeConverters.toString)
+    scoreCol = _param("scoreCol", "the column for the score", TypeConverters.toString)
+    fit_on = _param("fit_on", "'all' rows, or those of the 'train' split alone", TypeConverters.toString)
     median_error = _param("median_error", "allowed rank error of the medians", TypeConverters.toFloat)
     boundary_error = _param("boundary_error", "allowed rank error of the boundaries", TypeConverters.toFloat)
 
-    def __init__(self, median_error: float = 0.0, boundary_error: float = 0.0):
+    def __init__(self, **params: object):
         super().__init__()
-        self._set(median_error=median_error, boundary_error=boundary_error)
+        usual = SEVERITY_WITH_ALL_FEATURES
+        self._setDefault(formula=usual.formula, scoreCol=usual.score_column, fit_on="all")
+        self._setDefault(median_error=0.0, boundary_error=0.0)
+        self._set(**params)
 
     def _fit(self, dataset: DataFrame) -> SeverityLabellerModel:
-        errors = self.getOrDefault(self.median_error), self.getOrDefault(self.boundary_error)
-        return SeverityLabellerModel(Labeller.fit(dataset, SEVERITY_WITH_ALL_FEATURES, *errors))
-
-
-class NeuralClassifier(Estimator, DefaultParamsReadable, DefaultParamsWritable):
-    """Learns the scaler and network from the train rows of a labelled table with a `split` column."""
+        value = self.getOrDefault
+        rows = rows_to_fit(dataset, value("fit_on"))
+        recipe = Recipe(tuple(value("inputCols")), *map(value, ("formula", "classes", "scoreCol", "labelCol")))
+        return SeverityLabellerModel(Labeller.fit(rows, recipe, value("median_error"), value("boundary_error")))
+
+
+class NeuralClassifier(
+    Estimator,
+    _HasClasses,
+    HasWeightCol,
+    HasValidationIndicatorCol,
+    HasPredictionCol,
+    HasSeed,
+    DefaultParamsReadable,
+    DefaultParamsWritable,
+):
+    """Learns a scaler and a network that predict `labelCol` from the numeric `inputCols`.
+
+    Rows where `validationIndicatorCol` is true steer the run instead of training it. Without that param, a `split`
+    column says which rows are train and val, and without that column all rows train. Unlabelled rows are skipped.
+    `weightCol` scales a train row's loss, on top of its class's weight.
+    """
 
     hidden_units = _param("hidden_units", "width of each hidden layer", TypeConverters.toListInt)
     dropout = _param("dropout", "share of hidden units dropped in training", TypeConverters.toFloat)
@@ -50,17 +127,43 @@ class NeuralClassifier(Estimator, DefaultParamsReadable, DefaultParamsWritable):
     max_epochs = _param("max_epochs", "most passes over the train rows", TypeConverters.toInt)
     class_weighted = _param("class_weighted", "whether rare classes count more", TypeConverters.toBoolean)
     patience = _param("patience", "epochs without progress until the run stops", TypeConverters.toInt)
-    seed = _param("seed", "seed of all random draws", TypeConverters.toInt)
 
-    def __init__(self, **settings: object):
+    def __init__(self, **params: object):
         super().__init__()
-        self._setDefault(**{param.name: getattr(DEFAULT_SETTINGS, param.name) for param in self.params})
-        self._set(**settings)
+        self._setDefault(**{name: getattr(DEFAULT_SETTINGS, name) for name in self._setting_names()})
+        self._set(**params)
+
+    def _setting_names(self) -> list[str]:
+        return [field.name for field in fields(TrainingSettings) if self.hasParam(field.name)]
 
     def _fit(self, dataset: DataFrame) -> NeuralClassifierModel:
-        values = {param.name: self.getOrDefault(param) for param in self.params}
-        settings = TrainingSettings(**values | {"hidden_units": tuple(values["hidden_units"])})
-        return NeuralClassifierModel(fit_classifier(dataset, settings).model)
+        values = {param.name: value for param, value in self.extractParamMap().items()}
+        values["hidden_units"] = tuple(values["hidden_units"])
+        if indicator := values.get("validationIndicatorCol"):
+            dataset = dataset.withColumn(SPLIT, F.when(F.col(indicator), "val").otherwise("train"))
+        elif SPLIT not in dataset.columns:
+            dataset = dataset.withColumn(SPLIT, F.lit("train"))
+        settings = TrainingSettings(**{name: values[name] for name in self._setting_names()})
+        columns = TrainingColumns(tuple(values["inputCols"]), *map(values.get, ("labelCol", "classes", "weightCol")))
+        return self._copyValues(NeuralClassifierModel(fit_classifier(dataset, settings, columns=columns).model))
+
+
+class ClassifierEvaluator(Evaluator, HasLabelCol, DefaultParamsReadable, DefaultParamsWritable):
+    """The log loss or the accuracy of a `NeuralClassifierModel` on the labelled rows."""
+
+    metricName = _param("metricName", "'log_loss' or 'accuracy'", TypeConverters.toString)
+
+    def __init__(self, **params: object):
+        super().__init__()
+        self._setDefault(labelCol=LABEL, metricName="log_loss")
+        self._set(**params)
+
+    def _evaluate(self, dataset: DataFrame) -> float:
+        labelled = dataset.withColumn(LABEL, F.col(self.getLabelCol()).cast("int")).dropna(subset=LABEL)
+        return loss_and_accuracy(labelled).first()[self.getOrDefault("metricName")]
+
+    def isLargerBetter(self) -> bool:
+        return self.getOrDefault("metricName") == "accuracy"
 
 
 class _FittedStage(Model, DefaultParamsReadable, DefaultParamsWritable):
@@ -82,16 +185,19 @@ class _FittedStage(Model, DefaultParamsReadable, DefaultParamsWritable):
 
 
 class SeverityLabellerModel(_FittedStage):
-    """Fills the features and adds `severity_score` and `fire_severity_index`."""
+    """Fills the inputs, and adds the score and the class."""
 
     _save, _load = staticmethod(save_labeller), staticmethod(load_labeller)
 
 
-class NeuralClassifierModel(_FittedStage):
-    """Adds `probabilities`, `predicted_index` and `confidence`."""
+class NeuralClassifierModel(_FittedStage, HasPredictionCol):
+    """Adds `probabilities`, `predicted_index` and `confidence`, and the index as a double for Spark's evaluators."""
 
     _save, _load = staticmethod(save_model), staticmethod(load_model)
 
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return super()._transform(dataset).withColumn(self.getPredictionCol(), F.col("predicted_index").cast("double"))
+
 
 class _StageWriter(MLWriter):
     def __init__(self, stage: _FittedStage):
@@ -109,4 +215,7 @@ class _StageReader(MLReader):
         self._stage_class = stage_class
 
     def load(self, path: str) -> _FittedStage:
-        return self._stage_class(self._stage_class._load(self.sparkSession, f"{path}/fitted"))
+        metadata = DefaultParamsReader.loadMetadata(path, self.sparkSession)
+        stage = self._stage_class(self._stage_class._load(self.sparkSession, f"{path}/fitted"))
+        DefaultParamsReader.getAndSetParams(stage._resetUid(metadata["uid"]), metadata)
+        return stage

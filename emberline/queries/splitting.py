@@ -53,8 +53,8 @@ def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return balance.select(LABEL, decode(LABEL).alias("class_name"), "row_count", "weight")
 
 
-def shuffled_train_batches(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
-    """Every row's batch and slot within its split, in a reproducible random order."""
+def shuffled_train_batches(spark: SparkSession, data_dir: str, seed: int = SEED, epoch: int = 1) -> DataFrame:
+    """Every row's batch and slot within its split, in the reproducible random order of one epoch."""
     rows = read_table(spark, data_dir, "fire_splits").select(SPLIT, FIRE_ID, LABEL)
-    batched = shuffled_batches(rows, SPLIT, BATCH_SIZES, seed)
+    batched = shuffled_batches(rows, SPLIT, BATCH_SIZES, seed, epoch)
     return batched.select(SPLIT, "batch_no", "slot", "batch_rows", FIRE_ID, LABEL)

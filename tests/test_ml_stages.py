@@ -1,12 +1,17 @@
 """The library's steps inside Spark ML pipelines."""
 
+import pytest
 from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import SQLTransformer
+from pyspark.ml.tuning import CrossValidator, CrossValidatorModel
+from pyspark.sql import functions as F
 
-from emberline.ml import NeuralClassifier, SeverityLabeller
-from emberline.operators.labelling import Labeller
-from emberline.operators.splitting import split_by_key
-from emberline.schema import FIRE_ID, LABEL
+from emberline.ml import ClassifierEvaluator, NeuralClassifier, SeverityLabeller, severity_pipeline
+from emberline.operators.labelling import SEVERITY_WITH_ALL_FEATURES, Labeller
+from emberline.operators.splitting import rows_of, split_by_key
+from emberline.queries.labelling import ORDER_LINE_CHARGE
+from emberline.schema import FIRE_ID, LABEL, SPLIT
 from emberline.sources.tables import read_table
 from tests.support import assert_same_rows
 
@@ -24,3 +29,44 @@ def test_a_pipeline_is_saved_fitted_and_loaded_again(spark, small_dir, tmp_path)
     assert_same_rows(scored, fitted.transform(weather), tolerance=0)
     assert_same_rows(scored.select(FIRE_ID, LABEL), Labeller.fit(weather).transform(weather).select(FIRE_ID, LABEL))
     assert scored.where("predicted_index IS NULL").isEmpty()
+
+
+def test_one_saved_pipeline_goes_from_raw_rows_to_a_model(spark, small_dir, tmp_path):
+    weather = read_table(spark, small_dir, "fire_weather")
+    severity_pipeline(hidden_units=[8], max_epochs=2, predictionCol="guess").save(str(tmp_path / "plan"))
+    Pipeline.load(str(tmp_path / "plan")).fit(weather).save(str(tmp_path / "model"))
+    model, splits = PipelineModel.load(str(tmp_path / "model")), split_by_key(weather, FIRE_ID)
+
+    assert model.stages[1].fitted == Labeller.fit(rows_of(splits, "train"), SEVERITY_WITH_ALL_FEATURES)
+    assert model.stages[2].fitted.scaler.row_count == rows_of(splits, "train").count()
+    scored = model.transform(weather).where("guess = predicted_index")
+    assert_same_rows(scored.select(FIRE_ID, SPLIT), splits.select(FIRE_ID, SPLIT))
+    with pytest.raises(ValueError, match="fit_on"):
+        severity_pipeline(fit_on="test").fit(weather)
+
+
+def test_a_cross_validator_tunes_the_flow_on_a_table_of_another_domain(spark, small_dir, tmp_path):
+    lines = read_table(spark, small_dir, "lineitem")
+    flow = severity_pipeline(ORDER_LINE_CHARGE, "l_orderkey", hidden_units=[32], max_epochs=4, workers=2, batch_size=32)
+    grid = [{flow.getStages()[-1].learning_rate: rate} for rate in (1e-6, 0.02)]
+    evaluator = ClassifierEvaluator(labelCol="class_index")
+    search = CrossValidator(estimator=flow, estimatorParamMaps=grid, evaluator=evaluator, numFolds=2, parallelism=2)
+    search.setSeed(1).fit(lines).save(str(tmp_path / "tuned"))
+
+    tuned = CrossValidatorModel.load(str(tmp_path / "tuned"))
+    assert tuned.avgMetrics[1] < tuned.avgMetrics[0] / 2
+    accuracy = MulticlassClassificationEvaluator(labelCol="class_index", metricName="accuracy")
+    own_accuracy = ClassifierEvaluator(labelCol="class_index", metricName="accuracy")
+    assert accuracy.evaluate(tuned.transform(lines)) == own_accuracy.evaluate(tuned.transform(lines)) > 0.8
+
+
+def test_weights_decide_between_rows_and_validation_rows_do_not_train(spark):
+    # Each input comes with both classes, and the heavier one is its sign. The validation rows lie far away.
+    rows = spark.range(1200).selectExpr("id >= 1000 AS held", "IF(held, 99, id % 2 * 2D - 1) AS x", "id DIV 2 % 2 AS y")
+    weighted = rows.withColumn("w", F.expr("IF(held, NULL, IF((x > 0) = (y = 1), 9, 1))"))
+    columns = {"inputCols": ["x"], "labelCol": "y", "classes": 2, "weightCol": "w", "validationIndicatorCol": "held"}
+    small = {"hidden_units": [8], "dropout": 0.0, "workers": 2, "batch_size": 16, "learning_rate": 0.05, "max_epochs": 2}
+    model = NeuralClassifier(**columns, **small).fit(weighted)
+    assert model.fitted.scaler.row_count == 1000
+    for row in model.transform(rows.where("id < 2")).collect():
+        assert row.probabilities[row.x > 0] == pytest.approx(0.9, abs=0.07)
