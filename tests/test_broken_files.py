@@ -37,7 +37,7 @@ def test_every_file_gets_a_true_report_and_only_sound_ones_a_result(spark, small
     sound = {"lf.csv": "\n".join(LINES), "crlf.csv": "\r\n".join([*LINES, ""]), "cr é%20[1].csv": "\r".join(LINES)}
     refused = {
         "no bytes.csv": ("", "empty"),
-        "mark.csv": ("﻿", "empty"),
+        "mark.csv": ("\ufeff", "empty"),
         "blank.csv": (" \r\n\t\n\r", "empty"),
         "open.csv": ("\n".join([*LINES[:3], '"oops', *LINES[3:]]), "unclosed_quote"),
         "open and large.csv": ("\r".join([HEADER, '1,"oops', *["1,2"] * 540_000]), "unclosed_quote"),
@@ -107,14 +107,15 @@ def test_one_line_records_keep_an_open_quote_and_bad_bytes_to_their_line(spark,
 def test_a_rerun_leaves_nothing_of_the_earlier_results(spark, small_dir, descriptions, tmp_path):
     def results_for(name, contents):
         inbox = folder_with(tmp_path / name, contents)
-        assert score_upload_folder(spark, inbox, small_dir, descriptions, str(tmp_path / "out")).count() == len(contents)
+        report = score_upload_folder(spark, inbox, small_dir, descriptions, str(tmp_path / "out"))
+        assert report.count() == len(contents)
         return len(list((tmp_path / "out").rglob("*.csv")))
 
     assert results_for("first", {"a.csv": "\n".join(LINES), "b.csv": HEADER}) == 2
     assert results_for("second", {}) == 0
 
 
-@pytest.mark.parametrize(("content", "reason"), [("\n \n", "nothing but blank"), (f'{HEADER}\n"oops\n1', "quoted field")])
+@pytest.mark.parametrize(("content", "reason"), [("\n \n", "blank lines"), (f'{HEADER}\n"oops\n1', "quoted field")])
 def test_a_single_broken_file_is_refused_aloud(spark, small_dir, descriptions, tmp_path, content, reason):
     inbox = folder_with(tmp_path / "in", {"mine.csv": content})
     with pytest.raises(BrokenFileError, match=f"mine.csv: .*{reason}"):

@@ -65,8 +65,8 @@ def test_weights_decide_between_rows_and_validation_rows_do_not_train(spark):
     rows = spark.range(1200).selectExpr("id >= 1000 AS held", "IF(held, 99, id % 2 * 2D - 1) AS x", "id DIV 2 % 2 AS y")
     weighted = rows.withColumn("w", F.expr("IF(held, NULL, IF((x > 0) = (y = 1), 9, 1))"))
     columns = {"inputCols": ["x"], "labelCol": "y", "classes": 2, "weightCol": "w", "validationIndicatorCol": "held"}
-    small = {"hidden_units": [8], "dropout": 0.0, "workers": 2, "batch_size": 16, "learning_rate": 0.05, "max_epochs": 2}
-    model = NeuralClassifier(**columns, **small).fit(weighted)
+    small = {"hidden_units": [8], "dropout": 0.0, "workers": 2, "batch_size": 16, "learning_rate": 0.05}
+    model = NeuralClassifier(**columns, **small, max_epochs=2).fit(weighted)
     assert model.fitted.scaler.row_count == 1000
     for row in model.transform(rows.where("id < 2")).collect():
         assert row.probabilities[row.x > 0] == pytest.approx(0.9, abs=0.07)
