@@ -4,7 +4,7 @@ A window is a run of at most `min_lines` lines that is long enough to count. Its
 the lowest hash, so two copies of a run are certain to share one. The positions of fingerprints are joined
 on the hash, and only those that recur are extended both ways, to the windows that chose them. Each such window
 is matched with its first position in the corpus, so no pairs of copies are ever formed, and windows that
-overlap chain into the whole repeated run. A short line that many documents have is a window by itself.
+overlap chain into the whole repeated run.
 
 Everything here is DataFrame expressions; no Python runs on the executors.
 """
@@ -28,16 +28,18 @@ LAST_ID = 2**63 - 1
 class RunSettings:
     """A repeated run is deleted if it has `min_lines` lines or `min_chars` characters.
 
-    The default for characters catches any run of over 50 words, be it a single line. A line that is in
-    `min_documents` documents is boilerplate, and its later copies are deleted however short it is.
+    The default for characters catches any run of over 50 words, be it a single line.
+
+    `min_documents` adds a plain count to the winnowing: later copies of a line that is in so many documents go too,
+    however short it is. It is off by default, since in a large corpus it takes every common line, such as "}".
     """
 
     min_lines: int = 3
     min_chars: int = 100
-    min_documents: int = 20
+    min_documents: int | None = None
 
     def __post_init__(self) -> None:
-        if self.min_lines < 1 or self.min_chars < 1 or self.min_documents < 1:
+        if any(size is not None and size < 1 for size in (self.min_lines, self.min_chars, self.min_documents)):
             raise ValueError("min_lines, min_chars and min_documents must be positive")
 
 
@@ -48,7 +50,6 @@ def repeated_lines(docs: DataFrame, settings: RunSettings = RunSettings()) -> Da
     in one with a smaller id. Equal ids are ordered by the hash of their text, and null ids come last. Lines
     end at line feeds and are compared without the white space around them. Blank lines are skipped: they
     neither count nor break a run, and stay. Repeated rows are one document, not copies of each other.
-    A line of boilerplate is a long enough run by itself.
     """
     with work_tables(docs.sparkSession, "line-dedup") as store:
         hashed = store(_hashed_lines(docs))
@@ -58,7 +59,7 @@ def repeated_lines(docs: DataFrame, settings: RunSettings = RunSettings()) -> Da
         matched = fingerprints.join(recurring, "fingerprint", "left_semi")
         positions = store(matched.groupBy(*KEY).agg(F.collect_set("index").alias("indexes")))
         runs = _extended(join_on(hashed, positions, KEY), settings)
-        windows = store(runs.unionByName(_boilerplate(hashed, settings, store)))
+        windows = store(runs.unionByName(_boilerplate(hashed, settings, store)) if settings.min_documents else runs)
         places = windows.groupBy("window").agg(F.min(_place()).alias("first"), F.count("*").alias("n_places"))
         later = windows.join(store(places.where("n_places > 1")), "window").where(_place() > F.col("first"))
         lines = later.select(*KEY, F.explode("line_numbers").alias("line"))

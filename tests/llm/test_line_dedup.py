@@ -22,14 +22,14 @@ def brute_force(texts, settings, longest=50):
             for end in range(start + 1, min(start + longest, len(filled)) + 1):
                 numbers, run = zip(*filled[start:end])
                 is_long = len(run) >= settings.min_lines or sum(map(len, run)) >= settings.min_chars
-                if is_long or n_documents[run] >= settings.min_documents:
+                if is_long or settings.min_documents and n_documents[run] >= settings.min_documents:
                     deleted |= set(numbers) if run in seen else set()
                     seen.add(run)
         results.append((doc_id, "\n".join(line for number, line in enumerate(lines) if number not in deleted)))
     return ordered(results)
 
 
-@pytest.mark.parametrize("min_documents", [RunSettings.min_documents, 10**6])
+@pytest.mark.parametrize("min_documents", [None, 20])
 @pytest.mark.parametrize("lengths", [(), (4, 40), (1, 100), (2, 10**6)])
 def test_exactly_the_later_runs_go(spark, lengths, min_documents):
     settings = RunSettings(*lengths, min_documents=min_documents)
@@ -45,12 +45,17 @@ def test_exactly_the_later_runs_go(spark, lengths, min_documents):
     assert rows(result.select("doc_id", "text")) == brute_force(texts, settings) != ordered(texts)
 
 
-def test_a_short_line_of_many_documents_stays_only_once(spark):
+def test_many_small_functions_keep_their_braces(spark):
+    texts = [(doc_id, f"int f{doc_id}(void) {{\n    return {doc_id};\n}}") for doc_id in range(40)]
+    assert rows(delete_repeated_runs(documents(spark, texts)).select("doc_id", "text")) == ordered(texts)
+
+
+def test_on_request_a_short_line_of_many_documents_stays_only_once(spark):
     texts = [(doc_id, f"Share this\nown {doc_id}\nRead on") for doc_id in range(19)]
     # "Read on" has over twenty copies, but is in only nineteen documents.
     texts += [texts[5], (19, "own 19\n Share this ")]
     expected = [(doc_id, text.replace("Share this\n", "") if doc_id else text) for doc_id, text in texts[:-1]]
-    result = delete_repeated_runs(documents(spark, texts))
+    result = delete_repeated_runs(documents(spark, texts), RunSettings(min_documents=20))
     assert rows(result.select("doc_id", "text")) == ordered([*expected, (19, "own 19")])
 
 
