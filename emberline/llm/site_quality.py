@@ -20,6 +20,7 @@ from emberline.llm.frames import (
     KEY,
     KEY_COLUMNS,
     Store,
+    WorkerCopy,
     join_on,
     keyed_texts,
     keys_in,
@@ -29,46 +30,45 @@ from emberline.llm.frames import (
 )
 from emberline.llm.logistic import fit_logistic
 from emberline.llm.text_statistics import count_statistics, rates
-from emberline.llm.words import ALPHANUMERIC, Words, hash_spans, positions_in
+from emberline.llm.word_evidence import WordEvidence
+from emberline.llm.words import Words
 from emberline.support.workspace import materialize
 
 # Prior strengths, in documents, and rates stay within these limits.
 STRENGTH_LIMITS = (1.0, 1e6)
 RATE_MARGIN = 1e-6
 
-# A longer word also counts by its first bytes, so that its rare forms share their evidence.
-STEM_BYTES = 6
-
 
 @dataclass(frozen=True)
 class SiteSettings:
     """The classifier is fitted on at most `sample_rows` labelled documents. All documents shape the priors.
 
-    Besides the statistics of a text's form, it sees which of `n_words` telling words and stems occur in it.
+    Besides the statistics of a text's form, it sees the `WordEvidence` of all its words, hashed to `word_slots`.
     """
 
     sample_rows: int = 20_000
-    n_words: int = 128
+    word_slots: int = 2**20
+    standard_errors: float = 1.5
     min_posterior: float = 0.5
     seed: int = 42
 
 
 @dataclass(frozen=True)
 class DocumentClassifier:
-    """Logistic regression on text statistics and telling words; `base_rate` is the share of good training rows."""
+    """Logistic regression on text statistics and word evidence; `base_rate` is the share of good training rows."""
 
-    words: np.ndarray
+    words: WordEvidence
     weights: np.ndarray
     intercept: float
     base_rate: float
 
     @classmethod
-    def fit(cls, sample: DataFrame, n_words: int) -> DocumentClassifier:
+    def fit(cls, sample: DataFrame, settings: SiteSettings) -> DocumentClassifier:
         """Learn from a stored table of bounded size, with the key, text and `good`."""
-        words = _telling_words(sample, n_words)
+        words = WordEvidence.fit(sample, settings.word_slots, settings.standard_errors)
 
         def describe(chunk: pa.RecordBatch) -> dict:
-            features = _features(chunk["text"], words)
+            features = _features(chunk["text"], words, chunk["good"].to_numpy(zero_copy_only=False))
             rows = pa.FixedSizeListArray.from_arrays(features.ravel(), features.shape[1]).cast(pa.list_(pa.float64()))
             return keys_in(chunk) | {"good": chunk["good"], "features": rows}
 
@@ -111,7 +111,7 @@ def site_quality(
         worded = texts.join(sampled, "doc_id").where(F.col("text").rlike(r"\S"))
         # One text per id, so that repeated ids cannot make the sample exceed its bound.
         one_each = worded.groupBy("doc_id", "good").agg(F.min(F.struct("digest", "text")).alias("row"))
-        classifier = DocumentClassifier.fit(store(one_each.select("doc_id", "good", "row.*")), settings.n_words)
+        classifier = DocumentClassifier.fit(store(one_each.select("doc_id", "good", "row.*")), settings)
         judged = _judged(texts, classifier).join(labels, "doc_id", "left")
         outcome = F.when(F.col("has_words"), F.coalesce(F.col("good").cast("double"), _sigmoid(F.col("log_odds"))))
         evidence = store(judged.withColumn("outcome", outcome))
@@ -130,54 +130,18 @@ def prior_strength(groups: DataFrame, variance: float) -> float:
     return min(max(strength, STRENGTH_LIMITS[0]), STRENGTH_LIMITS[1])
 
 
-def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The index of the text and the hash of every word and stem."""
-    words = Words(texts, ALPHANUMERIC, lower=True)
-    long = np.flatnonzero(words.ends - words.starts > STEM_BYTES)
-    stems = hash_spans(words.content, words.starts[long], words.starts[long] + STEM_BYTES)
-    return np.concatenate([words.text_of, words.text_of[long]]), np.concatenate([words.hashes, stems])
-
-
-def _features(texts: pa.Array, telling_words: np.ndarray) -> np.ndarray:
+def _features(texts: pa.Array, words: WordEvidence, good: np.ndarray | None = None) -> np.ndarray:
     counts = count_statistics(Words(texts))
-    text_of, terms = _terms(texts)
-    found = positions_in(terms, telling_words)
-    present = np.zeros((len(texts), len(telling_words)))
-    present[text_of[found >= 0], found[found >= 0]] = 1
-    # A long text holds any word by chance, so there a word says less.
-    present /= np.log(2 + counts["n_words"])[:, None]
-    shares = rates(counts)
-    return np.column_stack([shares, np.sqrt(shares), np.log1p(counts["n_words"]), 1 / (1 + counts["n_words"]), present])
-
-
-def _telling_words(sample: DataFrame, n_words: int) -> np.ndarray:
-    """The hashes of the words whose presence surely changes the odds of the label the most.
-
-    They are ranked by the size of their log odds ratio, less two standard errors.
-    """
-
-    def count(chunk: pa.RecordBatch) -> dict:
-        text_of, terms = _terms(chunk["text"])
-        _, once = np.unique(terms + text_of.astype(np.uint64), return_index=True)
-        hashes, slots = np.unique(terms[once], return_inverse=True)
-        good = chunk["good"].to_numpy(zero_copy_only=False)[text_of[once]]
-        tally = lambda chosen: np.bincount(slots[chosen], minlength=len(hashes))
-        return {"word": hashes.view(np.int64), "n_good": tally(good), "n_bad": tally(~good)}
-
-    n_good, n_bad = sample.agg(F.count_if("good"), F.count_if(~F.col("good"))).first()
-    counts = map_texts(sample.select("text", "good"), count, "word long, n_good long, n_bad long", 2 * 2**20)
-    totals = counts.groupBy("word").agg(F.sum("n_good").alias("n_good"), F.sum("n_bad").alias("n_bad"))
-    cells = [F.col("n_good") + 0.5, n_good - F.col("n_good") + 0.5, F.col("n_bad") + 0.5, n_bad - F.col("n_bad") + 0.5]
-    log_odds_ratio = F.log(cells[0] * cells[3] / (cells[1] * cells[2]))
-    sure_effect = F.abs(log_odds_ratio) - 2 * F.sqrt(sum(1 / cell for cell in cells))
-    best = totals.where("n_good + n_bad > 1").orderBy(sure_effect.desc(), "word").limit(n_words)
-    return best.toArrow()["word"].to_numpy().view(np.uint64)
+    shares, n_words = rates(counts), counts["n_words"]
+    return np.column_stack([shares, np.sqrt(shares), np.log1p(n_words), 1 / (1 + n_words), words.features(texts, good)])
 
 
 def _judged(texts: DataFrame, classifier: DocumentClassifier) -> DataFrame:
+    shared = WorkerCopy(texts.sparkSession, classifier)
+
     def judge(chunk: pa.RecordBatch) -> dict:
         carried = {name: chunk[name] for name in (*KEY, "host", "path", "has_words")}
-        return carried | {"log_odds": classifier.log_odds(chunk["text"])}
+        return carried | {"log_odds": shared.value.log_odds(chunk["text"])}
 
     columns = f"{KEY_COLUMNS}, host string, path string, has_words boolean, log_odds double"
     return map_texts(texts.withColumn("has_words", F.col("text").rlike(r"\S")), judge, columns)

@@ -1,6 +1,8 @@
 """The quality rules and the site-aware classifier, on held-out labels and on made-up junk."""
 
+from collections import defaultdict
 from random import Random
+from statistics import fmean, pvariance
 
 import numpy as np
 import pytest
@@ -109,6 +111,63 @@ def test_sites_decide_where_the_text_cannot_and_sparse_ones_shrink(site_rows):
     assert_same_rows(site_quality(spread, labels, spread["site"], spread["folder"]), judged)
 
 
+def plain_posteriors(judged, labels):
+    """From each result row's host, path and p_document: its p_host, p_path and p_good, by doc_id."""
+    outcome = {row.doc_id: float(labels.get(row.doc_id, row.p_document)) for row in judged}
+    mean, variance = fmean(outcome.values()), pvariance(outcome.values())
+    known = [labels[doc_id] for doc_id in outcome if doc_id in labels]
+    hosts, paths = defaultdict(list), defaultdict(list)
+    for row in judged:
+        if row.host is not None:
+            hosts[row.host].append(row.doc_id)
+            if row.path is not None:
+                paths[row.host, row.path].append(row.doc_id)
+
+    def rate(ids, without, toward, strength):
+        others = set(ids) - set(without)
+        return (sum(outcome[doc_id] for doc_id in others) + strength * toward) / (len(others) + strength)
+
+    def strength(groups):
+        groups = [(len(ids), rate(ids, (), 0, 0) - expected) for ids, expected in groups if len(ids) > 1]
+        spread = sum(n * gap**2 - variance for n, gap in groups) / sum(n - 1 for n, _ in groups)
+        return min(max(variance / spread - 1, 1), 1e6) if spread > 0 else 1e6
+
+    of_hosts = strength((ids, mean) for ids in hosts.values())
+    of_paths = strength(
+        (ids, rate(hosts[host], ids, mean, of_hosts)) for (host, _), ids in paths.items() if ids != hosts[host]
+    )
+    base_rate, found = (sum(known) + 0.5) / (len(known) + 1), {}
+    for row in judged:
+        p_host = rate(hosts[row.host], [row.doc_id], mean, of_hosts)
+        p_path = rate(paths[row.host, row.path], [row.doc_id], p_host, of_paths)
+        good, bad = row.p_document * p_path / base_rate, (1 - row.p_document) * (1 - p_path) / (1 - base_rate)
+        found[row.doc_id] = p_host, p_path, good / (good + bad)
+    return found
+
+
+def assert_plain_posteriors(result, labels):
+    judged = result.collect()
+    expected = plain_posteriors(judged, dict(rows(labels)))
+    for row in judged:
+        assert (row.p_host, row.p_path, row.p_good) == pytest.approx(expected[row.doc_id], abs=1e-9)
+
+
+def test_priors_and_posteriors_are_those_worked_out_by_hand(site_rows):
+    docs, labels = site_rows
+    assert_plain_posteriors(site_quality(docs, labels, docs["site"], docs["folder"]), labels)
+
+
+def test_every_one_of_many_telling_words_counts(spark):
+    random = Random(4)
+    common = [f"c{number:03}" for number in range(30)]
+    # A bad text has one of 400 made-up words, and differs in nothing else.
+    last_word = lambda doc_id: f"b{doc_id // 16:03}" if doc_id < 6400 else random.choice(common)
+    texts = [(doc_id, " ".join([*random.sample(common, 12), last_word(doc_id)])) for doc_id in range(12_800)]
+    docs, labels = documents(spark, texts), labels_of(spark, [(doc_id, doc_id >= 6400) for doc_id, _ in texts])
+    kept = held_out_rates(site_quality(docs, labels.where("doc_id % 2 = 0"), F.lit(None), F.lit(None)), labels)
+    assert kept == {True: 1.0, False: 0.0}
+
+
 def test_the_prior_strength_of_a_known_beta_is_recovered(spark):
     random = np.random.default_rng(3)
     sizes = random.integers(1, 200, 3000)
