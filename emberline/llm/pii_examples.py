@@ -8,7 +8,7 @@ from string import ascii_lowercase, ascii_uppercase, digits
 from pyspark.sql import DataFrame
 
 from emberline.llm.pii_rules import digits_of, iban_remainder, passes_luhn, rule_spans
-from emberline.llm.spans import Piece, filled, interleaved, planted_examples, random_string
+from emberline.llm.spans import PASSAGE_CHARS, Piece, filled, interleaved, planted_examples, random_string
 
 # What each kind of value is introduced with. A bare {} is there for kinds that their format alone gives away.
 PHRASES = {
@@ -30,9 +30,14 @@ HARMLESS_PHRASES = (
 )
 
 
-def pii_examples(docs: DataFrame, n_examples: int = 6000, seed: int = 42) -> DataFrame:
-    """Passages of `docs` with made-up personal data, and harmless numbers that resemble it, at known places."""
-    return planted_examples(docs, n_examples, seed, _compose)
+def pii_examples(
+    docs: DataFrame, n_examples: int = 6000, seed: int = 42, passage_chars: int = PASSAGE_CHARS
+) -> DataFrame:
+    """Passages of `docs` with made-up personal data, and harmless numbers that resemble it, at known places.
+
+    There are `n_examples` of them, and each takes at most `passage_chars` characters from `docs`.
+    """
+    return planted_examples(docs, n_examples, passage_chars, seed, _compose)
 
 
 def _compose(random: Random, passage: str) -> tuple[None, list[Piece]]:

@@ -8,10 +8,10 @@ from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 from pyspark.sql import DataFrame
 
 from emberline.llm.secret_scan import ACCESS_KEY, ASSIGNMENT, MIN_ASSIGNED_CHARS, MODEL_KIND
-from emberline.llm.spans import Piece, Span, filled, interleaved, planted_examples, random_string
+from emberline.llm.spans import PASSAGE_CHARS, Piece, Span, filled, interleaved, planted_examples, random_string
 
 HEX, BASE62 = "0123456789abcdef", ascii_letters + digits
-BASE64 = BASE62 + "+/"
+BASE64, MARKS = BASE62 + "+/", "!#$%&*@^"
 
 # How publicly documented token formats begin.
 TOKEN_PREFIXES = (
@@ -47,12 +47,23 @@ PROSE = (
     "the key is under the mat",
     "a secret of success", "each token is a word", "Password: see the manual", "the token expires after 3600 seconds",
 )
+# Addresses whose random part names a public thing, and ways in which code and prose mention an identifier.
+PUBLIC_LINKS = (
+    "https://video.example.com/watch?v={}", "https://example.org/item?id={}&page=2", "https://short.example/{}",
+    "video {}", "the video id is {}", "playlist {}", "ticket {}",
+)
+MENTIONS = ("{}", "{}", "the {} class", "new {}()", "import {}", "extends {}", "x = {}(y)", "{}.java")
 FILE_NAMES = (".env", "settings.py", "config.yaml", "config.json", "deploy.sh", "app.ini", None, None)
 
 
-def secret_examples(docs: DataFrame, n_examples: int = 4000, seed: int = 42) -> DataFrame:
-    """Passages of `docs` and small settings files, with made-up secrets and harmless lookalikes at known places."""
-    return planted_examples(docs, n_examples, seed, _compose)
+def secret_examples(
+    docs: DataFrame, n_examples: int = 4000, seed: int = 42, passage_chars: int = PASSAGE_CHARS
+) -> DataFrame:
+    """Passages of `docs` and small settings files, with made-up secrets and harmless lookalikes at known places.
+
+    There are `n_examples` of them, and each takes at most `passage_chars` characters from `docs`.
+    """
+    return planted_examples(docs, n_examples, passage_chars, seed, _compose)
 
 
 def _compose(random: Random, passage: str) -> tuple[str | None, list[Piece]]:
@@ -78,8 +89,12 @@ def _plant(random: Random) -> list[Piece]:
         lines = [random_string(random, BASE64, 64) for _ in range(random.randint(1, 4))]
         lines.append(random_string(random, BASE64, 16, 60))
         return filled(f"-----BEGIN {label}-----\n{{}}\n-----END {label}-----", Piece("\n".join(lines), MODEL_KIND))
-    if choice < 0.76:
+    if choice < 0.73:
         return [Piece(random.choice(PROSE))]
+    if choice < 0.83:
+        return filled(random.choice(MENTIONS), Piece(_identifier(random)))
+    if choice < 0.88:
+        return filled(random.choice(PUBLIC_LINKS), Piece(random_string(random, BASE62 + "-_", 7, 14)))
     return filled(random.choice(HARMLESS_PHRASES), Piece(_harmless(random)))
 
 
@@ -103,6 +118,8 @@ def _secret(random: Random) -> str:
             random_string(random, BASE64, 20, 64),
             word + random_string(random, digits, 1, 4),
             word.title() + mark + random_string(random, BASE62, 2, 5) + random.choice(digits),
+            "".join(random_string(random, BASE62, 2, 5) + random.choice(MARKS) for _ in range(random.randint(2, 4)))
+            + random_string(random, BASE62, 1, 4),
         ]
     )
 
@@ -126,6 +143,18 @@ def _harmless(random: Random) -> str:
             "/".join(word() for _ in range(random.randint(2, 4))),
             word() + "".join(word().title() for _ in range(random.randint(1, 4))),
             word() + word() + word(),
+            _identifier(random),
             word(),
         ]
     )
+
+
+def _identifier(random: Random) -> str:
+    """A name from code: words, with numbers, versions and abbreviations among them."""
+    parts = [random_string(random, ascii_lowercase, 3, 10).title() for _ in range(random.randint(2, 4))]
+    for _ in range(random.randint(0, 2)):
+        number = random_string(random, digits, 1, 3)
+        extra = random.choice([number, number, f"v{number[0]}", random_string(random, ascii_uppercase, 1, 4) + number])
+        parts.insert(random.randint(1, len(parts)), extra)
+    camel, snake = "".join(parts), "_".join(parts)
+    return random.choice([camel, camel, camel[0].lower() + camel[1:], snake.lower(), snake.upper()])

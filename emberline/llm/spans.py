@@ -76,17 +76,21 @@ def listed(spans: Column) -> Column:
 
 
 def planted_examples(
-    docs: DataFrame, n_examples: int, seed: int, compose: Callable[[Random, str], tuple[str | None, list[Piece]]]
+    docs: DataFrame,
+    n_examples: int,
+    passage_chars: int,
+    seed: int,
+    compose: Callable[[Random, str], tuple[str | None, list[Piece]]],
 ) -> DataFrame:
     """Labelled examples (text, path, spans) for a corpus that has none.
 
     `compose` plants made-up values, and harmless things that resemble them, in a passage, and returns a file name
-    and the pieces. The passages are short cuts from at most `n_examples` documents, so a model learns the
-    corpus's own prose as what to leave alone.
+    and the pieces. The passages are cuts of `passage_chars` characters from random places of at most `n_examples`
+    documents, so a model learns the corpus's own prose as what to leave alone. The two numbers bound the sample.
     """
     texts = keyed_texts(docs)
-    start = 1 + F.pmod("digest", F.greatest(F.length("text") - PASSAGE_CHARS, F.lit(1)))
-    cuts = texts.select(*KEY, F.substr("text", start.cast("int"), F.lit(PASSAGE_CHARS)).alias("passage"))
+    start = 1 + F.pmod("digest", F.greatest(F.length("text") - passage_chars, F.lit(1)))
+    cuts = texts.select(*KEY, F.substr("text", start.cast("int"), F.lit(passage_chars)).alias("passage"))
     sample = stable_sample(cuts, n_examples, seed, *KEY).toArrow()["passage"].to_pylist()
     # The words at both ends may be cut through.
     passages = [" ".join(passage.split(" ")[1:-1]) for passage in sample] or [""]
