@@ -26,13 +26,16 @@ from pyspark.sql import functions as F
 from emberline.llm.frames import KEY, KEY_COLUMNS, keyed_texts, keys_in, map_batches, map_texts, work_tables
 from emberline.llm.words import (
     ALPHANUMERIC,
+    GAPS,
     GOLDEN,
     Words,
     as_blobs,
+    as_gaps,
     as_lists,
     as_varints,
     bounds_of,
     from_blobs,
+    from_gaps,
     from_varints,
     mix,
     positions_in,
@@ -129,7 +132,7 @@ def _shard_of(hashes: np.ndarray, n_shards: int) -> np.ndarray:
 
 
 def _requests(blocks: DataFrame, listing: Callable[[pa.RecordBatch], tuple[np.ndarray, ...]]) -> DataFrame:
-    """Rows (block, shard, hashes, counts). `listing` gives a block's ordered shards, hashes and rows of counts."""
+    """Rows (block, shard, hashes, counts). `listing` gives a block's ordered shards, hashes and counts."""
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (batch.slice(index, 1) for batch in batches for index in range(len(batch))):
@@ -140,12 +143,12 @@ def _requests(blocks: DataFrame, listing: Callable[[pa.RecordBatch], tuple[np.nd
                 {
                     "block": np.full(len(firsts), row["block"][0].as_py()),
                     "shard": shards[firsts],
-                    "hashes": as_blobs(hashes, bounds),
-                    "counts": as_varints(counts.ravel(), counts.shape[1] * bounds),
+                    "hashes": as_gaps(hashes, bounds),
+                    "counts": as_varints(counts, bounds),
                 }
             )
 
-    return map_batches(blocks, ask, "block long, shard long, hashes binary, counts binary")
+    return map_batches(blocks, ask, f"block long, shard long, hashes {GAPS}, counts binary")
 
 
 def _rare_words(blocks: DataFrame, n_shards: int, settings: ModelSettings) -> DataFrame:
@@ -154,10 +157,10 @@ def _rare_words(blocks: DataFrame, n_shards: int, settings: ModelSettings) -> Da
     def listing(row: pa.RecordBatch) -> tuple[np.ndarray, ...]:
         words = from_blobs(row["words"], np.uint64)[0]
         order = np.argsort(words)
-        return _shard_of(words[order], n_shards), words[order], np.bincount(from_varints(row["ids"]))[order, None]
+        return _shard_of(words[order], n_shards), words[order], np.bincount(from_varints(row["ids"]))[order]
 
     def answer(requests: pa.Table) -> pa.Table:
-        words, bounds = from_blobs(requests["hashes"], np.uint64)
+        words, bounds = from_gaps(requests["hashes"])
         _, slots = np.unique(words, return_inverse=True)
         is_known = np.bincount(slots, from_varints(requests["counts"])) >= settings.min_count
         is_rare, n_known = ~is_known[slots], np.zeros(len(requests), np.int64)
@@ -207,16 +210,26 @@ class _Block:
         return counts[runs]
 
 
+def _paired(counts: np.ndarray) -> np.ndarray:
+    """One small number for each row (target, background) of a block. The target's count is never the greater."""
+    return counts[:, 1] ** 2 + counts[:, 0]
+
+
+def _unpaired(numbers: np.ndarray) -> np.ndarray:
+    background = np.sqrt(numbers).astype(np.int64)
+    return np.stack([numbers - background**2, background], axis=1)
+
+
 def _total_counts(blocks: DataFrame, corpus: _Corpus) -> DataFrame:
     """Rows (block, shard, totals): the corpus-wide counts of the n-grams that a block sent to a shard."""
 
     def listing(row: pa.RecordBatch) -> tuple[np.ndarray, ...]:
         block = _Block(row, corpus)
-        return block.shards, block.ngrams, block.counts()
+        return block.shards, block.ngrams, _paired(block.counts())
 
     def answer(requests: pa.Table) -> pa.Table:
-        ngrams, bounds = from_blobs(requests["hashes"], np.uint64)
-        counts = from_varints(requests["counts"]).reshape(-1, 2)
+        ngrams, bounds = from_gaps(requests["hashes"])
+        counts = _unpaired(from_varints(requests["counts"]))
         _, slots = np.unique(ngrams, return_inverse=True)
         totals = np.stack([np.bincount(slots, column).astype(np.int64)[slots] for column in counts.T], axis=1)
         return pa.table(

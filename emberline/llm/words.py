@@ -35,6 +35,9 @@ ALPHANUMERIC = byte_class(DIGITS + LOWER_CASE + UPPER_CASE + BEYOND_ASCII)
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
 
+GAPS = "struct<steps: binary, low: binary>"
+_RAW_BYTES = 5
+
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit numbers one to one (the SplitMix64 finalizer)."""
@@ -118,6 +121,23 @@ def from_varints(blobs: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return values
 
 
+def as_gaps(hashes: np.ndarray, bounds: np.ndarray) -> pa.StructArray:
+    """`as_blobs` for 64-bit hashes that rise within each run: 40 low bits as they are, and the steps of the rest."""
+    high, lengths = (hashes >> np.uint64(8 * _RAW_BYTES)).astype(np.int64), np.diff(bounds)
+    steps = np.where(ranges(np.zeros_like(lengths), lengths) > 0, np.diff(high, prepend=0), high)
+    low = hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :_RAW_BYTES].ravel()
+    return pa.StructArray.from_arrays([as_varints(steps, bounds), as_blobs(low, _RAW_BYTES * bounds)], ["steps", "low"])
+
+
+def from_gaps(runs: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes and bounds that `as_gaps` was given."""
+    low, bounds = from_blobs(pc.struct_field(runs, "low"), np.uint8)
+    bounds, totals = bounds // _RAW_BYTES, bounds_of(from_varints(pc.struct_field(runs, "steps")))
+    high = (totals[1:] - np.repeat(totals[bounds[:-1]], np.diff(bounds))).astype(np.uint64)
+    padded = np.pad(low.reshape(-1, _RAW_BYTES), ((0, 0), (0, 8 - _RAW_BYTES)))
+    return high << np.uint64(8 * _RAW_BYTES) | padded.view("<u8").ravel(), bounds
+
+
 def chunks(
     batches: Iterable[pa.RecordBatch], column: str = "text", size: int = CHUNK_BYTES
 ) -> Iterator[pa.RecordBatch]:

@@ -8,7 +8,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from emberline.llm.text_statistics import count_statistics
-from emberline.llm.words import ALPHANUMERIC, Words, as_blobs, chunks, from_blobs
+from emberline.llm.words import ALPHANUMERIC, Words, as_blobs, as_gaps, bounds_of, chunks, from_blobs, from_gaps
 from tests.llm.corpus import plain_words, spaced_words
 
 TEXT = st.one_of(st.text(max_size=60), st.text("aB é#|\n\t\v\x00\x1c .", max_size=80), st.text("ab \n", max_size=80))
@@ -62,3 +62,9 @@ def test_chunks_keep_every_row_whole_and_in_order():
 def test_blobs_survive_slicing():
     values, bounds = from_blobs(as_blobs(np.arange(10), np.array([0, 3, 3, 7, 10]))[1:3], np.int64)
     assert values.tolist() == [3, 4, 5, 6] and bounds.tolist() == [0, 0, 4]
+
+
+@given(st.lists(st.lists(st.integers(0, 2**64 - 1)).map(sorted), max_size=5))
+def test_rising_hashes_come_back_from_their_gaps(runs):
+    hashes, bounds = np.array(sum(runs, []), np.uint64), bounds_of([len(run) for run in runs])
+    assert [part.tolist() for part in from_gaps(as_gaps(hashes, bounds))] == [hashes.tolist(), bounds.tolist()]
