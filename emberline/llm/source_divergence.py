@@ -10,8 +10,9 @@ lacks are summed by how often the other has them, and only the terms that both h
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -203,36 +204,30 @@ def _gap(p: str, q: str) -> str:
 def _pair_values(terms: DataFrame, spectrum: DataFrame, groups: DataFrame, settings: DivergenceSettings) -> DataFrame:
     """Rows (lang, source, item, value) for each two sources of a language.
 
-    `cells` says how many terms occur `n` times in the source and `m` times in the item. At first every term counts
-    as absent from both. The `spectrum` moves those that a source has to one side, as if no other source had them, and
-    the terms that two sources share are then moved again.
+    At first every kept term counts as absent from both. The `spectrum`, a source's number of terms by their count,
+    corrects that for each side as if the other had none of them. Only terms that both have are then corrected singly.
     """
-    others = groups.selectExpr("lang", "source AS item", "total AS item_total")
-    pairs = groups.join(others, "lang").where("source != item")
-    neither = pairs.selectExpr(*GROUP, "item", "0L AS n", "0L AS m", "n_kept AS n_terms")
-
-    def moves(rows: DataFrame, *steps: tuple[str, str, str]) -> DataFrame:
-        """The steps (n, m, number of terms), for the source against the item and the other way round."""
-        cells = (f"source, item, {n}, {m}, {moved}, item, source, {m}, {n}, {moved}" for n, m, moved in steps)
-        return rows.selectExpr("lang", f"stack({2 * len(steps)}, {', '.join(cells)}) AS (source, item, n, m, n_terms)")
-
-    one_sided = spectrum.join(others, "lang").where("source != item")
-    shared = (
-        terms.selectExpr("lang", "uses", "inline(uses)")
-        .selectExpr(*GROUP, "n", "inline(uses) AS (item, m)")
-        .where("source < item")
-        .groupBy(*GROUP, "item", "n", "m")
-        .agg(F.count("*").alias("n_terms"))
+    own = groups.selectExpr(*GROUP, "n_kept", "total", f"{settings.share('0', 'total')} AS p0")
+    other = own.selectExpr("lang", "source AS item", "total AS item_total", "p0 AS q0")
+    p, q = f"{settings.share('n', 'total')} AS p", f"{settings.share('m', 'item_total')} AS q"
+
+    def both_ways(rows: DataFrame, amount: Callable[[Callable[[str, str], str]], str]) -> DataFrame:
+        """The sums of `amount`, for the source against the item and the other way round."""
+        there, back = amount(_gap), amount(lambda p, q: _gap(q, p))
+        sums = rows.groupBy(*GROUP, "item").agg(F.expr(f"sum({there}) AS there"), F.expr(f"sum({back}) AS back"))
+        return sums.selectExpr("lang", "stack(2, source, item, there, item, source, back) AS (source, item, value)")
+
+    absent = own.join(other, "lang").where("source < item")
+    one_sided = spectrum.join(own, list(GROUP)).selectExpr("*", p).join(other, "lang").where("source != item")
+    uses = terms.selectExpr("lang", "uses", "inline(uses)").join(own, list(GROUP)).selectExpr(*GROUP, "uses", "p0", p)
+    twice = uses.selectExpr(*GROUP, "p0", "p", "inline(uses) AS (item, m)").where("source < item")
+    shared = twice.join(other, ["lang", "item"]).selectExpr("*", q)
+    parts = (
+        both_ways(absent, lambda gap: f"n_kept * {gap('p0', 'q0')}"),
+        both_ways(one_sided, lambda gap: f"n_terms * ({gap('p', 'q0')} - {gap('p0', 'q0')})"),
+        both_ways(shared, lambda gap: f"{gap('p', 'q')} - {gap('p', 'q0')} - {gap('p0', 'q')} + {gap('p0', 'q0')}"),
     )
-    cells = neither.unionByName(moves(one_sided, ("n", "0L", "n_terms"), ("0L", "0L", "-n_terms"))).unionByName(
-        moves(shared, ("n", "m", "n_terms"), ("n", "0L", "-n_terms"), ("0L", "m", "-n_terms"), ("0L", "0L", "n_terms"))
-    )
-    shares = cells.join(groups, list(GROUP)).join(others, ["lang", "item"]).withColumns(
-        {"p": F.expr(settings.share("n", "total")), "q": F.expr(settings.share("m", "item_total"))}
-    )
-    # The sum fits a long, but the moves that cancel in it need not.
-    value = F.sum(F.col("n_terms").cast("decimal(18)") * F.expr(_gap("p", "q"))).cast("long")
-    return shares.groupBy(*GROUP, "item").agg(value.alias("value"))
+    return reduce(DataFrame.union, parts).groupBy(*GROUP, "item").agg(F.sum("value").alias("value"))
 
 
 def _term_values(terms: DataFrame, groups: DataFrame, settings: DivergenceSettings) -> DataFrame:
