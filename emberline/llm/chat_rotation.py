@@ -11,8 +11,10 @@ assistant's words count in the loss. A dialogue of three people so gives three e
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -21,126 +23,143 @@ from pyspark.sql import functions as F
 
 from emberline.llm.frames import join_on, join_side, map_batches
 from emberline.llm.tokenization import broadcast_encoder
-from emberline.llm.words import as_lists, bounds_of, chunks, run_sums
+from emberline.llm.words import as_lists, bounds_of, chunks, ranges, run_sums
+from emberline.operators.keys import salted_join
 from emberline.support.workspace import materialize
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 UNKNOWN_SPEAKER = "unknown"
 
+# A turn's head, with the line feed that ends the turn before it, and the line feed that ends the last turn.
+_BETWEEN_BODIES = re.compile(rf"(\n?{re.escape(TURN_START)}[^\n]*\n|\n\Z)")
+
+# So many parts of a long dialogue meet its list of speakers in one task.
+_PARTS_PER_TASK = 4
+
 
 @dataclass(frozen=True)
 class ChatSettings:
     """`narrators` set the scene: they are rendered as system turns and get no example of their own.
 
-    A dialogue of more than `max_turns` turns continues in further parts. Each of those starts by repeating,
-    outside the loss, all earlier turns of narrators and the last `context_turns` turns before it.
+    An example is stored in rows of `turns_per_part` turns, which changes nothing in its text or mask.
     """
 
     narrators: tuple[str, ...] = ("system",)
-    max_turns: int = 256
-    context_turns: int = 32
+    turns_per_part: int = 256
 
     def __post_init__(self) -> None:
-        if self.max_turns < 1 or self.context_turns < 1:
-            raise ValueError("max_turns and context_turns must be positive")
+        if self.turns_per_part < 1:
+            raise ValueError("turns_per_part must be positive")
 
 
 def rotate_perspectives(
     turns: DataFrame, speaker: str = "speaker", settings: ChatSettings = ChatSettings()
 ) -> DataFrame:
-    """One row per part of a dialogue and person who speaks in it.
+    """The whole of each dialogue for each person who speaks in it, in one row per `part`, from 0.
 
-    The columns are conv_id, part, perspective, n_turns, text and loss_spans.
+    The columns are conv_id, part, perspective, n_turns, text and loss_spans. A perspective's texts, joined in the
+    order of their parts, are its exact rendering, however long. `loss_spans` are the code points (start, end; end
+    exclusive) of the assistant's words and end markers within the row's text.
     `turns` has conv_id, an integer `turn`, the column `speaker` and text; other columns are ignored.
-    `loss_spans` are the code points (start, end; end exclusive) of the assistant's words and end markers.
-    Turns that are repeated as context are in `text`, but count in neither `loss_spans` nor `n_turns`.
 
     Turns are ordered by number, null first, and then by speaker and text; repeated rows count once. A null
     text is empty. A null or blank speaker is a user called "unknown" who gets no example. Turns with a null
-    conv_id belong to no dialogue and are left out. "<|" in a text or name becomes "< |", so that neither can
-    forge a marker, and white space in a name becomes "_".
+    conv_id belong to no dialogue and are left out, and no turns give no rows. "<|" in a text or name becomes "< |",
+    so that neither can forge a marker, and white space in a name becomes "_".
     """
     name = F.nullif(F.btrim(turns[speaker].cast("string"), F.lit(" \t\n\v\f\r")), F.lit(""))
     text = F.coalesce(F.make_valid_utf8(turns["text"].cast("string")), F.lit(""))
     cleaned = turns.where(F.col("conv_id").isNotNull()).select(
         "conv_id", F.col("turn").cast("long").alias("turn"), name.alias("speaker"), text.alias("text")
     )
-    in_order = F.array_distinct(F.sort_array(F.collect_list(F.struct("turn", "speaker", "text", "is_context"))))
-    parts = _with_parts(cleaned, settings).groupBy("conv_id", "part").agg(in_order.alias("turns"))
-    speakers = F.filter("turns", lambda turn: ~turn["is_context"])["speaker"]
-    people = F.array_except(F.array_compact(speakers), F.lit(list(settings.narrators)).cast("array<string>"))
-    views = parts.withColumn("n_turns", F.size(speakers)).withColumn("perspective", F.explode(people))
+    views = _views(cleaned, settings)
     rendered = views.withColumn("turns", F.transform("turns", lambda turn: _rendered(turn, settings)))
     lines = F.transform("turns", lambda turn: F.concat(turn["head"], turn["body"], F.lit("\n")))
     return rendered.select(
         "conv_id",
         "part",
         "perspective",
-        "n_turns",
+        F.size("turns").alias("n_turns"),
         F.array_join(lines, "").alias("text"),
         _loss_spans(F.col("turns")).alias("loss_spans"),
     )
 
 
-def with_token_masks(examples: DataFrame, tokenizer_file: str) -> DataFrame:
-    """Add `input_ids` and an equally long `loss_mask` to the result of `rotate_perspectives`.
+def with_context(examples: DataFrame, context_column: str = "context") -> DataFrame:
+    """Give each row of `rotate_perspectives` the text of the part before it; the first part gets an empty one.
+
+    A trainer that takes each part as an example of its own can put that text ahead of it, outside the loss.
+    """
+    before = examples.select("conv_id", "perspective", (F.col("part") + 1).alias("part"), "text")
+    named = before.withColumnRenamed("text", context_column)
+    joined = join_on(examples.drop(context_column), named, ["conv_id", "perspective", "part"], "left")
+    return joined.fillna("", context_column)
+
+
+def with_token_masks(
+    examples: DataFrame, tokenizer_file: str, ids_column: str = "input_ids", mask_column: str = "loss_mask"
+) -> DataFrame:
+    """Set token ids and an equally long loss mask in each row of `rotate_perspectives`, and keep its other columns.
 
-    The text is encoded in stretches that end where the loss starts or stops, so no token lies on both sides.
+    The heads and bodies of turns are encoded apart, so no token lies on both sides of the mask, and a turn is encoded
+    once for all the perspectives that come together. Texts of any length are encoded whole. A null or empty text has
+    no tokens, and null spans mask everything out. Columns that already have the two names are replaced.
     """
     encoder = broadcast_encoder(examples.sparkSession, tokenizer_file)
     result = examples.withColumns(
-        {"input_ids": F.lit(None).cast("array<int>"), "loss_mask": F.lit(None).cast("array<boolean>")}
+        {ids_column: F.lit(None).cast("array<int>"), mask_column: F.lit(None).cast("array<boolean>")}
     )
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
             stretches, counted, n_stretches = [], [], []
             for text, spans in zip(chunk["text"].to_pylist(), chunk["loss_spans"].to_pylist()):
-                cuts = [0, *(span[edge] for span in spans for edge in ("start", "end")), len(text)]
-                stretches += [text[start:end] for start, end in zip(cuts, cuts[1:])]
-                counted += [False, True] * len(spans) + [False]
-                n_stretches.append(len(cuts) - 1)
-            ids, stretch_bounds = encoder.value.encode(pa.array(stretches, pa.string()))
-            n_ids = np.diff(stretch_bounds)
+                own, starts = _BETWEEN_BODIES.split(text or ""), {span["start"] for span in spans or ()}
+                stretches += own
+                counted += [start in starts for start in accumulate(map(len, own[:-1]), initial=0)]
+                n_stretches.append(len(own))
+            distinct = pa.array(stretches, pa.string()).dictionary_encode()
+            ids, id_bounds = encoder.value.encode(distinct.dictionary)
+            chosen = distinct.indices.to_numpy()
+            n_ids = np.diff(id_bounds)[chosen]
             bounds = bounds_of(run_sums(n_ids, bounds_of(n_stretches)))
             added = {
-                "input_ids": as_lists(ids.astype(np.int32), bounds),
-                "loss_mask": as_lists(np.repeat(counted, n_ids), bounds),
+                ids_column: as_lists(ids[ranges(id_bounds[chosen], n_ids)].astype(np.int32), bounds),
+                mask_column: as_lists(np.repeat(counted, n_ids), bounds),
             }
             yield pa.record_batch({name: chunk[name] for name in chunk.schema.names} | added)
 
     return map_batches(result, encode, result.schema)
 
 
-def _with_parts(turns: DataFrame, settings: ChatSettings) -> DataFrame:
-    """Add `part` and `is_context`; a turn is repeated for each later part that has it as context.
-
-    Only long dialogues are numbered, and in ranges of turns, so no task gets a whole one.
-    """
-    max_turns = settings.max_turns
-    long_ids = turns.groupBy("conv_id").count().where(F.col("count") > max_turns).select("conv_id")
+def _views(turns: DataFrame, settings: ChatSettings) -> DataFrame:
+    """Rows (conv_id, part, turns, perspective). Only long dialogues need numbering and a join with their speakers."""
+    in_order = F.array_distinct(F.sort_array(F.collect_list(F.struct("turn", "speaker", "text")))).alias("turns")
+    long_ids = turns.groupBy("conv_id").count().where(F.col("count") > settings.turns_per_part).select("conv_id")
     long_ids = join_side(materialize(long_ids, "long-dialogues"))
-    short = turns.join(long_ids, "conv_id", "left_anti").selectExpr("*", "0L AS part", "false AS is_context")
+    people = F.array_except(F.array_compact("turns.speaker"), F.lit(list(settings.narrators)).cast("array<string>"))
+    short = turns.join(long_ids, "conv_id", "left_anti").groupBy("conv_id").agg(in_order)
+    views = short.select("conv_id", F.expr("0L AS part"), "turns", F.explode(people).alias("perspective"))
     if long_ids.isEmpty():
-        return short
-    order = ["conv_id", "turn", "speaker", "text"]
-    long = turns.join(long_ids, "conv_id", "left_semi").distinct()
-    ranged = long.repartitionByRange(*order).sortWithinPartitions(*order)
+        return views
+
+    long = turns.join(long_ids, "conv_id", "left_semi")
+    speakers = long.where(F.col("speaker").isNotNull() & ~F.col("speaker").isin(*settings.narrators))
+    cast = speakers.select("conv_id", F.col("speaker").alias("perspective")).distinct()
+    parts = _with_places(long.distinct()).groupBy("conv_id", F.expr(f"place DIV {settings.turns_per_part} AS part"))
+    return views.unionByName(salted_join(parts.agg(in_order), cast, ["conv_id"], F.expr(f"part DIV {_PARTS_PER_TASK}")))
+
+
+def _with_places(turns: DataFrame) -> DataFrame:
+    """Add each turn's `place` in its dialogue. Turns are numbered in ranges, so no task gets a whole dialogue."""
+    ranged = turns.repartitionByRange(*turns.columns).sortWithinPartitions(*turns.columns)
     numbered = materialize(
         ranged.withColumns({"range": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}), "long-turns"
     )
-    ranges = numbered.groupBy("conv_id", "range").agg(F.count("*").alias("n_turns"), F.min("serial").alias("first"))
+    sizes = numbered.groupBy("conv_id", "range").agg(F.count("*").alias("n_turns"), F.min("serial").alias("first"))
     n_before = F.sum("n_turns").over(Window.partitionBy("conv_id").orderBy("range")) - F.col("n_turns")
-    last = F.sum("n_turns").over(Window.partitionBy("conv_id")) - 1
-    shifts = ranges.select("conv_id", "range", (n_before - F.col("first")).alias("shift"), last.alias("last"))
-    placed = join_on(numbered, shifts, ["conv_id", "range"]).withColumn("place", F.col("serial") + F.col("shift"))
-    reach = F.when(F.col("speaker").isin(*settings.narrators), F.col("last")).otherwise(
-        F.least(F.col("place") + settings.context_turns, "last")
-    )
-    repeated = placed.withColumn("reach", reach).selectExpr(
-        *order, "place", f"explode(sequence(place div {max_turns}, reach div {max_turns})) AS part"
-    )
-    return short.unionByName(repeated.selectExpr(*order, "part", f"part > place div {max_turns} AS is_context"))
+    shifts = sizes.select("conv_id", "range", (n_before - F.col("first")).alias("shift"))
+    return numbered.join(shifts, ["conv_id", "range"]).withColumn("place", F.col("serial") + F.col("shift"))
 
 
 def _rendered(turn: Column, settings: ChatSettings) -> Column:
@@ -155,7 +174,7 @@ def _rendered(turn: Column, settings: ChatSettings) -> Column:
     return F.struct(
         F.concat(F.lit(TURN_START), role, F.lit("\n")).alias("head"),
         F.concat(harmless(turn["text"]), F.lit(TURN_END)).alias("body"),
-        (is_own & ~turn["is_context"]).alias("in_loss"),
+        is_own.alias("in_loss"),
     )
 
 

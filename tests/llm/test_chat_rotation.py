@@ -1,14 +1,17 @@
 """Perspective rotation against a plain renderer. All dialogues here are made up for the test."""
 
+from itertools import groupby
 from random import Random
 
+import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, decoders
 
-from emberline.llm.chat_rotation import ChatSettings, rotate_perspectives, with_token_masks
-from emberline.llm.tokenization import tokenizer_path
+from emberline.llm import tokenization
+from emberline.llm.chat_rotation import ChatSettings, rotate_perspectives, with_context, with_token_masks
+from emberline.llm.tokenization import Encoder, tokenizer_path
 from emberline.support.small_tables import small_table
-from tests.llm.corpus import ordered, prose
+from tests.llm.corpus import prose
 from tests.support import rows
 
 PARTY = [
@@ -60,38 +63,61 @@ def test_the_token_mask_covers_exactly_the_assistants_words(spark):
         ) == "".join(learned(row))
 
 
-def test_a_long_dialogue_continues_in_parts_and_loses_no_turn(spark):
+def whole_examples(examples):
+    """The joined text and the learned stretches of each conversation and perspective."""
+    in_order = examples.orderBy("conv_id", "perspective", "part").collect()
+    parts = {key: list(group) for key, group in groupby(in_order, lambda row: (row.conv_id, row.perspective))}
+    return {key: ("".join(row.text for row in own), sum(map(learned, own), [])) for key, own in parts.items()}
+
+
+def plain_examples(dialogue):
+    replies = lambda name: [f"{text}<|im_end|>" for _, _, speaker, text in dialogue if speaker == name]
+    names = {turn[2] for turn in dialogue} - {"system"}
+    return {(dialogue[0][0], name): (rendered(dialogue, name), replies(name)) for name in names}
+
+
+@pytest.mark.parametrize(("n_turns", "settings", "n_partitions"), [(12_000, {}, 4), (200, {"turns_per_part": 16}, 1)])
+def test_the_parts_of_a_long_dialogue_join_up_to_all_of_it_for_everyone(spark, n_turns, settings, n_partitions):
     random = Random(1)
+    speaker = lambda number: "cy" if number == 1 else random.choice(["ann", "bo"]) if number % 3 else "system"
     # Turn numbers have gaps, and fifty turns share one.
-    long = sorted(
-        (2, 1000 * min(number, 150), random.choice(["ann", "bo"]), f"text {number:03}") for number in range(200)
-    )
-    parts = [long[start : start + 16] for start in range(0, 200, 16)]
-    expected = [
-        (2, number, name, rendered(long[: 16 * number][-ChatSettings.context_turns :] + part, name))
-        for number, part in enumerate(parts)
-        for name in {turn[2] for turn in part}
+    long = sorted((2, 1000 * min(number, n_turns - 50), speaker(number), f"text {number}") for number in range(n_turns))
+    table = turns(spark, [*PARTY, *long, *long[:30]], n_partitions)
+    examples = rotate_perspectives(table, settings=ChatSettings(**settings))
+    assert whole_examples(examples) == plain_examples(long) | plain_examples(PARTY)
+    assert examples.agg(F.max("n_turns")).first()[0] == ChatSettings(**settings).turns_per_part
+
+
+def test_context_is_the_part_before(spark):
+    examples = rotate_perspectives(turns(spark, PARTY), settings=ChatSettings(turns_per_part=2))
+    assert rows(with_context(examples).where("perspective = 'cy'").select("part", "context", "text")) == [
+        (part, rendered(PARTY[: 2 * part][-2:], "cy"), rendered(PARTY[2 * part : 2 * part + 2], "cy"))
+        for part in range(3)
     ]
-    expected += [(1, 0, name, rendered(PARTY, name)) for name in ("ann", "bo b", "cy")]
-    for n_partitions in (1, 4):
-        examples = rotate_perspectives(
-            turns(spark, [*PARTY, *long, *long[:30]], n_partitions), settings=ChatSettings(max_turns=16)
-        )
-        assert rows(examples.select("conv_id", "part", "perspective", "text")) == ordered(expected)
-
-
-def test_later_parts_repeat_the_scene_and_the_last_turns_outside_the_loss(spark):
-    speakers = ["system", "ann", "bo", "ann", "bo", "system", "ann", "cy", "bo", "ann"]
-    dialogue = [(1, number, speaker, f"text {number}") for number, speaker in enumerate(speakers)]
-    contexts, expected = [[], [0, 2, 3], [0, 5, 6, 7]], []
-    for part, context in enumerate(contexts):
-        own = dialogue[4 * part : 4 * part + 4]
-        for name in {turn[2] for turn in own} - {"system"}:
-            replies = [f"{text}<|im_end|>" for _, _, speaker, text in own if speaker == name]
-            expected.append((part, name, len(own), rendered([dialogue[at] for at in context] + own, name), replies))
-    examples = rotate_perspectives(turns(spark, dialogue), settings=ChatSettings(max_turns=4, context_turns=2))
-    found = [(row.part, row.perspective, row.n_turns, row.text, learned(row)) for row in examples.collect()]
-    assert sorted(found) == sorted(expected)
+
+
+def test_a_turn_is_encoded_once_for_all_perspectives(spark, monkeypatch):
+    encoded = spark.sparkContext.accumulator(0)
+
+    class CountingEncoder(Encoder):
+        def encode(self, texts):
+            encoded.add(texts.to_pylist().count("North.<|im_end|>"))
+            return super().encode(texts)
+
+    monkeypatch.setattr(tokenization, "Encoder", CountingEncoder)
+    examples = with_token_masks(rotate_perspectives(turns(spark, PARTY)), tokenizer_path("byte_bpe_50k.json"))
+    assert (len(examples.collect()), encoded.value) == (3, 1)
+
+
+def test_masks_of_null_and_long_texts_beside_columns_of_the_usual_names(spark):
+    essay = rotate_perspectives(turns(spark, [(1, 0, "a", prose(Random(2), 50_000))])).select("text", "loss_spans")
+    examples = essay.union(small_table(spark, [(None, None), ("", [])], essay.schema.toNullable()))
+    path = tokenizer_path("byte_bpe_50k.json")
+    masked = with_token_masks(examples.withColumn("input_ids", F.lit("own")), path, "ids", "mask").collect()
+    assert [(row.input_ids, row.ids, row.mask) for row in masked if not row.text] == [("own", [], [])] * 2
+    (long,) = (row for row in masked if row.text)
+    body = Tokenizer.from_file(path).encode(learned(long)[0], add_special_tokens=False).ids
+    assert [token for token, counts in zip(long.ids, long.mask, strict=True) if counts] == body
 
 
 def test_odd_turns(spark):
