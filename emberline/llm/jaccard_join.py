@@ -7,7 +7,8 @@
 3. Each node is verified against the hubs of its buckets. That joins a group of near copies, of any size,
    with work in proportion to the group.
 4. Only pairs that share a bucket and are still in different components are left. They are filtered by size,
-   by position and by the Hamming distance of their short sketches, and the rest is verified.
+   by position and by the Hamming distance of their short sketches, and the rest is verified. Where the same
+   nodes meet in many buckets, as the pages of one template do, those buckets are united, so a pair is met once.
 
 No link that would change a component is missed, and every link is verified on the sets themselves. Aggregates
 are stored before they are joined back, since Spark splits a join's hot keys only if it shuffles both sides for it.
@@ -244,6 +245,8 @@ def _components(buckets: DataFrame, sets: DataFrame, settings: JaccardSettings,
         if not n_entries:
             return components
         if joined is None or n_pairs <= PAIRS_PER_ENTRY * n_entries:
+            if n_pairs > PAIRS_PER_ENTRY * n_entries:
+                entries = store(_without_overlaps(entries, components, store))
             return with_links(_undecided_pairs(entries, sets, settings)) or components
         buckets = entries.select(buckets.columns)
 
@@ -272,18 +275,48 @@ def _open_entries(buckets: DataFrame, components: DataFrame, store: Store) -> Da
     return in_open.select(*entries.columns, "n_members", (F.col("component") != F.col("largest")).alias("is_stray"))
 
 
+def _without_overlaps(entries: DataFrame, components: DataFrame, store: Store) -> DataFrame:
+    """`_open_entries` in which each *crowd* is one bucket, wherever that leaves fewer pairs to compare.
+
+    A crowd is the nodes that large buckets connect. It replaces the buckets that lie wholly within it.
+    """
+    large = entries.where(F.col("n_members") > PAIRS_PER_ENTRY)
+    firsts = store(large.groupBy("signature").agg(F.min("node").alias("b")))
+    ties = store(large.join(firsts, "signature").selectExpr("node AS a", "b").distinct())
+    crowds = connected_components(ties, store).withColumnRenamed("component", "crowd")
+    placed = entries.join(crowds, "node")
+    sizes = F.expr("count(*) = max(n_members) AS is_within"), F.expr("count(*) * count_if(is_stray) AS n_pairs")
+    within = store(placed.groupBy("signature", "crowd").agg(*sizes).where("is_within"))
+
+    members = placed.groupBy(F.col("crowd").alias("signature"), "node", "size").agg(F.min("rank").alias("rank"))
+    united = store(_open_entries(members, components, store))
+    savings = within.select("crowd", "n_pairs").union(united.where("is_stray").selectExpr("signature", "-n_members"))
+    better = store(savings.groupBy("crowd").agg(F.sum("n_pairs").alias("saved")).where("saved > 0"))
+    kept = entries.join(store(within.join(better, "crowd").select("signature")), "signature", "left_anti")
+    added = united.join(better, F.col("signature") == F.col("crowd"), "left_semi")
+    return kept.unionByName(added, allowMissingColumns=True)
+
+
+def _meetings(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Strays and members by `piece`. A stray visits the pieces up to its `home`, so it meets no other stray twice.
+
+    The pieces of members that are no strays count down from 0, and so are visited by all.
+    """
+    n_pieces = F.ceil(F.col("n_members") / PIECE_NODES)
+    housed = entries.withColumn("home", F.pmod("node", n_pieces) * F.when(F.col("is_stray"), 1).otherwise(-1))
+    strays = housed.where("is_stray").withColumn("piece", F.explode(F.sequence(1 - n_pieces, "home")))
+    return strays, housed.withColumn("piece", F.col("home"))
+
+
 def _undecided_pairs(entries: DataFrame, sets: DataFrame, settings: JaccardSettings) -> DataFrame:
     """The pairs from one bucket and different components that no bound rules out."""
-    sketched = entries.join(sets.select("node", "parity"), "node")
-    n_pieces = F.ceil(F.col("n_members") / PIECE_NODES)
-    strays = sketched.where("is_stray").withColumn("piece", F.explode(F.sequence(F.lit(0).cast("long"), n_pieces - 1)))
-    members = sketched.withColumn("piece", F.pmod("node", n_pieces))
+    strays, members = _meetings(entries.join(sets.select("node", "parity"), "node"))
     percent = settings.percent
     allowed = f"(({100 - percent} * (x.size + y.size)) div {100 + percent})"
     hamming = " + ".join(f"bit_count(x.parity[{word}] ^ y.parity[{word}])" for word in range(PARITY_WORDS))
     plausible = f"""
         x.signature = y.signature AND x.piece = y.piece
-        AND x.component != y.component AND (NOT y.is_stray OR x.node < y.node)
+        AND x.component != y.component AND (NOT y.is_stray OR y.home < x.home OR x.node < y.node)
         AND (x.previous IS NULL OR y.previous IS NULL OR x.previous != y.previous)
         AND 100 * least(x.size, y.size) >= {percent} * greatest(x.size, y.size)
         AND greatest(x.rank, y.rank) <= {allowed} AND {hamming} <= {allowed}

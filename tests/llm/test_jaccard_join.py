@@ -155,3 +155,25 @@ def test_components_of_a_long_path_and_a_star(spark):
         components = dict(rows(connected_components(small_table(spark, links, "a long, b long"), store)))
     assert len(components) == 403 and len(set(components.values())) == 3
     assert all(components[a] == components[b] for a, b in links)
+
+
+def test_pages_of_one_template_are_compared_about_once_per_pair(spark, monkeypatch):
+    random, compared, meetings = Random(8), [], jaccard_join._meetings
+    fills = np.array([random.choices(range(8), k=12) for _ in range(4000)])
+    page = lambda fill: " ".join(f"s{at}v{fill[at // 20]}" if at % 20 == 10 else f"w{at}" for at in range(240))
+
+    def counted_meetings(entries):
+        strays, members = (side.groupBy("signature", "piece").count() for side in meetings(entries))
+        both = strays.join(members.withColumnRenamed("count", "others"), ["signature", "piece"])
+        compared.append(both.selectExpr("sum(count * others)").first()[0])
+        return meetings(entries)
+
+    monkeypatch.setattr(jaccard_join, "_meetings", counted_meetings)
+    groups = found(documents(spark, enumerate(map(page, fills))), STRICT)
+    # Each slot is in four of a page's 237 shingles, so pages link if at most four slots differ.
+    linked = sum(column[:, None] != column for column in fills.T) <= 4
+    components, before = np.arange(len(fills)), None
+    while not np.array_equal(components, before):
+        components, before = np.where(linked, components, len(fills)).min(axis=1), components
+    assert groups == ordered((doc_id, 237, component) for doc_id, component in enumerate(components.tolist()))
+    assert len(set(components)) < len(fills) and sum(compared) < 1.3 * len(fills) ** 2 / 2
