@@ -33,6 +33,15 @@ BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch",
 Store = Callable[[DataFrame], DataFrame]
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Give the session a limit on the bytes per Arrow batch, unless it has one. Operators never call this.
+
+    10,000 texts are far more than 10,000 ordinary rows, and the JVM and Python each hold a batch twice.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 def keyed_texts(docs: DataFrame, *more: Column | str) -> DataFrame:
     """The key and the text of each row, never null and valid UTF-8, and then `more`."""
     text = F.make_valid_utf8(F.coalesce(docs["text"].cast("string"), F.lit("")))
@@ -60,14 +69,7 @@ def map_texts(
 def map_batches(
     df: DataFrame, kernel: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], columns: StructType | str
 ) -> DataFrame:
-    """`mapInArrow` for long rows, in little memory.
-
-    Unless the session sets a limit, it gets one on the bytes per batch: 10,000 texts are far more than 10,000
-    ordinary rows, and the JVM and Python each hold a batch twice. Workers outlive their tasks, so each hands
-    back the memory that it has freed.
-    """
-    if df.sparkSession.conf.get(BATCH_BYTES_SETTING, None) is None:
-        df.sparkSession.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+    """`mapInArrow` for long rows. Workers outlive their tasks, so each hands back the memory that it has freed."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from kernel(batches)

@@ -6,43 +6,52 @@ as a stream, with a fixed number of sequences open. Memory is therefore the same
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from emberline.llm.frames import KEY, KEY_COLUMNS, keyed_texts, keys_in, map_batches, map_texts
+from emberline.llm.frames import KEY, KEY_COLUMNS, join_side, keyed_texts, keys_in, map_batches, map_texts
 from emberline.llm.tokenization import broadcast_encoder
 from emberline.llm.words import as_blobs, ranges
+from emberline.support.workspace import materialize
 
 TOKEN_ID = np.dtype("<u4")
 
 # A sequence's id is its shard's number times this, plus its number within the shard.
 SHARD_STRIDE = 2**32
 
+# Token ids meet their places in tasks of this many.
+_TASK_TOKENS = 2**23
+
 
 @dataclass(frozen=True)
 class PackingSettings:
-    """A shard has about `shard_docs` documents, which arrive in `waves`, each wave from long to short.
+    """A shard's pieces arrive in up to `waves` waves, each wave from long to short.
 
-    Long pieces open sequences and the short ones of the same wave fill them, so a wave should need no more
-    than `open_sequences`.
+    Long pieces open sequences and the short ones of the same wave fill them. Best-fit leaves all sequences but one
+    more than half full, so a wave gets half as many tokens as `open_sequences` hold, and needs no more than those.
     """
 
     max_tokens: int = 4096
     end_id: int = 1
     open_sequences: int = 2048
-    shard_docs: int = 16_384
-    waves: int = 3
+    waves: int = 8
 
     def __post_init__(self) -> None:
-        if min(self.max_tokens, self.open_sequences, self.shard_docs, self.waves) < 1:
+        if min(self.max_tokens, self.open_sequences, self.waves) < 1:
             raise ValueError("sizes and counts must be positive")
 
+    @property
+    def wave_tokens(self) -> float:
+        """The tokens of a wave, without those of pieces that fill a sequence by themselves."""
+        return self.open_sequences * self.max_tokens / 2
+
 
 class BestFit:
     """Open bins, indexed by their free space. Bit `n` of one integer says that some bin has exactly `n` free."""
@@ -103,38 +112,66 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, settings: PackingSettings
     return map_texts(keyed_texts(docs), cut, columns)
 
 
-def place_pieces(pieces: DataFrame, n_docs: int, settings: PackingSettings = PackingSettings()) -> DataFrame:
-    """`token_pieces` of `n_docs` documents, with sequence_id and offset; other columns are carried along.
+def place_pieces(pieces: DataFrame, settings: PackingSettings = PackingSettings()) -> DataFrame:
+    """`token_pieces`, or any table with their key, piece and length, with sequence_id and offset.
 
-    Sequences are filled from offset 0 without gaps. Pieces of equal length are taken in the order of their keys.
+    Sequences are filled from offset 0 without gaps. Pieces of equal length are taken in the order of a hash of their
+    keys. Only lengths are sorted and placed; the other columns, such as `ids`, are joined to the places afterwards.
     """
-    draw = F.xxhash64(*KEY, "piece")
-    shard = F.pmod(draw, F.lit(max(round(n_docs / settings.shard_docs), 1)))
-    wave = F.pmod(F.xxhash64(draw), F.lit(settings.waves))
-    dealt = pieces.withColumns({"sequence_id": shard, "offset": wave.cast("long")})
-    ordered = dealt.repartition("sequence_id").sortWithinPartitions(
-        "sequence_id", "offset", F.desc("length"), *KEY, "piece"
-    )
+    spark = pieces.sparkSession
+    stored = materialize(pieces.withColumn("serial", F.monotonically_increasing_id()), "pieces")
+    partial = F.when(F.col("length") < settings.max_tokens, F.col("length"))
+    n_tokens, n_partial = (total or 1 for total in stored.agg(F.sum("length"), F.sum(partial)).first())
+    n_shards = math.ceil(n_tokens / settings.wave_tokens / settings.waves)
+    places = _places(_with_draws(stored), n_shards, math.ceil(n_partial / settings.wave_tokens / n_shards), settings)
+
+    n_tasks = max(math.ceil(n_tokens / _TASK_TOKENS), spark.sparkContext.defaultParallelism)
+    carried, places = (table.repartition(n_tasks, "serial") for table in (stored.drop("sequence_id", "offset"), places))
+    return carried.join(places.hint("shuffle_hash"), "serial").drop("serial")
+
+
+def _with_draws(stored: DataFrame) -> DataFrame:
+    """Rows (serial, length, draw). Copies of a piece are numbered, so that they draw apart and spread over all shards.
+
+    Each task that stored some of them has its copies counted on their own, and a running total numbers the tasks.
+    """
+    drawn = stored.select("serial", "length", F.xxhash64(*KEY, "piece").alias("draw"))
+    repeated = materialize(drawn.groupBy("draw").count().where("count > 1").drop("count"), "repeated-pieces")
+    if repeated.isEmpty():
+        return drawn
+    repeated = join_side(repeated)
+    copies = drawn.join(repeated, "draw", "left_semi").withColumn("task", F.shiftright("serial", 33))
+    earlier = F.sum("count").over(Window.partitionBy("draw").orderBy("task")) - F.col("count")
+    starts = copies.groupBy("draw", "task").count().withColumn("start", earlier)
+    numbered = copies.withColumn("number", F.row_number().over(Window.partitionBy("draw", "task").orderBy("serial")))
+    apart = numbered.join(starts, ["draw", "task"]).withColumn("draw", F.expr("xxhash64(draw, start + number)"))
+    return drawn.join(repeated, "draw", "left_anti").unionByName(apart.select(drawn.columns))
+
+
+def _places(drawn: DataFrame, n_shards: int, n_waves: int, settings: PackingSettings) -> DataFrame:
+    """Rows (serial, sequence_id, offset)."""
+    dealt = drawn.withColumns({"shard": F.pmod("draw", n_shards), "wave": F.pmod(F.xxhash64("draw"), n_waves)})
+    ordered = dealt.repartition("shard").sortWithinPartitions("shard", "wave", F.desc("length"), "draw")
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current = bins = None
         for batch in batches:
             sequence_ids, offsets = [], []
-            for shard, length in zip(batch["sequence_id"].to_pylist(), batch["length"].to_pylist()):
+            for shard, length in zip(batch["shard"].to_pylist(), batch["length"].to_pylist()):
                 if shard != current:
                     current, bins = shard, BestFit(settings.max_tokens, settings.open_sequences)
                 number, offset = bins.place(length)
                 sequence_ids.append(shard * SHARD_STRIDE + number)
                 offsets.append(offset)
             placed = {"sequence_id": pa.array(sequence_ids, pa.int64()), "offset": pa.array(offsets, pa.int64())}
-            yield pa.record_batch({name: batch[name] for name in batch.schema.names} | placed)
+            yield pa.record_batch({"serial": batch["serial"]} | placed)
 
-    return map_batches(ordered, place, dealt.schema)
+    return map_batches(ordered.drop("wave", "draw"), place, "serial long, sequence_id long, offset long")
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, settings: PackingSettings = PackingSettings()) -> DataFrame:
     """The `token_pieces` of `docs`, each with its sequence_id and its offset there."""
-    return place_pieces(token_pieces(docs, tokenizer_file, settings), docs.count(), settings)
+    return place_pieces(token_pieces(docs, tokenizer_file, settings), settings)
 
 
 def sequences(placed: DataFrame) -> DataFrame:

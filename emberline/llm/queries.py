@@ -2,6 +2,7 @@
 
 documents (doc_id, text, lang, source), labels (doc_id, quality, toxic), benchmark (item_id, text),
 conversations (conv_id, turn, role, text) and embeddings (vec_id, embedding, label).
+The queries prepare their session with `limit_arrow_batches`.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from emberline.llm.chat_rotation import rotate_perspectives, with_token_masks
 from emberline.llm.decontamination import find_contamination
 from emberline.llm.embedding_dedup import near_duplicate_vectors
 from emberline.llm.filter_audit import audit_filters, standard_filters
-from emberline.llm.frames import join_side, unused_name
+from emberline.llm.frames import join_side, limit_arrow_batches, unused_name
 from emberline.llm.jaccard_join import near_duplicate_groups
 from emberline.llm.labels import verdicts
 from emberline.llm.line_dedup import delete_repeated_runs
@@ -42,17 +43,17 @@ CHAT_TOKENIZER = "byte_bpe_50k.json"
 
 def well_formed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labels as verdicts on a document's form."""
-    return verdicts(read_table(spark, data_dir, "labels"), F.col("quality") == 1)
+    return verdicts(_table(spark, data_dir, "labels"), F.col("quality") == 1)
 
 
 def fit_for_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labels as verdicts that also go against toxic documents."""
-    return verdicts(read_table(spark, data_dir, "labels"), (F.col("quality") == 1) & ~F.col("toxic").eqNullSafe(1))
+    return verdicts(_table(spark, data_dir, "labels"), (F.col("quality") == 1) & ~F.col("toxic").eqNullSafe(1))
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in a window of ten words from the benchmark, and from which items."""
-    found = find_contamination(_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+    found = find_contamination(_documents(spark, data_dir), _table(spark, data_dir, "benchmark"))
     n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
     return found.select(
         "doc_id",
@@ -66,7 +67,7 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rotated_chats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each conversation as seen by each of its speakers, with token ids and a loss mask."""
-    examples = rotate_perspectives(read_table(spark, data_dir, "conversations"), speaker="role")
+    examples = rotate_perspectives(_table(spark, data_dir, "conversations"), speaker="role")
     return with_token_masks(examples, tokenizer_path(CHAT_TOKENIZER))
 
 
@@ -105,7 +106,7 @@ def quality_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the runs of lines that came earlier in the corpus, and the numbers of those lines."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     return delete_repeated_runs(docs, deleted_column="deleted_lines").withColumn("n_deleted", F.size("deleted_lines"))
 
 
@@ -119,27 +120,32 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the sequences of 4,096 tokens, with a checksum of its ids."""
     docs = _documents(spark, data_dir)
     pieces = token_pieces(docs, tokenizer_path(PACKING_TOKENIZER)).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return place_pieces(pieces, docs.count()).drop("digest")
+    return place_pieces(pieces).drop("digest")
 
 
 def source_divergences(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each source's words lie from those of the other sources of its language, and its most telling terms."""
-    return source_divergence(read_table(spark, data_dir, "documents"))
+    return source_divergence(_table(spark, data_dir, "documents"))
 
 
 def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the four standard filters and exact deduplication remove from each source, in each of their 120 orders."""
     docs = _documents(spark, data_dir)
-    return audit_filters(docs, standard_filters(docs["text"]), docs["source"], read_table(spark, data_dir, "labels"))
+    return audit_filters(docs, standard_filters(docs["text"]), docs["source"], _table(spark, data_dir, "labels"))
 
 
 def embedding_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vector's links and group, where vectors of one label link at a cosine of 0.98."""
-    return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
+    return near_duplicate_vectors(_table(spark, data_dir, "embeddings"))
+
+
+def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    limit_arrow_batches(spark)
+    return read_table(spark, data_dir, name)
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "documents"))
+    return spread(_table(spark, data_dir, "documents"))
 
 
 def _span_report(found: DataFrame, rule_kinds: Sequence[str]) -> DataFrame:

@@ -58,7 +58,8 @@ def audit(spark, docs, labels, **options):
 @pytest.mark.parametrize("bloom", [BloomSettings(), SATURATED])
 def test_every_order_removes_what_it_would_one_filter_at_a_time(spark, bloom):
     random = Random(12)
-    on_the_edges = [" ".join(map(str, range(n))) for n in (199, 200)] + ["a a", "a a a", "A" + "é" * 49, "A" + "é" * 48]
+    on_the_edges = [" ".join(map(str, range(n))) for n in (199, 200)]
+    on_the_edges += ["a a", "a a a", "A" + "é" * 49, "A" + "é" * 48]
     texts = on_the_edges + [prose(random, random.choice((30, 250))) * random.choice((1, 1, 4)) for _ in range(20)]
     texts += [text.title() for text in texts[::3]] + [f"{text}|" for text in texts[::4]]
     numbered = [*enumerate(texts + random.choices(texts, k=30)), *odd_rows(), (None, texts[9]), (-9, texts[8])]

@@ -9,13 +9,14 @@ import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from emberline.llm import tokenization
-from emberline.llm.packing import BestFit, PackingSettings, pack_documents, sequences
+from emberline.llm.packing import SHARD_STRIDE, BestFit, PackingSettings, pack_documents, place_pieces, sequences
 from emberline.llm.tokenization import Encoder, tokenizer_path
 from tests.llm.corpus import documents, odd_rows, ordered, prose
-from tests.support import rows
+from tests.support import plan_of, rows
 
 WORDS_FILE, BYTES_FILE = tokenizer_path("word_bpe_49k.json"), tokenizer_path("byte_bpe_50k.json")
 
@@ -58,7 +59,7 @@ def test_the_encoder_gives_the_tokenizers_own_ids(path, monkeypatch):
 
 
 def test_documents_come_back_whole_from_their_sequences(spark):
-    random, settings = Random(5), PackingSettings(max_tokens=256, open_sequences=8, shard_docs=40)
+    random, settings = Random(5), PackingSettings(max_tokens=256, open_sequences=8, waves=40)
     texts = [
         *odd_rows(),
         (1, "a " * 255),
@@ -95,5 +96,23 @@ def test_little_room_is_wasted_whatever_the_partitioning(spark):
     assert len({row[3] for row in one}) <= 1.005 * math.ceil(sum(row[2] for row in one) / 4096)
 
 
+@pytest.mark.parametrize("doc_id", ["id", "IF(id < 100000, 0, id)"], ids=["distinct rows", "one repeated row"])
+def test_long_pieces_stay_open_for_their_fillers_in_even_shards(spark, doc_id):
+    columns = f"{doc_id} AS doc_id", "0L AS digest", "0 AS piece", "IF(id < 100000, 2100L, 1900L) AS length"
+    filled = place_pieces(spark.range(200_000).selectExpr(*columns)).groupBy("sequence_id").sum("length")
+    shards = filled.groupBy(F.expr(f"sequence_id DIV {SHARD_STRIDE}")).agg(F.count("*"), F.max("sum(length)"))
+    _, counts, fullest = zip(*shards.collect())
+    assert sum(counts) <= 102_000 and max(counts) < 1.1 * min(counts) and max(fullest) <= 4096
+
+
+def test_repeated_rows_are_placed_alike_under_any_partitioning_and_no_ids_are_sorted(spark):
+    texts = [(doc_id % 5, "a " * (30 + 20 * (doc_id % 5))) for doc_id in range(300)]
+    settings = PackingSettings(max_tokens=256, open_sequences=16, waves=2)
+    one, other = (pack_documents(documents(spark, texts, n), WORDS_FILE, settings) for n in (1, 4))
+    assert rows(one) == rows(other)
+    (python_step,) = (line for line in plan_of(one).splitlines() if "MapInArrow" in line)
+    assert "ShuffledHashJoin" in plan_of(one) and "ids#" not in python_step
+
+
 def test_an_empty_table(spark):
     assert sequences(pack_documents(documents(spark, []), WORDS_FILE)).count() == 0

@@ -1,6 +1,7 @@
 """The ready-made corpus queries on the sample tables, against SQL or plain Python."""
 
 from hashlib import sha256
+from itertools import groupby
 from zlib import crc32
 
 import numpy as np
@@ -8,9 +9,19 @@ import pytest
 from tokenizers import Tokenizer
 
 from emberline.llm import queries, queries_sql
+from emberline.llm.frames import BATCH_BYTES_SETTING
+from emberline.llm.lm_scoring import ModelSettings
+from emberline.llm.quality_rules import rule_statistics
 from emberline.llm.tokenization import tokenizer_path
 from emberline.sources.tables import read_table
-from tests.llm import test_embedding_dedup, test_pii, test_secret_scan
+from tests.llm import (
+    test_chat_rotation,
+    test_embedding_dedup,
+    test_lm_scoring,
+    test_pii,
+    test_quality,
+    test_secret_scan,
+)
 from tests.llm.corpus import ordered
 from tests.llm.test_words import plain_statistics
 from tests.support import assert_same_rows, rows, run_sql
@@ -73,16 +84,33 @@ def test_packed_pieces_have_the_tokenizers_ids(spark, medium_dir, texts):
     ) == ordered(expected)
 
 
-@pytest.mark.parametrize("query", [queries.target_likeness, queries.quality_by_site])
-def test_scores_cover_every_document(spark, medium_dir, texts, query):
-    assert sorted(row.doc_id for row in query(spark, medium_dir).dropna().collect()) == sorted(texts)
+def test_target_likeness_is_that_of_plain_counting(spark, medium_dir, texts):
+    target = {doc_id for doc_id, good in rows(queries.fit_for_training(spark, medium_dir)) if good}
+    expected = test_lm_scoring.brute_force(list(texts.items()), lambda doc_id: doc_id in target, ModelSettings())
+    found = queries.target_likeness(spark, medium_dir).select("doc_id", "n_tokens", "target_bits", "background_bits")
+    assert np.array(sorted(rows(found))) == pytest.approx(np.array(sorted(expected)), rel=1e-9)
+
+
+def test_quality_by_site_has_the_plain_posteriors(spark, medium_dir, texts):
+    result = queries.quality_by_site(spark, medium_dir)
+    assert sorted(row.doc_id for row in result.dropna().collect()) == sorted(texts)
+    test_quality.assert_plain_posteriors(result, queries.fit_for_training(spark, medium_dir))
 
 
 def test_chats_are_rotated_for_every_speaker(spark, medium_dir):
-    speakers = read_table(spark, medium_dir, "conversations").where("role != 'system'").select(
-        "conv_id", "role"
-    ).distinct()
-    assert rows(queries.rotated_chats(spark, medium_dir).select("conv_id", "perspective")) == rows(speakers)
+    turns = sorted(rows(read_table(spark, medium_dir, "conversations").select("conv_id", "turn", "role", "text")))
+    expected = {}
+    for _, dialogue in groupby(turns, lambda turn: turn[0]):
+        expected |= test_chat_rotation.plain_examples(list(dialogue))
+    assert test_chat_rotation.whole_examples(queries.rotated_chats(spark, medium_dir)) == expected
+
+
+def test_only_the_queries_change_the_session(spark, small_dir):
+    spark.conf.unset(BATCH_BYTES_SETTING)
+    rule_statistics(read_table(spark, small_dir, "documents")).collect()
+    assert spark.conf.get(BATCH_BYTES_SETTING, None) is None
+    queries.well_formed(spark, small_dir)
+    assert spark.conf.get(BATCH_BYTES_SETTING, None)
 
 
 def test_embedding_components_are_those_of_all_pairs(spark, medium_dir):
