@@ -2,7 +2,8 @@
 
 Each stage is a function of (spark, docs, data_dir). It gets all that the stage before it kept, read back from
 Parquet, and all but the last return the columns of the documents table. `data_dir` holds the tables documents,
-labels and benchmark. Empty tables pass through every stage, and extra columns are kept until packing.
+labels and benchmark. Empty tables pass through every stage, and extra columns are kept until packing. Every stage
+reads texts of any length whole, and prepares the session for them with `limit_arrow_batches`.
 """
 
 from __future__ import annotations
@@ -11,11 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.llm.decontamination import drop_contaminated
-from emberline.llm.frames import unused_name
+from emberline.llm.frames import limit_arrow_batches, unused_name
 from emberline.llm.jaccard_join import drop_near_duplicates
 from emberline.llm.line_dedup import delete_repeated_runs
 from emberline.llm.packing import pack_documents
-from emberline.llm.quality_rules import drop_rejected
+from emberline.llm.quality_rules import RuleSettings, drop_rejected
 from emberline.llm.queries import PACKING_TOKENIZER, well_formed
 from emberline.llm.tokenization import tokenizer_path
 from emberline.sources.tables import read_table
@@ -24,11 +25,12 @@ from emberline.support.workspace import job_scope, work_folder, write_and_read
 
 def reject_junk(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that the quality rules reject, null and empty texts among them. Repeated rows fare alike."""
+    limit_arrow_batches(spark)
     return drop_rejected(docs, well_formed(spark, data_dir))
 
 
 def delete_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Delete later copies of runs of lines, and the documents that this leaves blank.
+    """Delete later copies of runs of lines, and the documents that this leaves too short for the quality rules.
 
     Texts that lose nothing stay as they are, also null and empty ones. Where a text is shortened, n_chars follows.
     """
@@ -38,7 +40,8 @@ def delete_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -
     if "n_chars" in docs.columns:
         n_chars = F.when(changed, F.length("text")).otherwise(F.col("n_chars"))
         shortened = shortened.withColumn("n_chars", n_chars.cast(docs.schema["n_chars"].dataType))
-    return shortened.where(~changed | F.col("text").rlike(r"\S")).drop(deleted)
+    is_long_enough = F.regexp_count("text", F.lit(r"\S+")) >= RuleSettings.min_words
+    return shortened.where(~changed | is_long_enough).drop(deleted)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -46,19 +49,23 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
 
     Repeated rows leave one. Null and wordless texts resemble no other document.
     """
+    limit_arrow_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that hold ten words in a row from a benchmark item. Null and empty texts hold none."""
+    limit_arrow_batches(spark)
     return drop_contaminated(docs, read_table(spark, data_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One row per piece of a document: its token ids, their checksum, and its place in a sequence of 4,096 tokens.
 
-    A null or empty text is one piece, of the end token. `emberline.llm.packing.sequences` joins the pieces up.
+    A null or empty text is one piece, of the end token, and a longer one than a sequence is cut into several.
+    `emberline.llm.packing.sequences` joins the pieces up.
     """
+    limit_arrow_batches(spark)
     placed = pack_documents(docs, tokenizer_path(PACKING_TOKENIZER))
     return placed.select(
         "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset", "ids"

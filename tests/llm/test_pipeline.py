@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from emberline.support.small_tables import small_table
 from emberline.support.workspace import write_and_read
-from tests.llm.corpus import documents, odd_rows, prose, write_tables
+from tests.llm.corpus import documents, odd_rows, ordered, prose, write_tables
+from tests.llm.test_words import plain_statistics
 from tests.support import rows
 
 
@@ -31,6 +32,7 @@ def test_every_stage_takes_effect(spark, tmp_path):
     junk = {doc_id: prose(random, 300).replace(" ", "### ") for doc_id in range(60, 70)} | {70: "too short", 71: None}
     planted = {80: clean[0], 81: f"{prose(random, 99)}\n{passage}", 82: f"{passage}\n{(rest := prose(random, 99))}"}
     planted |= {83: one_line, 84: f"{one_line} end", 85: f"{prose(random, 99)} {item}"}
+    planted[86] = f"{clean[1]}\nall that is left of a near copy"
     labels = [(doc_id, int(doc_id < 60), 0) for doc_id in range(0, 70, 2)]
     data_dir = data_folder(spark, tmp_path, (clean | junk | planted).items(), labels, [(1, item)])
 
@@ -41,17 +43,40 @@ def test_every_stage_takes_effect(spark, tmp_path):
         if name != "packing":
             assert result.dtypes == docs.dtypes
             docs = result
-    assert list(removed.values()) == [set(junk), {80}, {84}, {85}, set()]
+    assert list(removed.values()) == [set(junk), {80, 86}, {84}, {85}, set()]
     kept = clean | {81: planted[81], 82: rest, 83: one_line}
     assert sorted(rows(docs.select("doc_id", "text", "n_chars"))) == [
         (doc_id, text, len(text)) for doc_id, text in kept.items()
     ]
+    assert rows(corpus_pipeline.run(spark, data_dir)) == rows(result)
 
 
-@pytest.mark.parametrize("stage", dict(corpus_pipeline.STAGES).values())
-def test_every_stage_copes_with_odd_rows(spark, tmp_path, stage):
+def passes_the_fixed_rules(text):
+    counts = plain_statistics(text)
+    return counts["n_words"] >= 50 and 2 * counts["n_repeat_words"] <= counts["n_words"]
+
+
+@pytest.mark.parametrize(
+    ("name", "kept"),
+    [
+        ("quality_rules", lambda texts: [row for row in texts if passes_the_fixed_rules(row[1])]),
+        ("line_dedup", list),
+        ("jaccard_join", set),
+        ("decontamination", list),
+    ],
+)
+def test_what_each_filter_makes_of_odd_rows(spark, tmp_path, name, kept):
     data_dir = data_folder(spark, tmp_path, odd_rows(), [(9020, 1, None), (None, 0, 0), (-5, None, 1)], [(None, None)])
-    assert stage(spark, spark.read.parquet(f"{data_dir}/documents.parquet"), data_dir).where("doc_id = -5").count() == 1
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, data_dir)
+    assert result.dtypes == docs.dtypes and rows(result.select("doc_id", "text")) == ordered(kept(odd_rows()))
+
+
+def test_every_odd_row_is_packed_and_only_long_ones_are_cut(spark):
+    pieces = corpus_pipeline.pack_sequences(spark, documents(spark, odd_rows()), "").collect()
+    assert ordered(row.doc_id for row in pieces if row.piece == 0) == ordered(doc_id for doc_id, _ in odd_rows())
+    assert {row.doc_id for row in pieces if row.length == 1} == {None, 9000, 9001, 9002, 9021}
+    assert {row.doc_id for row in pieces if row.piece} == {9005, 9006, 9007}
 
 
 def test_a_run_over_empty_tables_leaves_no_stage_behind(spark, tmp_path):
