@@ -321,8 +321,11 @@ def _undecided_pairs(entries: DataFrame, sets: DataFrame, settings: JaccardSetti
         AND 100 * least(x.size, y.size) >= {percent} * greatest(x.size, y.size)
         AND greatest(x.rank, y.rank) <= {allowed} AND {hamming} <= {allowed}
     """
-    pairs = strays.alias("x").join(members.alias("y"), F.expr(plausible))
-    return pairs.selectExpr("x.node AS node_a", "x.component AS a", "y.node AS node_b", "y.component AS b").distinct()
+    # Two buckets may have the same pair the other way round.
+    ends = "struct(x.node, x.component), struct(y.node, y.component)"
+    met = strays.alias("x").join(members.alias("y"), F.expr(plausible))
+    pairs = met.selectExpr(f"least({ends}) AS first", f"greatest({ends}) AS second")
+    return pairs.select("first.*", "second.*").toDF("node_a", "a", "node_b", "b").distinct()
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, settings: JaccardSettings) -> DataFrame:
