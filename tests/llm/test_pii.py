@@ -1,5 +1,6 @@
 """The scan for personal data. Every address and number here is made up for the test."""
 
+import math
 import re
 
 import numpy as np
@@ -9,10 +10,12 @@ from hypothesis import strategies as st
 
 from emberline.llm.boosting import BoostedTrees
 from emberline.llm.pii import PiiDetector, find_personal_data
+from emberline.llm.pii_candidates import candidates, feature_rows
 from emberline.llm.pii_examples import pii_examples
 from emberline.llm.pii_rules import rule_spans
 from emberline.sources.tables import read_table
 from tests.llm.corpus import documents, odd_rows, ordered
+from tests.llm.test_quality import leaf_of
 from tests.support import plan_of, rows
 
 
@@ -72,6 +75,30 @@ def test_held_out_values_are_found_exactly(spark, small_dir, detector):
     assert len(added & planted) > 0.97 * len(added) > 0.5 * len(planted)
 
 
+def plain_selection(text, detector):
+    """The likeliest proposal over its threshold, then the likeliest that does not touch it, and so on."""
+    trees = list(zip(detector.trees.features, detector.trees.cuts, detector.trees.leaves))
+
+    def probability(span):
+        (row,) = feature_rows([(text, span)])
+        return 1 / (1 + math.exp(-sum(leaves[leaf_of(row, *tree)] for *tree, leaves in trees)))
+
+    likely = {span[:3]: p for span in candidates(text) if (p := probability(span)) > detector.thresholds[span.kind]}
+    chosen = plain_rule_spans(text)
+    by_rules = {place for _, start, end in chosen for place in range(start, end)}
+    while likely:
+        best = max(likely, key=likely.get)
+        chosen += [] if set(range(*best[1:])) <= by_rules else [best]
+        likely = {span: p for span, p in likely.items() if span[2] <= best[1] or best[2] <= span[1]}
+    return sorted(chosen)
+
+
+def test_spans_are_those_of_a_plain_greedy_choice(spark, small_dir, detector):
+    texts = pii_examples(read_table(spark, small_dir, "documents"), 300, seed=8).toArrow()["text"].to_pylist()
+    found = find_personal_data(documents(spark, enumerate(texts)), detector).orderBy("doc_id").collect()
+    assert [sorted(span[:3] for span in row.spans) for row in found] == [plain_selection(t, detector) for t in texts]
+
+
 def test_context_decides_between_like_formats(spark, detector):
     redactions = {
         "\U0001f525 she was born on 14.3.1987 there": "\U0001f525 she was born on <BIRTH_DATE> there",

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from emberline.llm.isolation_forest import IsolationForest
 from emberline.llm.labels import cheapest_threshold, verdicts
-from emberline.llm.quality_rules import drop_rejected, judge_documents
-from emberline.llm.queries import fit_for_training, well_formed
+from emberline.llm.quality_rules import QualityRules, drop_rejected, judge_documents, rule_statistics
+from emberline.llm.queries import fit_for_training, rule_verdicts, well_formed
 from emberline.llm.site_quality import prior_strength, site_of, site_quality
+from emberline.llm.text_statistics import rates
 from emberline.sources.tables import read_table
 from emberline.support.small_tables import small_table
 from tests.llm.corpus import documents, odd_rows, ordered, prose
@@ -37,6 +38,29 @@ def test_outliers_have_shorter_paths_even_in_a_feature_that_never_varies():
     assert forest.scores(outliers).min() > np.quantile(forest.scores(normal), 0.98)
 
 
+def leaf_of(row, features, cuts, node=0):
+    """Where one row ends in one tree that is stored in heap order."""
+    if node >= len(cuts):
+        return node - len(cuts)
+    return leaf_of(row, features, cuts, 2 * node + (2 if row[features[node]] > cuts[node] else 1))
+
+
+def test_verdicts_follow_from_walking_each_tree_and_trying_each_threshold(spark, medium_dir):
+    labels, statistics = well_formed(spark, medium_dir), rule_statistics(read_table(spark, medium_dir, "documents"))
+    forest, counts = QualityRules.fit(statistics, labels).forest, statistics.toPandas()
+    trees = list(zip(forest.features.tolist(), forest.cuts.tolist(), forest.path_lengths))
+    mean_length = lambda row: fmean(lengths[leaf_of(row, *tree)] for *tree, lengths in trees)
+    lengths = map(mean_length, np.sqrt(rates(counts)).tolist())
+    scores = {doc_id: 2 ** (-length / forest.typical_length) for doc_id, length in zip(counts.doc_id, lengths)}
+
+    judged, good = rule_verdicts(spark, medium_dir).collect(), dict(rows(labels))
+    assert {row.doc_id: row.anomaly_score for row in judged} == pytest.approx(scores)
+    decided = [row for row in judged if row.doc_id in good and not row.base_failed]
+    errors = lambda keeps: sum(keeps(row) != good[row.doc_id] for row in decided)
+    fewest = min(errors(lambda row: scores[row.doc_id] < step / 1000) for step in range(1001))
+    assert errors(lambda row: row.kept) == fewest
+
+
 def test_the_threshold_lies_midway_between_the_classes():
     negatives, positives = np.zeros((2, 1000))
     negatives[[100, 399]], positives[[600, 900]] = 5, 2
