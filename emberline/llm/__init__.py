@@ -1,4 +1,4 @@
-"""Turning a raw text corpus into training data for language models: filter, deduplicate, scrub, score and pack.
+"""Turning a raw text corpus into training data for language models: filter, deduplicate, score, audit and pack.
 
 Document operators take a DataFrame with an integer `doc_id` and a string `text`, and agree on these rules:
 
