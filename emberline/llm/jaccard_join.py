@@ -47,8 +47,12 @@ PARCEL_BYTES = 4 * 2**20
 
 HUBS_PER_NODE = 2
 
-# Hubs are tried again while they find links and this many pairs per bucket entry are still undecided.
-PAIRS_PER_ENTRY = 50
+# Trying hubs again, or uniting buckets, shuffles every bucket entry several times. Up to this many undecided pairs
+# per entry, it is cheaper to compare them all. The result is the same either way.
+PAIRS_PER_ENTRY = 200
+
+# Buckets of more members than this are candidates for uniting.
+LARGE_BUCKET = 50
 
 # A bucket's undecided pairs are compared in pieces of this many members.
 PIECE_NODES = 1000
@@ -280,7 +284,7 @@ def _without_overlaps(entries: DataFrame, components: DataFrame, store: Store) -
 
     A crowd is the nodes that large buckets connect. It replaces the buckets that lie wholly within it.
     """
-    large = entries.where(F.col("n_members") > PAIRS_PER_ENTRY)
+    large = entries.where(F.col("n_members") > LARGE_BUCKET)
     firsts = store(large.groupBy("signature").agg(F.min("node").alias("b")))
     ties = store(large.join(firsts, "signature").selectExpr("node AS a", "b").distinct())
     crowds = connected_components(ties, store).withColumnRenamed("component", "crowd")
