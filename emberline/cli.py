@@ -13,6 +13,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from emberline import queries
+from emberline.functions import code_pages
 from emberline.learning.settings import DEFAULT_SETTINGS, TrainingSettings
 from emberline.operators.labelling import Recipe
 from emberline.operators.scoring import MissingColumnsError
@@ -55,6 +56,17 @@ def _settings(options: argparse.Namespace) -> TrainingSettings:
     )
 
 
+def _reading(options: argparse.Namespace) -> dict[str, Any]:
+    return {"multi_line": not options.one_line_records, "code_page": options.code_page}
+
+
+def _code_page(name: str) -> str:
+    try:
+        return code_pages.checked_name(name)
+    except ValueError as error:
+        raise argparse.ArgumentTypeError(error) from error
+
+
 def _build_features(spark: SparkSession, options: argparse.Namespace) -> None:
     """Build raw weather CSV files from the tables fires, stations and station_reports."""
     tables = (read_table(spark, options.data, name) for name in ("fires", "stations", "station_reports"))
@@ -108,14 +120,13 @@ def _cross_validate(spark: SparkSession, options: argparse.Namespace) -> None:
 def _score(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write a CSV file back with predictions."""
     descriptions = _descriptions(spark, options)
-    score.score_csv(spark, options.csv, options.model, descriptions, options.output, not options.one_line_records)
+    score.score_csv(spark, options.csv, options.model, descriptions, options.output, **_reading(options))
 
 
 def _score_uploads(spark: SparkSession, options: argparse.Namespace) -> None:
     """Score or refuse every file in a folder, whatever columns each one has."""
-    descriptions = _descriptions(spark, options)
-    multi_line = not options.one_line_records
-    report = score.score_upload_folder(spark, options.uploads, options.model, descriptions, options.output, multi_line)
+    descriptions, reading = _descriptions(spark, options), _reading(options)
+    report = score.score_upload_folder(spark, options.uploads, options.model, descriptions, options.output, **reading)
     report.orderBy("accepted", "upload_id").drop("accepted", "missing_columns").show(truncate=False)
 
 
@@ -208,9 +219,10 @@ def _parser() -> argparse.ArgumentParser:
         workers=workers,
         max_epochs=max_epochs,
     )
-    one_line = {"action": "store_true", "help": "every line is a record, so an open quote damages only its own line"}
-    job(_score, "csv", "model", "output", classes=classes, one_line_records=one_line)
-    job(_score_uploads, "uploads", "model", "output", classes=classes, one_line_records=one_line)
+    one_line = {"action": "store_true", "help": "every line is a record, and an open quote or bad byte stays within it"}
+    code_page = {"type": _code_page, "help": "read files that are not UTF-8 in this encoding, such as cp1252"}
+    job(_score, "csv", "model", "output", classes=classes, one_line_records=one_line, code_page=code_page)
+    job(_score_uploads, "uploads", "model", "output", classes=classes, one_line_records=one_line, code_page=code_page)
     job(_predict, "model", classes=classes, **dict.fromkeys(FEATURES, {"type": float, "metavar": "X"}))
     job(_answer_requests, "data", "model", "output", classes=classes, interval=interval)
     job(_follow_stations, "data", "output", interval=interval)

@@ -45,18 +45,20 @@ def score_csv(
     descriptions: Sequence[str],
     output_dir: str,
     multi_line: bool = True,
+    code_page: str | None = None,
 ) -> None:
     """Write a CSV file, or a folder of files with one header, back with predictions after its own columns.
 
     The files go to the folder `predictions`. Of columns with the same name, the first is the feature. Nothing is
     written if a file is broken (BrokenFileError) or the header lacks features (MissingColumnsError). Many tasks share
-    a large file. With `multi_line`, a quoted field may hold line breaks.
+    a large file. With `multi_line`, a quoted field may hold line breaks. Files that are not UTF-8 are read in
+    `code_page`, if one is given; the result is always UTF-8.
     """
     model = load_model(spark, model_dir)
     features = model.scaler.features
     numbers = {feature: csv_fields.number(sql.identifier(feature)) for feature in features}
     with job_scope(spark, "csv-scoring"):
-        names, rows = read_one_table(spark, csv_path, multi_line)
+        names, rows = read_one_table(spark, csv_path, multi_line, code_page)
         bound = rows.withColumnsRenamed({f"_{names.index(name)}": name for name in features if name in names})
         scored = score_table(bound, model, descriptions, numbers)
         write_csv(scored.toDF(*names, *PREDICTION_NAMES), f"{output_dir}/predictions")
@@ -125,15 +127,16 @@ def score_upload_folder(
     output_dir: str,
     multi_line: bool = True,
     max_record_bytes: int = MAX_RECORD_BYTES,
+    code_page: str | None = None,
 ) -> DataFrame:
     """`score_uploads` for a folder of users' files. Returns the stored report, which has one row for every file.
 
     Its `status` is one of the `FAULTS`, or else "missing_columns", or else "accepted", and `reason` explains a
     refusal. A refused file gets no result and has no effect on the others. A rerun replaces all earlier results.
-    `read_user_files` says how records are found; `line_no` counts them.
+    `read_user_files` says how records are found and decoded; `line_no` counts them.
     """
     with job_scope(spark, "upload-folder"):
-        files, records = read_user_files(spark, upload_dir, "upload_id", multi_line, max_record_bytes)
+        files, records = read_user_files(spark, upload_dir, "upload_id", multi_line, max_record_bytes, code_page)
         return score_uploads(records, model_dir, descriptions, output_dir, files).report
 
 

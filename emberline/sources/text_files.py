@@ -16,7 +16,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from emberline.functions import csv_fields, sql
+from emberline.functions import code_pages, csv_fields, sql
 from emberline.operators.text_lines import LINES_PER_PIECE, piece_number
 from emberline.support import files
 from emberline.support.small_tables import small_table
@@ -26,6 +26,14 @@ from emberline.support.workspace import materialize, replacing
 _LINE_LIMIT = "mapreduce.input.linerecordreader.line.maxlength"
 _BYTE_ORDER_MARK = 3
 
+# What is noted about each file, and the condition that one of its lines must meet for that.
+_TRAITS = {
+    "has_text": f"NOT {csv_fields.is_blank('line')}",
+    "has_zero_byte": "contains(line, chr(0))",
+    "not_utf8": "as_bytes",
+    "opens_quotes": csv_fields.ends_in_quotes("line"),
+}
+
 
 class TextFiles(NamedTuple):
     """`files` has a row for every file, and `lines` has the lines of those that are readable and not all blank."""
@@ -46,11 +54,11 @@ def read_line_files(spark: SparkSession, path: str, file_id: str) -> DataFrame:
 
 
 def read_whole_files(spark: SparkSession, path: str, file_id: str, max_line_bytes: int) -> TextFiles:
-    """Like `read_line_files`, but each line keeps its `ending`, and every byte of every file is accounted for.
+    """Like `read_line_files`, but lines keep their bytes and `ending`, and every byte of a file is accounted for.
 
     A file is not `readable`, and gives no lines, if it is compressed or has a line of `max_line_bytes` or more. Each
-    file, even one of no bytes, also says whether it `has_text` and whether a line of it `opens_quotes`; its lines
-    repeat the latter.
+    file, even one of no bytes, also says whether it `has_text`, `has_zero_byte` or is `not_utf8`, and whether a line
+    of it `opens_quotes`; its lines repeat these.
 
     Spark drops the ending that it cuts at, so files are cut at line feeds first, and then at the carriage returns
     in each stretch. Only files whose stretches are too long for that are read again, the other way round.
@@ -73,13 +81,14 @@ def read_whole_files(spark: SparkSession, path: str, file_id: str, max_line_byte
         more_lines, more_blocks = _read_in_full(by_returns, "\r", listed, max_line_bytes)
         lines, blocks = lines.union(more_lines), blocks.union(more_blocks)
 
-    read = blocks.groupBy("path").agg(*(F.bool_or(name).alias(name) for name in ("has_text", "opens_quotes")))
+    read = blocks.groupBy("path").agg(*(F.bool_or(name).alias(name) for name in _TRAITS))
     found = listed.join(read, "path", "left").selectExpr(
-        file_id, "path", f"has_text IS NOT NULL OR size <= {_BYTE_ORDER_MARK} AS readable", "has_text", "opens_quotes"
+        file_id, "path", f"has_text IS NOT NULL OR size <= {_BYTE_ORDER_MARK} AS readable", *_TRAITS
     )
     found = materialize(found.fillna(False), "text-files")
-    wanted = blocks.drop("has_text", "opens_quotes").join(found.where("has_text"), "path")
-    return TextFiles(found, _numbered(lines, wanted).select(file_id, "line_no", "line", "ending", "opens_quotes"))
+    wanted = blocks.drop(*_TRAITS).join(found.where("has_text"), "path")
+    line = f"IF(as_bytes, {code_pages.text_as_bytes('line')}, line) AS line"
+    return TextFiles(found, _numbered(lines, wanted).selectExpr(file_id, "line_no", line, "ending", *_TRAITS))
 
 
 def _listing(text: DataFrame, file_id: str) -> DataFrame:
@@ -114,23 +123,22 @@ def _read_in_full(stretches: DataFrame, cut_at: str, listed: DataFrame, limit: i
     """The lines of text that was cut at one ending, and the blocks of the files of which no byte was skipped."""
     is_pair = r"endswith(value, '\r')"
     ending, other = (sql.text(char) for char in (cut_at, "\r\n".replace(cut_at, "")))
-    split = stretches.selectExpr(
+    measured = stretches.selectExpr("*", "octet_length(value) + 1 AS bytes", "NOT is_valid_utf8(value) AS as_bytes")
+    # Splitting would replace the bytes that are not UTF-8.
+    intact = measured.withColumn("value", F.expr(f"IF(as_bytes, {code_pages.bytes_as_text('value')}, value)"))
+    split = intact.selectExpr(
         "path",
         "block",
-        "octet_length(value) + 1 AS bytes",
+        "bytes",
+        "as_bytes",
         rf"IF({is_pair}, '\r\n', {ending}) AS last_ending",
         f"split(IF({is_pair}, left(value, length(value) - 1), value), {other}) AS parts",
     )
     exploded = split.selectExpr("*", "size(parts) - 1 AS last").selectExpr("*", "posexplode(parts) AS (place, line)")
     columns = f"IF(place = last, last_ending, {other}) AS ending", "IF(place = 0, bytes, 0) AS bytes"
-    lines = _stored(exploded.selectExpr("path", "block", "line", *columns), cut_at)
-    blocks = _blocks(
-        lines,
-        F.expr("sum(bytes) AS seen"),
-        F.expr("max(bytes) AS longest"),
-        F.expr(f"bool_or(NOT {csv_fields.is_blank('line')}) AS has_text"),
-        F.expr(f"bool_or({csv_fields.ends_in_quotes('line')}) AS opens_quotes"),
-    )
+    lines = _stored(exploded.selectExpr("path", "block", "line", "as_bytes", *columns), cut_at)
+    traits = (F.expr(f"bool_or({condition}) AS {name}") for name, condition in _TRAITS.items())
+    blocks = _blocks(lines, F.expr("sum(bytes) AS seen"), F.expr("max(bytes) AS longest"), *traits)
     # The last line may lack its ending, and the reader drops a byte order mark.
     in_file = Window.partitionBy("path")
     is_whole = (F.col("size") - F.sum("seen").over(in_file)).between(-1, _BYTE_ORDER_MARK)

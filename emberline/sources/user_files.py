@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberline.functions import csv_fields
+from emberline.functions import code_pages, csv_fields
 from emberline.operators.records import MAX_RECORD_BYTES, join_quoted_lines
 from emberline.operators.text_lines import with_fields
 from emberline.sources.text_files import read_whole_files
@@ -21,6 +21,7 @@ from emberline.support.workspace import materialize
 FAULTS = {
     "unreadable": "the file is not plain text, or has a line that is too long",
     "empty": "the file has nothing but blank lines",
+    "not_utf8": "the file is not encoded as UTF-8",
     "unclosed_quote": "the file ends inside a quoted field",
     "record_too_long": "a quoted field runs on for too long",
 }
@@ -38,31 +39,51 @@ class UserFiles(NamedTuple):
 
 
 def read_user_files(
-    spark: SparkSession, path: str, file_id: str, multi_line: bool = True, max_record_bytes: int = MAX_RECORD_BYTES
+    spark: SparkSession,
+    path: str,
+    file_id: str,
+    multi_line: bool = True,
+    max_record_bytes: int = MAX_RECORD_BYTES,
+    code_page: str | None = None,
 ) -> UserFiles:
     """The CSV files under `path`. A record is a row of (`file_id`, `line_no`, `line`), and ids rise with the paths.
 
     Records may end in a line feed, a carriage return, or both, also mixed. With `multi_line`, a quoted field keeps
     the line breaks in it exactly; only files that have such a field are shuffled to find their records. Without it,
-    every line is a record, and an open quote damages only its own line.
+    every line is a record, and an open quote or a byte that is not UTF-8 damages only its own line.
+
+    Files that are not UTF-8 throughout are read wholly in `code_page`, such as "cp1252", if one is given. That does
+    not cover files with zero bytes, such as those in UTF-16.
     """
-    found, lines = read_whole_files(spark, path, file_id, max_record_bytes)
+    if code_page:
+        recoded, is_foreign = code_pages.decoded("line", code_page), F.expr("not_utf8 AND has_zero_byte")
+    else:
+        recoded, is_foreign = "make_valid_utf8(line)", F.col("not_utf8") & F.lit(multi_line)
+    found, raw = read_whole_files(spark, path, file_id, max_record_bytes)
+    lines = raw.where(~is_foreign).withColumn("line", F.expr(f"IF(not_utf8, {recoded}, line)"))
     records, quote_fault = lines.select(file_id, "line_no", "line"), F.lit(None).cast("string")
     if multi_line and not found.where("opens_quotes").isEmpty():
         joined, broken = join_quoted_lines(lines.where("opens_quotes"), file_id, max_record_bytes=max_record_bytes)
         records = lines.where("NOT opens_quotes").select(records.columns).union(joined)
         found, quote_fault = found.join(broken, file_id, "left"), F.col("fault")
-    fault = F.when(~F.col("readable"), "unreadable").when(~F.col("has_text"), "empty").otherwise(quote_fault)
+    fault = (
+        F.when(~F.col("readable"), "unreadable")
+        .when(~F.col("has_text"), "empty")
+        .when(is_foreign, "not_utf8")
+        .otherwise(quote_fault)
+    )
     return UserFiles(found.select(file_id, "path", fault.alias("fault")), materialize(records, "file-records"))
 
 
-def read_one_table(spark: SparkSession, path: str, multi_line: bool = True) -> tuple[list[str], DataFrame]:
+def read_one_table(
+    spark: SparkSession, path: str, multi_line: bool = True, code_page: str | None = None
+) -> tuple[list[str], DataFrame]:
     """The header of a file, or of a folder of files with one header, and the rows in order with each field as text.
 
     The header is a file's first record that is not blank; its names may be empty or repeat. Raises BrokenFileError
     if a file is broken, if headers differ in more than case, or if every file is empty.
     """
-    files, records = read_user_files(spark, path, "file_id", multi_line)
+    files, records = read_user_files(spark, path, "file_id", multi_line, code_page=code_page)
     if broken := files.where("fault != 'empty'").orderBy("file_id").first():
         raise BrokenFileError(f"{broken.path}: {FAULTS[broken.fault]}")
     records = records.where(f"NOT {csv_fields.is_blank('line')}")
