@@ -13,7 +13,7 @@ import math
 from collections.abc import Mapping, Sequence
 from itertools import permutations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberline.functions import sql
@@ -55,29 +55,54 @@ def audit_filters(
     time, but are no duplicates of each other, as neither has the smaller id. A null id comes last and has no label.
     Other columns are ignored, and an empty table has no parts and so no rows.
     """
+    letters = _letters(filters, duplicates)
+    return order_effects(mask_counts(docs, list(filters.values()), part, labels, bloom), letters)
+
+
+def failed_filters(
+    docs: DataFrame, filters: Mapping[str, Column], duplicates: str = "E", bloom: BloomSettings = BloomSettings()
+) -> DataFrame:
+    """The documents behind the figures of `audit_filters`: doc_id, the letters of the filters `failed`, and n_rows.
+
+    `failed` is empty for a document that passes all. Odd rows are judged as there, and repeated ones share a row.
+    """
+    letters = _letters(filters, duplicates)
+    failed = (F.when(F.col("mask").bitwiseAND(1 << place) != 0, letter) for place, letter in enumerate(letters))
+    with work_tables(docs.sparkSession, "filter-verdicts") as store:
+        masks = _masks(docs, list(filters.values()), F.lit(""), bloom, store)
+        named = masks.select("doc_id", F.concat_ws("", *failed).alias("failed"), F.col("count").alias("n_rows"))
+        return materialize(named, "failed-filters")
+
+
+def order_costs(effects: DataFrame, costs: Mapping[str, float]) -> DataFrame:
+    """Rows (filter_order, cost, rank) from `audit_filters`, over all parts; rank 1 is the cheapest order.
+
+    All orders keep the same documents, but a filter is paid only for those that reach it, each at its letter's price
+    in `costs`. A filter without a price is free, and equally cheap orders go by their names.
+    """
+    letter = F.expr("substr(filter_order, step, 1)")
+    reaching = F.col("kept") + F.col("removed")
+    paid = (F.sum(F.when(letter == name, reaching).otherwise(0)) * float(price) for name, price in costs.items())
+    orders = effects.groupBy("filter_order").agg(sum(paid, F.lit(0.0)).alias("cost"))
+    return orders.withColumn("rank", F.row_number().over(Window.orderBy("cost", "filter_order")))
+
+
+def _letters(filters: Mapping[str, Column], duplicates: str) -> list[str]:
     letters = [*filters, duplicates]
     if len(set(letters)) < len(letters) or any(len(letter) != 1 for letter in letters) or len(letters) > MAX_FILTERS:
         raise ValueError(f"expected at most {MAX_FILTERS} filters, each named by a letter of its own")
-    return order_effects(mask_counts(docs, list(filters.values()), part, labels, bloom), letters)
+    return letters
 
 
 def mask_counts(
     docs: DataFrame, failures: Sequence[Column], part: Column, labels: DataFrame, bloom: BloomSettings = BloomSettings()
 ) -> DataFrame:
     """Rows (part, mask, n_docs, n_good, n_toxic). Bit `i` stands for `failures[i]`, and the next one for duplicates."""
-    text = F.coalesce(docs["text"].cast("string"), F.lit(""))
-    bits = (F.when(failed, 1 << place).otherwise(0) for place, failed in enumerate(failures))
     marks = labels.groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(
         F.bool_or(F.col("quality") == 1).alias("good"), F.bool_or(F.col("toxic") == 1).alias("toxic")
     )
-    judged = docs.select(
-        *(column.alias(name) for column, name in zip(key_of(docs), KEY)),
-        F.coalesce(part.cast("string"), F.lit("")).alias("part"),
-        sum(bits, F.lit(0)).alias("mask"),
-        F.when(RepeatFilter.fit(docs, text, bloom).may_repeat(text), text).alias("suspect"),
-    )
     with work_tables(docs.sparkSession, "filter-audit") as store:
-        flagged = _with_duplicate_bit(store(judged), 1 << len(failures), store)
+        flagged = _masks(docs, failures, part, bloom, store)
         counts = flagged.join(marks, "doc_id", "left").groupBy("part", "mask").agg(
             F.sum("count").alias("n_docs"),
             *(F.sum(F.when(F.col(mark), F.col("count")).otherwise(0)).alias(f"n_{mark}") for mark in ("good", "toxic")),
@@ -85,6 +110,18 @@ def mask_counts(
         return materialize(counts, "mask-counts")
 
 
+def _masks(docs: DataFrame, failures: Sequence[Column], part: Column, bloom: BloomSettings, store: Store) -> DataFrame:
+    text = F.coalesce(docs["text"].cast("string"), F.lit(""))
+    bits = (F.when(failed, 1 << place).otherwise(0) for place, failed in enumerate(failures))
+    judged = docs.select(
+        *(column.alias(name) for column, name in zip(key_of(docs), KEY)),
+        F.coalesce(part.cast("string"), F.lit("")).alias("part"),
+        sum(bits, F.lit(0)).alias("mask"),
+        F.when(RepeatFilter.fit(docs, text, bloom).may_repeat(text), text).alias("suspect"),
+    )
+    return _with_duplicate_bit(store(judged), 1 << len(failures), store)
+
+
 def _with_duplicate_bit(judged: DataFrame, bit: int, store: Store) -> DataFrame:
     """Rows (doc_id, part, mask, count), with `bit` set where a `suspect` text is not that text's first."""
     suspects = judged.where(F.col("suspect").isNotNull())

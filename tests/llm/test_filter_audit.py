@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from emberline.llm.counting_bloom import BloomSettings, RepeatFilter
-from emberline.llm.filter_audit import audit_filters, standard_filters
+from emberline.llm.filter_audit import audit_filters, failed_filters, order_costs, standard_filters
 from emberline.support.small_tables import small_table
 from tests.llm.corpus import CLASHING, odd_rows, ordered, prose, spaced_words
 from tests.support import rows
@@ -88,10 +88,21 @@ def test_any_filters_can_be_audited(spark):
     assert rows(result.select("filter_order", "step", "kept", "shapley")) == [
         ("2x", 1, 2, 1), ("2x", 2, 1, 3), ("x2", 1, 1, 3), ("x2", 2, 1, 1)
     ]
+    # All three documents reach the first filter. One is left after x, and two after the duplicates.
+    assert rows(order_costs(result, {"x": 1, "2": 10})) == [("2x", 32.0, 2), ("x2", 13.0, 1)]
+    assert rows(order_costs(result, {"x": 1})) == [("2x", 2.0, 1), ("x2", 3.0, 2)]
     with pytest.raises(ValueError, match="letter of its own"):
         audit_filters(docs, {"E": F.lit(True)}, F.lit(""), no_labels)
 
 
+def test_each_document_is_listed_with_the_filters_that_it_fails(spark):
+    long = " ".join(map(str, range(200)))
+    texts = [(1, long), (1, long), (2, long), (3, "A A A A #"), (4, None), (5, ""), (None, long)]
+    docs = small_table(spark, texts, "doc_id long, text string").withColumn("mask", F.lit("own"))
+    expected = [(1, "", 2), (2, "E", 1), (3, "ABCD", 1), (4, "A", 1), (5, "AE", 1), (None, "E", 1)]
+    assert rows(failed_filters(docs, standard_filters(docs["text"]))) == ordered(expected)
+
+
 def test_an_empty_table(spark):
     result = audit(spark, [], [])
     assert result.count() == 0 and [kind for _, kind in result.dtypes] == ["string", "string", "int", *["bigint"] * 7]
