@@ -19,11 +19,11 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberline.llm.components import connected_components
-from emberline.llm.frames import Store, join_side, map_batches, work_tables
+from emberline.llm.frames import Store, join_side, map_batches, unused_name, work_tables
 from emberline.llm.spherical_caps import CapFilters, CapSettings
 from emberline.llm.words import as_lists, bounds_of
 from emberline.support.workspace import materialize
@@ -49,13 +49,8 @@ def near_duplicate_vectors(
     no rows. Copies are told by a 64-bit hash, and the result does not depend on the partitioning.
     """
     rows = _keyed(embeddings)
-    distinct = (
-        rows.where(F.col("node").isNotNull())
-        .groupBy("node", "space", "vector")
-        .agg(F.count("*").alias("copies"), F.min("vec_id").alias("first_id"))
-    )
     with work_tables(embeddings.sparkSession, "embedding-dedup") as store:
-        nodes = store(distinct)
+        nodes = store(_nodes(rows))
         shared = _shared_filters(nodes, settings, store)
         members = _cells(nodes, shared, settings, store)
         links = _compare(_tiles(members, shared, block_rows, store), settings).unionByName(_core_links(members))
@@ -69,6 +64,66 @@ def near_duplicate_vectors(
     )
 
 
+def drop_duplicates_found(table: DataFrame, found: DataFrame, id_column: str = "vec_id") -> DataFrame:
+    """The rows of `table`, with all its columns, but for the ids that `near_duplicate_vectors` has not kept.
+
+    `table` is the embeddings, or what they stand for, such as documents. Rows that share an id, null included, go
+    only if none of its vectors is kept, and an id without a vector stays.
+    """
+    dropped = unused_name("dropped")
+    ids = found.groupBy(F.col("vec_id").alias(dropped)).agg(F.bool_or("kept").alias("kept")).where("NOT kept")
+    losers = join_side(materialize(ids.select(dropped), "duplicate-vectors"))
+    return table.join(losers, F.col(id_column).cast("long").eqNullSafe(F.col(dropped)), "left_anti")
+
+
+def link_recall(
+    embeddings: DataFrame,
+    found: DataFrame,
+    is_query: Column,
+    settings: CapSettings = CapSettings(),
+    block_rows: int = BLOCK_ROWS,
+) -> DataFrame:
+    """What `near_duplicate_vectors` has missed in `found`: one row of n_queries, found_links, true_links and recall.
+
+    `is_query` is a condition on vec_id. Those rows are compared with all others of their label, block by block and
+    without any filter, so the work is their number times the table's. Without true links, the recall is null.
+    """
+    rows = _keyed(embeddings)
+    with work_tables(embeddings.sparkSession, "embedding-recall") as store:
+        nodes, queries = store(_nodes(rows)), store(_nodes(rows.where(is_query)))
+        # A node of no copies adds no links to the other side of its tile.
+        tiles = _every_tile(queries.withColumn("copies", F.lit(0)), nodes, block_rows, store)
+        reached = _compare(tiles, settings).groupBy("node").agg(F.sum("n_links").alias("n_rows")).join(queries, "node")
+        true = reached.selectExpr("0L AS n_queries", "0L AS found_links", "copies * (n_rows - 1) AS true_links")
+        counts = true.union(found.where(is_query).selectExpr("1L", "n_links", "0L"))
+        totals = counts.selectExpr(*(f"nvl(sum({name}), 0) AS {name}" for name in counts.columns))
+        return materialize(totals.selectExpr("*", "try_divide(found_links, true_links) AS recall"), "link-recall")
+
+
+def _every_tile(queries: DataFrame, nodes: DataFrame, block_rows: int, store: Store) -> DataFrame:
+    """Rows (a, b): each block of `queries` with each block of the `nodes` in its space."""
+
+    def in_blocks(rows: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
+        sizes = join_side(store(rows.groupBy("space").agg(F.ceil(F.count("*") / block_rows).alias("n_blocks"))))
+        blocks = rows.join(sizes, "space").groupBy("space", F.pmod("node", "n_blocks").alias("block"))
+        return blocks.agg(F.collect_list(F.struct("node", "copies", "vector")).alias(name)), sizes
+
+    (asking, _), (blocks, sizes) = in_blocks(queries, "a"), in_blocks(nodes, "b")
+    numbers = queries.join(sizes, "space").selectExpr("sum(double(size(vector)) * n_blocks)").first()[0] or 0
+    visits = asking.join(sizes, "space").withColumn("block", F.expr("explode(sequence(0L, n_blocks - 1))"))
+    return visits.repartition(_n_tasks(nodes, numbers), "space", "block").join(blocks, ["space", "block"])["a", "b"]
+
+
+def _n_tasks(df: DataFrame, numbers: float) -> int:
+    return max(math.ceil(numbers / _TASK_NUMBERS), df.sparkSession.sparkContext.defaultParallelism)
+
+
+def _nodes(rows: DataFrame) -> DataFrame:
+    """The distinct vectors that can link, each with its number of `copies` and their `first_id`."""
+    distinct = rows.where(F.col("node").isNotNull()).groupBy("node", "space", "vector")
+    return distinct.agg(F.count("*").alias("copies"), F.min("vec_id").alias("first_id"))
+
+
 def _keyed(embeddings: DataFrame) -> DataFrame:
     """vec_id, `vector`, the `space` of its label and length, and its `node`, which is null if it cannot link."""
     vector, label = embeddings["embedding"], embeddings["label"]
@@ -164,8 +219,7 @@ def _tiles(members: DataFrame, shared: DataFrame, block_rows: int, store: Store)
     pairs = store(sized.where("cell_a < cell_b OR NOT is_core_a"))
 
     numbers = pairs.selectExpr("sum(double(numbers_a) * n_blocks_b + double(numbers_b) * n_blocks_a)").first()[0] or 0
-    n_tasks = max(math.ceil(numbers / _TASK_NUMBERS), members.sparkSession.sparkContext.defaultParallelism)
-    tiles = pairs
+    tiles, n_tasks = pairs, _n_tasks(members, numbers)
     for name, first_block in (("a", "0L"), ("b", "IF(cell_a = cell_b, block_a, 0L)")):
         key = [f"cell_{name}", f"block_{name}"]
         tiles = tiles.withColumn(key[1], F.expr(f"explode(sequence({first_block}, n_blocks_{name} - 1))"))

@@ -8,12 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from emberline.llm import embedding_dedup, frames
-from emberline.llm.embedding_dedup import near_duplicate_vectors
+from emberline.llm.embedding_dedup import drop_duplicates_found, link_recall, near_duplicate_vectors
 from emberline.llm.spherical_caps import CapFilters, CapSettings
 from emberline.support.small_tables import small_table
 from tests.llm.corpus import CLASHING, ordered
 from tests.support import rows
 
+FOUND_COLUMNS = "vec_id long, n_links long, component_id long, kept boolean"
+
 
 def unit(vectors):
     return vectors / np.linalg.norm(vectors, axis=-1, keepdims=True)
@@ -96,6 +98,26 @@ def test_a_large_group_of_close_copies_is_counted_without_comparing_it(spark, mo
     assert (compared[0] or 0) < 20_000**2 / 100
 
 
+def test_recall_counts_the_links_that_a_result_lacks(spark):
+    random = np.random.default_rng(5)
+    cloud = turned(random, np.tile(unit(random.normal(size=64)), (120, 1)), 0.99)
+    table = [(vec_id, vector, vec_id % 2) for vec_id, vector in enumerate([*cloud.tolist(), *cloud[:30].tolist()])]
+    exact = all_pairs(table)
+    lossy = [(vec_id, n_links // 2, *rest) for vec_id, n_links, *rest in exact] + [(300, 0, 300, True)]
+    found, true = (sum(row[1] for row in result if row[0] % 3 == 0) for result in (lossy, exact))
+    vectors, result = embeddings(spark, [*table, (300, None, 0)]), small_table(spark, lossy, FOUND_COLUMNS)
+    measured = link_recall(vectors, result, F.col("vec_id") % 3 == 0, block_rows=8)
+    assert rows(measured) == [(51, found, true, found / true)]
+    assert rows(link_recall(vectors, result, F.lit(False))) == [(0, 0, 0, None)]
+
+
+def test_only_ids_without_a_kept_vector_are_dropped(spark):
+    found = [(1, 3, 1, True), (2, 3, 1, False), (3, 3, 1, False), (3, 0, 3, True), (None, 3, 1, False)]
+    docs = small_table(spark, [(doc_id, "own") for doc_id in (1, 1, 2, 3, 4, None)], "doc_id int, kept string")
+    left = drop_duplicates_found(docs, small_table(spark, found, FOUND_COLUMNS), "doc_id")
+    assert rows(left) == [(1, "own"), (1, "own"), (3, "own"), (4, "own")]
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]] * 2
     alone = [(vec_id, vector, 1) for vec_id, vector in enumerate(unusable)]
