@@ -34,10 +34,11 @@ from pyspark.sql import functions as F
 from emberline.learning.settings import DEFAULT_SETTINGS, TrainingSettings
 from emberline.learning.shards import TrainingColumns
 from emberline.learning.trainer import fit_classifier
-from emberline.operators.evaluation import loss_and_accuracy
+from emberline.operators.evaluation import weighted_loss_and_accuracy
 from emberline.operators.labelling import SEVERITY_WITH_ALL_FEATURES, Labeller, Recipe
 from emberline.operators.scoring import Classifier
 from emberline.operators.splitting import rows_to_fit, split_by_key
+from emberline.operators.weighting import WEIGHT
 from emberline.schema import CLASS_NAMES, FEATURES, FIRE_ID, LABEL, SEED, SPLIT, SPLIT_PERCENT, SPLITS
 from emberline.sources.models import load_labeller, load_model, save_labeller, save_model
 
@@ -148,8 +149,8 @@ class NeuralClassifier(
         return self._copyValues(NeuralClassifierModel(fit_classifier(dataset, settings, columns=columns).model))
 
 
-class ClassifierEvaluator(Evaluator, HasLabelCol, DefaultParamsReadable, DefaultParamsWritable):
-    """The log loss or the accuracy of a `NeuralClassifierModel` on the labelled rows."""
+class ClassifierEvaluator(Evaluator, HasLabelCol, HasWeightCol, DefaultParamsReadable, DefaultParamsWritable):
+    """The log loss or the accuracy of a `NeuralClassifierModel` on the labelled rows, by `weightCol` if it is set."""
 
     metricName = _param("metricName", "'log_loss' or 'accuracy'", TypeConverters.toString)
 
@@ -159,8 +160,9 @@ class ClassifierEvaluator(Evaluator, HasLabelCol, DefaultParamsReadable, Default
         self._set(**params)
 
     def _evaluate(self, dataset: DataFrame) -> float:
-        labelled = dataset.withColumn(LABEL, F.col(self.getLabelCol()).cast("int")).dropna(subset=LABEL)
-        return loss_and_accuracy(labelled).first()[self.getOrDefault("metricName")]
+        weight = F.col(self.getWeightCol()) if self.isSet("weightCol") else F.lit(1)
+        rows = dataset.withColumns({LABEL: F.col(self.getLabelCol()).cast("int"), WEIGHT: weight}).dropna(subset=LABEL)
+        return weighted_loss_and_accuracy(rows, WEIGHT).first()[self.getOrDefault("metricName")]
 
     def isLargerBetter(self) -> bool:
         return self.getOrDefault("metricName") == "accuracy"

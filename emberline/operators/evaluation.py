@@ -97,10 +97,35 @@ def loss_and_accuracy(scored: DataFrame, by: Sequence[str] = (), label: str = LA
     )
 
 
-def class_weighted_loss(scored: DataFrame, label: str = LABEL, names: Sequence[str] = CLASS_NAMES) -> DataFrame:
-    """The training objective in the row "all", and what each class that occurs adds to it."""
+def weighted_loss_and_accuracy(scored: DataFrame, weight: str, by: Sequence[str] = (), label: str = LABEL) -> DataFrame:
+    """Rows, their `weight_sum`, and accuracy and cross-entropy as means by the column `weight`, per group.
+
+    `effective_rows` is the number of equally weighted rows that would be as precise (Kish, 1965). A null weight is 0,
+    and a group without any weight has no means. An unscored row is a miss, and has no loss.
+    """
+    factor, loss = F.coalesce(F.col(weight).cast("double"), F.lit(0.0)), cross_entropy("probabilities", label)
+    total = F.sum(factor)
+    return scored.groupBy(*by).agg(
+        F.count("*").alias("row_count"),
+        total.alias("weight_sum"),
+        F.try_divide(total * total, F.sum(factor * factor)).alias("effective_rows"),
+        F.try_divide(F.sum(F.when(_is_correct(label), factor).otherwise(0)), total).alias("accuracy"),
+        F.try_divide(F.sum(factor * loss), F.sum(F.when(loss.isNotNull(), factor))).alias("log_loss"),
+    )
+
+
+def class_weighted_loss(
+    scored: DataFrame, label: str = LABEL, names: Sequence[str] = CLASS_NAMES, row_weight: str | None = None
+) -> DataFrame:
+    """The training objective in the row "all", and what each class that occurs adds to it.
+
+    As in training, the column `row_weight` scales a row's loss on top of its class's weight.
+    """
+    loss = cross_entropy("probabilities", label)
     classes = scored.groupBy(label).agg(
-        F.count("*").alias("row_count"), F.sum(cross_entropy("probabilities", label)).alias("loss")
+        F.count("*").alias("row_count"),
+        F.sum(loss).alias("loss"),
+        F.sum(loss * F.col(row_weight) if row_weight else loss).alias("scaled_loss"),
     )
     is_total = F.grouping(label) == 1
     return (
@@ -111,16 +136,21 @@ def class_weighted_loss(scored: DataFrame, label: str = LABEL, names: Sequence[s
             F.sum("row_count").alias("row_count"),
             F.when(~is_total, F.max("weight")).alias("weight"),
             F.expr("sum(loss) / sum(row_count) AS mean_loss"),
-            F.expr("sum(weight * share * loss / row_count) AS weighted_loss"),
+            F.expr("sum(weight * share * scaled_loss / row_count) AS weighted_loss"),
         )
         .drop(label)
     )
 
 
+def confidence_band(bands: int = 10) -> Column:
+    """Which of some equally wide bands, from 0, holds a row's confidence; null for an unscored row."""
+    band_no = F.least(F.floor(F.col("confidence") * bands), F.lit(bands - 1)).cast("int")
+    return F.when(F.col("confidence").isNotNull(), band_no)
+
+
 def calibration(scored: DataFrame, label: str = LABEL, bands: int = 10) -> DataFrame:
     """Mean confidence against actual accuracy in bands of confidence, empty ones included."""
-    band_no = F.least(F.floor(F.col("confidence") * bands), F.lit(bands - 1)).cast("int")
-    groups = scored.groupBy(F.when(F.col("confidence").isNotNull(), band_no).alias("band_no")).agg(
+    groups = scored.groupBy(confidence_band(bands).alias("band_no")).agg(
         F.count("*").alias("row_count"),
         F.avg("confidence").alias("mean_confidence"),
         F.avg(_is_correct(label).cast("int")).alias("accuracy"),

@@ -1,4 +1,4 @@
-"""Single records sent in for scoring. These operators work on tables and on streams."""
+"""Single records sent in for scoring. Classifying them and their drift work on streams too."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from emberline.functions import sql
 from emberline.functions.calendar import utc_date
 from emberline.functions.classes import decode
 from emberline.operators.imputation import fill_missing
+from emberline.operators.keys import latest_per_key
 from emberline.operators.layout import long_values
 from emberline.operators.scaling import Scaler
 from emberline.operators.scoring import Classifier
@@ -18,6 +19,11 @@ FORM_DEFAULT = 0.0
 OUTLIER_DEVIATIONS = 3
 
 
+def distinct_requests(requests: DataFrame) -> DataFrame:
+    """Each request of a table once, however often it was delivered."""
+    return latest_per_key(requests, ["request_id"], ["received_at"])
+
+
 def classify_requests(requests: DataFrame, model: Classifier) -> DataFrame:
     """Classify requests, with the form's default in place of missing features."""
     return model.transform(fill_missing(requests, dict.fromkeys(model.scaler.features, FORM_DEFAULT)))

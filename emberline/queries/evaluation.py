@@ -3,10 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from emberline.functions.classes import decode
 from emberline.operators import evaluation
 from emberline.operators.layout import spread
+from emberline.operators.profiling import TOTAL
+from emberline.operators.requests import classify_requests, distinct_requests
 from emberline.operators.splitting import rows_of
+from emberline.operators.weighting import WEIGHT, StratumWeights
 from emberline.schema import FEATURES, LABEL, SPLIT
 from emberline.sources.models import load_model
 from emberline.sources.tables import read_table
@@ -49,3 +54,26 @@ def confidence_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_reliance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which features the model depends on: its val loss and accuracy when each is held at its mean."""
     return evaluation.feature_reliance(_rows(spark, data_dir, "val"), load_model(spark, data_dir))
+
+
+def expected_request_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the answers to requests, which have no labels, can be expected to be right: per class and in "all".
+
+    The test rows are weighted to the requests' mix of predicted class and band of confidence. That holds as long as
+    such answers are right equally often in both. It speaks for the `covered_share` of the requests.
+    """
+    model = load_model(spark, data_dir)
+    tested = model.transform(_rows(spark, data_dir, "test"))
+    answered = classify_requests(distinct_requests(read_table(spark, data_dir, "score_requests")), model)
+    mix = StratumWeights.fit(tested, answered, [F.col("predicted_index"), evaluation.confidence_band()])
+    names = F.explode(F.array(decode("predicted_index"), F.lit(TOTAL)))
+    weighted = mix.transform(tested).withColumn("predicted_class", names)
+    return evaluation.weighted_loss_and_accuracy(weighted, WEIGHT, ["predicted_class"]).select(
+        "predicted_class",
+        F.col("row_count").alias("test_rows"),
+        F.try_divide("weight_sum", F.lit(mix.sample_rows)).alias("request_share"),
+        "effective_rows",
+        "accuracy",
+        "log_loss",
+        F.lit(mix.covered_share).cast("double").alias("covered_share"),
+    )

@@ -1,6 +1,6 @@
 """The evaluation queries in DuckDB's SQL."""
 
-from emberline.queries.common_sql import CLASSES, each, letter, predicted
+from emberline.queries.common_sql import CLASSES, REQUESTS, each, letter, predicted
 
 _TEST_ROWS = predicted("(FROM fire_splits WHERE split = 'test')")
 _IS_CORRECT = "predicted_index = fire_severity_index"
@@ -58,3 +58,18 @@ CONFIDENCE_CALIBRATION = f"""
 SELECT range::INT AS band_no, count(confidence) AS row_count, avg(confidence) AS mean_confidence,
        avg(({_IS_CORRECT})::INT) AS accuracy
 FROM range(10) LEFT JOIN {_TEST_ROWS} ON range = least(floor(10 * confidence), 9) GROUP BY range"""
+
+_BAND = "least(floor(10 * confidence), 9) AS band"
+
+EXPECTED_REQUEST_ACCURACY = f"""
+WITH asked AS MATERIALIZED (SELECT predicted_index, {_BAND}, count(*) AS n FROM {predicted(REQUESTS)} GROUP BY ALL),
+tested AS MATERIALIZED (
+    SELECT {letter("predicted_index")} AS name, ({_IS_CORRECT})::INT AS hit, {_LOSS} AS loss,
+           coalesce(n, 0) / count(*) OVER (PARTITION BY predicted_index, band) AS w
+    FROM (SELECT *, {_BAND} FROM {_TEST_ROWS}) LEFT JOIN asked USING (predicted_index, band)
+)
+SELECT coalesce(name, 'all') AS predicted_class, count(*) AS test_rows,
+       sum(w) / (SELECT sum(w) FROM tested) AS request_share, sum(w) ** 2 / nullif(sum(w * w), 0) AS effective_rows,
+       sum(w * hit) / nullif(sum(w), 0) AS accuracy, sum(w * loss) / nullif(sum(w), 0) AS log_loss,
+       (SELECT sum(w) FROM tested) / (SELECT sum(n) FROM asked) AS covered_share
+FROM tested GROUP BY ROLLUP (name)"""
