@@ -13,19 +13,18 @@ from emberline.llm.frames import Store
 def connected_components(links: DataFrame, store: Store) -> DataFrame:
     """Rows (node, component) for the nodes of the stored table `links`, whose columns are `a` and `b`.
 
-    Each pass moves every node to its first neighbour in a fresh pseudo-random order and keeps the links that
-    still join different nodes. A constant share of the nodes goes each time, whatever the shape of the graph.
+    Each pass moves every node to the first node within two links of it, in a fresh pseudo-random order, and keeps
+    the links that still join different nodes. Looking one link ahead would take a star, the usual shape of a group
+    of copies, a number of passes that grows with its size; this way it takes one. A path shrinks to a third per pass.
     A node with many links costs only partial aggregates and joins that Spark can split. The component is one
     of its nodes, but no particular one. `store` cuts the lineage after each step.
     """
     moves = []
     for seed in count():
-        ends = links.select(F.explode(F.array("a", "b")).alias("node"), "a", "b")
-        first = F.least(
-            *(F.struct(F.xxhash64(F.lit(seed), end).alias("order"), F.col(end).alias("to")) for end in "ab")
-        )
-        moves.append(store(ends.groupBy("node").agg(F.min(first)["to"].alias("component"))))
-        links = store(_moved(_moved(links, moves[-1], "a"), moves[-1], "b").where("a != b").distinct())
+        offers = links.select(F.array("a", "b").alias("nodes"), "a", "b")
+        neighbours = store(_first_offers(offers, seed))
+        moves.append(store(_first_offers(_with_ends_moved(offers, neighbours), seed)))
+        links = store(_with_ends_moved(links, moves[-1]).where("a != b").distinct())
         if links.isEmpty():
             break
     components = moves.pop()
@@ -39,6 +38,17 @@ def merged(earlier: DataFrame, later: DataFrame) -> DataFrame:
     return _moved(earlier, later, "component")
 
 
+def _first_offers(offers: DataFrame, seed: int) -> DataFrame:
+    """Rows (node, component): of all `a` and `b` in the rows that list a node, the first in the order of `seed`."""
+    first = F.least(*(F.struct(F.xxhash64(F.lit(seed), end).alias("order"), F.col(end).alias("to")) for end in "ab"))
+    offered = offers.select(F.explode("nodes").alias("node"), first.alias("first"))
+    return offered.groupBy("node").agg(F.min("first")["to"].alias("component"))
+
+
+def _with_ends_moved(links: DataFrame, moves: DataFrame) -> DataFrame:
+    return _moved(_moved(links, moves, "a"), moves, "b")
+
+
 def _moved(rows: DataFrame, moves: DataFrame, column: str) -> DataFrame:
     targets = moves.select(F.col("node").alias(column), F.col("component").alias("moved_to"))
     return rows.join(targets, column, "left").withColumn(column, F.coalesce("moved_to", column)).select(rows.columns)
