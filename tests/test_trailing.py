@@ -72,6 +72,13 @@ def test_long_windows_share_one_shuffle_and_slide_no_frame(spark):
     assert plan.count("RangeFrame") == plan.count("RangeFrame, unboundedpreceding") > 0
 
 
+@pytest.mark.parametrize(("key", "day"), [("SHOP", "day"), ("shop", "Day")])
+def test_names_may_have_another_case_as_elsewhere_in_spark(spark, key, day):
+    sales = small_table(spark, [("a", 1, 2), ("a", 2, 3), ("b", 2, 7)], "shop string, day int, units int")
+    found = trailing_by_day(sales, [key], day, {"total": Trailing("sum", "Units", 1)})
+    assert rows(found) == [("a", 1, 2), ("a", 2, 5), ("b", 2, 7)]
+
+
 def test_senseless_windows_are_refused(events):
     for arguments in (("median", "x", 3), ("sum", "x", -1), ("sum", "x", 0, False)):
         with pytest.raises(ValueError):
