@@ -17,7 +17,7 @@ from emberline.learning.shards import TrainingColumns, training_data
 from emberline.learning.trainer import train
 from emberline.operators.scaling import Scaler
 from emberline.operators.splitting import shuffled_batches
-from tests.support import rows
+from tests.support import plan_of, rows
 
 COLUMNS = TrainingColumns(("id", "x"), "y", 3, "w")
 UNSCALED = Scaler(COLUMNS.features, (0.0, 0.0), (1.0, 1.0))
@@ -55,6 +55,28 @@ def test_each_epoch_groups_all_rows_in_a_way_of_its_own(spark, monkeypatch, work
     assert not list(Path(spark.conf.get("spark.checkpoint.dir")).glob("epoch-shards*"))
 
 
+def test_epochs_of_several_legs_read_the_same_files_and_shuffle_nothing(spark):
+    def stored_files():
+        return set(Path(spark.conf.get("spark.checkpoint.dir")).glob("epoch-shards*/**/*.parquet"))
+
+    with training_data(numbered_rows(spark, 400), COLUMNS, workers=2, rows_per_shard=100) as data:
+        with data.dealer.epoch(1):
+            at_first = stored_files()
+        with data.dealer.epoch(2) as legs:
+            assert stored_files() == at_first != set()
+            for leg in legs:
+                tasks = leg.shards.select("shard_no", F.spark_partition_id()).distinct()
+                assert rows(tasks) == [(0, 0), (1, 1)] and "Exchange" not in plan_of(leg.shards)
+
+
+def test_shards_of_a_single_row_still_make_a_whole_epoch(spark):
+    with training_data(numbered_rows(spark, 6), COLUMNS, workers=1, rows_per_shard=1) as data:
+        run = Passes(data, TrainingSettings(hidden_units=(4,), workers=1))
+        start = NetworkState.initial(run.widths, 0).vector
+        outcome = run.train(start, 1, 0.01)
+    assert outcome.rows == 6 and outcome.state.shape == start.shape
+
+
 def test_a_run_of_several_legs_resumes_like_a_straight_one(spark, tmp_path):
     settings = TrainingSettings(hidden_units=(4,), workers=2, batch_size=32, max_epochs=2)
     with training_data(numbered_rows(spark, 400), COLUMNS, workers=2, rows_per_shard=100) as data:
