@@ -69,6 +69,16 @@ def test_epochs_of_several_legs_read_the_same_files_and_shuffle_nothing(spark):
                 assert rows(tasks) == [(0, 0), (1, 1)] and "Exchange" not in plan_of(leg.shards)
 
 
+def test_each_of_several_legs_sends_back_one_state(spark, monkeypatch):
+    table, received = numbered_rows(spark, 400), []
+    to_arrow = type(table).toArrow
+    with training_data(table, COLUMNS, workers=2, rows_per_shard=100) as data:
+        run = Passes(data, TrainingSettings(hidden_units=(4,), workers=2))
+        monkeypatch.setattr(type(table), "toArrow", lambda df: received.append(to_arrow(df)) or received[-1])
+        outcome = run.train(NetworkState.initial(run.widths, 0).vector, 1, 0.01)
+    assert outcome.rows == 400 and [len(states) for states in received] == [1, 1]
+
+
 def test_shards_of_a_single_row_still_make_a_whole_epoch(spark):
     with training_data(numbered_rows(spark, 6), COLUMNS, workers=1, rows_per_shard=1) as data:
         run = Passes(data, TrainingSettings(hidden_units=(4,), workers=1))
