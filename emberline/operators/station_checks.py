@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from emberline.functions import sql
 from emberline.functions.geo import is_located
 from emberline.operators.keys import salted_join
 from emberline.operators.lookback import STATION_DAY, current_reports
@@ -30,21 +31,25 @@ def record_days(reports: DataFrame, windows: Sequence[int] = RECORD_WINDOWS) ->
     """
     if not windows:
         raise ValueError("expected at least one window")
-    readings = current_reports(reports).unpivot(list(STATION_DAY), list(MEASURES), "measure", "reading").dropna()
-    figures = every_window([("reading", name) for name in ("highest", "lowest", "count")], windows, with_today=False)
+    aggs = [(measure, function) for measure in MEASURES for function in ("highest", "lowest", "count")]
+    figures = every_window(aggs, windows, with_today=False)
 
-    def record(days: int, direction: str, beats: str) -> str:
-        extreme = f"reading_{direction}est_{days}"
+    def case(measure: str, days: int, direction: str, beats: str) -> str:
+        extreme = f"{measure}_{direction}est_{days}"
         return (
-            f"WHEN reading {beats} {extreme}.value THEN named_struct('direction', '{direction}', 'window_days', {days},"
-            f" 'previous_extreme', {extreme}.value, 'previous_day', {extreme}.day,"
-            f" 'days_compared', int(reading_count_{days}))"
+            f"WHEN {measure} {beats} {extreme}.value THEN named_struct('direction', '{direction}',"
+            f" 'window_days', {days}, 'previous_extreme', {extreme}.value, 'previous_day', {extreme}.day,"
+            f" 'days_compared', int({measure}_count_{days}))"
         )
 
-    cases = (record(days, *way) for days in sorted(windows, reverse=True) for way in (("high", ">"), ("low", "<")))
-    compared = with_trailing(readings, ["station_id", "measure"], "report_day", figures)
-    found = compared.selectExpr(*readings.columns, f"CASE {' '.join(cases)} END AS record")
-    return found.where("record IS NOT NULL").select(*readings.columns, "record.*")
+    def record(measure: str) -> str:
+        ways = ("high", ">"), ("low", "<")
+        cases = (case(measure, days, *way) for days in sorted(windows, reverse=True) for way in ways)
+        return f"struct('{measure}' AS measure, {measure} AS reading, CASE {' '.join(cases)} END AS record)"
+
+    compared = with_trailing(current_reports(reports), ["station_id"], "report_day", figures, vectorized=True)
+    found = compared.selectExpr(*STATION_DAY, f"inline({sql.array(map(record, MEASURES))})")
+    return found.where("record IS NOT NULL").select(*STATION_DAY, "measure", "reading", "record.*")
 
 
 def other_stations_nearby(stations: DataFrame, count: int = NEAREST_COUNT) -> DataFrame:

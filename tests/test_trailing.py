@@ -13,7 +13,7 @@ from emberline.operators.trailing import Trailing, every_window, trailing_by_day
 from emberline.queries.stations_sql import HOLDOUT_ERRORS
 from emberline.sources.tables import read_table
 from emberline.support.small_tables import small_table
-from tests.support import assert_same_rows, plan_of, rows, run_sql
+from tests.support import assert_same_rows, plan_of, rows, run_sql, settings
 from tests.test_station_features import FIRST_DAY, reports
 
 AGGS = [("x", "sum"), ("x", "count"), ("x", "mean"), ("x", "min"), ("n", "sum"), ("a.word", "max")]
@@ -65,6 +65,31 @@ def test_extremes_come_with_their_latest_day(spark, monkeypatch, sliding_days):
     ]
 
 
+@pytest.mark.parametrize(("keys", "with_today", "batch_rows"), [(["shop", "till"], True, 10_000), ([], False, 7)])
+def test_vectorized_aggregates_equal_those_of_spark(spark, events, keys, with_today, batch_rows):
+    odd = "CASE WHEN x > 2.3 THEN double('nan') WHEN x < -2.3 THEN double('-inf') ELSE round(x) END"
+    table = events.withColumn("y", F.expr(odd)).coalesce(1)
+    of_doubles = [(column, function) for column in "xy" for function in ("sum", "mean", "min", "max")]
+    aggs = [*of_doubles, ("y", "lowest"), ("y", "highest"), ("a.word", "count")]
+    aggregates = every_window(aggs, [1 - with_today, 7, 70], with_today)
+
+    def flat(vectorized):
+        found = with_trailing(table, keys, "day", aggregates, vectorized)
+        assert ("MapInArrow" in plan_of(found)) == vectorized
+        extremes = [name for name, kind in found.dtypes if kind.startswith("struct")]
+        fields = {f"{name}_{field}": found[name][field] for name in extremes for field in ("value", "day")}
+        return found.withColumns(fields).drop(*extremes)
+
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}):
+        assert_same_rows(flat(True), flat(False))
+
+
+def test_other_types_and_no_rows_may_be_asked_for_vectorized(events):
+    whole, real = ({"total": Trailing("sum", column, 7)} for column in "nX")
+    assert_same_rows(with_trailing(events, [], "day", whole, True), with_trailing(events, [], "day", whole))
+    assert with_trailing(events.where("n > 9"), ["shop"], "day", real, True).collect() == []
+
+
 def test_long_windows_share_one_shuffle_and_slide_no_frame(spark):
     values = spark.range(10).selectExpr("id % 2 AS key", "id AS day", "id AS x")
     plan = plan_of(with_trailing(values, ["key"], "day", every_window([("x", "mean"), ("x", "max")], [90, 365])))
@@ -98,6 +123,11 @@ def test_a_record_names_the_longest_window_that_it_breaks(spark):
     ]
 
 
+def test_records_take_one_sort_and_no_sliding_frame(spark):
+    plan = plan_of(record_days(reports(spark, [(1, 0, 9.0), (2, 1, 5.0)])))
+    assert plan.count("Sort [") == 1 and "RangeFrame" not in plan
+
+
 def test_a_lone_station_is_compared_with_nothing(spark):
     stations = small_table(spark, [(1, 0.0, 0.0), (2, 999.0, 0.0)], "station_id bigint, lat double, lon double")
     found = holdout_errors(stations, reports(spark, [(1, 0, 2.0), (2, 1, None)]))
