@@ -14,6 +14,7 @@ from emberline.plans.station_features import build_weather_files, create_feature
 from emberline.queries.stations_sql import FIRE_FEATURES, WEATHER_ON_THE_DAY
 from emberline.schema import FEATURES, FIRE_ID
 from emberline.sources.csv_files import read_raw_weather
+from emberline.sources.keyed_table import KeyedTable
 from emberline.sources.tables import read_table
 from tests.support import assert_same_rows, plan_of, rows, run_sql
 
@@ -112,6 +113,15 @@ def test_a_refresh_rewrites_only_the_months_that_it_changes(spark, tmp_path):
     assert rows(changes.select("prcp_sum_180").distinct()) == [(12.0,)]
 
 
+def test_the_stored_features_take_one_sort_and_equal_those_of_spark(spark, odd_dir, tmp_path, monkeypatch):
+    plans, overwrite = [], KeyedTable.overwrite
+    monkeypatch.setattr(KeyedTable, "overwrite", lambda table, df: plans.append(plan_of(df)) or overwrite(table, df))
+    all_reports = read_table(spark, odd_dir, "station_reports")
+    stored = create_feature_table(all_reports, str(tmp_path / "table")).read()
+    assert_same_rows(stored, with_trailing_features(current_reports(all_reports)).select(stored.columns))
+    assert plans[0].count("Sort [") == 1 and "RangeFrame" not in plans[0]
+
+
 def test_a_late_report_leaves_other_station_buckets_alone(spark, tmp_path):
     one_station = reports(spark, [(day + 10, day, 1.0) for day in range(0, 90, 10)])
     many = one_station.withColumn("station_id", F.explode(F.sequence(F.lit(1), F.lit(40)).cast("array<bigint>")))
