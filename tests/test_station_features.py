@@ -10,6 +10,7 @@ from emberline.operators import fire_weather
 from emberline.operators.fire_weather import look_back_features
 from emberline.operators.lookback import current_reports, with_trailing_features
 from emberline.operators.neighbours import with_nearest_stations
+from emberline.plans import station_features
 from emberline.plans.station_features import build_weather_files, create_feature_table, refresh_feature_table
 from emberline.queries.stations_sql import FIRE_FEATURES, WEATHER_ON_THE_DAY
 from emberline.schema import FEATURES, FIRE_ID
@@ -113,6 +114,16 @@ def test_a_refresh_rewrites_only_the_months_that_it_changes(spark, tmp_path):
     assert rows(changes.select("prcp_sum_180").distinct()) == [(12.0,)]
 
 
+def test_a_refresh_takes_more_tasks_for_more_days(spark, tmp_path, monkeypatch):
+    stations = F.explode(F.sequence(F.lit(1), F.lit(500)).cast("array<bigint>"))
+    old, late = (reports(spark, [(number, 0, 1.0)]).withColumn("station_id", stations) for number in (1, 2))
+    table = create_feature_table(old, str(tmp_path / "table"))
+    tasks = max(25, spark.sparkContext.defaultParallelism)
+    monkeypatch.setattr(station_features, "DAYS_PER_TASK", 40)
+    changes = refresh_feature_table(table, late, str(tmp_path / "changes"))
+    assert changes.count() == 500 and 25 <= len(changes.inputFiles()) <= tasks
+
+
 def test_the_stored_features_take_one_sort_and_equal_those_of_spark(spark, odd_dir, tmp_path, monkeypatch):
     plans, overwrite = [], KeyedTable.overwrite
     monkeypatch.setattr(KeyedTable, "overwrite", lambda table, df: plans.append(plan_of(df)) or overwrite(table, df))
