@@ -6,6 +6,7 @@ import posixpath
 import re
 import uuid
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from itertools import groupby
 from operator import itemgetter
 from typing import NamedTuple
@@ -26,6 +27,13 @@ from emberline.support.workspace import materialize, replacing
 _LINE_LIMIT = "mapreduce.input.linerecordreader.line.maxlength"
 _BYTE_ORDER_MARK = 3
 
+# By default Spark lists each subfolder in a task of its own, which takes far longer to start than to run.
+_LISTING_TASKS, _LISTING_TASKS_PER_CORE = "spark.sql.sources.parallelPartitionDiscovery.parallelism", 4
+
+# Spark packs small files into tasks by their number rather than their size, and the largest ones together. With every
+# table stored on the way, more of the lines would end up in the first task. So they are dealt out evenly, in runs.
+_SMALL_FILE_BYTES, _LINES_PER_RUN = 4 * 2**20, 256
+
 # What is noted about each file, and the condition that one of its lines must meet for that.
 _TRAITS = {
     "has_text": f"NOT {csv_fields.is_blank('line')}",
@@ -66,13 +74,17 @@ def read_whole_files(spark: SparkSession, path: str, file_id: str, max_line_byte
 
     def scan(ending: str) -> DataFrame:
         options = {_LINE_LIMIT: max_line_bytes + 1, "ignoreCorruptFiles": True}
-        return spark.read.options(**options).text(path, recursiveFileLookup=True, lineSep=ending)
+        with _few_listing_tasks(spark):
+            return spark.read.options(**options).text(path, recursiveFileLookup=True, lineSep=ending)
 
-    binary = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    with _few_listing_tasks(spark):
+        binary = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
     sizes = binary.selectExpr("_metadata.file_path AS path", "length AS size")
     by_feeds = scan("\n")
     listed = materialize(_listing(by_feeds, file_id).join(sizes, "path", "left").fillna(0), "file-list")
-    lines, blocks = _read_in_full(_located(by_feeds), "\n", listed, max_line_bytes)
+    file_count, mean_size = listed.agg(F.count("*"), F.avg("size")).first()
+    even_out = file_count > spark.sparkContext.defaultParallelism and mean_size < _SMALL_FILE_BYTES
+    lines, blocks = _read_in_full(_located(by_feeds), "\n", listed, max_line_bytes, even_out)
 
     # These are among the paths that Spark has listed for the scan, and only the very large ones.
     left_over = listed.where(F.col("size") >= max_line_bytes).join(blocks, "path", "left_anti").select("path").collect()
@@ -91,6 +103,19 @@ def read_whole_files(spark: SparkSession, path: str, file_id: str, max_line_byte
     return TextFiles(found, _numbered(lines, wanted).selectExpr(file_id, "line_no", line, "ending", *_TRAITS))
 
 
+@contextmanager
+def _few_listing_tasks(spark: SparkSession) -> Iterator[None]:
+    """Have folders listed by a few tasks per core within the block, unless the session has a setting of its own."""
+    if spark.conf.get(_LISTING_TASKS, None) is not None:
+        yield
+        return
+    spark.conf.set(_LISTING_TASKS, _LISTING_TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_LISTING_TASKS)
+
+
 def _listing(text: DataFrame, file_id: str) -> DataFrame:
     """Ids for the files of a scan, from the list that Spark holds anyway. Only that list has the empty files."""
     paths = sorted(re.sub(r"^([^:/]+):///", r"\1:/", path) for path in text.inputFiles())
@@ -101,9 +126,11 @@ def _located(text: DataFrame) -> DataFrame:
     return text.selectExpr("_metadata.file_path AS path", "_metadata.file_block_start AS block", "value")
 
 
-def _stored(lines: DataFrame, cut_at: str = "") -> DataFrame:
+def _stored(lines: DataFrame, cut_at: str = "", even_out: bool = False) -> DataFrame:
     """Store lines straight from a scan, with a `serial` that rises by one within each block of a file."""
     marked = lines.withColumns({"cut_at": F.lit(cut_at), "serial": F.monotonically_increasing_id()})
+    if even_out:
+        marked = marked.withColumn("run", F.expr(f"serial DIV {_LINES_PER_RUN}")).hint("rebalance", "run").drop("run")
     return materialize(marked, "file-lines")
 
 
@@ -119,7 +146,9 @@ def _numbered(lines: DataFrame, blocks: DataFrame) -> DataFrame:
     return lines.join(shifted, ["path", "cut_at", "block"]).withColumn("line_no", F.col("serial") + F.col("shift"))
 
 
-def _read_in_full(stretches: DataFrame, cut_at: str, listed: DataFrame, limit: int) -> tuple[DataFrame, DataFrame]:
+def _read_in_full(
+    stretches: DataFrame, cut_at: str, listed: DataFrame, limit: int, even_out: bool = False
+) -> tuple[DataFrame, DataFrame]:
     """The lines of text that was cut at one ending, and the blocks of the files of which no byte was skipped."""
     is_pair = r"endswith(value, '\r')"
     ending, other = (sql.text(char) for char in (cut_at, "\r\n".replace(cut_at, "")))
@@ -136,7 +165,7 @@ def _read_in_full(stretches: DataFrame, cut_at: str, listed: DataFrame, limit: i
     )
     exploded = split.selectExpr("*", "size(parts) - 1 AS last").selectExpr("*", "posexplode(parts) AS (place, line)")
     columns = f"IF(place = last, last_ending, {other}) AS ending", "IF(place = 0, bytes, 0) AS bytes"
-    lines = _stored(exploded.selectExpr("path", "block", "line", "as_bytes", *columns), cut_at)
+    lines = _stored(exploded.selectExpr("path", "block", "line", "as_bytes", *columns), cut_at, even_out)
     traits = (F.expr(f"bool_or({condition}) AS {name}") for name, condition in _TRAITS.items())
     blocks = _blocks(lines, F.expr("sum(bytes) AS seen"), F.expr("max(bytes) AS longest"), *traits)
     # The last line may lack its ending, and the reader drops a byte order mark.

@@ -33,6 +33,25 @@ def by_name(table):
     return {unquote(Path(row.path).name): row for row in table.collect()}
 
 
+def test_many_small_files_are_listed_by_few_tasks_and_stored_evenly(spark, tmp_path):
+    context, cores = spark.sparkContext, spark.sparkContext.defaultParallelism
+    for number in range(20 * cores + 40):
+        folder_with(tmp_path / str(number), {"rows.csv": "1,2\n" * (20_000 if number < 6 else 1)})
+    context.setJobGroup("many-files", "reading many small files")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        _, records = read_user_files(spark, str(tmp_path), "file_id")
+    context.setLocalProperty("spark.jobGroup.id", None)
+
+    status = context.statusTracker()
+    jobs = map(status.getJobInfo, status.getJobIdsForGroup("many-files"))
+    stages = filter(None, (status.getStageInfo(stage) for job in jobs for stage in job.stageIds))
+    assert max(stage.numTasks for stage in stages) < 20 * cores + 40
+    assert all(last == count for _, last, count in rows(records.groupBy("file_id").agg(F.max("line_no"), F.count("*"))))
+    shares = [count for _, count in records.groupBy(F.input_file_name()).count().collect()]
+    assert sum(shares) == 120_034 + 20 * cores and max(shares) < 0.7 * sum(shares)
+    assert spark.conf.get("spark.sql.sources.parallelPartitionDiscovery.parallelism", None) is None
+
+
 def test_every_file_gets_a_true_report_and_only_sound_ones_a_result(spark, small_dir, descriptions, tmp_path):
     sound = {"lf.csv": "\n".join(LINES), "crlf.csv": "\r\n".join([*LINES, ""]), "cr é%20[1].csv": "\r".join(LINES)}
     refused = {
