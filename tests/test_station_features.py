@@ -129,7 +129,7 @@ def test_the_stored_features_take_one_sort_and_equal_those_of_spark(spark, odd_d
     monkeypatch.setattr(KeyedTable, "overwrite", lambda table, df: plans.append(plan_of(df)) or overwrite(table, df))
     all_reports = read_table(spark, odd_dir, "station_reports")
     stored = create_feature_table(all_reports, str(tmp_path / "table")).read()
-    assert_same_rows(stored, with_trailing_features(current_reports(all_reports)).select(stored.columns))
+    assert_same_rows(stored, with_trailing_features(current_reports(all_reports)).select(stored.columns), tolerance=0)
     assert plans[0].count("Sort [") == 1 and "RangeFrame" not in plans[0]
 
 
