@@ -3,6 +3,7 @@
 from dataclasses import replace
 from itertools import combinations
 from pathlib import Path
+from queue import Queue
 
 import numpy as np
 import pytest
@@ -69,6 +70,17 @@ def test_epochs_of_several_legs_read_the_same_files_and_shuffle_nothing(spark):
                 assert rows(tasks) == [(0, 0), (1, 1)] and "Exchange" not in plan_of(leg.shards)
 
 
+def test_the_next_epoch_is_drawn_once_while_this_one_is_in_use(spark, monkeypatch):
+    drawn, draw_legs = Queue(), dealing.draw_legs
+    monkeypatch.setattr(dealing, "draw_legs", lambda *call: drawn.put(call[1]) or draw_legs(*call))
+    with training_data(numbered_rows(spark, 40), COLUMNS, workers=1, rows_per_shard=20) as data:
+        with data.dealer.epoch(1):
+            assert [drawn.get(timeout=10), drawn.get(timeout=10)] == [1, 2]
+        ahead = shards_of(data, 2)
+        assert drawn.get(timeout=10) == 3
+        assert shards_of(data, 2) == ahead != shards_of(data, 1)
+
+
 def test_each_of_several_legs_sends_back_one_state(spark, monkeypatch):
     table, received = numbered_rows(spark, 400), []
     to_arrow = type(table).toArrow
